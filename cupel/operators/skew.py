@@ -30,11 +30,12 @@ def sketch(rows: DataFrame, *summaries: Column) -> Row:
 def frequent_items(value: Column, share: float) -> Column:
     """Aggregate: the `item` and estimated `count` of values holding about `share` of the rows.
 
-    Counts are off by less than a third of `share` times the number of rows.
+    Null is left out. Counts are off by less than a third of `share` times the number of rows.
     """
     at_most = int(2 / share)
     top = F.call_function("approx_top_k", value, F.lit(at_most), F.lit(4 * at_most))
-    return F.filter(top, lambda entry: entry["count"] >= share * F.count("*"))
+    least = share * F.count("*")
+    return F.filter(top, lambda entry: entry["item"].isNotNull() & (entry["count"] >= least))
 
 
 def hot_hashes(keys: Sequence[str], pieces: int) -> Column:
