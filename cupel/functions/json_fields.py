@@ -1,10 +1,12 @@
-"""Strict reading of JSON payloads with a single `from_json` call per message.
+"""Strict reading of JSON payloads with `from_json`.
 
 On its own, `from_json` is too forgiving for a quality-gated feed: it ignores text after the
 object, reads the string "NaN" as a number, and cannot say whether a field was `7` or `"7"`.
-So every quote of the payload gets a space behind it before parsing. After a closing quote that
-is plain white space; after an opening quote it marks the value as a string. Fields are then read
-as *tokens*: text that starts with a space for JSON strings, and is the JSON text of anything else.
+`flat_object` is the plain typed call, for the great majority of payloads where none of that arises.
+
+For the rest, every quote gets a space behind it before parsing. After a closing quote that is
+plain white space; after an opening quote it marks the value as a string. Fields are then read as
+*tokens*: text that starts with a space for JSON strings, and is the JSON text of anything else.
 The `as_*` functions turn a token into a typed value.
 """
 
@@ -27,7 +29,36 @@ _REWRITES = (
     ("+I", "+\\u0049"),
     ('"', '"' + _MARK),
 )
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+CORRUPT = "_corrupt"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+
+# The groups of this pattern are what `outline` keeps.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_OUTLINE = rf"""(?sx)
+    ("{_CHARACTERS}" \s*+ : \s*+)           # a name,
+    (?: (") {_CHARACTERS} (")               # with the quotes of its string
+      | ([1-9]) \d*+ (?: (\.\d) \d*+ )?     # or the leading digits of its number,
+    )?
+    | (" (?: [^"\\]++ | \\. )*+ "?)         # or any other string, whole
+"""
+
+
+def flat_object(text: Column, schema: str) -> Column:
+    """The typed fields of `schema`, which are right if the result has a null `_corrupt` field.
+
+    Null unless the first closing brace ends the text, so that nothing can follow the object.
+    """
+    options = {**_OPTIONS, "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(text, f"{schema}, {CORRUPT} string", options)
+    return F.when(F.instr(text, "}") == F.length(text), parsed)
+
+
+def outline(text: Column) -> Column:
+    """A payload with its values cut short. It stays as valid, with the same names and types.
+
+    A feed has few outlines, so they can be counted first and then parsed once each.
+    """
+    return F.regexp_replace(text, _OUTLINE, "$1$2$3$4$5$6")
 
 
 def _parse(text: Column, sql_type: str) -> Column:
@@ -37,10 +68,10 @@ def _parse(text: Column, sql_type: str) -> Column:
     # The closing object comes second only if the payload is exactly one value. A payload cannot
     # imitate that object, because all of its own names are marked.
     wrapped = F.concat(F.lit('{"body":['), text, F.lit(',{"closing":""}]}'))
-    parsed = F.from_json(wrapped, f"body array<{sql_type}>, corrupt string", _OPTIONS)
+    parsed = F.from_json(wrapped, f"body array<{sql_type}>, {CORRUPT} string", _OPTIONS)
 
     def is_sound(result: Column) -> Column:
-        return F.get(result["body"], 1)["closing"].isNotNull() & result["corrupt"].isNull()
+        return F.get(result["body"], 1)["closing"].isNotNull() & result[CORRUPT].isNull()
 
     return F.get(F.get(F.filter(F.array(parsed), is_sound), 0)["body"], 0)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +46,10 @@ def utf8_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import json_fields
-from cupel.functions.values import finite, first_label, is_finite, once
+from cupel.functions.values import any_of, finite, first_label, is_finite, once
 from cupel.schemas import INGESTED_AT, Kind, Topic
 
 READERS = {
@@ -21,17 +19,48 @@ READERS = {
 }
 
 
-def _with_tokens(messages: DataFrame, topic: Topic) -> DataFrame:
-    tokens = json_fields.declared_tokens(F.col("value"), topic.fields)
-    return messages.where(F.col("topic") == topic.name).withColumn("_tokens", once(tokens))
+def _sound(plain: Column, fields: Mapping[str, Kind]) -> Column:
+    """A `flat_object` if it can be trusted. Epochs are read as doubles, exact up to 2^53."""
+    doubts = [F.abs(plain[name]) >= 2.0**53 for name, kind in fields.items() if kind is Kind.EPOCH]
+    return F.when(any_of([plain[json_fields.CORRUPT].isNotNull(), *doubts]), None).otherwise(plain)
+
+
+def with_payload(rows: DataFrame, text: Column, fields: Mapping[str, Kind]) -> DataFrame:
+    """Parse `text` for `payload_field`, `is_object` and `form_faults` to look at.
+
+    Only payloads that the plain reading cannot vouch for are read again, as tokens.
+    """
+    schema = ", ".join(
+        f"`{name}` {'double' if kind is Kind.EPOCH else kind.sql_type}"
+        for name, kind in fields.items()
+    )
+    tokens = F.when(F.isnull("_plain"), json_fields.declared_tokens(text, fields))
+    return (
+        rows.withColumn("_plain", json_fields.flat_object(text, schema))
+        .withColumn("_plain", _sound(F.col("_plain"), fields))
+        .withColumn("_tokens", once(tokens))
+    )
 
 
 def _token(name: str) -> Column:
     return json_fields.token_of(F.col("_tokens"), name)
 
 
+def is_object() -> Column:
+    return F.isnotnull("_plain") | F.isnotnull("_tokens")
+
+
+def payload_field(name: str, kind: Kind) -> Column:
+    plain = F.col("_plain")[name].cast(kind.sql_type)
+    return F.when(F.isnull("_tokens"), plain).otherwise(READERS[kind](_token(name)))
+
+
+def _of_topic(messages: DataFrame, topic: Topic) -> DataFrame:
+    return with_payload(messages.where(F.col("topic") == topic.name), F.col("value"), topic.fields)
+
+
 def _record(topic: Topic) -> list[Column]:
-    fields = [READERS[kind](_token(name)).alias(name) for name, kind in topic.fields.items()]
+    fields = [payload_field(name, kind).alias(name) for name, kind in topic.fields.items()]
     return [*fields, F.col("timestamp").alias(INGESTED_AT)]
 
 
@@ -41,7 +70,7 @@ def parse_all(messages: DataFrame, topic: Topic) -> DataFrame:
     Mistyped number fields become null, undeclared fields are ignored, and `ingested_at` is the
     message time.
     """
-    return _with_tokens(messages, topic).select(*_record(topic))
+    return _of_topic(messages, topic).select(*_record(topic))
 
 
 def parse(messages: DataFrame, topic: Topic) -> DataFrame:
@@ -49,10 +78,6 @@ def parse(messages: DataFrame, topic: Topic) -> DataFrame:
     return parse_all(messages, topic).where(F.col(topic.key).isNotNull())
 
 
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
 def form_faults(topic: Topic, *fields: str) -> dict[str, Column]:
     """Reasons to reject a message for how the given number fields, or all of them, are written."""
     kinds = {name: topic.fields[name] for name in fields or topic.fields}
@@ -76,13 +101,13 @@ def triage(messages: DataFrame, topic: Topic, faults: Mapping[str, Column]) -> D
     reason = first_label(
         {
             "empty_payload": json_fields.is_blank(F.col("_message.value")),
-            "unparseable": F.col("_tokens").isNull(),
+            "unparseable": ~is_object(),
             "missing_key": F.col(topic.key).isNull(),
             **faults,
         }
     )
     message = F.struct("key", "value", "timestamp").alias("_message")
-    judged = _with_tokens(messages, topic).select(*_record(topic), "_tokens", message)
+    judged = _of_topic(messages, topic).select(*_record(topic), "_plain", "_tokens", message)
     rejected = F.struct("_message.*", F.col("_reason").alias("reason"))
     return judged.withColumn("_reason", reason).select(
         *topic.fields, INGESTED_AT, F.when(F.isnotnull("_reason"), rejected).alias("rejected")

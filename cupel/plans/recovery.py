@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import json_fields
-from cupel.functions.values import once
-from cupel.operators.payloads import READERS, any_of
+from cupel.functions.values import any_of, once
+from cupel.operators.payloads import READERS
 from cupel.schemas import INGESTED_AT, ORDERS, Kind, Topic
 from cupel.sources.datasets import load
 from cupel.sources.scratch import published
@@ -19,6 +19,13 @@ _DECIMAL = r"^-?\d+(\.\d+)?\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
+def _is_tidy(text: Column, topic: Topic) -> Column:
+    """A quick test that most payloads pass, and only those in which no repair would apply."""
+    numbers = "|".join(name for name, kind in topic.fields.items() if kind is not Kind.TEXT)
+    field = rf'(?!"(?:{numbers})": ?")"[a-z_]++": ?(?:"[^"\\]*+"|[-.\w]++)'
+    return text.rlike(rf"\A\{{(?:{field}[, ]*+)*+\}}\z")
+
+
 def _last_token(fields: Column, name: str) -> Column:
     def has_name(field: Column) -> Column:
         return field["name"] == name
@@ -48,7 +55,7 @@ def recover(messages: DataFrame, topic: Topic) -> DataFrame:
     quarantine.
     """
     unwrapped = F.regexp_replace("value", _IN_BRACKETS, "$1")
-    parsed = messages.select(
+    parsed = messages.where(~_is_tidy(F.col("value"), topic)).select(
         "timestamp",
         F.col("value").rlike(_IN_BRACKETS).alias("_wrapped"),
         once(json_fields.all_fields(unwrapped)).alias("_fields"),

@@ -47,8 +47,14 @@ def compare_schemas(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, s
     )
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("fields", once(json_fields.all_fields(F.col("value"))))
+def _outlines(messages: DataFrame) -> DataFrame:
+    """The `fields` of each topic's payload outlines, and how often and when those were seen."""
+    counted = messages.groupBy("topic", json_fields.outline(F.col("value")).alias("outline")).agg(
+        F.count("*").alias("message_count"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    return counted.withColumn("fields", once(json_fields.all_fields(F.col("outline"))))
 
 
 def payload_problems(messages: DataFrame, topics: Iterable[Topic]) -> DataFrame:
@@ -66,24 +72,22 @@ def payload_problems(messages: DataFrame, topics: Iterable[Topic]) -> DataFrame:
         problem("unexpected", F.array_except(present, promised)),
     )
     return (
-        _with_fields(messages.where(F.col("topic").isin(*declared)))
-        .select("topic", F.inline(problems))
-        .select("topic", "problem", F.explode("names").alias("field_name"))
+        _outlines(messages.where(F.col("topic").isin(*declared)))
+        .select("topic", "message_count", F.inline(problems))
+        .withColumn("field_name", F.explode("names"))
         .groupBy("topic", "problem", "field_name")
-        .agg(F.count("*").alias("message_count"))
+        .agg(F.sum("message_count").alias("message_count"))
     )
 
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that each topic carries, and when it was seen."""
-    fields = _with_fields(messages).select(
-        "topic", "timestamp", F.inline(json_fields.last_values(F.col("fields")))
-    )
+    fields = _outlines(messages).select("*", F.inline(json_fields.last_values(F.col("fields"))))
     json_type = json_fields.json_type(F.col("token")).alias("json_type")
     return fields.groupBy("topic", F.col("name").alias("field_name"), json_type).agg(
-        F.count("*").alias("message_count"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
+        F.sum("message_count").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions import json_fields
-from cupel.functions.values import first_label, once, utf8_text
-from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS, Topic
+from cupel.functions.values import first_label, utf8_text
+from cupel.operators.payloads import is_object, payload_field, with_payload
+from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS, Kind, Topic
 from cupel.sources.broker import Broker, MessageFiles
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import load, location
@@ -49,21 +50,22 @@ def start_ingest(
 def with_reject_reason(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add the `reason` why a broker message is of no use to its topic, or null."""
     text = F.col("value").cast("string")
-    tokens = json_fields.declared_tokens(text, sorted({topic.key for topic in topics}))
+    keys = {topic.key: Kind.TEXT for topic in topics}
     ids = [
-        F.when(F.col("topic") == topic.name, json_fields.token_of(F.col("_tokens"), topic.key))
-        for topic in topics
+        F.when(F.col("topic") == topic.name, payload_field(topic.key, Kind.TEXT)) for topic in topics
     ]
     reason = first_label(
         {
             "bad_encoding": ~F.is_valid_utf8(text),
             "empty_payload": json_fields.is_blank(text),
-            "unparseable": F.col("_tokens").isNull(),
-            "missing_key": F.coalesce(*ids).isNull(),
-        }
+            "unparseable": ~is_object(),
+        },
+        otherwise="missing_key",
+    )
+    decoded = messages.withColumn("_text", F.try_validate_utf8(text))
+    return with_payload(decoded, F.col("_text"), keys).select(
+        *messages.columns, F.when(F.coalesce(*ids).isNull(), reason).alias("reason")
     )
-    parsed = messages.withColumn("_tokens", once(F.when(F.is_valid_utf8(text), tokens)))
-    return parsed.withColumn("reason", reason).drop("_tokens")
 
 
 def start_screened_ingest(
