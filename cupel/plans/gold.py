@@ -11,6 +11,7 @@ from cupel.functions.times import epoch_date, moment, utc_now
 from cupel.functions.values import finite, first_label, sum_or_zero
 from cupel.logs import report
 from cupel.sources.datasets import load
+from cupel.sources.delta import or_delta
 from cupel.sources.lake import summary_table, trial_lake
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.table import Table, read_table
@@ -47,7 +48,7 @@ def aggregate(
         .withColumn("updated_at", moment(run_time or utc_now()))
         .observe(seen, sum_or_zero("order_count").alias("loaded"))
     )
-    summary = summary_table(spark, gold)
+    summary = or_delta(summary_table(spark, gold))
     if full_refresh:
         summary.replace(totals)
     else:

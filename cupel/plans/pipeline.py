@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cupel.logs import report
 from cupel.plans.gold import RUN_TIME, aggregate
 from cupel.plans.silver import transform
-from cupel.quality.checks import broken_checks
+from cupel.quality.checks import breaks_any, broken_checks
 from cupel.quality.gate import GOLD_SUMMARY, SILVER_ORDERS, Verdict, validate
 from cupel.schemas import SALES_SUMMARY
 from cupel.sources.broker import Broker, MessageFiles
@@ -84,19 +84,19 @@ def run_daily_batch(
     return _run_in_order(tasks, Journal(spark, lake.run_journal(run_id)))
 
 
-def set_aside_offenders(spark: SparkSession, lake: Lake) -> None:
+def set_aside_offenders(spark: SparkSession, silver: str, quarantine: str) -> None:
     """Move the Silver rows that break a check of its gate to a quarantine, with those checks.
 
     They are saved before they are deleted, and once only for each version of Silver, so the move
     can be repeated after a crash.
     """
-    silver = silver_table(spark, lake.silver)
+    orders = silver_table(spark, silver)
     broken = broken_checks(SILVER_ORDERS.checks, SILVER_ORDERS.prefix)
-    judged = silver.read().withColumn("broken_checks", broken)
-    offenders = materialize(judged.where(F.size("broken_checks") > 0), "offenders")
-    Table(spark, lake.rejected_rows).append(offenders, Batch("silver", silver.version.number))
-    removal = {DELETED: F.lit(True), STORED: F.struct(*silver.schema.names)}
-    silver.upsert(offenders.drop("broken_checks").withColumns(removal))
+    offenders = orders.read().where(breaks_any(SILVER_ORDERS.checks))
+    offenders = materialize(offenders.withColumn("broken_checks", broken), "offenders")
+    Table(spark, quarantine).append(offenders, Batch("silver", orders.version.number))
+    removal = {DELETED: F.lit(True), STORED: F.struct(*orders.schema.names)}
+    orders.upsert(offenders.drop("broken_checks").withColumns(removal))
 
 
 def run_medallion(
@@ -151,7 +151,7 @@ def daily_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = trial_lake(spark, data_dir, "bronze_events")
     run = partial(run_daily_batch, spark, lake, f"{RUN_TIME:%F}", RUN_TIME)
     if run().halted:
-        set_aside_offenders(spark, lake)
+        set_aside_offenders(spark, lake.silver, lake.rejected_rows)
         run()
     return _gold_totals(spark, lake)
 

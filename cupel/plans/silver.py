@@ -15,6 +15,7 @@ from cupel.operators.payloads import parse, parse_all
 from cupel.schemas import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, Kind, Topic
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import load
+from cupel.sources.delta import or_delta
 from cupel.sources.lake import silver_table, trial_lake
 from cupel.sources.scratch import published
 from cupel.sources.table import STORED, Table
@@ -45,7 +46,7 @@ def transform(
         sum_or_zero(F.when(has_id, F.col("versions"))).alias("parsed"),
         F.count(topic.key).alias("deduplicated"),
     )
-    silver_table(spark, silver, topic).upsert(newest.where(has_id).drop("versions"))
+    or_delta(silver_table(spark, silver, topic)).upsert(newest.where(has_id).drop("versions"))
 
     counts = TransformCounts(**seen.get)
     report("rows_parsed", layer="bronze_to_silver", topic=topic.name, row_count=counts.parsed)

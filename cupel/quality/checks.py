@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.values import is_finite, percent, quotient
+from cupel.functions.values import any_of, is_finite, percent, quotient
 
 # A failed check blocks the pipeline at severity ERROR, and is only reported at WARN.
 ERROR = "ERROR"
@@ -297,6 +297,11 @@ def check_tables(tables: Mapping[str, tuple[DataFrame, Sequence[Check]]]) -> Dat
     return reduce(DataFrame.union, results).drop("row_count")
 
 
+def breaks_any(checks: Sequence[Check]) -> Column:
+    """Whether a row breaks a row check. As a filter this can be pushed into a Parquet scan."""
+    return any_of(check.is_broken() for check in checks if isinstance(check, RowCheck))
+
+
 def broken_checks(checks: Sequence[Check], table_name: str = "") -> Column:
     """The names of the row checks that a row breaks."""
     row_checks = [check for check in checks if isinstance(check, RowCheck)]

@@ -24,6 +24,7 @@ from cupel.quality.checks import (
     OneOf,
     RowCheck,
     Unique,
+    breaks_any,
     broken_checks,
     run_checks,
 )
@@ -160,7 +161,8 @@ def exit_code(verdicts: Iterable[Verdict]) -> int:
 
 def failing_rows(table: DataFrame, suite: Suite) -> DataFrame:
     """Each row once for every row check of the suite that it breaks, with that `check_name`."""
-    return table.withColumn("check_name", F.explode(broken_checks(suite.checks, suite.prefix)))
+    names = broken_checks(suite.checks, suite.prefix)
+    return table.where(breaks_any(suite.checks)).withColumn("check_name", F.explode(names))
 
 
 def dq_suite_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_APPLICATION_DEFAULTS = {
+    # Scheduled jobs open no web page unless asked to.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Applied only where the cluster or the caller has not chosen a value.
 _SQL_DEFAULTS = {
     # Silver has one sorted file per bucket, so a merge need not sort the stored side again.
@@ -32,7 +38,8 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    settings = {**_APPLICATION_DEFAULTS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     for setting, value in _SQL_DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
