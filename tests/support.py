@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cupel.sources.datasets import SCHEMAS, location
+from cupel.sources.datasets import SCHEMAS, location, small_frame
 
 NAN, INF = float("nan"), float("inf")
 
@@ -20,8 +21,33 @@ def at(minutes: float = 0, *, days: float = 0) -> datetime:
     return datetime(2024, 3, 1) + timedelta(minutes=minutes, days=days)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return [tuple(row) for row in frame.collect()]
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    return small_frame(spark, rows, schema)
+
+
+def order(order_id, amount=10.0, status="PENDING", minute=0, customer="c", day=0) -> tuple:
+    """An order record, placed on a `day` and ingested at a `minute`, both counted like `at`."""
+    return order_id, customer, amount, status, 1_709_251_200 + day * 86_400, at(minute)
+
+
+def orders(spark: SparkSession, *records: tuple) -> DataFrame:
+    return frame(spark, records, SCHEMAS["order_records"])
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in result.collect()]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _sort_key(row: Sequence) -> tuple:
