@@ -8,136 +8,24 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from cupel.catalog import jobs
-from cupel.functions.times import utc_now
+from cupel.commands import COMMANDS
 from cupel.logs import LOGGER, log_json_to
-from cupel.plans.compaction import TARGET_FILE_BYTES, compact_bronze
-from cupel.plans.gold import aggregate
-from cupel.plans.pipeline import run_daily_batch, run_medallion, set_aside_offenders
-from cupel.plans.publish import publish_records
-from cupel.plans.silver import transform
-from cupel.quality.gate import GOLD_SUMMARY, SILVER_ORDERS, exit_code, validate
-from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS
+from cupel.plans.compaction import TARGET_FILE_BYTES
+from cupel.schemas import TOPICS
 from cupel.session import build_session, object_store_settings
-from cupel.sources.broker import Broker, Kafka, MessageFiles
-from cupel.sources.bronze import Bronze
-from cupel.sources.lake import Lake, silver_table, summary_table
-from cupel.sources.table import Table, read_table
-from cupel.streaming.ingest import start_ingest, start_screened_ingest
-from cupel.streaming.lag import MAX_LAG_SECONDS, start_lag_monitor
-from cupel.streaming.running import follow
-from cupel.streaming.silver import start_silver
+from cupel.streaming.copies import LATENESS
+from cupel.streaming.lag import MAX_LAG_SECONDS
+from cupel.streaming.stock import LOW_BELOW
 
 FAILED_WITH_ERROR = 3
 
 
-def _broker(call: Namespace) -> Broker:
-    options = dict(call.broker_option)
-    if call.broker.startswith("kafka://"):
-        return Kafka(call.broker.removeprefix("kafka://"), options)
-    return MessageFiles(call.broker, options)
-
-
-def _lake(call: Namespace) -> Lake:
-    return Lake(call.bronze, call.silver, call.gold, call.work)
-
-
-def _ingest(spark: SparkSession, call: Namespace) -> None:
-    """Append broker messages to Bronze."""
-    places = _broker(call), call.bronze, call.checkpoint
-    follow(start_ingest(spark, *places, call.topics, call.keep_offsets, call.format, call.every))
-
-
-def _screen(spark: SparkSession, call: Namespace) -> None:
-    """Append usable broker messages to Bronze, and the others to a dead-letter table."""
-    places = _broker(call), call.bronze, call.dead_letters, call.checkpoint
-    topics = [TOPICS[name] for name in call.topics]
-    follow(*start_screened_ingest(spark, *places, topics, call.every))
-
-
-def _lag(spark: SparkSession, call: Namespace) -> None:
-    """Record the throughput and backlog of an ingest that keeps offsets."""
-    places = _broker(call), call.bronze, call.output, call.checkpoint
-    follow(start_lag_monitor(spark, *places, call.topics, call.max_lag_seconds, call.every))
-
-
-def _compact(spark: SparkSession, call: Namespace) -> None:
-    """Pack Bronze's small files into large ones."""
-    compact_bronze(Bronze(spark, call.bronze, BRONZE_WITH_OFFSETS), call.target_bytes)
-
-
-def _transform(spark: SparkSession, call: Namespace) -> None:
-    """Upsert the latest version of everything in a topic of Bronze into Silver."""
-    transform(spark, call.bronze, call.silver, TOPICS[call.topic])
-
-
-def _refine(spark: SparkSession, call: Namespace) -> None:
-    """Merge only the messages that are new since the checkpoint into Silver."""
-    messages = Bronze(spark, call.bronze).stream()
-    follow(start_silver(messages, call.silver, call.checkpoint, TOPICS[call.topic], call.every))
-
-
-def _aggregate(spark: SparkSession, call: Namespace) -> None:
-    """Upsert Silver's totals by status into Gold."""
-    aggregate(spark, call.silver, call.gold, call.run_time, call.full_refresh)
-
-
-def _gate(spark: SparkSession, call: Namespace) -> int:
-    """Check Silver, Gold or both."""
-    layers = (SILVER_ORDERS, call.silver), (GOLD_SUMMARY, call.gold)
-    verdicts = [validate(spark, suite, path) for suite, path in layers if path]
-    if call.check_log:
-        log, now = Table(spark, call.check_log), utc_now()
-        run_id = log.version.number + 1
-        for verdict in verdicts:
-            log.append(verdict.log_lines(spark, run_id, now))
-    return exit_code(verdicts)
-
-
-def _daily(spark: SparkSession, call: Namespace) -> int:
-    """Transform, check Silver, aggregate and check Gold. The same run id resumes a halted run."""
-    return int(run_daily_batch(spark, _lake(call), call.run_id, call.run_time).halted)
-
-
-def _set_aside(spark: SparkSession, call: Namespace) -> None:
-    """Move the Silver orders that fail its gate to a quarantine table."""
-    set_aside_offenders(spark, call.silver, call.output)
-
-
-def _medallion(spark: SparkSession, call: Namespace) -> int:
-    """Take new broker messages through all layers, quarantining invalid orders."""
-    return int(run_medallion(spark, _broker(call), _lake(call), call.run_time).halted)
-
-
-def _publish(spark: SparkSession, call: Namespace) -> None:
-    """Send the typed records of a table to their topic as JSON messages."""
-    publish_records(_broker(call), [(read_table(spark, call.table), TOPICS[call.topic])])
-
-
-def _adopt_silver(spark: SparkSession, call: Namespace) -> None:
-    """Start a Silver table from existing Parquet files, without copying them."""
-    silver_table(spark, call.silver, TOPICS[call.topic]).adopt(call.table)
-
-
-def _adopt_gold(spark: SparkSession, call: Namespace) -> None:
-    """Start the Gold summary from existing Parquet files, without copying them."""
-    summary_table(spark, call.gold).adopt(call.table)
-
-
-def _job(spark: SparkSession, call: Namespace) -> None:
-    """Run a ready-made job on the tables of a data folder, and write or show its result."""
-    result = jobs()[call.name](spark, call.data)
-    if call.output:
-        result.write.parquet(call.output)
-    else:
-        result.show(truncate=False)
-
-
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -155,6 +43,9 @@ _OPTIONS = {
     "work": {"help": "folder for quarantines, checkpoints and run journals"},
     "checkpoint": {"help": "folder in which the stream remembers what it has read"},
     "dead-letters": {"help": "location of the dead-letter table"},
+    "quarantine": {"help": "location of the table of rejected messages"},
+    "counters": {"help": "location of the table of violations per batch"},
+    "levels": {"help": "location of the table of each item's last reading"},
     "check-log": {"help": "table to append the results to"},
     "table": {"help": "location of the rows to read"},
     "data": {"help": "folder with one NAME.parquet per table"},
@@ -162,38 +53,31 @@ _OPTIONS = {
     "topic": {"choices": TOPICS, "default": "orders"},
     "topics": {"choices": TOPICS, "default": [*TOPICS], "nargs": "+"},
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of draining"},
+    "lateness": {"default": LATENESS, "help": "how long to wait for records that are out of order"},
     "keep-offsets": {"action": "store_true", "help": "also store partition and offset"},
     "format": {"choices": ("parquet", "delta"), "default": "parquet"},
     "max-lag-seconds": {"type": float, "default": MAX_LAG_SECONDS},
+    "low-below": {"type": int, "default": LOW_BELOW},
     "target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     "run-id": {"help": "names the run, for example by its date"},
-    "run-time": {"type": datetime.fromisoformat, "help": "stamps Gold's rows; by default now, in UTC"},
+    "run-time": {"type": datetime.fromisoformat, "help": "stamps Gold's rows; by default UTC now"},
     "full-refresh": {"action": "store_true", "help": "delete the statuses that have left Silver"},
-}
-# Each command's function, its required options, and its other options.
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str, str]] = {
-    "ingest": (_ingest, "broker bronze checkpoint", "broker-option topics keep-offsets format every"),
-    "screen": (_screen, "broker bronze dead-letters checkpoint", "broker-option topics every"),
-    "lag": (_lag, "broker bronze output checkpoint", "broker-option topics max-lag-seconds every"),
-    "compact": (_compact, "bronze", "target-bytes"),
-    "transform": (_transform, "bronze silver", "topic"),
-    "refine": (_refine, "bronze silver checkpoint", "topic every"),
-    "aggregate": (_aggregate, "silver gold", "run-time full-refresh"),
-    "gate": (_gate, "", "silver gold check-log"),
-    "daily": (_daily, "bronze silver gold work run-id", "run-time"),
-    "set-aside": (_set_aside, "silver output", ""),
-    "medallion": (_medallion, "broker bronze silver gold work", "broker-option run-time"),
-    "publish": (_publish, "table broker", "topic broker-option"),
-    "adopt-silver": (_adopt_silver, "table silver", "topic"),
-    "adopt-gold": (_adopt_gold, "table gold", ""),
+    "by-day": {"action": "store_true", "help": "total by order date as well as by status"},
 }
 
 
-def _add_options(parser: ArgumentParser, required: str, optional: str) -> None:
-    for name in required.split():
-        parser.add_argument(f"--{name}", required=True, **_OPTIONS[name])
-    for name in optional.split():
-        parser.add_argument(f"--{name}", **_OPTIONS[name])
+def _add_options(parser: ArgumentParser, required: Sequence[str], optional: Sequence[str]) -> None:
+    for name in (*required, *optional):
+        parser.add_argument(f"--{name}", required=name in required, **_OPTIONS[name])
+
+
+def _job(spark: SparkSession, call: Namespace) -> None:
+    """Run a ready-made job on the tables of a data folder, and write or show its result."""
+    result = jobs()[call.name](spark, call.data)
+    if call.output:
+        result.write.parquet(call.output)
+    else:
+        result.show(truncate=False)
 
 
 def _parser() -> ArgumentParser:
@@ -202,17 +86,18 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible store for s3a:// paths")
     parser.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), default="INFO")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, required, optional) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    for name, (action, required, optional) in COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
         _add_options(command, required, optional)
 
     job = commands.add_parser("job", help=_job.__doc__, description=_job.__doc__)
-    job.set_defaults(run=_job)
+    job.set_defaults(action=_job)
     names = job.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in jobs().items():
         purpose = function.__doc__.splitlines()[0]
-        _add_options(names.add_parser(name, help=purpose, description=purpose), "data", "output")
+        named = names.add_parser(name, help=purpose, description=function.__doc__)
+        _add_options(named, ["data"], ["output"])
     return parser
 
 
@@ -223,7 +108,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     settings = object_store_settings(call.s3_endpoint) if call.s3_endpoint else {}
     try:
         spark = spark or build_session(f"cupel {call.command}", settings | dict(call.conf))
-        return call.run(spark, call) or 0
+        return call.action(spark, call) or 0
     except Exception:
         LOGGER.exception("%s_failed", call.command)
         return FAILED_WITH_ERROR

@@ -17,7 +17,11 @@ TRAINING_PERIOD = (date(2024, 1, 1), date(2024, 2, 29))
 
 
 def forecast_revenue(
-    orders: DataFrame, statuses: Sequence[str], first_day: date, last_day: date, days_ahead: int = 14
+    orders: DataFrame,
+    statuses: Sequence[str],
+    first_day: date,
+    last_day: date,
+    days_ahead: int = 14,
 ) -> DataFrame:
     """Fit a level per weekday and one slope to each status's daily revenue, and extend them.
 

@@ -13,6 +13,7 @@ from cupel.schemas import INGESTED_AT
 from cupel.sources.table import STORED, Batch, Table
 
 # Given the incoming and the stored version as structs, says whether the incoming one wins.
+# An incoming version with a later time always must.
 Guard = Callable[[Column, Column], Column]
 
 
@@ -31,19 +32,42 @@ def _stored(table: Table, name: str) -> Column:
     return F.col(STORED)[name] if name in table.schema.names else F.lit(None)
 
 
+def _replaces_stored(table: Table, records: DataFrame, guard: Guard) -> Column:
+    names = version_columns(records, *table.key)
+    new, old = F.struct(*names), F.struct(*[_stored(table, name).alias(name) for name in names])
+    return guard(new, old) & (new != old)
+
+
 def merge(table: Table, records: DataFrame, guard: Guard, batch: Batch | None = None) -> Table:
     """Upsert the latest of each id's `records` if it is new or passes the guard.
 
-    Only rows that really change are written, along with the rows they replace, which lets
-    summaries follow the table through `Table.changes_since`.
+    A stored row older than all of the records cannot win, so the scan leaves it out, by Parquet's
+    statistics where it can. The cost thus follows the increment and not the table. `records` are
+    read twice; cache them if they are costly to compute.
     """
     (key,) = table.key
     incoming = latest(records, key)
+    if not table.exists or table.has(batch):
+        return table.upsert(incoming, batch)
+    (earliest,) = records.agg(F.min(INGESTED_AT).cast("string")).first()
+    since = F.lit(earliest).cast(records.schema[INGESTED_AT].dataType)
+    recent = table.read().where(F.col(INGESTED_AT) >= since)
+    rivals = recent.select(F.col(key).alias("_rival"), F.struct("*").alias(STORED))
+    loses = (F.col(key) == F.col("_rival")) & ~_replaces_stored(table, records, guard)
+    return table.upsert(incoming.join(rivals, loses, "anti"), batch)
+
+
+def merge_tracked(
+    table: Table, records: DataFrame, guard: Guard, batch: Batch | None = None
+) -> Table:
+    """Like `merge`, but also write down the rows that are replaced, however old they are.
+
+    That takes a scan of the table, and lets summaries follow it through `Table.changes_since`.
+    """
+    incoming = latest(records, *table.key)
     if not table.exists:
         return table.upsert(incoming, batch)
-    names = version_columns(records, key)
-    new, old = F.struct(*names), F.struct(*[_stored(table, name).alias(name) for name in names])
-    wins = F.col(STORED).isNull() | (guard(new, old) & (new != old))
+    wins = F.col(STORED).isNull() | _replaces_stored(table, records, guard)
     return table.upsert(table.with_stored(incoming).where(wins), batch)
 
 

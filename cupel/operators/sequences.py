@@ -83,6 +83,7 @@ def runs(
     def single_rows(part: DataFrame, *extra: Column) -> DataFrame:
         return _one_row_each(part, [*keys, *order], values).select(
             *keys,
+            *order,
             *extra,
             F.struct(state.alias("value")).alias("state"),
             row.alias("first"),
@@ -93,42 +94,56 @@ def runs(
 
     columns = [*keys, "number", "length", "first", "last", "following"]
     split = split_hot(rows, keys, order[0])
-    ordinary = _join_up(single_rows(split.ordinary.repartition(*keys)), keys).select(*columns)
+    ordinary = _join_up(single_rows(split.ordinary.repartition(*keys)), keys, order)
     if split.hot is None:
-        return ordinary
-    in_blocks = _join_up(single_rows(split.hot, split.block.alias("_block")), [*keys, "_block"])
-    return ordinary.union(_join_blocks(in_blocks, keys).select(*columns))
+        return ordinary.select(*columns)
+    hot = single_rows(split.hot, split.block.alias("_block"))
+    hot = _join_blocks(_join_up(hot, [*keys, "_block"], order), keys, order)
+    return ordinary.select(*columns).union(hot.select(*columns))
+
 
+def _join_up(pieces: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge each piece whose successor is not yet known with a next piece of the same state.
 
-def _join_up(pieces: DataFrame, group: Sequence[str], *from_first: str) -> DataFrame:
-    """Merge each piece whose successor is not yet known with a next piece of the same state."""
-    in_order = Window.partitionBy(*group).orderBy("first")
+    Only the pieces that start a run are kept. Each first notes how the run before it ended, and
+    how the whole group ends, so that one sort is enough.
+    """
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     open_state = F.when(F.col("following").isNull(), F.col("state"))
-    marked = pieces.withColumns(
+    starts = pieces.withColumns(
         {
             "_starts": ~F.col("state").eqNullSafe(F.lag(open_state).over(in_order)),
-            "following": F.coalesce("following", F.lead("first").over(in_order)),
+            "_prior_last": F.lag("last").over(in_order),
+            "_prior_following": F.coalesce(F.lag("following").over(in_order), "first"),
+            "_prior_length": F.sum("length").over(so_far) - F.col("length"),
+            "_final_last": F.last("last").over(whole),
+            "_final_following": F.last("following").over(whole),
+            "_final_length": F.sum("length").over(whole),
+        }
+    ).where("_starts")
+
+    def at_end(name: str) -> Column:
+        return F.coalesce(F.lead(f"_prior_{name}").over(in_order), f"_final_{name}")
+
+    return starts.withColumns(
+        {
+            "number": F.row_number().over(in_order).cast("bigint"),
+            "last": at_end("last"),
+            "following": at_end("following"),
+            "length": at_end("length") - F.col("_prior_length"),
         }
-    )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = marked.withColumn("number", F.sum(F.col("_starts").cast("int")).over(so_far))
-    return numbered.groupBy(*group, "number").agg(
-        F.any_value("state").alias("state"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max_by("following", "last").alias("following"),
-        F.sum("length").alias("length"),
-        *[F.min_by(name, "first").alias(name) for name in from_first],
     )
 
 
-def _join_blocks(in_blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_blocks(in_blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Join each block's first and last run to their neighbours, and number all runs per key."""
     is_inside = (F.col("number") > 1) & F.col("following").isNotNull()
     pieces = in_blocks.withColumns(
         {"_place": F.col("number"), "_inside": F.when(is_inside, F.col("_block"))}
     )
-    joined = _join_up(pieces, [*keys, "_inside"], "_block", "_place")
+    joined = _join_up(pieces, [*keys, "_inside"], order)
 
     # Edge runs are now numbered among themselves. A block's last run, at place p, also comes after
     # p - 2 inside runs; its true number then tells the shift of all runs that start in its block.

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType
 from cupel.session import shuffle_partitions
 
 MAX_PIECES = 2_000
+MAX_PARTIAL_SKETCHES = 4_000
 
 
 def piece_count(rows: DataFrame) -> int:
@@ -22,9 +23,14 @@ def piece_count(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows.sparkSession), MAX_PIECES)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches from all partitions, so bound how many there are."""
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)
+
+
 def sketch(rows: DataFrame, *summaries: Column) -> Row:
-    """Fixed-size summaries from one scan. Coalescing bounds how many partial ones are merged."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession)).agg(*summaries).collect()[0]
+    """Fixed-size summaries of all rows, from one scan."""
+    return for_sketching(rows).agg(*summaries).collect()[0]
 
 
 def frequent_items(value: Column, share: float) -> Column:

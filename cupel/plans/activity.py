@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import distinct_sketch
+from cupel.operators.skew import for_sketching
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
 from cupel.sources.scratch import scratch_folder
@@ -15,9 +16,9 @@ from cupel.sources.table import Batch, Table
 
 
 def add_activity(sketches: Table, orders: DataFrame, batch: Batch | None = None) -> Table:
-    """Append a sketch per day of these order records. Late records just add another to their day."""
+    """Append a sketch per day of these order records. Late records add another to their day."""
     days = (
-        orders.where(F.col("customer_id").isNotNull())
+        for_sketching(orders.where(F.col("customer_id").isNotNull()))
         .groupBy(F.to_date(INGESTED_AT).alias("day"))
         .agg(
             F.count("*").alias("records"),
@@ -45,6 +46,6 @@ def active_customers(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30)) -
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per day, and estimate daily, weekly and monthly actives from those."""
+    """Store a customer sketch per day, and estimate daily, weekly and monthly actives by them."""
     sketches = Table(spark, scratch_folder(spark, "customer-sketches"))
     return active_customers(add_activity(sketches, load(spark, data_dir, "order_records")).read())

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from math import ceil
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.values import sum_or_zero
 from cupel.logs import report
 from cupel.sources.bronze import Bronze, landed_name
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 class RowsDiffer(RuntimeError):
@@ -25,11 +28,31 @@ class FileCounts(NamedTuple):
     after: int
 
 
-def _topic_sizes(messages: DataFrame) -> dict[str, tuple[int, int]]:
-    """Rows and bytes per topic folder, without reading any payload."""
-    files = messages.groupBy("topic", "_metadata.file_name", "_metadata.file_size").count()
-    topics = files.groupBy("topic").agg(F.sum("count"), F.sum("file_size"))
-    return {topic: (rows, size) for topic, rows, size in topics.collect()}
+def _pack(small: DataFrame, destination: str, target_bytes: int) -> int:
+    """Rewrite a scan's files as files of about the target size, and say how many these are."""
+    files = small.groupBy("_metadata.file_name", "_metadata.file_size").count()
+    rows, size = files.agg(sum_or_zero("count"), sum_or_zero("file_size")).first()
+    small.drop("topic").coalesce(size // target_bytes + 1).write.parquet(destination)
+
+    packed = small.sparkSession.read.schema(small.schema).parquet(destination)
+    if (found := packed.count()) != rows:
+        raise RowsDiffer(f"{destination} holds {found} rows instead of {rows}")
+    return len(packed.inputFiles())
+
+
+def _pack_topics(bronze: Bronze, files: Sequence[str], folder: str, target_bytes: int) -> int:
+    """One job per topic folder, side by side. A single partitioned write would sort every row."""
+    by_topic = defaultdict(list)
+    for file in files:
+        by_topic[landed_name(file).partition("/")[0]].append(file)
+
+    @inheritable_thread_target(bronze.spark)
+    def pack(topic_folder: str) -> int:
+        small = bronze.read_files(bronze.path, by_topic[topic_folder])
+        return _pack(small, bronze.compacted(f"{folder}/{topic_folder}"), target_bytes)
+
+    with ThreadPoolExecutor() as pool:
+        return sum(pool.map(pack, by_topic))
 
 
 def compact_bronze(bronze: Bronze, target_bytes: int = TARGET_FILE_BYTES) -> FileCounts:
@@ -39,29 +62,18 @@ def compact_bronze(bronze: Bronze, target_bytes: int = TARGET_FILE_BYTES) -> Fil
     to then the new files are invisible, so an interrupted run loses and doubles nothing. Files are
     merged with `coalesce`, so no row is shuffled, however large one topic is.
     """
+    if bronze.is_delta:
+        raise ValueError(f"{bronze.path} is a Delta table; compact it with OPTIMIZE")
     entries = bronze.compactions.entries()
     loose = bronze.loose_files(entries)
-    packed_files = sum(entry["files"] for entry in entries)
-    counts = FileCounts(packed_files + len(loose), packed_files + len(loose))
-
-    if loose and (sizes := _topic_sizes(messages := bronze.read_files(bronze.path, loose))):
+    packed_before, packed_now = sum(entry["files"] for entry in entries), 0
+    if loose:
         folder = uuid4().hex
-        topics = [
-            messages.where(F.col("topic") == topic).coalesce(ceil(size / target_bytes))
-            for topic, (_, size) in sizes.items()
-        ]
-        reduce(DataFrame.union, topics).write.partitionBy("topic").parquet(bronze.compacted(folder))
-
-        packed = bronze.read_files(bronze.compacted(folder))
-        expected = {topic: rows for topic, (rows, _) in sizes.items()}
-        if (found := dict(packed.groupBy("topic").count().collect())) != expected:
-            raise RowsDiffer(f"Compacting {bronze.path} gave {found} rows instead of {expected}")
-
-        files = len(packed.inputFiles())
-        entry = {"folder": folder, "files": files, "replaces": [*map(landed_name, loose)]}
+        packed_now = _pack_topics(bronze, loose, folder, target_bytes)
+        entry = {"folder": folder, "files": packed_now, "replaces": [*map(landed_name, loose)]}
         bronze.compactions.add(len(entries) + 1, entry)
-        counts = counts._replace(after=packed_files + files)
 
+    counts = FileCounts(packed_before + len(loose), packed_before + packed_now)
     report("bronze_compacted", layer="bronze", files_before=counts.before, files_after=counts.after)
     return counts
 

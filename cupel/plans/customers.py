@@ -9,7 +9,6 @@ from cupel.functions.times import epoch_date
 from cupel.operators.components import component_roots
 from cupel.operators.latest import latest
 from cupel.operators.skew import hot_keys, lookup
-from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
 from cupel.sources.scratch import published
 

@@ -40,7 +40,7 @@ def snapshots(records: DataFrame, key: str, moments: Sequence[datetime]) -> Data
 
 
 def version_history(records: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """A slowly changing dimension: a row for each period in which the tracked columns held still."""
+    """A slowly changing dimension: a row per period in which the tracked columns held still."""
     versions = runs(
         records.where(F.col(key).isNotNull()),
         keys=[key],

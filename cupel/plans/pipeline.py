@@ -16,14 +16,15 @@ from cupel.logs import report
 from cupel.plans.gold import RUN_TIME, aggregate
 from cupel.plans.silver import transform
 from cupel.quality.checks import breaks_any, broken_checks
-from cupel.quality.gate import GOLD_SUMMARY, SILVER_ORDERS, Verdict, validate
-from cupel.schemas import SALES_SUMMARY
+from cupel.quality.gate import Verdict, validate
+from cupel.quality.suites import GOLD_SUMMARY, SILVER_ORDERS, SILVER_SUITES
+from cupel.schemas import CHECK_RESULT, CUSTOMERS, INVENTORY, PAYMENTS, SALES_SUMMARY
 from cupel.sources.broker import Broker, MessageFiles
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import location, small_frame
 from cupel.sources.files import Journal
 from cupel.sources.lake import Lake, silver_table, trial_lake
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, scratch_folder
 from cupel.sources.table import DELETED, STORED, Batch, Table, read_table
 from cupel.streaming.ingest import start_ingest
 from cupel.streaming.running import follow
@@ -37,6 +38,10 @@ class Step(NamedTuple):
     failed_checks: int | None = None
     checked_rows: int | None = None
 
+    @property
+    def is_gate(self) -> bool:
+        return self.failed_checks is not None
+
 
 @dataclass(frozen=True)
 class Run:
@@ -52,6 +57,10 @@ class Run:
 def _run_in_order(tasks: Mapping[str, Callable[[], object]], journal: Journal | None = None) -> Run:
     """Run the tasks that the journal doesn't list as finished, up to the first failed gate."""
     steps = [Step(**entry) for entry in journal.entries()] if journal else []
+    recorded = len(steps)
+    if 0 < recorded < len(tasks) and steps[-1].is_gate:
+        # The table may have changed since it passed, so check it again before building on it.
+        steps.pop()
     for number, (name, task) in list(enumerate(tasks.items(), start=1))[len(steps) :]:
         if Run(steps).halted:
             step = Step(number, name, "skipped")
@@ -60,7 +69,7 @@ def _run_in_order(tasks: Mapping[str, Callable[[], object]], journal: Journal |
             step = Step(number, name, state, outcome.failed_checks, outcome.row_count)
         else:
             step = Step(number, name, "success")
-        if journal and step.state == "success":
+        if journal and step.state == "success" and number > recorded:
             journal.add(number, step._asdict())
         report("task", logging.ERROR if step.state == "failed" else logging.INFO, **step._asdict())
         steps.append(step)
@@ -163,6 +172,18 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_totals(spark, lake)
 
 
+def silver_topics_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote customers, inventory and payments to Silver, and put each through its own gate."""
+    rows = []
+    for topic in (CUSTOMERS, INVENTORY, PAYMENTS):
+        silver = scratch_folder(spark, topic.name)
+        transform(spark, location(data_dir, "bronze_events"), silver, topic)
+        verdict = validate(spark, SILVER_SUITES[topic.name], silver)
+        rows += [(topic.name, *result) for result in verdict.results]
+    results = small_frame(spark, rows, f"table_name string, {CHECK_RESULT}")
+    return results.drop("threshold", "message")
+
+
 def layer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Bronze to Gold without gates, and report how many rows pass each stage."""
     lake = trial_lake(spark, data_dir, "bronze_events", "stored_orders")

@@ -25,7 +25,7 @@ def record_tables(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, T
 
 
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four record tables as JSON messages, each to its topic, and return what is sent."""
+    """Publish the four record tables as JSON messages, each to its topic, and return those."""
     sink = MessageFiles(scratch_folder(spark, "topics"))
     publish_records(sink, record_tables(spark, data_dir))
     return bronze_rows(sink.read(spark))

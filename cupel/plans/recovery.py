@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from cupel.functions import json_fields
 from cupel.functions.values import any_of, once
+from cupel.operators.merge import greater, merge
 from cupel.operators.payloads import READERS
+from cupel.quality.checks import ERROR, breaks_any
+from cupel.quality.suites import SILVER_SUITES
 from cupel.schemas import INGESTED_AT, ORDERS, Kind, Topic
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.lake import silver_table
+from cupel.sources.scratch import cached, published
+from cupel.sources.table import Table
 
 _IN_BRACKETS = r"(?s)^[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z"
 _DECIMAL = r"^-?\d+(\.\d+)?\z"
@@ -78,6 +83,14 @@ def recover(messages: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
+def merge_recovered(messages: DataFrame, silver: str, topic: Topic = ORDERS) -> Table:
+    """Merge what `recover` saves into Silver, except for records that would halt its gate."""
+    blocking = [check for check in SILVER_SUITES[topic.name].checks if check.severity == ERROR]
+    sound = recover(messages, topic).where(~breaks_any(blocking).eqNullSafe(True))
+    with cached(sound):
+        return merge(silver_table(messages.sparkSession, silver, topic), sound, greater)
+
+
 def silver_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair malformed order messages and write them in Silver's schema, ready to be merged."""
     orders = load(spark, data_dir, "bronze_events").where(F.col("topic") == ORDERS.name)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import finite
-from cupel.operators.merge import greater, merge
+from cupel.operators.merge import greater, merge_tracked
 from cupel.plans.gold import order_day
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
@@ -29,7 +29,7 @@ _LEAST_SCALE = -1074
 _EXPONENTS_PER_PART = 8
 
 
-def _parts(orders: DataFrame, groups: Sequence[Column | str], sign: Column) -> DataFrame:
+def _parts(orders: DataFrame, key: Sequence[str], sign: Column) -> DataFrame:
     """Per group and `scale`, the number of `orders` and their sum in `units` of 2^scale."""
     amount = finite("amount")
     last_bit = F.coalesce(F.log2(F.abs(amount)), F.lit(0)) - _SIGNIFICANT_BITS
@@ -37,8 +37,8 @@ def _parts(orders: DataFrame, groups: Sequence[Column | str], sign: Column) -> D
     scale = F.when(amount.isNotNull(), F.greatest(scale, F.lit(_LEAST_SCALE)))
     units = (amount / F.pow(2, "scale")).cast("bigint") * sign
     return (
-        orders.withColumn("scale", scale)
-        .groupBy(*groups, "scale")
+        orders.withColumns({"day": order_day(), "scale": scale})
+        .groupBy(*key, "scale")
         .agg(F.sum(units.cast("decimal(38,0)")).alias("units"), F.sum(sign).alias("orders"))
     )
 
@@ -59,11 +59,11 @@ def _totals(parts: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     )
 
 
-def follow_silver(silver: Table, gold: Table, *groups: Column | str) -> Table:
+def follow_silver(silver: Table, gold: Table) -> Table:
     """Apply the Silver changes that `gold` has not seen, rewriting only the groups they touch.
 
-    `groups` computes Gold's key from an order. Gold records the Silver version that it reflects in
-    the same commit, so no change is missed or counted twice, wherever a run stops.
+    Gold may be keyed by any columns of an order and by its `day`. It records the Silver version
+    that it reflects in the same commit, so no change is missed or counted twice after a crash.
     """
     reflects = Batch("silver", silver.version.number)
     if gold.has(reflects):
@@ -71,12 +71,12 @@ def follow_silver(silver: Table, gold: Table, *groups: Column | str) -> Table:
     seen = gold.version.batches.get(reflects.writer)
     changes = None if seen is None else silver.changes_since(seen)
     if changes is None:
-        return gold.replace(_totals(_parts(silver.read(), groups, F.lit(1)), gold.key), reflects)
+        return gold.replace(_totals(_parts(silver.read(), gold.key, F.lit(1)), gold.key), reflects)
 
     added = F.struct(*silver.schema.names, F.lit(1).alias("sign"))
     removed = F.col(STORED).withField("sign", F.lit(-1))
     moves = changes.select(F.inline(F.array(F.when(~F.col(DELETED), added), removed)))
-    moved = _parts(moves.where(F.isnotnull("sign")), groups, F.col("sign"))
+    moved = _parts(moves.where(F.isnotnull("sign")), gold.key, F.col("sign"))
     kept = gold.read().select(*gold.key, F.inline("parts"), F.lit(False).alias("touched"))
     parts = (
         kept.unionByName(moved.withColumn("touched", F.lit(True)))
@@ -93,14 +93,10 @@ def follow_silver(silver: Table, gold: Table, *groups: Column | str) -> Table:
 
 
 def apply_increment(
-    silver: Table,
-    gold: Table,
-    records: DataFrame,
-    *groups: Column | str,
-    batch: Batch | None = None,
+    silver: Table, gold: Table, records: DataFrame, batch: Batch | None = None
 ) -> None:
     """Merge order records into Silver and move Gold along. Delivering them again does nothing."""
-    follow_silver(merge(silver, records, greater, batch), gold, *groups)
+    follow_silver(merge_tracked(silver, records, greater, batch), gold)
 
 
 def read_totals(gold: Table) -> DataFrame:
@@ -111,8 +107,8 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily Gold table right as increments of new orders and late corrections arrive."""
     lake = trial_lake(spark, data_dir, "stored_orders")
     silver, gold = silver_table(spark, lake.silver), Table(spark, lake.gold, key=["day", "status"])
-    follow_silver(silver, gold, order_day(), "status")
+    follow_silver(silver, gold)
     replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
     for number in replay:
-        apply_increment(silver, gold, replay.slice("orders", number), order_day(), "status")
+        apply_increment(silver, gold, replay.slice("orders", number))
     return read_totals(gold)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import is_calendar_epoch
 from cupel.functions.values import finite, is_finite, sum_or_zero
 from cupel.operators.ranks import median, value_ranks
+from cupel.operators.skew import for_sketching
 from cupel.plans.gold import order_day, sales_totals
 from cupel.sources.datasets import load
 from cupel.sources.scratch import published
@@ -79,7 +80,7 @@ def amount_quantiles(
     """Percentiles of each status's finite amounts, from a mergeable sketch of fixed size."""
     shares = [percentile / 100 for percentile in percentiles]
     sketched = (
-        orders.where(is_finite("amount"))
+        for_sketching(orders.where(is_finite("amount")))
         .groupBy("status")
         .agg(
             F.count("*").alias("value_count"),

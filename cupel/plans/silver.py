@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.values import sum_or_zero
+from cupel.functions.values import first_label, sum_or_zero
 from cupel.logs import report
-from cupel.operators.latest import latest, latest_with_counts
+from cupel.operators.latest import latest, latest_with_counts, version_columns
 from cupel.operators.merge import merge, not_older, preview
 from cupel.operators.payloads import parse, parse_all
-from cupel.schemas import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, Kind, Topic
+from cupel.schemas import CUSTOMERS, INGESTED_AT, INVENTORY, ORDERS, PAYMENTS, Kind, Topic
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import load
 from cupel.sources.delta import or_delta
@@ -65,6 +65,26 @@ def merge_audit(silver: Table, records: DataFrame) -> DataFrame:
     return preview(silver, records).select("order_id", "action", "changed_columns", *figures)
 
 
+def load_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Each id whose row differs between two states of a Silver table, and in what way."""
+    version = F.struct(*version_columns(before, key))
+    old, new = F.col("old"), F.col("new")
+    changes = {
+        "inserted": old.isNull(),
+        "deleted": new.isNull(),
+        "set_back": new[INGESTED_AT] < old[INGESTED_AT],
+    }
+    states = before.select(key, version.alias("old")).join(
+        after.select(key, version.alias("new")), key, "full"
+    )
+    return states.where(~old.eqNullSafe(new)).select(
+        key,
+        first_label(changes, otherwise="updated").alias("change"),
+        old[INGESTED_AT].alias("ingested_before"),
+        new[INGESTED_AT].alias("ingested_after"),
+    )
+
+
 def _transformed(spark: SparkSession, data_dir: str, topic: Topic, *stored: str) -> DataFrame:
     lake = trial_lake(spark, data_dir, "bronze_events", *stored)
     transform(spark, lake.bronze, lake.silver, topic)
@@ -81,6 +101,15 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _transformed(spark, data_dir, ORDERS, "stored_orders")
 
 
+def silver_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that the daily upsert changes, above all those it sets back in time.
+
+    That happens when an order's newer message has expired from Bronze and an older one is resent.
+    """
+    upserted = silver_orders_upsert(spark, data_dir)
+    return load_changes(load(spark, data_dir, "stored_orders"), upserted, ORDERS.key)
+
+
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert orders that carry a currency into a Silver table written before that field existed."""
     return _transformed(spark, data_dir, ORDERS.with_fields(currency=Kind.TEXT), "stored_orders")

@@ -63,7 +63,7 @@ def trimmed_bounds(rows: DataFrame, group: str, value: str, deviations: float =
     hot = hot_keys(values, "group")
 
     def describe(weighted: DataFrame, *carried: Column) -> DataFrame:
-        """Two passes, for the mean and the distances from it, since sums of squares cancel badly."""
+        """Two passes, for the mean and the distances from it, as sums of squares cancel badly."""
         mean = F.sum(number * copies) / F.sum(copies)
         ranges = weighted.groupBy("group").agg(
             F.min(number).alias("least"),

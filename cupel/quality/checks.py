@@ -105,8 +105,12 @@ class Unique(Check):
         return self.key
 
     def count(self, table):
-        # Inside a struct, keys with nulls are counted too.
-        return F.count("*") - F.count_distinct(F.struct(*self.key))
+        if len(self.key) > 1:
+            # Inside a struct, keys with nulls are counted too.
+            return F.count("*") - F.count_distinct(F.struct(*self.key))
+        # A bare column needs no shuffle where the table is bucketed by it.
+        has_null = F.count(*self.key) < F.count("*")
+        return F.count("*") - F.count_distinct(*self.key) - has_null.cast("int")
 
     def message(self, table, count, rows):
         return ["Found ", count, f" duplicate rows on key {list(self.key)}"]
@@ -297,13 +301,16 @@ def check_tables(tables: Mapping[str, tuple[DataFrame, Sequence[Check]]]) -> Dat
     return reduce(DataFrame.union, results).drop("row_count")
 
 
+def row_checks(checks: Sequence[Check]) -> list[RowCheck]:
+    return [check for check in checks if isinstance(check, RowCheck)]
+
+
 def breaks_any(checks: Sequence[Check]) -> Column:
     """Whether a row breaks a row check. As a filter this can be pushed into a Parquet scan."""
-    return any_of(check.is_broken() for check in checks if isinstance(check, RowCheck))
+    return any_of(check.is_broken() for check in row_checks(checks))
 
 
 def broken_checks(checks: Sequence[Check], table_name: str = "") -> Column:
     """The names of the row checks that a row breaks."""
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    names = [F.when(check.is_broken(), full_name(check, table_name)) for check in row_checks]
+    names = [F.when(rule.is_broken(), full_name(rule, table_name)) for rule in row_checks(checks)]
     return F.array_compact(F.array(*names))

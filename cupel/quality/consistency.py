@@ -23,7 +23,7 @@ REVENUE_TOLERANCE = 0.01
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
-    """Rows of unlike tables in one, so that a single aggregation can compare them without a join."""
+    """Rows of unlike tables in one, so that one aggregation can compare them without a join."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 

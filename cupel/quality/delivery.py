@@ -1,4 +1,4 @@
-"""Monitors of the feed itself: lost offsets, silent topics, thin days and late events."""
+"""Monitors of the feed itself: lost and resent messages, silences, thin days and late events."""
 
 from __future__ import annotations
 
@@ -44,6 +44,30 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """How often the payloads first sent on each day were sent again, and over how long a time.
+
+    Payloads are told apart by their SHA-256 digest, so that only the digests are shuffled.
+    """
+    payloads = (
+        messages.where(F.col("value").isNotNull())
+        .groupBy("topic", F.unhex(F.sha2("value", 256)))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("timestamp").alias("first_sent"),
+            F.max("timestamp").alias("last_sent"),
+        )
+    )
+    copies, span = F.col("copies"), seconds_between(F.col("first_sent"), F.col("last_sent"))
+    return payloads.groupBy("topic", F.to_date("first_sent").alias("day")).agg(
+        F.count("*").alias("payloads"),
+        F.count_if(copies > 1).alias("resent_payloads"),
+        F.sum(copies - 1).alias("surplus_messages"),
+        F.max(copies).alias("max_copies"),
+        F.max(span).cast("double").alias("max_span_seconds"),
+    )
+
+
 def silences(messages: DataFrame, limit_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Periods longer than the limit without a message on a topic, up to the table's last message.
 
@@ -123,6 +147,11 @@ def broker_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_gaps(load(spark, data_dir, "topic_messages"))
 
 
+def broker_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often senders repeat a payload, to spot retry storms and size deduplication."""
+    return redeliveries(load(spark, data_dir, "topic_messages"))
+
+
 def dq_topic_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every period of more than an hour in which a topic was silent."""
     return silences(load(spark, data_dir, "bronze_events"))

@@ -1,9 +1,9 @@
-"""The suites that guard Silver and Gold, and the gate that tells a scheduler whether to halt."""
+"""The gate: runs a suite on a stored table, and tells a scheduler whether to halt."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -14,21 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.logs import report
-from cupel.quality.checks import (
-    ERROR,
-    Check,
-    HasColumns,
-    InRange,
-    NotEmpty,
-    NotNull,
-    OneOf,
-    RowCheck,
-    Unique,
-    breaks_any,
-    broken_checks,
-    run_checks,
-)
-from cupel.schemas import CHECK_LOG, CHECK_RESULT, INGESTED_AT, ORDER_STATUSES, ORDERS
+from cupel.quality.checks import ERROR, Unique, breaks_any, broken_checks, run_checks
+from cupel.quality.suites import GOLD_SUMMARY, ORDER_ROW_CHECKS, SILVER_ORDERS, Suite
+from cupel.schemas import CHECK_LOG, CHECK_RESULT, INGESTED_AT
 from cupel.sources.datasets import load, location, small_frame
 from cupel.sources.scratch import published
 from cupel.sources.table import read_table
@@ -45,50 +33,6 @@ class Result(NamedTuple):
     severity: str
 
 
-@dataclass(frozen=True)
-class Suite:
-    """The checks of one table. Their names start with `prefix`."""
-
-    layer: str
-    table_name: str
-    prefix: str
-    readable_check: str
-    checks: Sequence[Check]
-
-
-ORDER_ROW_CHECKS: tuple[RowCheck, ...] = (
-    *map(NotNull, ("order_id", "customer_id", "amount", "status")),
-    InRange("amount", minimum=0),
-    OneOf("status", ORDER_STATUSES),
-)
-SILVER_ORDERS = Suite(
-    layer="silver",
-    table_name="orders",
-    prefix="silver_orders",
-    readable_check="silver_orders_readable",
-    checks=(
-        HasColumns((*ORDERS.fields, INGESTED_AT)),
-        NotEmpty(),
-        Unique(["order_id"]),
-        *ORDER_ROW_CHECKS,
-    ),
-)
-_SUMMARY_COLUMNS = ("status", "total_revenue", "order_count")
-GOLD_SUMMARY = Suite(
-    layer="gold",
-    table_name="daily_sales_summary",
-    prefix="gold_sales_summary",
-    readable_check="gold_sales_readable",
-    checks=(
-        HasColumns(_SUMMARY_COLUMNS),
-        NotEmpty(),
-        *map(NotNull, _SUMMARY_COLUMNS),
-        InRange("total_revenue", minimum=0),
-        InRange("order_count", minimum=1),
-    ),
-)
-
-
 @dataclass(frozen=True)
 class Verdict:
     """The results of a suite. `row_count` is None if the table could not be read."""
@@ -127,24 +71,42 @@ def _unreadable(suite: Suite, path: str, error: Exception) -> Verdict:
     return Verdict(suite, [Result(suite.readable_check, False, 0.0, 0.0, message, ERROR)])
 
 
-def probe(spark: SparkSession, suite: Suite, path: str) -> Verdict:
-    """Only check that the table can be read. Counting its rows opens every data file."""
+def _judge(
+    spark: SparkSession, suite: Suite, path: str, examine: Callable[[DataFrame], Verdict]
+) -> Verdict:
+    """Examine the table, unless it cannot be opened or one of its files cannot be read.
+
+    Any other error, such as a lost cluster, says nothing about the data and is raised.
+    """
+    table = None
     try:
-        rows = read_table(spark, path).count()
+        table = read_table(spark, path)
+        return examine(table)
     except _READ_ERRORS as error:
+        if table is not None and "FAILED_READ_FILE" not in str(error):
+            raise
         return _unreadable(suite, path, error)
-    readable = Result(suite.readable_check, True, 0.0, 0.0, f"Read {rows} rows", ERROR)
-    return Verdict(suite, [readable], rows)
+
+
+def probe(spark: SparkSession, suite: Suite, path: str) -> Verdict:
+    """Only check that the table can be read. Counting its rows opens every data file."""
+
+    def count(table: DataFrame) -> Verdict:
+        rows = table.count()
+        readable = Result(suite.readable_check, True, 0.0, 0.0, f"Read {rows} rows", ERROR)
+        return Verdict(suite, [readable], rows)
+
+    return _judge(spark, suite, path, count)
 
 
 def validate(spark: SparkSession, suite: Suite, path: str) -> Verdict:
     """Run a suite in one scan and report it. A missing or damaged table gives one failed check."""
-    try:
-        rows = run_checks(read_table(spark, path), suite.checks, suite.prefix).collect()
-        verdict = Verdict(suite, [Result(*row[1:]) for row in rows], rows[0].row_count)
-    except _READ_ERRORS as error:
-        verdict = _unreadable(suite, path, error)
 
+    def check(table: DataFrame) -> Verdict:
+        rows = run_checks(table, suite.checks, suite.prefix).collect()
+        return Verdict(suite, [Result(*row[1:]) for row in rows], rows[0].row_count)
+
+    verdict = _judge(spark, suite, path, check)
     origin = {"layer": suite.layer, "table_name": suite.table_name}
     for result in verdict.results:
         alarm = logging.ERROR if result.severity == ERROR else logging.WARNING

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from cupel.functions.values import distinct_estimate, finite
-from cupel.operators.skew import frequent_items
+from cupel.operators.skew import for_sketching, frequent_items
 from cupel.sources.datasets import RECORD_TABLES, load
 
 
@@ -33,7 +33,11 @@ def _counts(column: StructField) -> dict[str, Column]:
 
 
 def exact_profile(table: DataFrame) -> DataFrame:
-    """Nulls and distinct values of each column, moments of finite numbers, and lengths of texts."""
+    """Nulls and distinct values of each column, moments of finite numbers, and lengths of texts.
+
+    Distinct values are counted column by column. In one aggregation with the other figures, every
+    distinct value would carry the buffers of all of those through the shuffle.
+    """
 
     def statistics(column: StructField) -> dict[str, Column]:
         number, length = finite(F.col(column.name).cast("double")), F.length(column.name)
@@ -51,17 +55,26 @@ def exact_profile(table: DataFrame) -> DataFrame:
             moments = dict.fromkeys(moments, F.lit(None).cast("double"))
         if not isinstance(column.dataType, StringType):
             lengths = dict.fromkeys(lengths, F.lit(None).cast("bigint"))
-        distinct = {"distinct_count": F.count_distinct(column.name)}
-        return _counts(column) | distinct | moments | lengths
+        return _counts(column) | moments | lengths
 
-    return _per_column(table, statistics)
+    def distinct_values(name: str) -> DataFrame:
+        values = table.select(name).where(F.isnotnull(name)).distinct()
+        return values.select(F.lit(name).alias("column_name"))
+
+    figures = _per_column(table, statistics)
+    values = reduce(DataFrame.union, map(distinct_values, table.columns))
+    return figures.join(values.groupBy("column_name").count(), "column_name", "left").select(
+        *figures.columns[:3], F.zeroifnull("count").alias("distinct_count"), *figures.columns[3:]
+    )
 
 
 def sketched_profile(table: DataFrame) -> DataFrame:
     """Exact nulls and estimated distinct values of each column. Only sketches are shuffled."""
-    return _per_column(
-        table, lambda column: _counts(column) | {"distinct_estimate": distinct_estimate(column.name)}
-    )
+
+    def statistics(column: StructField) -> dict[str, Column]:
+        return _counts(column) | {"distinct_estimate": distinct_estimate(column.name)}
+
+    return _per_column(for_sketching(table), statistics)
 
 
 def dominant_values(table: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -70,7 +83,7 @@ def dominant_values(table: DataFrame, columns: Sequence[str], share: float) -> D
     def statistics(column: StructField) -> dict[str, Column]:
         return {"top": frequent_items(F.col(column.name), share), "total_rows": F.count("*")}
 
-    found = _per_column(table.select(*columns), statistics)
+    found = _per_column(for_sketching(table.select(*columns)), statistics)
     return found.select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
     )

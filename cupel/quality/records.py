@@ -21,15 +21,10 @@ from cupel.quality.checks import (
     Unique,
     check_tables,
 )
+from cupel.quality.suites import EMAIL, NOT_EMPTY, STOCK_CODE, UUID_V4
 from cupel.schemas import CUSTOMERS, INGESTED_AT, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
 from cupel.sources.datasets import RECORD_TABLES, load, load_as_stored
 
-# The formats that senders promise, as patterns for `Matches`.
-UUID_V4 = "[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
-STOCK_CODE = "[0-9]{13}"
-EMAIL = "[^@]*@.*"
-NOT_EMPTY = ".+"
-
 START_OF_2100 = 4_102_444_800
 
 

@@ -24,7 +24,7 @@ from cupel.quality.checks import (
     Unique,
     full_name,
 )
-from cupel.quality.records import EMAIL, NOT_EMPTY, STOCK_CODE, UUID_V4
+from cupel.quality.suites import EMAIL, NOT_EMPTY, STOCK_CODE, UUID_V4
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
 
@@ -39,6 +39,8 @@ RANGE_MARGIN = 0.1
 # From the most to the least specific.
 KNOWN_FORMATS = (UUID_V4, STOCK_CODE, EMAIL, NOT_EMPTY)
 
+_SUGGESTION = "check_name string, rule string, columns string, definition string, violations bigint"
+
 
 def _summary(column: StructField) -> Column:
     name = column.name
@@ -48,7 +50,7 @@ def _summary(column: StructField) -> Column:
         figures["misfits"] = F.array(*misfits)
         figures["common"] = frequent_items(F.col(name), MIN_MEMBER_SHARE)
     elif isinstance(column.dataType, NumericType):
-        figures["bulk"] = F.percentile_approx(finite(name), [TAIL_SHARE, 1 - TAIL_SHARE])
+        figures["bulk"] = F.percentile_approx(finite(name), [TAIL_SHARE, 1 - TAIL_SHARE], 1_000)
     return F.struct(*[figure.alias(label) for label, figure in figures.items()]).alias(name)
 
 
@@ -88,17 +90,18 @@ def suggest_checks(table: DataFrame, version_column: str | None = None) -> list[
         *map(_summary, table.schema),
     )
     distinct_pairs = dict(zip(texts, paired))
+    nearly_all = MIN_SUPPORT * rows
 
     def checks_of(name: str, seen: Row) -> Iterator[Check | None]:
-        if seen.present >= MIN_SUPPORT * rows:
+        if seen.present >= nearly_all:
             yield NotNull(name)
         if "bulk" in seen:
             yield _range_check(name, seen)
         if "common" in seen:
             yield (form := _text_check(name, seen))
-            if seen.distinct >= MIN_SUPPORT * rows:
+            if seen.distinct >= nearly_all:
                 yield Unique([name])
-            elif form == Matches(name, UUID_V4) and distinct_pairs.get(name, 0) >= MIN_SUPPORT * rows:
+            elif form == Matches(name, UUID_V4) and distinct_pairs.get(name, 0) >= nearly_all:
                 yield Unique([name, version_column])
 
     described = [(name, seen) for name, seen in zip(table.columns, summaries) if seen.present]
@@ -113,17 +116,18 @@ def suggestion_report(table: DataFrame, table_name: str, checks: list[Check]) ->
     """
     entries = [
         F.struct(
-            F.lit(full_name(check, table_name)).alias("check_name"),
-            F.lit(type(check).__name__).alias("rule"),
-            F.lit(",".join(check.needs)).alias("columns"),
-            F.when(check.count(table) == 0, repr(check))
-            .otherwise(repr(replace(check, severity=WARN)))
-            .alias("definition"),
-            check.count(table).alias("violations"),
+            F.lit(full_name(check, table_name)),
+            F.lit(type(check).__name__),
+            F.lit(",".join(check.needs)),
+            F.when(check.count(table) == 0, repr(check)).otherwise(
+                repr(replace(check, severity=WARN))
+            ),
+            check.count(table),
         )
         for check in checks
     ]
-    measured = table.agg(F.array(*entries).alias("entries"), F.count("*").alias("row_count"))
+    suggestions = F.array(*entries).cast(f"array<struct<{_SUGGESTION}>>").alias("entries")
+    measured = table.agg(suggestions, F.count("*").alias("row_count"))
     violations = F.col("violations")
     return measured.select(
         F.lit(table_name).alias("table_name"), F.inline("entries"), "row_count"

@@ -34,6 +34,18 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def offsets_behind(sources: Iterable[Mapping]) -> dict[str, int]:
+    """Unread offsets per `topic/partition`, from the Kafka sources in a query's progress report."""
+    kafka = [source for source in sources if source["description"].startswith("Kafka")]
+    return {
+        f"{topic}/{partition}": offset - source["endOffset"].get(topic, {}).get(partition, 0)
+        for source in kafka
+        if source["endOffset"] and source["latestOffset"]
+        for topic, partitions in source["latestOffset"].items()
+        for partition, offset in partitions.items()
+    }
+
+
 @dataclass(frozen=True)
 class Kafka:
     """A Kafka cluster. Needs Spark's Kafka connector; `options` go to that connector."""

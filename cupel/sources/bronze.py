@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.schemas import BRONZE
+from cupel.session import shuffle_partitions
 from cupel.sources.broker import stream_parquet
 from cupel.sources.files import Journal
 from cupel.sources.table import stored_format
 
+BYTES_PER_PARTITION = 256 * 2**20
+
 
 def landed_name(file: str) -> str:
     """A landed file's topic folder and name, which stay the same if the table is moved."""
@@ -38,6 +41,10 @@ class Bronze:
         # that was started on a still empty table.
         self._schema = StructType(sorted(declared, key=lambda column: column.name == "topic"))
 
+    @property
+    def is_delta(self) -> bool:
+        return stored_format(self.spark, self.path) == "delta"
+
     def compacted(self, folder: str) -> str:
         return f"{self.path}/_compacted/{folder}"
 
@@ -50,8 +57,10 @@ class Bronze:
             parts.append(self.read_files(self.path, loose))
         return reduce(DataFrame.union, parts)
 
-    def stream(self, **options: str) -> DataFrame:
-        if stored_format(self.spark, self.path) == "delta":
+    def stream(self) -> DataFrame:
+        """The messages in order of landing. A long backlog comes in batches of bounded size."""
+        options = {"maxBytesPerTrigger": str(BYTES_PER_PARTITION * shuffle_partitions(self.spark))}
+        if self.is_delta:
             messages = self.spark.readStream.format("delta").options(**options).load(self.path)
         else:
             messages = stream_parquet(self.spark, self.path, self._schema, **options)
@@ -69,6 +78,6 @@ class Bronze:
         return reader.parquet(*files or [root]).select(*self._columns)
 
     def _landed(self) -> DataFrame:
-        if stored_format(self.spark, self.path) == "delta":
+        if self.is_delta:
             return self.spark.read.format("delta").load(self.path).select(*self._columns)
         return self.spark.read.schema(self._schema).parquet(self.path).select(*self._columns)

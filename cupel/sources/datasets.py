@@ -41,8 +41,12 @@ def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
 
 
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few result rows as a DataFrame. Going through Arrow spares it a Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

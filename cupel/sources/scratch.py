@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.session import is_local
 from cupel.sources.table import Table
 
 
@@ -17,7 +18,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
     return context.getCheckpointDir()
@@ -28,6 +29,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/cupel-{label}-{uuid4().hex}"
 
 
+def scratch_folders(spark: SparkSession, *labels: str) -> list[str]:
+    return [scratch_folder(spark, label) for label in labels]
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 

@@ -1,8 +1,8 @@
 """Parquet tables whose writes become visible at once or not at all.
 
 Spark writes every new set of rows to a new folder, and a journal entry then names the folders that
-make up the table. Files are never changed or removed, so a failed job loses nothing, a reader is
-never disturbed, and earlier versions stay readable.
+make up the table. Files are never changed or removed, so a failed job loses nothing and a reader is
+never disturbed.
 
 An upsert writes only the rows that it changes. Readers hide the stored rows of those keys with an
 anti-join until the changes are large enough to be worth folding in. A bucketed table keeps its
@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -60,24 +60,19 @@ class Version:
 
 
 class Table:
-    """The table at `path`, as of its latest or the given version. It has one writer at a time.
+    """The table at `path`. It has one writer at a time.
 
     `key` and `bucketed` describe a table that is yet to be created; an existing one remembers its
     own. Null keys match each other, except in a bucketed table, which must not be given any.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        bucketed: bool = False,
-        version: int | None = None,
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucketed: bool = False
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._journal = Journal(spark, f"{self.path}/_versions")
-        number = version or self._journal.last_number()
+        number = self._journal.last_number()
         self.version = self._version(number) if number else Version(key=[*key], bucketed=bucketed)
         if key and list(key) != self.key:
             raise ValueError(f"{self.path} is keyed by {self.key}, not by {list(key)}")
@@ -105,12 +100,9 @@ class Table:
         base = self._base()
         if not self.version.increments:
             return base
-        changes = self._latest_changes()
-        # Only plain equality lets Spark use the buckets.
-        null_safe = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        untouched = base.join(changes, self.key if self.version.bucketed else null_safe, "anti")
-        names = self.schema.names
-        return untouched.select(*names).union(changes.where(~F.col(DELETED)).select(*names))
+        untouched = self._unless_changed_after(base, F.lit(0)).select(*self.schema.names)
+        changed = self._latest_changes().where(~F.col(DELETED))
+        return untouched.union(changed.select(*self.schema.names))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the stored row of each row's non-null key, as the struct `_stored`, or null."""
@@ -209,14 +201,23 @@ class Table:
             )
             return self.spark.table(name)
 
-    def _latest_changes(self) -> DataFrame:
+    def _changes(self) -> DataFrame:
         schema = self.schema.add(DELETED, "boolean").add("_version", "long")
-        changes = self._scan(self.version.increments, schema)
+        return self._scan(self.version.increments, schema)
+
+    def _latest_changes(self) -> DataFrame:
         if len(self.version.increments) == 1:
-            return changes
-        rest = F.struct(*[name for name in schema.names if name not in self.key])
-        latest = changes.groupBy(*self.key).agg(F.max_by(rest, "_version").alias("_latest"))
-        return latest.select(*self.key, "_latest.*")
+            return self._changes()
+        return self._unless_changed_after(self._changes(), F.col("_version"))
+
+    def _unless_changed_after(self, rows: DataFrame, version: Column) -> DataFrame:
+        """An anti-join on keys alone, which a reader's filters and column pruning pass through."""
+        later = [F.col(name).alias(f"_later{name}") for name in (*self.key, "_version")]
+        # Only plain equality lets Spark use the buckets.
+        equal = "=" if self.version.bucketed else "<=>"
+        same_key = [F.expr(f"`{name}` {equal} `_later{name}`") for name in self.key]
+        is_later = F.col("_later_version") > version
+        return rows.join(self._changes().select(*later), [*same_key, is_later], "anti")
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:

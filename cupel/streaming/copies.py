@@ -7,15 +7,18 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from cupel.functions.times import to_instant
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.lake import trial_lake
 from cupel.sources.replay import Replay
+from cupel.sources.scratch import scratch_folders
 from cupel.streaming.running import append_to_files, follow
 
+LATENESS = "1 day"
+
 
 def _thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch, before any shuffle.
@@ -32,10 +35,10 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def first_copies(rows: DataFrame, event_time: str, remember: str) -> DataFrame:
+def first_copies(rows: DataFrame, event_time: str, lateness: str) -> DataFrame:
     """Each distinct row of a stream once, plus `ingested_at` as the watermarked `event_time`.
 
-    Rows more than `remember` behind the newest are forgotten, and dropped if they come that late.
+    Rows more than `lateness` behind the newest are forgotten, and dropped if they come that late.
     """
     # State compares bytes, so doubles are looked up with one spelling of NaN and of zero.
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
@@ -44,17 +47,29 @@ def first_copies(rows: DataFrame, event_time: str, remember: str) -> DataFrame:
     return (
         _thin_copies(rows)
         .withColumns({event_time: to_instant(F.col(INGESTED_AT)), **canonical})
-        .withWatermark(event_time, remember)
+        .withWatermark(event_time, lateness)
         .dropDuplicates([event_time, *others, *canonical])
         .drop(*canonical)
     )
 
 
+def start_dedup(
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    lateness: str = LATENESS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the first copy of each record to `output`."""
+    distinct = first_copies(records, "_event_time", lateness).drop("_event_time")
+    return append_to_files(distinct, output, checkpoint, every)
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered copies from the order stream, remembering rows for one day only."""
-    lake = trial_lake(spark, data_dir)
-    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    distinct = first_copies(replay.stream("orders"), "event_time", "1 day").drop("event_time")
+    orders = load(spark, data_dir, "order_records")
+    output, checkpoint = scratch_folders(spark, "first-copies", "checkpoint")
+    replay = Replay(INGESTED_AT, orders=orders)
     for _ in replay:
-        follow(append_to_files(distinct, lake.silver, lake.checkpoint("dedup")))
-    return spark.read.schema(distinct.schema).parquet(lake.silver)
+        follow(start_dedup(replay.stream("orders"), output, checkpoint))
+    return spark.read.schema(orders.schema).parquet(output)

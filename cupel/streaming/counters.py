@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.values import percent
 from cupel.quality.checks import RowCheck
-from cupel.quality.gate import ORDER_ROW_CHECKS
+from cupel.quality.suites import ORDER_ROW_CHECKS
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.lake import trial_lake
 from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached
+from cupel.sources.scratch import cached, scratch_folders
 from cupel.sources.table import Batch, Table
 from cupel.streaming.running import follow, for_each_batch
 
@@ -38,7 +37,7 @@ def start_counted_copy(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass all records on to `sink`, and append each batch's violations of the checks to `counters`.
+    """Pass all records on to `sink`, and append each batch's violations to `counters`.
 
     The counters are a table rather than progress events, which a crash can lose or repeat.
     """
@@ -63,9 +62,9 @@ def counter_totals(counters: DataFrame) -> DataFrame:
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the order stream's violations of the Silver row checks, and total them over batches."""
-    lake = trial_lake(spark, data_dir)
+    sink, counters, checkpoint = scratch_folders(spark, "orders", "counters", "checkpoint")
     replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    orders, checkpoint = replay.stream("orders"), lake.checkpoint("counters")
+    orders = replay.stream("orders")
     for _ in replay:
-        follow(start_counted_copy(orders, ORDER_ROW_CHECKS, lake.silver, lake.gold, checkpoint))
-    return counter_totals(Table(spark, lake.gold).read())
+        follow(start_counted_copy(orders, ORDER_ROW_CHECKS, sink, counters, checkpoint))
+    return counter_totals(Table(spark, counters).read())

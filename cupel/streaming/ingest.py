@@ -15,8 +15,8 @@ from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS, Kind, Topic
 from cupel.sources.broker import Broker, MessageFiles
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import load, location
-from cupel.sources.lake import trial_lake
 from cupel.sources.replay import Replay
+from cupel.sources.scratch import scratch_folders
 from cupel.streaming.running import append_to_files, follow
 
 DEAD_LETTERS = (
@@ -52,7 +52,8 @@ def with_reject_reason(messages: DataFrame, topics: Sequence[Topic]) -> DataFram
     text = F.col("value").cast("string")
     keys = {topic.key: Kind.TEXT for topic in topics}
     ids = [
-        F.when(F.col("topic") == topic.name, payload_field(topic.key, Kind.TEXT)) for topic in topics
+        F.when(F.col("topic") == topic.name, payload_field(topic.key, Kind.TEXT))
+        for topic in topics
     ]
     reason = first_label(
         {
@@ -95,32 +96,32 @@ def start_screened_ingest(
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message of the four subscribed topics, unparsed, in a new Bronze table."""
-    lake, broker = trial_lake(spark, data_dir), MessageFiles(location(data_dir, "topic_messages"))
-    follow(start_ingest(spark, broker, lake.bronze, lake.checkpoint("ingest")))
-    return Bronze(spark, lake.bronze).read()
+    bronze, checkpoint = scratch_folders(spark, "bronze", "checkpoint")
+    broker = MessageFiles(location(data_dir, "topic_messages"))
+    follow(start_ingest(spark, broker, bronze, checkpoint))
+    return Bronze(spark, bronze).read()
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest half of the messages, resume for the rest, and run once more to find nothing new."""
-    lake = trial_lake(spark, data_dir)
-    replay = Replay("timestamp", slices=2, messages=load(spark, data_dir, "topic_messages"))
+    """Ingest some of the messages, resume for the rest, and run once more to find nothing new."""
+    bronze, checkpoint = scratch_folders(spark, "bronze", "checkpoint")
+    replay = Replay("timestamp", min_slices=2, messages=load(spark, data_dir, "topic_messages"))
+    broker = replay.broker("messages")
 
     def ingest() -> None:
-        broker, checkpoint = replay.broker("messages"), lake.checkpoint("ingest")
-        follow(start_ingest(spark, broker, lake.bronze, checkpoint, keep_offsets=True))
+        follow(start_ingest(spark, broker, bronze, checkpoint, keep_offsets=True))
 
     for _ in replay:
         ingest()
     ingest()
-    return Bronze(spark, lake.bronze, BRONZE_WITH_OFFSETS).read()
+    return Bronze(spark, bronze, BRONZE_WITH_OFFSETS).read()
 
 
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert corrupt messages of all topics to a dead-letter table while the rest land in Bronze."""
-    lake = trial_lake(spark, data_dir)
-    replay = Replay("timestamp", messages=load(spark, data_dir, "topic_messages"))
-    dead_letters, checkpoint = lake.rejected_messages, lake.checkpoint("ingest")
+    """Divert corrupt messages of all topics to a dead-letter table; the rest land in Bronze."""
+    bronze, dead_letters, checkpoint = scratch_folders(spark, "bronze", "rejected", "checkpoint")
+    replay = Replay("timestamp", min_slices=2, messages=load(spark, data_dir, "topic_messages"))
+    broker = replay.broker("messages")
     for _ in replay:
-        broker = replay.broker("messages")
-        follow(*start_screened_ingest(spark, broker, lake.bronze, dead_letters, checkpoint))
+        follow(*start_screened_ingest(spark, broker, bronze, dead_letters, checkpoint))
     return spark.read.schema(DEAD_LETTERS).parquet(dead_letters)

@@ -20,9 +20,8 @@ from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS
 from cupel.sources.broker import Broker
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import load
-from cupel.sources.lake import trial_lake
 from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached
+from cupel.sources.scratch import cached, scratch_folders
 from cupel.sources.table import Batch, Table
 from cupel.streaming.ingest import start_ingest
 from cupel.streaming.running import follow, for_each_batch
@@ -89,7 +88,8 @@ def start_lag_monitor(
         table = Table(seen.sparkSession, readings)
         if table.has(batch):
             return
-        previous = table.read().where(F.col("reading") == batch.number - 1) if batch.number else None
+        is_previous = F.col("reading") == batch.number - 1
+        previous = table.read().where(is_previous) if batch.number else None
         reading = next_reading(seen, previous, utc_now(), max_lag_seconds)
         number = F.lit(batch.number).cast("bigint").alias("reading")
         with cached(reading.select(number, "*")) as numbered:
@@ -112,16 +112,17 @@ def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings are taken when it has caught up, when more messages are waiting, and at the end.
     """
-    lake = trial_lake(spark, data_dir)
-    replay = Replay("timestamp", slices=2, messages=load(spark, data_dir, "topic_messages"))
-    broker, checkpoint = replay.broker("messages"), lake.checkpoint("ingest")
+    bronze, ingest_checkpoint = scratch_folders(spark, "bronze", "checkpoint")
+    readings, monitor_checkpoint = scratch_folders(spark, "lag", "checkpoint")
+    replay = Replay("timestamp", min_slices=2, messages=load(spark, data_dir, "topic_messages"))
+    broker = replay.broker("messages")
 
     def take_reading() -> None:
-        follow(start_lag_monitor(spark, broker, lake.bronze, lake.gold, lake.checkpoint("lag")))
+        follow(start_lag_monitor(spark, broker, bronze, readings, monitor_checkpoint))
 
     for number in replay:
         if number:
             take_reading()
-        follow(start_ingest(spark, broker, lake.bronze, checkpoint, keep_offsets=True))
+        follow(start_ingest(spark, broker, bronze, ingest_checkpoint, keep_offsets=True))
         take_reading()
-    return Table(spark, lake.gold).read()
+    return Table(spark, readings).read()

@@ -6,14 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.times import from_instant
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
 from cupel.sources.files import Folder
-from cupel.sources.lake import trial_lake
 from cupel.sources.replay import Replay
-from cupel.streaming.copies import first_copies
+from cupel.sources.scratch import scratch_folders
+from cupel.streaming.copies import LATENESS, first_copies
 from cupel.streaming.running import append_to_files, follow
 
 MATCHES = "order_id string, ordered_at timestamp_ntz, payment_id string, paid_at timestamp_ntz"
@@ -22,13 +23,13 @@ MATCHES = "order_id string, ordered_at timestamp_ntz, payment_id string, paid_at
 def order_payments(
     orders: DataFrame,
     payments: DataFrame,
+    lateness: str,
     early: timedelta = timedelta(minutes=10),
     deadline: timedelta = timedelta(minutes=60),
-    disorder: str = "10 minutes",
 ) -> DataFrame:
     """Each pending order with every payment in its time span, or with nulls once that has passed.
 
-    `disorder` is how far out of order records may arrive. The time span bounds the join's state.
+    `lateness` is how far out of order records may arrive. The time span bounds the join's state.
     A time slot is part of the join key, so an order that is sent over and over is spread across
     tasks, and a payment is only compared with the sendings near it.
     """
@@ -42,10 +43,10 @@ def order_payments(
     )
     ordered_at, paid_at = F.col("ordered_at"), F.col("paid_at")
     payable_slots = F.sequence(slot(paid_at - F.lit(deadline)), slot(paid_at + F.lit(early)))
-    pending = first_copies(pending.dropna(), "ordered_at", disorder)
-    paid = first_copies(paid.dropna(), "paid_at", disorder)
+    pending = first_copies(pending.dropna(), "ordered_at", lateness)
+    paid = first_copies(paid.dropna(), "paid_at", lateness)
     matches = pending.select("order_id", ordered_at, slot(ordered_at).alias("slot")).join(
-        paid.select("payment_id", "paid_order", paid_at, F.explode(payable_slots).alias("for_slot")),
+        paid.drop(INGESTED_AT).withColumn("for_slot", F.explode(payable_slots)),
         (F.col("order_id") == F.col("paid_order"))
         & (F.col("slot") == F.col("for_slot"))
         & paid_at.between(ordered_at - F.lit(early), ordered_at + F.lit(deadline)),
@@ -59,6 +60,18 @@ def order_payments(
     )
 
 
+def start_order_payments(
+    orders: DataFrame,
+    payments: DataFrame,
+    output: str,
+    checkpoint: str,
+    lateness: str = LATENESS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append each match to `output` at once, and each unpaid order when its time is up."""
+    return append_to_files(order_payments(orders, payments, lateness), output, checkpoint, every)
+
+
 def with_waiting_orders(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     """What a stopped `order_payments` stream wrote, plus the unpaid orders it is still holding.
 
@@ -68,20 +81,21 @@ def with_waiting_orders(spark: SparkSession, output: str, checkpoint: str) -> Da
     if not Folder(spark, checkpoint).exists("state"):
         return written
     state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint)
-    held = state.select("value.order_id", from_instant(F.col("value.ordered_at")).alias("ordered_at"))
+    ordered_at = from_instant(F.col("value.ordered_at"))
+    held = state.select("value.order_id", ordered_at.alias("ordered_at"))
     unpaid = held.join(written, ["order_id", "ordered_at"], "anti")
     return written.unionByName(unpaid, allowMissingColumns=True)
 
 
 def stream_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pending orders with successful payments, and surface those unpaid after an hour."""
-    lake = trial_lake(spark, data_dir)
+    output, checkpoint = scratch_folders(spark, "order-payments", "checkpoint")
     replay = Replay(
         INGESTED_AT,
-        orders=load(spark, data_dir, "order_records"),
-        payments=load(spark, data_dir, "payment_records"),
+        orders=load(spark, data_dir, "order_records").select("order_id", "status", INGESTED_AT),
+        payments=load(spark, data_dir, "payment_records").drop("method", "processed_at"),
     )
-    matches = order_payments(replay.stream("orders"), replay.stream("payments"))
+    orders, payments = replay.stream("orders"), replay.stream("payments")
     for _ in replay:
-        follow(append_to_files(matches, lake.gold, lake.checkpoint("payments")))
-    return with_waiting_orders(spark, lake.gold, lake.checkpoint("payments"))
+        follow(start_order_payments(orders, payments, output, checkpoint, lateness="10 minutes"))
+    return with_waiting_orders(spark, output, checkpoint)

@@ -6,20 +6,37 @@ work through what is available and then stop.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.logs import report
+from cupel.session import is_local, unless_set
+from cupel.sources.broker import offsets_behind
+from cupel.sources.files import Folder
 from cupel.sources.table import Batch
 
 _REPORT_EVERY_SECONDS = 5
+# On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    on_local_disk = is_local(spark) and Folder(spark, checkpoint).path.startswith("file:")
+    # A query keeps the settings that it was started with.
+    with unless_set(spark, _LOCAL_DISK if on_local_disk else {}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def append_to_files(
@@ -32,7 +49,7 @@ def append_to_files(
 ) -> StreamingQuery:
     """Append exactly once: the sink's log hides unfinished files and skips replayed batches."""
     writer = rows.writeStream.format(table_format).option("path", path)
-    return _start(writer.partitionBy(*partition_by), checkpoint, every)
+    return _start(rows.sparkSession, writer.partitionBy(*partition_by), checkpoint, every)
 
 
 def for_each_batch(
@@ -51,7 +68,7 @@ def for_each_batch(
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch_rows, Batch(query_id or checkpoint, number))
 
-    return _start(rows.writeStream.foreachBatch(run), checkpoint, every)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(run), checkpoint, every)
 
 
 def follow(*queries: StreamingQuery) -> None:
@@ -72,13 +89,14 @@ def follow(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _report_batch(progress) -> None:
+def _report_batch(progress: StreamingQueryProgress) -> None:
     report(
         "stream_batch",
         query_id=progress.id,
         batch_id=progress.batchId,
         input_rows=progress.numInputRows,
         rows_per_second=progress.processedRowsPerSecond,
+        offsets_behind=offsets_behind(json.loads(progress.json)["sources"]),
         state_rows=sum(state.numRowsTotal for state in progress.stateOperators),
         dropped_as_late=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
         **{name: row.asDict() for name, row in progress.observedMetrics.items()},

@@ -11,16 +11,24 @@ from cupel.functions.values import finite
 from cupel.plans.running_totals import apply_increment, read_totals
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.lake import silver_table, summary_table, trial_lake
+from cupel.sources.lake import silver_table
 from cupel.sources.replay import Replay
-from cupel.sources.table import Batch
+from cupel.sources.scratch import scratch_folders
+from cupel.sources.table import Batch, Table
 from cupel.streaming.running import append_to_files, follow, for_each_batch
 
+HOURLY_SALES = "window_start timestamp_ntz, status string, record_count bigint, total_amount double"
 
-def start_status_totals(
-    orders: DataFrame, silver: str, gold: str, checkpoint: str, every: str | None = None
+
+def start_live_totals(
+    orders: DataFrame,
+    silver: str,
+    gold: str,
+    checkpoint: str,
+    by_day: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep Gold's totals by status right when orders change status or amount.
+    """Keep Gold's totals by status, or by day and status, right when orders change.
 
     A streaming aggregation would count every version of an order. Silver knows which version a
     record replaces, so that the old one can be taken out of its total.
@@ -28,8 +36,8 @@ def start_status_totals(
 
     def apply(records: DataFrame, batch: Batch) -> None:
         spark = records.sparkSession
-        tables = silver_table(spark, silver), summary_table(spark, gold)
-        apply_increment(*tables, records, "status", batch=batch)
+        totals = Table(spark, gold, key=["day", "status"] if by_day else ["status"])
+        apply_increment(silver_table(spark, silver), totals, records, batch)
 
     return for_each_batch(orders, apply, checkpoint, every)
 
@@ -54,21 +62,26 @@ def hourly_sales(orders: DataFrame, wait_seconds: int = SECONDS_PER_DAY) -> Data
     )
 
 
+def start_hourly_sales(
+    orders: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each hour of `hourly_sales` to `output` when it closes."""
+    return append_to_files(hourly_sales(orders), output, checkpoint, every)
+
+
 def stream_gold_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain Gold totals by status from the order stream, each order counting once."""
-    lake = trial_lake(spark, data_dir)
+    silver, gold, checkpoint = scratch_folders(spark, "silver", "gold", "checkpoint")
     replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    orders, checkpoint = replay.stream("orders"), lake.checkpoint("totals")
     for _ in replay:
-        follow(start_status_totals(orders, lake.silver, lake.gold, checkpoint))
-    return read_totals(summary_table(spark, lake.gold))
+        follow(start_live_totals(replay.stream("orders"), silver, gold, checkpoint))
+    return read_totals(Table(spark, gold))
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hourly order activity by status, each hour once, a day after it ended."""
-    lake = trial_lake(spark, data_dir)
-    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    hours = hourly_sales(replay.stream("orders"))
+    output, checkpoint = scratch_folders(spark, "hourly-sales", "checkpoint")
+    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records").drop("customer_id"))
     for _ in replay:
-        follow(append_to_files(hours, lake.gold, lake.checkpoint("hourly")))
-    return spark.read.schema(hours.schema).parquet(lake.gold)
+        follow(start_hourly_sales(replay.stream("orders"), output, checkpoint))
+    return spark.read.schema(HOURLY_SALES).parquet(output)

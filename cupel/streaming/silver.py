@@ -6,17 +6,18 @@ The latest versions live in the Silver table, not in stream state, so no message
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.merge import greater, merge
 from cupel.operators.payloads import accepted_records, form_faults, parse, rejected_messages, triage
-from cupel.quality.gate import ORDER_ROW_CHECKS
+from cupel.quality.suites import ORDER_ROW_CHECKS
 from cupel.schemas import ORDERS, Topic
 from cupel.sources.bronze import Bronze
-from cupel.sources.datasets import load
+from cupel.sources.datasets import load, location
 from cupel.sources.lake import silver_table, trial_lake
 from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached
+from cupel.sources.scratch import cached, scratch_folders
 from cupel.sources.table import Batch, Table
 from cupel.streaming.running import follow, for_each_batch
 
@@ -31,7 +32,8 @@ def start_silver(
     """Keep each id's latest version in Silver. Unusable messages are skipped."""
 
     def apply(records: DataFrame, batch: Batch) -> None:
-        merge(silver_table(records.sparkSession, silver, topic), records, greater, batch)
+        with cached(records):
+            merge(silver_table(records.sparkSession, silver, topic), records, greater, batch)
 
     return for_each_batch(parse(messages, topic), apply, checkpoint, every)
 
@@ -76,16 +78,17 @@ def start_validated_silver(
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the malformed order messages of Bronze, each with a reason, instead of dropping them."""
-    lake = trial_lake(spark, data_dir, "bronze_events")
-    messages, checkpoint = Bronze(spark, lake.bronze).stream(), lake.checkpoint("quarantine")
-    follow(start_quarantine(messages, lake.silver, lake.rejected_messages, checkpoint))
-    return Table(spark, lake.rejected_messages).read()
+    accepted, quarantine, checkpoint = scratch_folders(spark, "accepted", "rejected", "checkpoint")
+    messages = Bronze(spark, location(data_dir, "bronze_events")).stream()
+    follow(start_quarantine(messages, accepted, quarantine, checkpoint))
+    return Table(spark, quarantine).read()
 
 
 def stream_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored Silver orders current from Bronze, resuming the stream for each new slice."""
     lake = trial_lake(spark, data_dir, "stored_orders")
-    replay = Replay("timestamp", bronze=load(spark, data_dir, "bronze_events"))
+    messages = load(spark, data_dir, "bronze_events").where(F.col("topic") == ORDERS.name)
+    replay = Replay("timestamp", bronze=messages)
     for _ in replay:
         follow(start_silver(replay.stream("bronze"), lake.silver, lake.checkpoint("silver")))
     return Table(spark, lake.silver).read()

@@ -11,9 +11,8 @@ from cupel.operators.skew import hot_keys, lookup
 from cupel.plans.inventory import usable_readings
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.lake import trial_lake
 from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached
+from cupel.sources.scratch import cached, scratch_folders
 from cupel.sources.table import STORED, Batch, Table
 from cupel.streaming.running import follow, for_each_batch
 
@@ -27,7 +26,8 @@ def _is_news(time: Column) -> Column:
 def _last_readings(readings: DataFrame) -> DataFrame:
     last_and_least = F.struct(INGESTED_AT, -F.col("quantity"))
     return readings.groupBy("item_id").agg(
-        F.max(INGESTED_AT).alias(INGESTED_AT), F.max_by("quantity", last_and_least).alias("quantity")
+        F.max(INGESTED_AT).alias(INGESTED_AT),
+        F.max_by("quantity", last_and_least).alias("quantity"),
     )
 
 
@@ -83,9 +83,8 @@ def start_stock_alerts(
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once when an item runs low and once when it is restocked."""
-    lake = trial_lake(spark, data_dir)
+    alerts, levels, checkpoint = scratch_folders(spark, "alerts", "levels", "checkpoint")
     replay = Replay(INGESTED_AT, readings=load(spark, data_dir, "inventory_records"))
-    readings, checkpoint = replay.stream("readings"), lake.checkpoint("alerts")
     for _ in replay:
-        follow(start_stock_alerts(readings, lake.gold, lake.silver, checkpoint))
-    return Table(spark, lake.gold).read()
+        follow(start_stock_alerts(replay.stream("readings"), alerts, levels, checkpoint))
+    return Table(spark, alerts).read()

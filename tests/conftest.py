@@ -7,6 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cupel.sources.lake import Lake
+from tests.odd_data import odd_tables
+from tests.support import write_data_set
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +20,14 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tiny jobs end before the optimising compiler pays off.
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        )
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and with daylight saving, to expose any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -31,6 +43,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def data_sets(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    """Data folders by name: a realistic sample, made-up odd rows, and tables without rows."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "odd": write_data_set(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_data_set(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    return Lake.under(str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def reports(caplog):
     """A function that gives the facts of every report of one kind that was logged so far."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,11 +10,14 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.sources.datasets import SCHEMAS, location, small_frame
+from cupel.schemas import ORDERS, Topic
+from cupel.sources.datasets import SCHEMAS, arrow_table, location, small_frame
 
 NAN, INF = float("nan"), float("inf")
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
 def at(minutes: float = 0, *, days: float = 0) -> datetime:
@@ -21,19 +25,71 @@ def at(minutes: float = 0, *, days: float = 0) -> datetime:
     return datetime(2024, 3, 1) + timedelta(minutes=minutes, days=days)
 
 
+def epoch(time: datetime) -> int:
+    return (time - datetime(1970, 1, 1)) // timedelta(seconds=1)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
 def order(order_id, amount=10.0, status="PENDING", minute=0, customer="c", day=0) -> tuple:
     """An order record, placed on a `day` and ingested at a `minute`, both counted like `at`."""
-    return order_id, customer, amount, status, 1_709_251_200 + day * 86_400, at(minute)
+    return order_id, customer, amount, status, epoch(at(days=day)), at(minute)
 
 
 def orders(spark: SparkSession, *records: tuple) -> DataFrame:
     return frame(spark, records, SCHEMAS["order_records"])
 
 
+def landed(*records: tuple, topic: Topic = ORDERS) -> list[tuple]:
+    """Records as the JSON messages that Bronze holds."""
+    return [
+        (topic.name, None, json.dumps(dict(zip(topic.fields, record))), record[-1])
+        for record in records
+    ]
+
+
+def sent(*records: tuple) -> list[tuple]:
+    """Order records as the messages that a broker holds."""
+    return [
+        (topic, 0, offset, key, value.encode(), time)
+        for offset, (topic, key, value, time) in enumerate(landed(*records))
+    ]
+
+
+def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> None:
+    """Write one file, which a running stream sees whole or not at all."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(rows, schema), hidden)
+    hidden.rename(path)
+
+
+def write_data_set(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """A data folder with these rows. The other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        write_parquet(Path(location(folder, name)), tables.get(name, []), schema)
+    return str(folder)
+
+
+class Feed:
+    """A folder that grows by one Parquet file per delivery."""
+
+    def __init__(self, spark: SparkSession, path: Path | str, schema: str):
+        self.spark, self.path, self.schema = spark, str(path), schema
+        self._deliveries = 0
+        Path(path).mkdir(parents=True)
+
+    def add(self, *rows: Sequence) -> Feed:
+        self._deliveries += 1
+        write_parquet(Path(self.path, f"{self._deliveries}.parquet"), rows, self.schema)
+        return self
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 

@@ -16,7 +16,7 @@ from cupel.operators.ranks import median, quantile, value_ranks
 from cupel.operators.sequences import runs, with_history
 from cupel.operators.skew import hot_keys, lookup, split_hot
 from cupel.schemas import ORDERS
-from tests.support import INF, NAN, assert_rows, at, frame, rows_of, settings
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, frame, rows_of, settings
 
 STEPS = "key string, time bigint, level bigint"
 
@@ -54,8 +54,9 @@ def test_runs(spark, steps):
         stretches = [list(stretch) for _, stretch in groupby(rows, lambda row: row[1])]
         for number, (this, after) in enumerate(pairwise([*stretches, [None]]), start=1):
             expected.append((key, number, len(this), this[0], this[-1], after[0]))
-    found = runs(frame(spark, steps, STEPS), ["key"], ["time"], {"level": F.max("level")}, F.col("level"))
-    assert_rows([(*row[:3], *[end and tuple(end) for end in row[3:]]) for row in rows_of(found)], expected)
+    table, values = frame(spark, steps, STEPS), {"level": F.max("level")}
+    found = rows_of(runs(table, ["key"], ["time"], values, F.col("level")))
+    assert_rows([(*row[:3], *[end and tuple(end) for end in row[3:]]) for row in found], expected)
 
 
 @pytest.mark.parametrize("depth", [1, 7])
@@ -67,7 +68,8 @@ def test_history(spark, steps, depth):
         if time % 3
     ]
     keep = F.col("time") % 3 != 0
-    found = with_history(frame(spark, steps, STEPS), ["key"], ["time"], {"level": F.max("level")}, F.col("time"), depth, keep)
+    table, values = frame(spark, steps, STEPS), {"level": F.max("level")}
+    found = with_history(table, ["key"], ["time"], values, F.col("time"), depth, keep)
     assert_rows(found.drop("level"), expected)
 
 
@@ -104,7 +106,7 @@ def test_lookup_spreads_hot_and_null_keys_and_keeps_every_row(spark):
     details = {"hot": -1, **{f"k{n}": n for n in range(100)}}
     left = frame(spark, facts, "id bigint, key string")
     right = frame(spark, details.items(), "key string, detail bigint")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+    with settings(spark, AS_IF_LARGE):
         joined = lookup(left, right, "key", hot_keys(left, "key"), spread_by="id")
         found = rows_of(joined.select("id", "key", "detail", F.spark_partition_id()))
     assert_rows([row[:3] for row in found], [(n, key, details.get(key)) for n, key in facts])

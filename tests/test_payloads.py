@@ -1,4 +1,4 @@
-"""Reading JSON payloads, against Python's own parser. All payloads, sound or broken, are made up."""
+"""Reading JSON payloads, against Python's parser. All payloads, sound or broken, are made up."""
 
 from __future__ import annotations
 
@@ -20,9 +20,12 @@ from cupel.operators.payloads import (
     rejected_messages,
     triage,
 )
+from cupel.plans.publish import event_envelope
 from cupel.plans.recovery import recover
 from cupel.quality.structure import observed_fields, payload_problems
 from cupel.schemas import BRONZE, INVENTORY, ORDERS
+from cupel.sources.datasets import RECORD_TABLES
+from tests.odd_data import odd_tables
 from tests.support import INF, NAN, assert_rows, at, frame, rows_of
 
 NAMES = ['"order_id"', '"order\\u005fid"', '"ORDER_ID"', '"customer_id"', '"amount"', '"status"']
@@ -88,9 +91,10 @@ def payloads():
 
 
 def test_records_agree_with_pythons_parser(spark, payloads):
+    texts = ("order_id", "customer_id", "status")
     expected = [
         (
-            *[respelled(as_text(fields.get(name))) for name in ("order_id", "customer_id", "status")],
+            *[respelled(as_text(fields.get(name))) for name in texts],
             as_number(fields.get("amount")),
             as_whole(fields.get("created_at")),
             at(n),
@@ -234,9 +238,27 @@ def test_an_envelope_is_strict_json_with_every_field(spark):
         assert (topic, key, json.loads(value)) == ("orders", None, dict.fromkeys(ORDERS.fields))
 
 
+def test_every_published_record_comes_back_from_its_topic(spark, data_sets):
+    def strict(value: object) -> object:
+        return None if isinstance(value, float) and not math.isfinite(value) else value
+
+    tables = odd_tables()
+    expected = Counter(
+        (topic.name, record[0], tuple(zip(topic.fields, map(strict, record))), record[-1])
+        for name, topic in RECORD_TABLES.items()
+        for record in tables[name]
+    )
+    found = Counter(
+        (topic, key, tuple(json.loads(value).items()), time)
+        for topic, key, value, time in rows_of(event_envelope(spark, data_sets["odd"]))
+    )
+    assert found == expected
+    assert event_envelope(spark, data_sets["empty"]).isEmpty()
+
+
 def test_invalid_utf8_is_replaced_as_python_does(spark):
     chance = random.Random(3)
     alphabet = b"a\x00\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xf5\xff"
     samples = [bytes(chance.choices(alphabet, k=chance.randrange(7))) for _ in range(5_000)]
-    texts = frame(spark, [(data,) for data in samples], "data binary").select(utf8_text(F.col("data")))
+    texts = frame(spark, zip(samples), "data binary").select(utf8_text(F.col("data")))
     assert rows_of(texts) == [(data.decode(errors="replace"),) for data in samples]
