@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +19,9 @@ from cupel.logs import LOGGER, log_json_to
 from cupel.plans.compaction import TARGET_FILE_BYTES
 from cupel.schemas import TOPICS
 from cupel.session import build_session, object_store_settings
-from cupel.streaming.copies import LATENESS
+from cupel.streaming.copies import MEMORY
 from cupel.streaming.lag import MAX_LAG_SECONDS
+from cupel.streaming.payments import Timing
 from cupel.streaming.stock import LOW_BELOW
 
 FAILED_WITH_ERROR = 3
@@ -33,6 +34,10 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 _SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _OPTIONS = {
     "broker": {"help": "kafka://host:port, or a folder of messages as Parquet"},
@@ -45,7 +50,7 @@ _OPTIONS = {
     "dead-letters": {"help": "location of the dead-letter table"},
     "quarantine": {"help": "location of the table of rejected messages"},
     "counters": {"help": "location of the table of violations per batch"},
-    "levels": {"help": "location of the table of each item's last reading"},
+    "state": {"help": "location of the table that carries over from one batch to the next"},
     "check-log": {"help": "table to append the results to"},
     "table": {"help": "location of the rows to read"},
     "data": {"help": "folder with one NAME.parquet per table"},
@@ -53,7 +58,9 @@ _OPTIONS = {
     "topic": {"choices": TOPICS, "default": "orders"},
     "topics": {"choices": TOPICS, "default": [*TOPICS], "nargs": "+"},
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of draining"},
-    "lateness": {"default": LATENESS, "help": "how long to wait for records that are out of order"},
+    "remember-minutes": {"type": _minutes, "default": MEMORY, "help": "by default one day"},
+    "late-minutes": {"type": _minutes, "default": Timing.lateness, "help": "disorder to allow for"},
+    "keep-versions": {"type": int, "help": "enough to outlast the table's slowest reader"},
     "keep-offsets": {"action": "store_true", "help": "also store partition and offset"},
     "format": {"choices": ("parquet", "delta"), "default": "parquet"},
     "max-lag-seconds": {"type": float, "default": MAX_LAG_SECONDS},

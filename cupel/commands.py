@@ -28,7 +28,7 @@ from cupel.streaming.copies import start_dedup
 from cupel.streaming.counters import start_counted_copy
 from cupel.streaming.ingest import start_ingest, start_screened_ingest
 from cupel.streaming.lag import start_lag_monitor
-from cupel.streaming.payments import start_order_payments
+from cupel.streaming.payments import Timing, start_order_payments
 from cupel.streaming.running import follow
 from cupel.streaming.sales import start_hourly_sales, start_live_totals
 from cupel.streaming.silver import start_quarantine, start_silver
@@ -182,11 +182,11 @@ def _hourly_sales(spark: SparkSession, call: Namespace) -> None:
     follow(start_hourly_sales(orders, call.output, call.checkpoint, call.every))
 
 
-@command("drop-copies", "bronze output checkpoint", "topic lateness every")
+@command("drop-copies", "bronze output checkpoint", "topic remember-minutes every")
 def _drop_copies(spark: SparkSession, call: Namespace) -> None:
     """Append a topic's records without their redelivered copies."""
     records = _records(spark, call, call.topic)
-    follow(start_dedup(records, call.output, call.checkpoint, call.lateness, call.every))
+    follow(start_dedup(records, call.output, call.checkpoint, call.remember_minutes, call.every))
 
 
 @command("count-violations", "bronze output counters checkpoint", "topic every")
@@ -197,18 +197,19 @@ def _count_violations(spark: SparkSession, call: Namespace) -> None:
     follow(start_counted_copy(_records(spark, call, call.topic), checks, *places, call.every))
 
 
-@command("match-payments", "bronze output checkpoint", "lateness every")
+@command("match-payments", "bronze output state checkpoint", "late-minutes every")
 def _match_payments(spark: SparkSession, call: Namespace) -> None:
-    """Append pending orders with their payments, or alone once they are an hour overdue."""
+    """Append pending orders with their payments, or alone if none comes within an hour."""
     streams = _records(spark, call, "orders"), _records(spark, call, "payments")
-    follow(start_order_payments(*streams, call.output, call.checkpoint, call.lateness, call.every))
+    places = call.output, call.state, call.checkpoint
+    follow(start_order_payments(*streams, *places, Timing(lateness=call.late_minutes), call.every))
 
 
-@command("stock-alerts", "bronze output levels checkpoint", "low-below every")
+@command("stock-alerts", "bronze output state checkpoint", "low-below every")
 def _stock_alerts(spark: SparkSession, call: Namespace) -> None:
     """Append an alert whenever an item runs low or is restocked."""
     readings = _records(spark, call, "inventory")
-    places = call.output, call.levels, call.checkpoint
+    places = call.output, call.state, call.checkpoint
     follow(start_stock_alerts(readings, *places, call.low_below, call.every))
 
 
@@ -228,3 +229,10 @@ def _adopt_gold(spark: SparkSession, call: Namespace) -> None:
 def _rewrite(spark: SparkSession, call: Namespace) -> None:
     """Rewrite a table as one folder, which also gives an adopted Silver table its buckets."""
     Table(spark, call.table).compact()
+
+
+@command("unused", "table keep-versions")
+def _unused(spark: SparkSession, call: Namespace) -> None:
+    """Print the folders of a table that its last versions don't read, for you to delete."""
+    for folder in Table(spark, call.table).unused_folders(call.keep_versions):
+        print(folder)

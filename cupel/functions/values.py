@@ -46,6 +46,11 @@ def utf8_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def holds(condition: Column) -> Column:
+    """The condition with null taken as false, so that it can be negated."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 

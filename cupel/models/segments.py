@@ -50,9 +50,11 @@ def learn_segments(habits: DataFrame, segments: int = SEGMENTS) -> PipelineModel
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
 
+    # The default solver fails where there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, solver="row")
     fits = []
     for seed in range(MAX_STARTS):
-        fits.append(fit := KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points))
+        fits.append(fit := kmeans.setSeed(seed).fit(points))
         variance = (sum(fit.summary.clusterSizes) - 1) * scaler.std.numNonzeros()
         if fit.summary.trainingCost <= MAX_UNEXPLAINED * variance:
             break

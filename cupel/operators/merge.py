@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.values import first_label
+from cupel.operators.constants import constants
 from cupel.operators.latest import latest, version_columns
 from cupel.schemas import INGESTED_AT
 from cupel.sources.table import STORED, Batch, Table
@@ -41,17 +42,15 @@ def _replaces_stored(table: Table, records: DataFrame, guard: Guard) -> Column:
 def merge(table: Table, records: DataFrame, guard: Guard, batch: Batch | None = None) -> Table:
     """Upsert the latest of each id's `records` if it is new or passes the guard.
 
-    A stored row older than all of the records cannot win, so the scan leaves it out, by Parquet's
-    statistics where it can. The cost thus follows the increment and not the table. `records` are
-    read twice; cache them if they are costly to compute.
+    A stored row older than all of the records cannot win, so it is dropped as it is scanned and
+    is never shuffled or sorted. `records` are read twice; cache them if they are costly to compute.
     """
     (key,) = table.key
     incoming = latest(records, key)
     if not table.exists or table.has(batch):
         return table.upsert(incoming, batch)
-    (earliest,) = records.agg(F.min(INGESTED_AT).cast("string")).first()
-    since = F.lit(earliest).cast(records.schema[INGESTED_AT].dataType)
-    recent = table.read().where(F.col(INGESTED_AT) >= since)
+    (earliest,) = constants(records, F.min(INGESTED_AT))
+    recent = table.read().where(F.col(INGESTED_AT) >= earliest)
     rivals = recent.select(F.col(key).alias("_rival"), F.struct("*").alias(STORED))
     loses = (F.col(key) == F.col("_rival")) & ~_replaces_stored(table, records, guard)
     return table.upsert(incoming.join(rivals, loses, "anti"), batch)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,18 @@ AUDIT_MOMENTS = (datetime(2024, 3, 15), datetime(2024, 4, 1), datetime(2024, 5,
 def snapshots(records: DataFrame, key: str, moments: Sequence[datetime]) -> DataFrame:
     """For each moment `as_of`, every id's latest record ingested strictly before it.
 
-    All snapshots come from one scan and one shuffle.
+    All snapshots come from one scan and one shuffle, which carries an id's latest record of each
+    period between two moments. A period without one inherits that of the period before.
     """
-    version = F.struct(*version_columns(records, key))
-    known = [
-        F.struct(at.alias("as_of"), F.max(F.when(F.col(INGESTED_AT) < at, version)).alias("_row"))
-        for at in map(moment, moments)
-    ]
+    version, time = F.struct(*version_columns(records, key)), F.col(INGESTED_AT)
+    ends = [moment(end) for end in sorted(moments)]
+    periods = [time < ends[0], *[(time >= start) & (time < end) for start, end in pairwise(ends)]]
+    in_period = [F.max(F.when(period, version)) for period in periods]
+    so_far = accumulate(in_period, lambda earlier, later: F.coalesce(later, earlier))
+    known = [F.struct(end.alias("as_of"), row.alias("_row")) for end, row in zip(ends, so_far)]
     columns = [name if name == key else F.col("_row")[name].alias(name) for name in records.columns]
     return (
-        records.where(F.col(key).isNotNull() & (F.col(INGESTED_AT) < moment(max(moments))))
+        records.where(F.col(key).isNotNull() & (time < ends[-1]))
         .groupBy(key)
         .agg(F.array(*known).alias("_known"))
         .select(key, F.inline("_known"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import json_fields
-from cupel.functions.values import any_of, once
+from cupel.functions.values import any_of, holds, once
 from cupel.operators.merge import greater, merge
 from cupel.operators.payloads import READERS
 from cupel.quality.checks import ERROR, breaks_any
@@ -86,7 +86,7 @@ def recover(messages: DataFrame, topic: Topic) -> DataFrame:
 def merge_recovered(messages: DataFrame, silver: str, topic: Topic = ORDERS) -> Table:
     """Merge what `recover` saves into Silver, except for records that would halt its gate."""
     blocking = [check for check in SILVER_SUITES[topic.name].checks if check.severity == ERROR]
-    sound = recover(messages, topic).where(~breaks_any(blocking).eqNullSafe(True))
+    sound = recover(messages, topic).where(~holds(breaks_any(blocking)))
     with cached(sound):
         return merge(silver_table(messages.sparkSession, silver, topic), sound, greater)
 

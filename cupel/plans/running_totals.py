@@ -106,8 +106,9 @@ def read_totals(gold: Table) -> DataFrame:
 def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily Gold table right as increments of new orders and late corrections arrive."""
     lake = trial_lake(spark, data_dir, "stored_orders")
-    silver, gold = silver_table(spark, lake.silver), Table(spark, lake.gold, key=["day", "status"])
-    follow_silver(silver, gold)
+    # Bucketed once, the stored orders need not be shuffled for any of the increments.
+    silver = silver_table(spark, lake.silver).compact()
+    gold = follow_silver(silver, Table(spark, lake.gold, key=["day", "status"]))
     replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
     for number in replay:
         apply_increment(silver, gold, replay.slice("orders", number))

@@ -16,14 +16,16 @@ WITH messages AS (
             THEN CAST(text AS DOUBLE)
         WHEN name = 'created_at' AND regexp_full_match(token, '"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"')
             THEN epoch(try_strptime(text, '%Y-%m-%dT%H:%M:%SZ'))
-    END AS repaired, coalesce(repaired, TRY_CAST(token AS DOUBLE)) AS number
+    END AS repaired, coalesce(repaired, TRY_CAST(token AS DOUBLE)) AS number,
+    if(regexp_full_match(token, '-?\d+'), TRY_CAST(token AS BIGINT),
+       TRY_CAST(trunc(number) AS BIGINT)) AS whole
     FROM fields
 )
 SELECT max(text) FILTER (name = 'order_id') AS order_id,
        max(text) FILTER (name = 'customer_id') AS customer_id,
        max(number) FILTER (name = 'amount') AS amount,
        max(text) FILTER (name = 'status') AS status,
-       TRY_CAST(trunc(max(number) FILTER (name = 'created_at')) AS BIGINT) AS created_at,
+       max(whole) FILTER (name = 'created_at') AS created_at,
        timestamp AS ingested_at
 FROM repairs
 GROUP BY message, timestamp

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.values import is_finite
+from cupel.functions.values import holds, is_finite
 from cupel.operators.sequences import runs, with_history
 from cupel.quality.checks import ERROR
 from cupel.sources.datasets import load
@@ -63,7 +63,7 @@ def metric_anomalies(
     departs = F.abs(F.col("metric_value") - F.col("baseline")) > F.abs("baseline") * tolerance
     return (
         lines.withColumn("baseline", F.when(count >= at_least, low / 2 + high / 2))
-        .withColumn("anomalous", F.coalesce(departs, F.lit(False)))
+        .withColumn("anomalous", holds(departs))
         .select("run_id", *_CHECK, "metric_value", "baseline", "anomalous")
     )
 

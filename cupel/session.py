@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,21 +12,8 @@ _APPLICATION_DEFAULTS = {
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Stream state lives off the heap, a batch uploads only what it changed, and a join keeps one store
-# per partition instead of four.
-STREAM_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-# Applied only where the cluster or the caller has not chosen a value.
-_SQL_DEFAULTS = {
-    # Silver has one sorted file per bucket, so a merge need not sort the stored side again.
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    **STREAM_STATE_SETTINGS,
-}
+# Silver has one sorted file per bucket, so a merge need not sort the stored side again.
+_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
@@ -46,25 +32,11 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     settings = {**_APPLICATION_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    for setting, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    if spark.conf.get(_SORTED_BUCKETS, None) is None:
+        spark.conf.set(_SORTED_BUCKETS, "true")
     return spark
 
 
-@contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings for which the session has no value."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

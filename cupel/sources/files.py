@@ -27,12 +27,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def names(self) -> list[str]:
+        entries = self._fs.listStatus(self._at("")) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def holds_data(self) -> bool:
         """Whether it is a file itself, or has entries that Spark's readers would not skip."""
-        if not self.exists():
-            return False
-        entries = self._fs.listStatus(self._at(""))
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return any(not name.startswith(("_", ".")) for name in self.names())
 
     def size(self) -> int:
         return self._fs.getContentSummary(self._at("")).getLength()

@@ -70,7 +70,8 @@ class Table:
         self, spark: SparkSession, path: str, key: Sequence[str] = (), bucketed: bool = False
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
+        # Absolute, since the catalog would take a relative path to lie in its warehouse.
+        self.path = Folder(spark, path).path
         self._journal = Journal(spark, f"{self.path}/_versions")
         number = self._journal.last_number()
         self.version = self._version(number) if number else Version(key=[*key], bucketed=bucketed)
@@ -93,8 +94,7 @@ class Table:
         return batch is not None and batch.number <= self.version.batches.get(batch.writer, -1)
 
     def read(self) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"There is no table at {self.path}")
+        self._require_existence()
         if not self.key:
             return self._scan(self.version.base + self.version.increments, self.schema)
         base = self._base()
@@ -179,6 +179,18 @@ class Table:
         self._publish("compact", **self._write_base(self.read().hint("rebalance")))
         return self
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The table's own folders that neither its last versions nor a running write need."""
+        self._require_existence()
+        oldest = self._version(max(self.version.number - max(keep_versions, 1) + 1, 1))
+        names = Folder(self.spark, f"{self.path}/_data").names()
+        older = {f"_data/{name}" for name in names if int(name.split("-")[0]) <= oldest.number}
+        return sorted(map(self._location, older - {*oldest.base, *oldest.increments}))
+
+    def _require_existence(self) -> None:
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+
     def _version(self, number: int) -> Version:
         return Version(**self._journal.entry(number))
 

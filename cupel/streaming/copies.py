@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from cupel.sources.replay import Replay
 from cupel.sources.scratch import scratch_folders
 from cupel.streaming.running import append_to_files, follow
 
-LATENESS = "1 day"
+MEMORY = timedelta(days=1)
 
 
 def _thin_copies(rows: DataFrame) -> DataFrame:
@@ -35,10 +36,10 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def first_copies(rows: DataFrame, event_time: str, lateness: str) -> DataFrame:
-    """Each distinct row of a stream once, plus `ingested_at` as the watermarked `event_time`.
+def first_copies(rows: DataFrame, memory: timedelta) -> DataFrame:
+    """Each distinct row of a stream once.
 
-    Rows more than `lateness` behind the newest are forgotten, and dropped if they come that late.
+    Rows more than `memory` behind the newest are forgotten, and dropped if they come that late.
     """
     # State compares bytes, so doubles are looked up with one spelling of NaN and of zero.
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
@@ -46,10 +47,10 @@ def first_copies(rows: DataFrame, event_time: str, lateness: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*doubles, INGESTED_AT)]
     return (
         _thin_copies(rows)
-        .withColumns({event_time: to_instant(F.col(INGESTED_AT)), **canonical})
-        .withWatermark(event_time, lateness)
-        .dropDuplicates([event_time, *others, *canonical])
-        .drop(*canonical)
+        .withColumns({"_instant": to_instant(F.col(INGESTED_AT)), **canonical})
+        .withWatermark("_instant", f"{memory.total_seconds():.0f} seconds")
+        .dropDuplicates(["_instant", *others, *canonical])
+        .drop("_instant", *canonical)
     )
 
 
@@ -57,12 +58,11 @@ def start_dedup(
     records: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = LATENESS,
+    memory: timedelta = MEMORY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the first copy of each record to `output`."""
-    distinct = first_copies(records, "_event_time", lateness).drop("_event_time")
-    return append_to_files(distinct, output, checkpoint, every)
+    return append_to_files(first_copies(records, memory), output, checkpoint, every)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

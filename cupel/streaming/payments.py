@@ -1,101 +1,159 @@
-"""Matching pending orders with successful payments while both stream in."""
+"""Matching pending orders with successful payments while both stream in.
+
+Each batch is joined together with the few events that earlier batches left open, which are kept
+in a table. A stream-stream join would pass every event through the state store, at several times
+the cost, and could not split an order that is sent over and over.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.times import from_instant
+from cupel.functions.times import epoch_seconds
+from cupel.functions.values import holds, quotient
+from cupel.logs import report
+from cupel.operators.constants import constants
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.files import Folder
 from cupel.sources.replay import Replay
-from cupel.sources.scratch import scratch_folders
-from cupel.streaming.copies import LATENESS, first_copies
-from cupel.streaming.running import append_to_files, follow
+from cupel.sources.scratch import cached, scratch_folders
+from cupel.sources.table import Batch, Table
+from cupel.streaming.running import follow, for_each_batch
 
-MATCHES = "order_id string, ordered_at timestamp_ntz, payment_id string, paid_at timestamp_ntz"
+_EVENT = ["order_id", "payment_id", INGESTED_AT]
+_ORDER = ["order_id", "ordered_at"]
+_MATCH = [*_ORDER, "payment_id", "paid_at"]
 
 
-def order_payments(
-    orders: DataFrame,
-    payments: DataFrame,
-    lateness: str,
-    early: timedelta = timedelta(minutes=10),
-    deadline: timedelta = timedelta(minutes=60),
-) -> DataFrame:
-    """Each pending order with every payment in its time span, or with nulls once that has passed.
-
-    `lateness` is how far out of order records may arrive. The time span bounds the join's state.
-    A time slot is part of the join key, so an order that is sent over and over is spread across
-    tasks, and a payment is only compared with the sendings near it.
+@dataclass(frozen=True)
+class Timing:
+    """A payment counts from `early` before its order up to `deadline` after it.
+
+    Records may arrive up to `lateness` out of order; later ones are counted and left out.
     """
 
-    def slot(instant: Column) -> Column:
-        return F.floor(F.unix_seconds(instant) / (early + deadline).total_seconds())
+    early: timedelta = timedelta(minutes=10)
+    deadline: timedelta = timedelta(minutes=60)
+    lateness: timedelta = timedelta(minutes=10)
 
+
+def _events(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both streams as one, in which the events without a `payment_id` are orders."""
     pending = orders.where(F.col("status") == "PENDING").select("order_id", INGESTED_AT)
-    paid = payments.where(F.col("status") == "SUCCESS").select(
-        "payment_id", F.col("order_id").alias("paid_order"), INGESTED_AT
-    )
+    paid = payments.where(F.col("status") == "SUCCESS").select(*_EVENT)
+    return paid.dropna().unionByName(pending.dropna(), allowMissingColumns=True)
+
+
+def _orders(events: DataFrame) -> DataFrame:
+    ordered_at = F.col(INGESTED_AT).alias("ordered_at")
+    return events.where(F.isnull("payment_id")).select("order_id", ordered_at, "is_new")
+
+
+def _matches(events: DataFrame, timing: Timing) -> DataFrame:
+    """Each order with every payment in its time span. A match `is_new` if either of them is.
+
+    A time slot is part of the join key, so a payment is only compared with the sendings near it,
+    and a hot order spreads over tasks. Adaptive execution splits a slot that is still too large.
+    """
+    span = (timing.early + timing.deadline) // timedelta(seconds=1)
+
+    def slot(time: Column) -> Column:
+        return quotient(epoch_seconds(time).cast("bigint"), max(span, 1))
+
     ordered_at, paid_at = F.col("ordered_at"), F.col("paid_at")
-    payable_slots = F.sequence(slot(paid_at - F.lit(deadline)), slot(paid_at + F.lit(early)))
-    pending = first_copies(pending.dropna(), "ordered_at", lateness)
-    paid = first_copies(paid.dropna(), "paid_at", lateness)
-    matches = pending.select("order_id", ordered_at, slot(ordered_at).alias("slot")).join(
-        paid.drop(INGESTED_AT).withColumn("for_slot", F.explode(payable_slots)),
-        (F.col("order_id") == F.col("paid_order"))
-        & (F.col("slot") == F.col("for_slot"))
-        & paid_at.between(ordered_at - F.lit(early), ordered_at + F.lit(deadline)),
-        "left",
+    earliest, last = paid_at - F.lit(timing.deadline), paid_at + F.lit(timing.early)
+    payments = (
+        events.where(F.isnotnull("payment_id"))
+        .withColumnsRenamed({INGESTED_AT: "paid_at", "is_new": "is_new_payment"})
+        .withColumn("slot", F.explode(F.sequence(slot(earliest), slot(last))))
     )
-    return matches.select(
-        "order_id",
-        from_instant(ordered_at).alias("ordered_at"),
-        "payment_id",
-        from_instant(paid_at).alias("paid_at"),
+    return (
+        _orders(events)
+        .withColumn("slot", slot(ordered_at))
+        .join(payments, ["order_id", "slot"])
+        .where(ordered_at.between(earliest, last))
+        .select(*_MATCH, (F.col("is_new") | F.col("is_new_payment")).alias("is_new"))
     )
 
 
+def _unpaid(events: DataFrame, matches: DataFrame) -> DataFrame:
+    return _orders(events).select(*_ORDER).join(matches.select(*_ORDER).distinct(), _ORDER, "anti")
+
+
+def _complete_before(among: Column, timing: Timing) -> Column:
+    """Aggregate: how far both streams have surely come. Null until each has brought an event."""
+    is_order, time = F.isnull("payment_id"), F.col(INGESTED_AT)
+    ordered, paid = (F.max(F.when(among & side, time)) for side in (is_order, ~is_order))
+    return F.when(ordered < paid, ordered).when(ordered >= paid, paid) - F.lit(timing.lateness)
+
+
+def _settle(arrived: DataFrame, output: Table, held: Table, timing: Timing, batch: Batch) -> None:
+    """Append the new matches and the orders whose time is up, then keep what may still match."""
+    time, is_new = F.col(INGESTED_AT), F.col("is_new")
+    events = arrived.withColumn("is_new", F.lit(True))
+    if held.exists:
+        events = events.unionByName(held.read())
+
+    with cached(events.groupBy(*_EVENT).agg(F.every(is_new).alias("is_new"))) as events:
+        clocks = [_complete_before(among, timing) for among in (~is_new, F.lit(True))]
+        before, now = constants(events, *clocks)
+        is_late = holds(is_new & (time < before))
+        report("payment_matching", batch_id=batch.number, too_late=events.where(is_late).count())
+
+        timely, overdue_before = events.where(~is_late), now - F.lit(timing.deadline)
+        with cached(_matches(timely, timing)) as matches:
+            unpaid = _unpaid(timely.where(time < overdue_before), matches)
+            news = matches.where(is_new).select(*_MATCH)
+            output.append(news.unionByName(unpaid, allowMissingColumns=True), batch)
+
+        # A payment stays for as long as it shows that an open order is paid.
+        longer = F.when(F.isnull("payment_id"), timedelta(0)).otherwise(timing.early)
+        still_open = timely.where(~holds(time + longer < overdue_before))
+        held.replace(still_open.withColumn("is_new", F.lit(False)), batch)
+
+
 def start_order_payments(
     orders: DataFrame,
     payments: DataFrame,
     output: str,
+    open_events: str,
     checkpoint: str,
-    lateness: str = LATENESS,
+    timing: Timing = Timing(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each match to `output` at once, and each unpaid order when its time is up."""
-    return append_to_files(order_payments(orders, payments, lateness), output, checkpoint, every)
 
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        held = Table(arrived.sparkSession, open_events)
+        if not held.has(batch):
+            _settle(arrived, Table(arrived.sparkSession, output), held, timing, batch)
 
-def with_waiting_orders(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """What a stopped `order_payments` stream wrote, plus the unpaid orders it is still holding.
+    return for_each_batch(_events(orders, payments), apply, checkpoint, every)
 
-    Those are read from the join's state, which stays as it is, so the stream can still be resumed.
-    """
-    written = spark.read.schema(MATCHES).parquet(output)
-    if not Folder(spark, checkpoint).exists("state"):
-        return written
-    state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint)
-    ordered_at = from_instant(F.col("value.ordered_at"))
-    held = state.select("value.order_id", ordered_at.alias("ordered_at"))
-    unpaid = held.join(written, ["order_id", "ordered_at"], "anti")
-    return written.unionByName(unpaid, allowMissingColumns=True)
+
+def waiting_orders(open_events: DataFrame, timing: Timing = Timing()) -> DataFrame:
+    """The orders that are neither paid nor overdue yet."""
+    return _unpaid(open_events, _matches(open_events, timing))
 
 
 def stream_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match pending orders with successful payments, and surface those unpaid after an hour."""
-    output, checkpoint = scratch_folders(spark, "order-payments", "checkpoint")
+    """Match pending orders with successful payments, and surface those unpaid after an hour.
+
+    Orders still waiting when the input ends are returned as unpaid too, but stay open.
+    """
+    output, open_events, checkpoint = scratch_folders(spark, "matches", "open", "checkpoint")
     replay = Replay(
         INGESTED_AT,
         orders=load(spark, data_dir, "order_records").select("order_id", "status", INGESTED_AT),
-        payments=load(spark, data_dir, "payment_records").drop("method", "processed_at"),
+        payments=load(spark, data_dir, "payment_records").select(*_EVENT, "status"),
     )
     orders, payments = replay.stream("orders"), replay.stream("payments")
     for _ in replay:
-        follow(start_order_payments(orders, payments, output, checkpoint, lateness="10 minutes"))
-    return with_waiting_orders(spark, output, checkpoint)
+        follow(start_order_payments(orders, payments, output, open_events, checkpoint))
+    waiting = waiting_orders(Table(spark, open_events).read())
+    return Table(spark, output).read().unionByName(waiting, allowMissingColumns=True)

@@ -14,28 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.logs import report
-from cupel.session import is_local, unless_set
 from cupel.sources.broker import offsets_behind
-from cupel.sources.files import Folder
 from cupel.sources.table import Batch
+from cupel.streaming.settings import stream_settings
 
 _REPORT_EVERY_SECONDS = 5
-# On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands.
-_LOCAL_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    )
-}
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    on_local_disk = is_local(spark) and Folder(spark, checkpoint).path.startswith("file:")
-    # A query keeps the settings that it was started with.
-    with unless_set(spark, _LOCAL_DISK if on_local_disk else {}):
+    with stream_settings(spark, checkpoint, keeps_running=bool(every)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.functions.values import holds
 from cupel.operators.sequences import with_history
 from cupel.operators.skew import hot_keys, lookup
 from cupel.plans.inventory import usable_readings
@@ -20,7 +21,7 @@ LOW_BELOW = 10
 
 
 def _is_news(time: Column) -> Column:
-    return F.coalesce(time > F.col(STORED)[INGESTED_AT], F.lit(True))
+    return ~holds(time <= F.col(STORED)[INGESTED_AT])
 
 
 def _last_readings(readings: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def _alerts(readings: DataFrame, known: DataFrame, low_below: int) -> DataFrame:
     before = F.coalesce(
         F.when(_is_news(previous[INGESTED_AT]), previous["quantity"]), F.col(STORED)["quantity"]
     )
-    is_low, was_low = F.col("quantity") < low_below, F.coalesce(before < low_below, F.lit(False))
+    is_low, was_low = F.col("quantity") < low_below, holds(before < low_below)
     return steps.where(_is_news(F.col(INGESTED_AT)) & (is_low != was_low)).select(
         "item_id",
         F.col(INGESTED_AT).alias("alert_at"),

@@ -78,8 +78,8 @@ def test_quarantined_orders_are_repaired_unless_they_would_halt_the_gate(cupel,
         ("hourly-sales --output ~/out", "record_count", [2]),
         ("drop-copies --output ~/out", "order_id", ["a", "b"]),
         ("count-violations --output ~/copy --counters ~/out", "row_count", [3] * 6),
-        ("match-payments --output ~/out", "payment_id", ["p"]),
-        ("stock-alerts --low-below 50 --levels ~/levels --output ~/out", "alert", ["low"]),
+        ("match-payments --state ~/open --output ~/out", "payment_id", ["p"]),
+        ("stock-alerts --low-below 50 --state ~/levels --output ~/out", "alert", ["low"]),
     ],
 )
 def test_streams_read_their_topics_from_bronze(cupel, table, tmp_path, line, column, expected):

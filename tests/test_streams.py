@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timezone
+from datetime import timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from cupel.quality.checks import InRange, NotNull
 from cupel.schemas import BROKER_MESSAGES, BRONZE, INGESTED_AT, INVENTORY, ORDERS, PAYMENTS
-from cupel.session import STREAM_STATE_SETTINGS, unless_set
 from cupel.sources import replay as replays
 from cupel.sources.broker import Kafka, MessageFiles, from_kafka_columns, offsets_behind
 from cupel.sources.bronze import Bronze
-from cupel.sources.table import read_table
+from cupel.sources.table import Table, read_table
 from cupel.streaming.copies import start_dedup
 from cupel.streaming.counters import counter_totals, start_counted_copy
 from cupel.streaming.ingest import start_ingest, start_screened_ingest
 from cupel.streaming.lag import stream_consumer_lag
-from cupel.streaming.payments import start_order_payments, with_waiting_orders
+from cupel.streaming.payments import Timing, start_order_payments, waiting_orders
 from cupel.streaming.running import follow, for_each_batch
 from cupel.streaming.sales import start_hourly_sales, start_live_totals
+from cupel.streaming.settings import stream_settings
 from cupel.streaming.silver import start_quarantine, start_silver
 from cupel.streaming.stock import start_stock_alerts
 from tests.support import (
@@ -36,6 +36,7 @@ from tests.support import (
     order,
     orders,
     rows_of,
+    settings,
     write_data_set,
 )
 
@@ -102,6 +103,15 @@ def test_a_failed_batch_reaches_the_caller(feed, checkpoint):
         follow(for_each_batch(feed(ORDERS.schema).add(order("a")).stream(), fail, checkpoint))
 
 
+def test_stream_settings_yield_to_the_sessions_and_leave_no_trace(spark, checkpoint):
+    store, before = "spark.sql.streaming.stateStore.providerClass", spark.conf.getAll
+    with stream_settings(spark, checkpoint, keeps_running=True):
+        assert "RocksDB" in spark.conf.get(store)
+    with settings(spark, {store: "their.Store"}), stream_settings(spark, checkpoint, True):
+        assert spark.conf.get(store) == "their.Store"
+    assert spark.conf.getAll == before
+
+
 def test_a_message_is_either_landed_or_a_dead_letter(spark, feed, lake, output, checkpoint):
     reasons = {
         b'{"item_id": 7, "quantity": NaN}': None,
@@ -189,18 +199,23 @@ def test_a_changed_order_leaves_its_old_total(spark, feed, lake, checkpoint):
     assert_rows(totals, [("COMPLETED", 4.0, 1), (None, None, 1)])
 
 
-def test_orders_are_matched_or_time_out_or_keep_waiting(spark, feed, output, checkpoint):
+@pytest.fixture
+def match(feed, lake, output, checkpoint):
+    """Delivers orders and payments, each as an order id and a minute, and runs the matching."""
     placed, paid = feed(ORDERS.schema, "orders"), feed(PAYMENTS.schema, "payments")
 
     def deliver(new_orders: dict[str, float], *payments: tuple[str, float]) -> None:
         placed.add(*[order(name, minute=minute) for name, minute in new_orders.items()] * 2)
         paid.add(*[("p", name, "PAYPAL", "SUCCESS", 0, at(minute)) for name, minute in payments])
-        with unless_set(spark, STREAM_STATE_SETTINGS):
-            streams = placed.stream(), paid.stream()
-            follow(start_order_payments(*streams, output, checkpoint, lateness="1 minute"))
+        streams, timing = (placed.stream(), paid.stream()), Timing(lateness=timedelta(minutes=1))
+        follow(start_order_payments(*streams, output, lake.work, checkpoint, timing))
+
+    return deliver
+
 
-    deliver({"a": 0, "unpaid": 0}, ("a", -10.001), ("a", -10), ("a", -10))
-    deliver({"waiting": 200, "b": 200}, ("a", 60), ("a", 60.001), ("b", 200))
+def test_orders_are_matched_or_time_out_or_keep_waiting(spark, match, lake, output, reports):
+    match({"a": 0, "unpaid": 0}, ("a", -10.001), ("a", -10), ("a", -10))
+    match({"waiting": 200, "b": 200}, ("a", 60), ("a", 60.001), ("b", 200))
     written = [
         ("a", at(0), "p", at(-10)),
         ("a", at(0), "p", at(60)),
@@ -208,8 +223,25 @@ def test_orders_are_matched_or_time_out_or_keep_waiting(spark, feed, output, che
         ("unpaid", at(0), None, None),
     ]
     assert_rows(read_table(spark, output), written)
-    waiting = ("waiting", at(200), None, None)
-    assert_rows(with_waiting_orders(spark, output, checkpoint), [*written, waiting])
+    open_events = read_table(spark, lake.work)
+    assert_rows(open_events.select("order_id"), [("waiting",), ("b",), ("b",)])
+    assert_rows(waiting_orders(open_events), [("waiting", at(200))])
+
+    match({"a": 0, "b": 200}, ("b", 200), ("waiting", 260))
+    assert_rows(read_table(spark, output), [*written, ("waiting", at(200), "p", at(260))])
+    assert [facts["too_late"] for facts in reports("payment_matching")] == [0, 0, 1]
+
+
+def test_an_order_paid_in_advance_is_not_called_unpaid_even_after_a_crash(spark, match, output):
+    def crash(*_):
+        raise ConnectionError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace", crash)
+        match({"early": 0, "b": 61}, ("early", -10), ("b", 61))
+    match({"c": 500}, ("c", 500))
+    expected = [("early", at(-10)), ("b", at(61)), ("c", at(500))]
+    assert_rows(read_table(spark, output).select("order_id", "paid_at"), expected)
 
 
 def test_stock_alerts_alternate_across_restarts(spark, feed, lake, output, checkpoint):

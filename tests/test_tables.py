@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -89,6 +91,20 @@ def test_adopted_files_stay_as_they_are_and_null_keys_match(spark, tmp_path):
     assert source.read_bytes() == content
 
 
+def test_only_folders_that_no_kept_version_reads_are_unused(spark, table):
+    written = [table.version.base[0], table.upsert(items(spark, ("a", 5))).version.increments[0]]
+    table.compact().upsert(items(spark, ("b", 6)))
+    assert table.unused_folders(keep_versions=3) == []
+    unused = [f"{table.path}/{folder}" for folder in written]
+    assert table.unused_folders(keep_versions=2) == table.unused_folders(keep_versions=0) == unused
+
+
+def test_a_table_at_a_relative_path_holds_its_own_files(spark, tmp_path):
+    silver_table(spark, os.path.relpath(tmp_path)).upsert(orders(spark, order("a")))
+    assert any(tmp_path.rglob("*.parquet"))
+    assert_rows(read_table(spark, str(tmp_path)), [order("a")])
+
+
 def test_a_folder_with_other_data_is_not_written_to(spark, tmp_path):
     write_parquet(tmp_path / "theirs.parquet", [("a", 1)], ITEMS)
     with pytest.raises(FileExistsError):
@@ -134,7 +150,7 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
 
 def test_a_delta_layer_is_recognised_and_gets_a_well_formed_merge(spark, tmp_path):
     (tmp_path / "_delta_log").mkdir()
-    assert or_delta(Table(spark, str(tmp_path), ["key"])) == DeltaTable(str(tmp_path), ["key"])
+    assert or_delta(Table(spark, str(tmp_path), ["key"])) == DeltaTable(f"file:{tmp_path}", ["key"])
     # Without the connector, Spark parses and resolves the statement, and then cannot run it.
     spark.sql(f"CREATE TABLE merge_target ({ITEMS}) USING parquet")
     with pytest.raises(PySparkException, match="does not support MERGE"):
