@@ -17,6 +17,7 @@ from cupel.catalog import jobs
 from cupel.commands import COMMANDS
 from cupel.logs import LOGGER, log_json_to
 from cupel.plans.compaction import TARGET_FILE_BYTES
+from cupel.quality.consistency import MAX_LOSS_PCT
 from cupel.schemas import TOPICS
 from cupel.session import build_session, object_store_settings
 from cupel.streaming.copies import MEMORY
@@ -53,6 +54,8 @@ _OPTIONS = {
     "state": {"help": "location of the table that carries over from one batch to the next"},
     "check-log": {"help": "table to append the results to"},
     "table": {"help": "location of the rows to read"},
+    "source": {"help": "location of the earlier table"},
+    "target": {"help": "location of the table made from it"},
     "data": {"help": "folder with one NAME.parquet per table"},
     "output": {"help": "location to write to"},
     "topic": {"choices": TOPICS, "default": "orders"},
@@ -64,6 +67,7 @@ _OPTIONS = {
     "keep-offsets": {"action": "store_true", "help": "also store partition and offset"},
     "format": {"choices": ("parquet", "delta"), "default": "parquet"},
     "max-lag-seconds": {"type": float, "default": MAX_LAG_SECONDS},
+    "max-loss-pct": {"type": float, "default": MAX_LOSS_PCT},
     "low-below": {"type": int, "default": LOW_BELOW},
     "target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     "run-id": {"help": "names the run, for example by its date"},

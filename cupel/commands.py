@@ -17,6 +17,7 @@ from cupel.plans.publish import publish_records
 from cupel.plans.recovery import merge_recovered
 from cupel.plans.silver import transform
 from cupel.quality.checks import row_checks
+from cupel.quality.consistency import compare_row_counts, report_results
 from cupel.quality.gate import exit_code, validate
 from cupel.quality.suites import GOLD_SUMMARY, SILVER_SUITES
 from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS
@@ -150,6 +151,14 @@ def _gate(spark: SparkSession, call: Namespace) -> int:
     return exit_code(verdicts)
 
 
+@command("row-loss", "source target", "max-loss-pct")
+def _row_loss(spark: SparkSession, call: Namespace) -> int:
+    """Halt if a table has far fewer rows than the table that it was made from."""
+    source, target = read_table(spark, call.source), read_table(spark, call.target)
+    results = compare_row_counts(call.max_loss_pct, source=source, target=target)
+    return int(not report_results(results))
+
+
 @command("daily", "bronze silver gold work run-id", "run-time")
 def _daily(spark: SparkSession, call: Namespace) -> int:
     """Transform, check Silver, aggregate and check Gold. The same run id resumes a halted run."""

@@ -24,16 +24,22 @@ def _ranked(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, *tallies: Column) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, *tallies: Column, small_groups: bool = False
+) -> DataFrame:
     """One row per group and distinct `value`, with any further `tallies` of those rows.
 
     `copies` counts the value, `rank` the group's values up to and including it, and `total` all
     of the group's values. Null gets a row but is not counted.
+
+    Say `small_groups` if most groups hardly repeat a value. Counting them before they are brought
+    together would then only add a shuffle.
     """
     copies = F.count(value).alias("copies")
 
     split = split_hot(rows, keys, value)
-    ordinary = _ranked(split.ordinary.groupBy(*keys, value).agg(copies, *tallies), keys, value)
+    ordinary = split.ordinary.repartition(*keys) if small_groups else split.ordinary
+    ordinary = _ranked(ordinary.groupBy(*keys, value).agg(copies, *tallies), keys, value)
     if split.hot is None:
         return ordinary
 

@@ -26,9 +26,8 @@ def customer_sales(orders: DataFrame) -> DataFrame:
         "cancelled_orders": F.count_if(F.col("status") == "CANCELLED"),
         "revenue": sum_or_zero("earned"),
     }
-    amounts = value_ranks(
-        orders, ["customer_id"], "earned", *[tally.alias(name) for name, tally in tallies.items()]
-    )
+    named = [tally.alias(name) for name, tally in tallies.items()]
+    amounts = value_ranks(orders, ["customer_id"], "earned", *named, small_groups=True)
     customers = amounts.groupBy("customer_id").agg(
         *[F.sum(name).alias(name) for name in tallies], median("earned").alias("median_amount")
     )

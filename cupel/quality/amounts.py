@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_finite
@@ -47,6 +47,35 @@ def weekly_drift(
     return weeks.withColumn("drifted", F.col("psi") > limit)
 
 
+def _describe(values: DataFrame) -> DataFrame:
+    """Per `group`, the range, mean and deviation of values that each occur `count` times.
+
+    Spark's variance is numerically stable but takes no weights, so it is taken among equally
+    frequent values and then pooled. A group of n rows has fewer than sqrt(2n) such classes.
+    """
+    carried = ["group", "rounds", "first_count"]
+    classes = values.groupBy(*carried, "count").agg(
+        F.min("value").alias("least"),
+        F.max("value").alias("most"),
+        F.sum("count").alias("weight"),
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("variance"),
+    )
+    weight, centre, whole = F.col("weight"), F.col("centre"), Window.partitionBy("group")
+    squares = weight * (F.col("variance") + (centre - F.col("mean")) ** 2)
+    return (
+        classes.withColumn("mean", F.sum(weight * centre).over(whole) / F.sum(weight).over(whole))
+        .groupBy(*carried, "mean")
+        .agg(
+            F.min("least").alias("least"),
+            F.max("most").alias("most"),
+            F.sum(weight).alias("kept_count"),
+            F.sqrt(F.sum(squares) / F.sum(weight)).alias("deviation"),
+        )
+        .withColumn("first_count", F.coalesce("first_count", "kept_count"))
+    )
+
+
 def trimmed_bounds(rows: DataFrame, group: str, value: str, deviations: float = 5) -> DataFrame:
     """Per group, limits this many standard deviations around the mean, ignoring outliers.
 
@@ -54,51 +83,37 @@ def trimmed_bounds(rows: DataFrame, group: str, value: str, deviations: float =
     The table is scanned once, for a count of each distinct value. What is kept is always a range,
     so one row per group is all that passes from one trimming to the next.
     """
-    number, copies, kept = F.col("value"), F.col("count"), F.col("kept_count")
+    number, least, most, kept = map(F.col, ("value", "least", "most", "kept_count"))
+    reach = deviations * F.col("deviation")
+
+    def is_outlier(candidate: Column) -> Column:
+        return F.abs(candidate - F.col("mean")) > reach
+
     # The struct lets a null group match itself in joins.
     values = rows.where(is_finite(value)).groupBy(
         F.struct(group).alias("group"), F.col(value).alias("value")
     )
     values = materialize(values.count(), "value-counts")
     hot = hot_keys(values, "group")
-
-    def describe(weighted: DataFrame, *carried: Column) -> DataFrame:
-        """Two passes, for the mean and the distances from it, as sums of squares cancel badly."""
-        mean = F.sum(number * copies) / F.sum(copies)
-        ranges = weighted.groupBy("group").agg(
-            F.min(number).alias("least"),
-            F.max(number).alias("most"),
-            F.sum(copies).alias("kept_count"),
-            F.least(F.greatest(mean, F.min(number)), F.max(number)).alias("mean"),
-            *carried,
-        )
-        spread = deviations * F.sqrt(F.sum((number - F.col("mean")) ** 2 * copies) / kept)
-        described = within(ranges).groupBy(*ranges.columns).agg(spread.alias("reach"))
-        return materialize(described, "value-bounds")
-
-    def within(ranges: DataFrame) -> DataFrame:
-        joined = lookup(values, ranges, "group", hot, spread_by="value")
-        return joined.where(number.between(F.col("least"), F.col("most")))
-
-    def is_outlier(candidate: Column | str) -> Column:
-        return F.abs(F.col("mean") - candidate) > F.col("reach")
-
-    bounds = describe(values, F.sum(copies).alias("total"), F.lit(0).alias("rounds"))
-    while not bounds.where(is_outlier(F.col("least")) | is_outlier(F.col("most"))).isEmpty():
-        trimmed = (F.sum(copies) < F.max(kept)).cast("int")
-        bounds = describe(
-            within(bounds).where(~is_outlier(number)),
-            F.max("total").alias("total"),
-            (F.max("rounds") + trimmed).alias("rounds"),
+    has_outliers = (least < most) & (is_outlier(least) | is_outlier(most))
+    untrimmed = {"rounds": F.lit(0), "first_count": F.lit(None).cast("bigint")}
+
+    bounds = materialize(_describe(values.withColumns(untrimmed)), "value-bounds")
+    while not (unsettled := bounds.where(has_outliers)).isEmpty():
+        trimmed = (
+            lookup(values, unsettled, "group", hot, spread_by="value")
+            .where(number.between(least, most) & ~is_outlier(number))
+            .withColumn("rounds", F.col("rounds") + 1)
         )
+        bounds = materialize(bounds.where(~has_outliers).union(_describe(trimmed)), "value-bounds")
     return bounds.select(
         "group.*",
         "rounds",
         kept,
-        (F.col("total") - kept).alias("outlier_count"),
+        (F.col("first_count") - kept).alias("outlier_count"),
         F.col("mean").alias(f"mean_{value}"),
-        (F.col("mean") - F.col("reach")).alias("lower_bound"),
-        (F.col("mean") + F.col("reach")).alias("upper_bound"),
+        (F.col("mean") - reach).alias("lower_bound"),
+        (F.col("mean") + reach).alias("upper_bound"),
     )
 
 

@@ -27,6 +27,14 @@ def _stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def report_results(results: DataFrame) -> bool:
+    """Log each of a few check results, and say whether all passed."""
+    verdicts = results.collect()
+    for verdict in verdicts:
+        report("check", logging.INFO if verdict.passed else logging.ERROR, **verdict.asDict())
+    return all(verdict.passed for verdict in verdicts)
+
+
 def row_loss(
     counts: DataFrame, steps: Sequence[tuple[str, str]], max_loss_pct: float = MAX_LOSS_PCT
 ) -> DataFrame:
@@ -162,8 +170,7 @@ def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         Relation("payments_order", "order_id", payments, [orders, stored]),
     ]
     missing = published(_stack(*map(missing_parents, relations)), "missing-parents")
-    for verdict in integrity_results(missing, [relation.name for relation in relations]).collect():
-        report("check", logging.INFO if verdict.passed else logging.ERROR, **verdict.asDict())
+    report_results(integrity_results(missing, [relation.name for relation in relations]))
     return missing
 
 

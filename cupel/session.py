@@ -11,6 +11,10 @@ _APPLICATION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream runs the same generated code, more of it than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # A command serves one user, so its streams may share that code and their Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Silver has one sorted file per bucket, so a merge need not sort the stored side again.
 _SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"

@@ -1,4 +1,7 @@
-"""The named Parquet tables of a data folder, which the ready-made jobs read."""
+"""The named tables of a data folder, which the ready-made jobs read.
+
+Each is plain Parquet, as a file or a folder, or a `Table` that a command has written there.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel import schemas
+from cupel.sources.table import Table, read_table
 
 RECORD_TABLES = {
     "order_records": schemas.ORDERS,
@@ -33,12 +37,15 @@ def location(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(location(data_dir, name))
+    table = Table(spark, location(data_dir, name))
+    if table.exists:
+        return table.read().to(StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(table.path)
 
 
 def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under the schema of its files, for checks that must notice absent columns."""
-    return spark.read.parquet(location(data_dir, name))
+    return read_table(spark, location(data_dir, name))
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:

@@ -52,7 +52,7 @@ def trial_lake(spark: SparkSession, data_dir: str, *starting_from: str) -> Lake:
     """A lake in scratch space, whose layers are absent or start as tables of a data folder.
 
     `starting_from` names any of bronze_events, stored_orders and stored_summary. Their files are
-    read in place and never changed.
+    never changed.
     """
     lake = Lake.under(scratch_folder(spark, "lake"))
     if "bronze_events" in starting_from:

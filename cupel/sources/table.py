@@ -24,10 +24,11 @@ from pyspark.sql.types import StructField, StructType
 from cupel.session import shuffle_partitions
 from cupel.sources.files import Folder, Journal
 
-# Optional columns of the rows given to `Table.upsert`.
+# Optional columns of the rows given to `Table.upsert`: a deletion, and the row that is replaced.
 DELETED = "_deleted"
 STORED = "_stored"
 
+# Increments are combined beyond this number, and folded into the base beyond both of these sizes.
 MAX_INCREMENTS = 32
 FOLD_AT_SHARE = 0.2
 FOLD_AT_BYTES = 256 * 2**20
@@ -46,7 +47,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """A journal entry. Folders inside the table are named relative to it."""
+    """A journal entry. Folders inside the table are named relative to it.
+
+    `base` holds the rows of the last full write, and `increments` what was upserted or appended
+    since, oldest first. `batches` has the number of the last delivery taken from each writer.
+    """
 
     number: int = 0
     operation: str = ""
@@ -132,9 +137,14 @@ class Table:
         return self._scan([version.increments[-1] for version in writes], schema)
 
     def adopt(self, parquet: str) -> Table:
-        """Create the table from existing Parquet files, which are neither copied nor changed."""
+        """Create the table from existing Parquet files, which are neither copied nor changed.
+
+        Those of another `Table` are copied, because they may come to be listed as unused there.
+        """
         if self.exists:
             raise FileExistsError(f"There already is a table at {self.path}")
+        if (other := Table(self.spark, parquet)).exists:
+            return self.replace(other.read())
         schema = self._widened(self.spark.read.parquet(parquet))
         self._publish("adopt", schema=schema, base=[Folder(self.spark, parquet).path])
         return self
@@ -268,7 +278,9 @@ class Table:
         buckets = shuffle_partitions(self.spark) if self.version.bucketed else 0
         return {"base": [self._write(rows, buckets)], "base_buckets": buckets, "increments": []}
 
-    def _add_increment(self, operation: str, batch: Batch | None, schema: dict, rows: DataFrame):
+    def _add_increment(
+        self, operation: str, batch: Batch | None, schema: dict, rows: DataFrame
+    ) -> None:
         increments = [*self.version.increments, self._write(rows)]
         self._publish(operation, batch, schema=schema, increments=increments)
         if self.key and self._worth_folding():

@@ -44,10 +44,12 @@ def first_copies(rows: DataFrame, memory: timedelta) -> DataFrame:
     # State compares bytes, so doubles are looked up with one spelling of NaN and of zero.
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
     canonical = {f"_{name}": F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
-    others = [name for name in rows.columns if name not in (*doubles, INGESTED_AT)]
+    others = [name for name in rows.columns if name not in doubles]
+    # A new stream's watermark stands at the epoch, which would make a zero timestamp late at once.
+    instant = F.greatest(to_instant(F.col(INGESTED_AT)), F.timestamp_seconds(F.lit(1)))
     return (
         _thin_copies(rows)
-        .withColumns({"_instant": to_instant(F.col(INGESTED_AT)), **canonical})
+        .withColumns({"_instant": instant, **canonical})
         .withWatermark("_instant", f"{memory.total_seconds():.0f} seconds")
         .dropDuplicates(["_instant", *others, *canonical])
         .drop("_instant", *canonical)

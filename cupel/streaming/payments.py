@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,8 +103,6 @@ def _settle(arrived: DataFrame, output: Table, held: Table, timing: Timing, batc
         clocks = [_complete_before(among, timing) for among in (~is_new, F.lit(True))]
         before, now = constants(events, *clocks)
         is_late = holds(is_new & (time < before))
-        report("payment_matching", batch_id=batch.number, too_late=events.where(is_late).count())
-
         timely, overdue_before = events.where(~is_late), now - F.lit(timing.deadline)
         with cached(_matches(timely, timing)) as matches:
             unpaid = _unpaid(timely.where(time < overdue_before), matches)
@@ -113,8 +111,11 @@ def _settle(arrived: DataFrame, output: Table, held: Table, timing: Timing, batc
 
         # A payment stays for as long as it shows that an open order is paid.
         longer = F.when(F.isnull("payment_id"), timedelta(0)).otherwise(timing.early)
-        still_open = timely.where(~holds(time + longer < overdue_before))
+        is_closed = is_late | holds(time + longer < overdue_before)
+        seen = Observation()
+        still_open = events.observe(seen, F.count_if(is_late).alias("too_late")).where(~is_closed)
         held.replace(still_open.withColumn("is_new", F.lit(False)), batch)
+    report("payment_matching", batch_id=batch.number, **seen.get)
 
 
 def start_order_payments(

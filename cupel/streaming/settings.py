@@ -15,6 +15,7 @@ _PACKAGE = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _ONE_START_AT_A_TIME = Lock()
 
@@ -25,6 +26,9 @@ def _defaults(spark: SparkSession, checkpoint: str, keeps_running: bool) -> dict
         _STATE_STORE: f"{_PACKAGE}.state.RocksDBStateStoreProvider",
         _CHANGELOG: str(keeps_running).lower(),
     }
+    if is_local(spark):
+        # Every partition commits a store in every batch, and adaptive execution cannot merge them.
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     if is_local(spark) and Folder(spark, checkpoint).path.startswith("file:"):
         # On a local disk, Spark's usual way of renaming a file starts several shell commands.
         defaults[_FILE_MANAGER] = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"

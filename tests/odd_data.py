@@ -18,6 +18,7 @@ from tests.support import INF, NAN, at, epoch
 
 ODD_TEXTS = (None, "", " ", "é", "é", "😀", "￿", 'a "b"\\\n')
 ODD_AMOUNTS = (None, NAN, INF, -INF, 0.0, -0.0, -25.5, 12.345, 1e-9, 1e12)
+ODD_TIMES = (datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 30))
 ODD_EPOCHS = (None, 0, -1, 1_709_251_200_000, 253_402_300_799, 253_402_300_800, 2**63 - 1, -(2**63))
 
 
@@ -129,6 +130,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         for name, topic in RECORD_TABLES.items()
         for record in tables[name]
     ]
+    for name in RECORD_TABLES:
+        tables[name] += [(*row[:4], 0, time) for row, time in zip(tables[name], ODD_TIMES * 3)]
     tables["check_log"] = _check_log(chance)
     tables = {name: _with_copies(chance, rows) for name, rows in tables.items()}
 

@@ -93,6 +93,13 @@ def test_streams_read_their_topics_from_bronze(cupel, table, tmp_path, line, col
     assert_rows(table("out", column), zip(expected))
 
 
+def test_row_loss_halts_only_beyond_its_limit(cupel, tmp_path):
+    for name, rows in (("before", 10), ("after", 9)):
+        write_parquet(tmp_path / f"{name}.parquet", [order("a")] * rows, ORDERS.schema)
+    line = "row-loss --source ~/before.parquet --target ~/after.parquet"
+    assert (cupel(line), cupel(f"{line} --max-loss-pct 10")) == (1, 0)
+
+
 def test_an_error_is_logged_and_told_apart_from_a_halt(cupel, capsys, tmp_path):
     assert cupel("transform --bronze ~/absent --silver ~/silver") == 3
     line = json.loads(capsys.readouterr().err.splitlines()[-1])
@@ -108,6 +115,16 @@ def test_a_job_writes_its_result_and_never_over_an_earlier_one(cupel, table, dat
     assert table("results").count() == 7
 
 
+def test_jobs_read_the_tables_that_commands_write(cupel, table, tmp_path):
+    write_parquet(tmp_path / "bronze.parquet", landed(order("a", 2.5)), BRONZE)
+    assert cupel("transform --bronze ~/bronze.parquet --silver ~/stored_orders.parquet") == 0
+    assert cupel("gate --silver ~/stored_orders.parquet --check-log ~/check_log.parquet") == 0
+    assert cupel("job dq_report --data ~ --output ~/verdicts") == 0
+    assert cupel("job gold_sales_first_load --data ~ --output ~/totals") == 0
+    assert_rows(table("verdicts", "total_checks", "overall_status"), [(9, "PASS")])
+    assert_rows(table("totals", "status", "total_revenue"), [("PENDING", 2.5)])
+
+
 @pytest.mark.parametrize("line", ["", "job", *COMMANDS, "job approx_hot_keys"])
 def test_help(cupel, line):
     with pytest.raises(SystemExit, match="0"):

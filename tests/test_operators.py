@@ -73,7 +73,8 @@ def test_history(spark, steps, depth):
     assert_rows(found.drop("level"), expected)
 
 
-def test_exact_medians_and_quantiles(spark, steps):
+@pytest.mark.parametrize("small_groups", [False, True])
+def test_exact_medians_and_quantiles(spark, steps, small_groups):
     rows = [(key, None if level is None else float(time // 7)) for key, time, level in steps]
     groups = defaultdict(list)
     for key, value in rows:
@@ -84,7 +85,8 @@ def test_exact_medians_and_quantiles(spark, steps):
         else (key, None, None)
         for key, values in groups.items()
     ]
-    ranked = value_ranks(frame(spark, rows, "key string, value double"), ["key"], "value")
+    table = frame(spark, rows, "key string, value double")
+    ranked = value_ranks(table, ["key"], "value", small_groups=small_groups)
     assert_rows(ranked.groupBy("key").agg(median("value"), quantile("value", 95, 100)), expected)
 
 
