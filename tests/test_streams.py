@@ -162,6 +162,18 @@ def test_copies_are_dropped_across_restarts_and_then_forgotten(
     assert reports("stream_batch")[-1]["state_rows"] == 1
 
 
+def test_state_carries_over_between_draining_and_running_on(spark, feed, output, checkpoint):
+    records, delivered = feed(ORDERS.schema), []
+    for name, every in (("a", None), ("b", "0.1 seconds"), ("c", None)):
+        delivered.append(order(name))
+        query = start_dedup(records.add(*delivered).stream(), output, checkpoint, every=every)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(read_table(spark, output), delivered)
+
+
 def test_an_hour_is_published_once_a_day_after_its_end(spark, feed, output, checkpoint, reports):
     records = feed(ORDERS.schema)
 
