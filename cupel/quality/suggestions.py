@@ -70,9 +70,11 @@ def _range_check(name: str, seen: Row) -> Check | None:
         return None
     low, high = seen.bulk
     margin = RANGE_MARGIN * high - RANGE_MARGIN * low
-    minimum = floor(low - margin) if low < 0 else max(floor(low - margin), 0)
-    # Times keep growing, so an upper limit learned today would soon fail.
-    return InRange(name, minimum, None if name.endswith("_at") else ceil(high + margin))
+    lower, upper = low - margin if low < 0 else max(low - margin, 0), high + margin
+    # A limit beyond 64 bits says nothing, and since times keep growing, they get no upper one.
+    minimum = floor(lower) if abs(lower) < 2**63 else None
+    maximum = ceil(upper) if abs(upper) < 2**63 and not name.endswith("_at") else None
+    return None if minimum is None and maximum is None else InRange(name, minimum, maximum)
 
 
 def suggest_checks(table: DataFrame, version_column: str | None = None) -> list[Check]:

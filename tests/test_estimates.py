@@ -145,6 +145,12 @@ def test_suggested_rules_accept_held_out_rows_and_catch_strays(spark):
     assert_rows(report.select("rule", "violations", "severity"), expected)
 
 
+def test_no_range_is_suggested_for_values_that_fill_their_type(spark):
+    extremes = [(-(2**63), -1.7e308), (2**63 - 1, 1.7e308)]
+    table = frame(spark, extremes * 5, "quantity bigint, amount double")
+    assert suggest_checks(table) == [NotNull("quantity"), NotNull("amount")]
+
+
 def test_the_sample_data_suggests_the_promised_enumerations(spark, data_sets):
     suggested = dq_rule_suggestions(spark, data_sets["sample"]).select("check_name", "definition")
     definitions = dict(rows_of(suggested))
