@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,9 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
     }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    settings = {**_APPLICATION_DEFAULTS, **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+def build_session(name: str, chosen: Mapping[str, str] | None = None) -> SparkSession:
+    values = {**_APPLICATION_DEFAULTS, **(chosen or {})}
+    spark = SparkSession.builder.appName(name).config(map=values).getOrCreate()
     if spark.conf.get(_SORTED_BUCKETS, None) is None:
         spark.conf.set(_SORTED_BUCKETS, "true")
     return spark
@@ -47,3 +48,18 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings within a block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)

@@ -27,6 +27,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._at("")).isFile()
+
     def names(self) -> list[str]:
         entries = self._fs.listStatus(self._at("")) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)

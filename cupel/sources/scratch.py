@@ -9,9 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.session import is_local
+from cupel.session import is_local, settings
 from cupel.sources.table import Table
 
+# Once a table is written, nothing needs the shuffles that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,7 +42,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result has no lineage, outlives any executor, and tells the planner its true size.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
