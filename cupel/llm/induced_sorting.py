@@ -27,7 +27,7 @@ _SEED = 1 << _RANK_BITS
 _SYMBOL_SHIFT = _RANK_BITS + 1
 _NO_SYMBOL = 2**31 - 1
 MAX_PREFIX = (1 << _PREFIX_BITS) - 1
-_STREAM_BATCH = 1 << 16
+_LOOK_AHEAD = 1 << 18
 
 
 def sorted_suffixes(data: np.ndarray, cap: int, new_queue: Callable[[], SpillQueue]) -> Suffixes:
@@ -52,12 +52,17 @@ def _descending(text: np.ndarray, cap: int, new_queue: Callable[[], SpillQueue])
             with new_queue() as upward:
                 _seed(upward, text, _sorted_valleys(text, valleys, cap, new_queue))
                 ascending = _induce(upward, text, ~rises, repeats, cap)
-                falling = ((at[~rises[at]], shared[~rises[at]]) for at, shared in ascending)
-                _seed(downward, mirrored, falling)
+                _seed(downward, mirrored, _only(~rises, ascending))
             yield from _induce(downward, mirrored, rises, repeats, cap)
     yield np.array([len(text) - 1]), np.array([0])
 
 
+def _only(wanted: np.ndarray, suffixes: Suffixes) -> Suffixes:
+    for starts, shared in suffixes:
+        kept = np.flatnonzero(wanted[starts])
+        yield starts[kept], shared[kept]
+
+
 def _classify(text: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
     """Whether each suffix rises, and how often it repeats its first symbol."""
     places = np.arange(len(text), dtype=np.int32)
@@ -141,68 +146,111 @@ class _PrefixMinima:
     """
 
     def __init__(self):
+        self.rank = 0
         self._ranks, self._values = np.empty(0, np.int64), np.empty(0, np.int16)
 
-    def advance(
-        self, ranks: np.ndarray, shared: np.ndarray, earlier: np.ndarray, later: np.ndarray
-    ) -> np.ndarray:
-        """Take the next batch, and answer for pairs of ranks of which `later` lies in it."""
-        shift = len(self._ranks) + 1 - ranks[0]
+    def between(self, shared: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """The answer for pairs of ranks, of which `later` lies in the current batch `shared`."""
+        size = len(self._values) + len(shared)
+        table = np.empty((size.bit_length(), size), np.int16)
+        table[0] = np.concatenate([self._values, shared])
+        for level in range(1, len(table)):
+            half, below = 1 << level - 1, table[level - 1]
+            np.minimum(below[:-half], below[half:], out=table[level, :-half])
+        shift = len(self._values) + 1 - self.rank
+        start = np.maximum(earlier + shift, self._ranks.searchsorted(earlier, "right"))
+        stop = later + shift
+        level = np.frexp(stop - start)[1] - 1
+        row = level * size
+        return np.minimum(table.take(row + start), table.take(row + stop - (1 << level)))
+
+    def advance(self, shared: np.ndarray) -> None:
         values = np.concatenate([self._values, shared, [MAX_PREFIX]], dtype=np.int16)
-        bounds = np.empty(2 * len(later), np.int64)
-        bounds[::2] = np.maximum(earlier + shift, self._ranks.searchsorted(earlier, "right"))
-        bounds[1::2] = later + shift
+        ranks = np.concatenate([self._ranks, np.arange(self.rank, self.rank + len(shared))])
         floor = np.minimum.accumulate(values[::-1])[::-1]
-        matters = (floor[:-1] < floor[1:]).nonzero()[0]
-        self._ranks, self._values = np.concatenate([self._ranks, ranks])[matters], values[matters]
-        return np.minimum.reduceat(values, bounds)[::2]
+        matters = np.flatnonzero(floor[:-1] < floor[1:])
+        self._ranks, self._values = ranks[matters], values[matters]
+        self.rank += len(shared)
+
+
+def _look_ahead(
+    keys: np.ndarray, starts: np.ndarray, offer: Callable[[np.ndarray], np.ndarray], rank: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted keys and starts of the suffixes that a page induces within its own range of keys.
+
+    They bypass the queue, so that the page can be taken as a whole. Only if they are very many is
+    it cut short; the third result is how many of its tuples to take.
+    """
+    roots = np.flatnonzero(offer(starts) + rank < keys[-1])
+    chains, inducers = [starts[roots]], [np.arange(len(roots))]
+    ends, numbers, total = chains[0], inducers[0], len(roots)
+    while len(ends) and total <= len(roots) + _LOOK_AHEAD:
+        chains.append(ends - 1)
+        inducers.append(numbers)
+        going = np.flatnonzero(offer(ends - 1) + rank < keys[-1])
+        ends, numbers, total = ends[going] - 1, total + going, total + len(ends)
+    cut = (offer(ends) + rank).min(initial=keys[-1] + 1)
+    chain, inducer = np.concatenate(chains), np.concatenate(inducers)
+    chain_keys = np.append(keys[roots], offer(chain[len(roots) :] + 1) + rank)
+
+    # Equal symbols are ordered as their inducers are. Each pass looks twice as far up the chains.
+    distinct, places = np.unique(chain_keys, return_inverse=True)
+    while len(distinct) < total:
+        distinct, places = np.unique(places * total + places[inducer], return_inverse=True)
+        inducer = inducer[inducer]
+    order = np.empty(total, np.int64)
+    order[places] = np.arange(total)
+    order = order[(order >= len(roots)) & (chain_keys[order] < cut)]
+    return chain_keys[order], chain[order], keys.searchsorted(cut)
 
 
 def _induce(
     queue: SpillQueue, symbols: np.ndarray, wanted: np.ndarray, repeats: np.ndarray, cap: int
 ) -> Suffixes:
     """Drain a seeded queue. Each suffix queues the one that starts just before it, if `wanted`."""
-    induces = np.full(len(symbols), _NO_SYMBOL, np.int32)
-    np.copyto(induces[1:], symbols[:-1], where=wanted[:-1])
+    before = np.full(len(symbols), _NO_SYMBOL, np.int32)
+    np.copyto(before[1:], symbols[:-1], where=wanted[:-1])
     last_inducer = np.full(int(symbols.max()) + 1, -1, np.int32)
-    minima = _PrefixMinima()
-    rank, sent, count, done = 0, 0, 0, []
-    last_kind, last_start = -1, 0
-    while len(tuples := queue.peek(2 * count + 512)):
-        # Take as many as precede everything that they themselves will queue.
-        keys, starts = tuples[:, 0], tuples[:, 1] >> _PREFIX_BITS
-        ranks = np.arange(rank, rank + len(keys))
-        offers = induces[starts].astype(np.int64) << _SYMBOL_SHIFT | ranks
-        count = 1 + np.count_nonzero(keys[1:] < np.minimum.accumulate(offers[:-1]))
-        starts, shared = starts[:count], tuples[:count, 1] & MAX_PREFIX
+    minima, last_kind, last_start = _PrefixMinima(), -1, 0
+
+    def offer(starts: np.ndarray) -> np.ndarray:
+        return before[starts].astype(np.int64) << _SYMBOL_SHIFT
+
+    def induced_prefixes(shared: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """Neighbours under one symbol share it, and then whatever their inducers share."""
+        return np.minimum(minima.between(shared, earlier, later) + 1, cap) * (earlier >= 0)
+
+    while len(tuples := queue.peek()):
+        rank, keys, starts = minima.rank, tuples[:, 0], tuples[:, 1] >> _PREFIX_BITS
+        near_keys, near_starts, count = _look_ahead(keys, starts, offer, rank)
         queue.pop(count)
+        gaps = keys.searchsorted(near_keys)
+        near = gaps + np.arange(len(gaps))
+        kinds = np.insert(keys[:count], gaps, near_keys) >> _RANK_BITS
+        values = np.insert(tuples[:count, 1], gaps, near_starts << _PREFIX_BITS | cap)
+        starts, shared = values >> _PREFIX_BITS, (values & MAX_PREFIX).astype(np.int16)
 
         # Where a symbol's induced suffixes meet its seeds, they share just a run of that symbol.
-        kinds = keys[:count] >> _RANK_BITS
-        seams = (kinds[:-1] ^ kinds[1:] == 1).nonzero()[0]
-        shared[seams + 1] = np.minimum(repeats[starts[seams]], repeats[starts[seams + 1]])
-        if kinds[0] ^ last_kind == 1:
-            shared[0] = min(repeats[last_start], repeats[starts[0]])
+        seams = np.flatnonzero(np.append(last_kind, kinds[:-1]) ^ kinds == 1)
+        neighbours = np.where(seams > 0, starts[seams - 1], last_start)
+        shared[seams] = np.minimum(repeats[neighbours], repeats[starts[seams]])
         last_kind, last_start = kinds[-1], starts[-1]
 
-        # Neighbours under one symbol share it, and then whatever their inducers share.
-        offers = np.sort(offers[:count])
-        offers = offers[: offers.searchsorted(_NO_SYMBOL << _SYMBOL_SHIFT)]
+        offers = offer(starts) + np.arange(rank, rank + len(starts))
+        offers = np.sort(offers.compress(offers < _NO_SYMBOL << _SYMBOL_SHIFT))
         targets, inducers = offers >> _SYMBOL_SHIFT, offers & (_SEED - 1)
-        earlier = last_inducer[targets].astype(np.int64)
-        np.copyto(earlier[1:], inducers[:-1], where=targets[1:] == targets[:-1])
+        earlier = np.where(opens_run(targets), last_inducer[targets], np.roll(inducers, 1))
         last_inducer[targets] = inducers
-        between = minima.advance(ranks[:count], shared, earlier, inducers)
-        queued = np.empty((len(offers), 2), np.int64)
-        queued[:, 0] = offers
-        queued[:, 1] = starts[inducers - rank] - 1 << _PREFIX_BITS
-        queued[:, 1] |= np.minimum(between + 1, cap) * (earlier >= 0)
-        queue.push(queued)
-
-        rank += count
-        done.append((starts, shared))
-        if rank - sent >= _STREAM_BATCH:
-            yield tuple(map(np.concatenate, zip(*done)))
-            sent, done = rank, []
-    if done:
-        yield tuple(map(np.concatenate, zip(*done)))
+
+        # The least offers are the near ones. Their prefixes depend on each other's.
+        inside, queued = slice(len(near)), slice(len(near), None)
+        while len(near):
+            prefixes = induced_prefixes(shared, earlier[inside], inducers[inside])
+            if np.array_equal(prefixes, shared[near]):
+                break
+            shared[near] = prefixes
+        prefixes = induced_prefixes(shared, earlier[queued], inducers[queued])
+        values = (starts[inducers[queued] - rank] - 1) << _PREFIX_BITS | prefixes
+        queue.push(np.column_stack([offers[queued], values]))
+        minima.advance(shared)
+        yield starts, shared

@@ -14,7 +14,7 @@ import numpy as np
 
 from cupel.llm.tasks import open_folder
 
-_PAGE = 1 << 14
+_PAGE = 1 << 15
 _SAMPLES_PER_PAGE = 256
 _NO_TUPLES = np.empty((0, 2), np.int64)
 
@@ -67,11 +67,11 @@ class SpillQueue(ExitStack):
             if self._since_spill > self._capacity:
                 self._spill()
 
-    def peek(self, count: int) -> np.ndarray:
-        """Up to `count` of the least tuples; none only if the queue is empty."""
+    def peek(self) -> np.ndarray:
+        """About a page of the least tuples; none only if the queue is empty."""
         if not len(self._head):
             self._refill()
-        return self._head[:count]
+        return self._head
 
     def pop(self, count: int) -> None:
         """Remove the first `count` of the tuples that `peek` showed."""
@@ -85,11 +85,11 @@ class SpillQueue(ExitStack):
             return
         stride = max(self._page // _SAMPLES_PER_PAGE, 1)
         samples = np.concatenate([run.loaded[: self._page : stride, 0] for run in self._runs])
-        limits = [run.loaded[-1, 0] for run in self._runs if run.on_disk]
-        limits.append(np.sort(samples)[:_SAMPLES_PER_PAGE][-1])
         if len(samples) < _SAMPLES_PER_PAGE:
-            limits[-1] = max(run.loaded[-1, 0] for run in self._runs)
-        self._limit = min(limits)
+            page_end = max(run.loaded[-1, 0] for run in self._runs)
+        else:
+            page_end = np.sort(samples)[_SAMPLES_PER_PAGE - 1]
+        self._limit = min([page_end, *(run.loaded[-1, 0] for run in self._runs if run.on_disk)])
         self._head = _merged([run.take_through(self._limit) for run in self._runs])
         self._runs = [run for run in self._runs if len(run.loaded)]
 
