@@ -40,7 +40,7 @@ def _within_radius(
     # The counters start so high that they overflow exactly when the radius is passed.
     width = max(radius.bit_length(), 1)
     start = 2**width - 1 - radius
-    counters = [np.full(len(probes), _ALL if start >> n & 1 else 0, np.uint64) for n in range(width)]
+    counters = [np.full(len(probes), _ALL * np.uint64(start >> n & 1)) for n in range(width)]
     alive = np.arange(len(probes))
     for pairs in _PLANE_ROUNDS:
         probe, block = probes[alive], blocks[alive]
@@ -70,6 +70,7 @@ def near_pairs(
     for rows in np.split(places, np.flatnonzero(steps)[1:]):
         probes = np.repeat(rows, block_counts[rows])
         blocks = ranges(bucket_start[rows] >> 6, block_counts[rows])
-        lanes = _lanes_below(probes - 64 * blocks) ^ _lanes_below(bucket_start[probes] - 64 * blocks)
+        first = 64 * blocks
+        lanes = _lanes_below(probes - first) ^ _lanes_below(bucket_start[probes] - first)
         matched, lane = _within_radius(planes, fingerprints[probes], blocks, lanes, radius)
-        yield probes[matched], 64 * blocks[matched] + lane
+        yield probes[matched], first[matched] + lane

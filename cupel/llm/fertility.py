@@ -48,7 +48,7 @@ def assess_quality(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    tolerance: float = 3.0,
+    tolerance: float = 2.0,
 ) -> DataFrame:
     """Add counts, tokeniser measures and a verdict. Words are runs of all but ASCII white space.
 
@@ -56,7 +56,7 @@ def assess_quality(
       equal an earlier line) and `n_repeat_words` (words in a three-word run that occurs twice);
     - `base_failed`: under `min_words`, or over `max_repeat_percent` of them are repeat words;
     - `fertility`: per vocabulary, `chars_per_token`, `fallback_share` and `token_entropy` in bits;
-    - `out_of_band`: the measures that are unusual under every vocabulary. A band reaches
+    - `out_of_band`: the measures that are unusual under some vocabulary. A band reaches
       `tolerance` times their distance beyond the quartiles of the document's peers: all that pass
       the base rules, have its `lang` (or, without one, its script) and lie between the same powers
       of two in length, which entropy depends on;
@@ -65,7 +65,9 @@ def assess_quality(
     Null and empty texts count 0 everywhere and fail. Repeated rows count once towards the bands.
     `vocabularies` are files, by default `DEFAULT_VOCABULARIES` in the folder `$TOKENIZER_DIR`.
     """
-    paths = vocabularies or [Path(os.environ["TOKENIZER_DIR"], name) for name in DEFAULT_VOCABULARIES]
+    paths = vocabularies or [
+        Path(os.environ["TOKENIZER_DIR"], name) for name in DEFAULT_VOCABULARIES
+    ]
     shared = docs.sparkSession.sparkContext.broadcast([Tokeniser(path) for path in paths])
     given = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     keys = [*identity(), F.coalesce(given, F.lit("")).alias("lang")]
@@ -120,7 +122,7 @@ def _outside(measure: str) -> Column:
     inside = F.zip_with(
         measure, f"{measure}_bands", lambda value, band: value.between(band["low"], band["high"])
     )
-    return ~F.array_contains(inside, True)
+    return F.array_contains(inside, False)
 
 
 def _script(text: bytes) -> str:
@@ -155,7 +157,8 @@ def _entropy(tokens: Ragged) -> np.ndarray:
 
 def _measure(tokenisers: Sequence[Tokeniser], texts: pa.Array, languages: pa.Array) -> Columns:
     words, distinct = Words(Ragged.of_bytes(texts)).numbered()
-    spelling, distinct, texts = Ragged.of_bytes(distinct), distinct.to_numpy(False), texts.to_pylist()
+    spelling, distinct = Ragged.of_bytes(distinct), distinct.to_numpy(False)
+    texts, languages = texts.to_pylist(), languages.to_pylist()
 
     def total(per_word: np.ndarray) -> np.ndarray:
         return words.sums(per_word[words.values])
@@ -176,5 +179,5 @@ def _measure(tokenisers: Sequence[Tokeniser], texts: pa.Array, languages: pa.Arr
         "n_dup_lines": [_duplicate_lines(text) for text in texts],
         "n_repeat_words": _repeat_words(words),
         **dict(zip(_MEASURES, np.transpose(measures, (1, 2, 0)).tolist())),
-        "script": ["" if known else _script(text) for text, known in zip(texts, languages.to_pylist())],
+        "script": ["" if known else _script(text) for text, known in zip(texts, languages)],
     }

@@ -120,8 +120,8 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
     for batch in batches:
         for language in batch["lang"].unique():
             texts = Ragged.of_bytes(batch["text"].filter(pc.equal(batch["lang"], language)))
-            tallies = [pd.Series(grams).value_counts(sort=False) for _, grams in _grams(texts, order)]
-            if tallies:
+            stretches = (pd.Series(grams) for _, grams in _grams(texts, order))
+            if tallies := [grams.value_counts(sort=False) for grams in stretches]:
                 counts = pd.concat(tallies).groupby(level=0, sort=False).sum()
                 yield {
                     "lang": pa.repeat(language, len(counts)),
@@ -139,7 +139,8 @@ def fit_languages(labelled: DataFrame, order: int = 3, max_entries: int = 500_00
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
     texts = labelled.select(F.col("lang").cast("string"), bytes_of().alias("text")).dropna()
-    longest = map_partitions(texts, partial(_count_grams, order), "lang string, gram long, count long")
+    schema = "lang string, gram long, count long"
+    longest = map_partitions(texts, partial(_count_grams, order), schema)
     gram = F.col("gram")
     suffixes = [gram.bitwiseAND((1 << _BITS * (depth + 1)) - 1) for depth in range(order + 1)]
     entries = (

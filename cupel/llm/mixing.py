@@ -62,7 +62,7 @@ def mix(
     if len(weights) > MAX_SOURCES:
         raise ValueError(f"Name at most {MAX_SOURCES} sources, and weigh the others under None")
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Blocks need at least one row, and weights must be finite and not negative")
+        raise ValueError("Blocks need a row, and weights must be finite and not negative")
     names = [*sorted(name for name in weights if name is not None), None]
     named = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
     stream = F.when(named > 0, named - 1).otherwise(len(names) - 1).cast("int")
@@ -138,8 +138,9 @@ def _period(spark: SparkSession, shares: list[int]) -> DataFrame:
             return F.when(released, bidder)
 
         def grant(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == winner["stream"]).cast("int"))
-            winners = F.array_append(state["winners"], winner["stream"])
+            stream = winner["stream"]
+            served = F.transform(state["served"], lambda n, own: n + (own == stream).cast("int"))
+            winners = F.array_append(state["winners"], stream)
             return F.struct(served.alias("served"), winners.alias("winners"))
 
         return F.transform(F.array(F.array_min(F.transform(state["served"], bid))), grant)[0]
@@ -148,6 +149,6 @@ def _period(spark: SparkSession, shares: list[int]) -> DataFrame:
         "struct<served: array<long>, winners: array<int>>"
     )
     winners = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve)
-    slots = spark.range(1).select(F.posexplode(winners["winners"]).alias("slot_in_period", "stream"))
+    slots = spark.range(1).select(F.posexplode(winners["winners"])).toDF("slot_in_period", "stream")
     turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot_in_period")) - 1
     return slots.withColumn("turn", turn)

@@ -28,7 +28,7 @@ from xxhash import xxh3_64_digest
 
 from cupel.llm.arrays import Ragged, opens_run
 from cupel.llm.corpus import IDENTITY, boxed, bytes_of, identity, unboxed
-from cupel.llm.tasks import Columns, map_partitions, portions, whole_groups, with_computed
+from cupel.llm.tasks import Columns, in_portions, map_partitions, whole_groups, with_computed
 from cupel.llm.winnowing import winnow
 from cupel.sources.scratch import materialize
 
@@ -134,7 +134,7 @@ class RepeatSearch(ABC):
 
     def _digests(self, anchor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            parts = [self._cut(batch[part], anchor) for part in portions(batch["text"])]
+            parts = [self._cut(texts, anchor) for texts in in_portions([batch])]
             pieces = self._combine(pd.concat(parts, ignore_index=True))
             yield {name: column.to_numpy() for name, column in pieces.items()}
 
@@ -186,8 +186,7 @@ class RepeatSearch(ABC):
         return map_partitions(texts.join(wanted, list(_TEXT)), self._excerpt, schema)
 
     def _excerpt(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        batches = map(_once, batches)
-        for texts in (batch[part] for batch in batches for part in portions(batch["text"])):
+        for texts in in_portions(map(_once, batches)):
             row, key, start, size = _unnested(texts["wanted"])
             excerpts = self.excerpts(Ragged.of_bytes(texts["text"]), (row, start, start + size))
             yield {

@@ -38,7 +38,10 @@ _TOKEN = re.compile(r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b|\w+(?:[.@%+
 _CHECKS = {
     "octets": (re.compile(r"[0-9]+(\.[0-9]+){3}"), has_octets),
     "luhn": (re.compile(r"[0-9]([ -]?[0-9]){11,18}"), lambda text: passes_luhn(digits_of(text))),
-    "mod97": (re.compile(r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]){11,30}"), lambda text: iban_remainder(text) == 1),
+    "mod97": (
+        re.compile(r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]){11,30}"),
+        lambda text: iban_remainder(text) == 1,
+    ),
 }
 
 
@@ -72,7 +75,7 @@ def _features(line: str, tokens: Sequence[_Token], start: int, end: int) -> list
     before = tokens[start - 1].shape[-2:] + gap(start) if start else "^"
     after = gap(end) + tokens[end].shape[:2] if end < len(tokens) else "$"
     leads = [token.text for token in tokens[max(start - 3, 0) : start] if token.text[0].isalpha()]
-    checks = [(name, check(text)) for name, (form, check) in _CHECKS.items() if form.fullmatch(text)]
+    checks = [(name, test(text)) for name, (form, test) in _CHECKS.items() if form.fullmatch(text)]
     digits = min(len(digits_of(text)), 24)
     return [
         "entity",
@@ -119,7 +122,7 @@ def _stretches(line: str) -> Iterator[list[_Token]]:
 
 
 def fit_personal_data(examples: Iterable[tuple[str, Iterable[Span]]]) -> SemiCrf:
-    """Train on a bounded set of lines with their spans. Spans that are no candidates are ignored."""
+    """Train on a bounded set of lines with their spans, ignoring spans that no entity can be."""
     labelled = []
     for line, spans in examples:
         labels = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}
@@ -183,6 +186,7 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     included, is its own `masked`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "pii array<struct<kind: string, start: int, end: int, by_pattern: boolean>>, masked string"
+    span = "struct<kind: string, start: int, end: int, by_pattern: boolean>"
+    schema = f"pii array<{span}>, masked string"
     found = with_computed(docs, lambda texts: _scan(shared.value, texts), schema, bytes_of())
     return found.withColumn("masked", F.coalesce("masked", "text"))

@@ -14,31 +14,33 @@ from cupel.llm.corpus import bounded_sample, text_of
 from cupel.llm.pii_patterns import Span, iban_remainder, passes_luhn
 
 # How each kind is written, and what may lead up to it. In a format, # is a digit, ^ a capital, ~ a
-# hexadecimal digit and * a letter or digit; {…} names a filler. Kind "" is for harmless look-alikes.
+# hexadecimal digit and * a letter or digit; {…} names a filler. Kind "" is for harmless values.
 _FORMATS = {
     "email": [
-        "{name}@{name}.com", "{name}.{name}##@{name}.org", "{name}.##@mail#.{name}.com",
-        "{name} [at] {name} [dot] com", "{name}(at){name}.net", "{name} at {name} dot com",
-        "{name}.{name} [at] {name}.org", "{name}[at]{name}[dot]org", "{name} @ {name}.com",
+        *("{name}@{name}.com", "{name}.{name}##@{name}.org", "{name}.##@mail#.{name}.com"),
+        *("{name} [at] {name} [dot] com", "{name}(at){name}.net", "{name} at {name} dot com"),
+        *("{name}.{name} [at] {name}.org", "{name}[at]{name}[dot]org", "{name} @ {name}.com"),
     ],
     "ip": [
-        "{octet}.{octet}.{octet}.{octet}", "2001:db8:~~~~::~~~#", "fe80::~~~~:~~~~:~~~~:~~~~",
+        *("{octet}.{octet}.{octet}.{octet}", "2001:db8:~~~~::~~~#", "fe80::~~~~:~~~~:~~~~:~~~~"),
         "2###:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~",
     ],
     "card": ["################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"],
     "phone": [
-        "+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####",
-        "0# ## ## ## ##", "0## #### ####", "+###########", "1-800-###-####", "+## ### ### ###",
+        *("+1 (###) ###-####", "+## ## #### ####", "+###########", "+## ### ### ###"),
+        *("(###) ###-####", "###-###-####", "###.###.####", "1-800-###-####"),
+        *("0# ## ## ## ##", "0## #### ####"),
     ],
     "ssn": ["###-##-####"],
-    "iban": ["DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "^^####################"],
-    "secret": ["~" * 40, "~" * 32, "*" * 15 + "#" + "*" * 16, "{name}_#" + "*" * 28, "^^^^^^#^^#^^^^#^^^^^"],
+    "iban": ["DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "^^" + "#" * 20],
+    "secret": ["~" * 40, "~" * 32, "***#" * 8, "{name}_#" + "*" * 28, "^^^^#^^#^^" * 2],
     "": [
-        "#", "##", "###", "19##", "20##", "#.#", "#.#.#", "##.##", "#,###,###", "$###.##", "##%",
-        "20##-##-##", "##/##/20##", "##.##.20##", "##:##", "##:##:##", "19##-20##", "###-###", "#####",
-        "########", "{name}##", "^^-####", "#th", "978-#-###-#####-#", "3##.###.#.###", "## ## ##",
-        "#.#.#.9##", "(19##)", "[##]", "@{name}", "dot", "the dot com", "# ### ###", "# # # # # #",
-        "################", "#### #### #### ####", "##########", "v#.##.#", "### ### ### ### ###",
+        *("#", "##", "###", "#####", "########", "##########", "#.#", "##.##", "#,###,###"),
+        *("$###.##", "##%", "#th", "[##]", "###-###", "## ## ##", "# ### ###", "# # # # # #"),
+        *("19##", "20##", "(19##)", "19##-20##", "20##-##-##", "##/##/20##", "##.##.20##"),
+        *("##:##", "##:##:##", "#.#.#", "v#.##.#", "#.#.#.9##", "3##.###.#.###"),
+        *("{name}##", "^^-####", "978-#-###-#####-#", "@{name}", "dot", "the dot com"),
+        *("################", "#### #### #### ####", "### ### ### ### ###"),
     ],
 }
 _LEADS = {
@@ -100,7 +102,9 @@ def _value(kind: str, random: Random) -> str:
     def fill(place: re.Match) -> str:
         if place[0] == "{name}":
             return "".join(random.choices(string.ascii_lowercase, k=random.randint(4, 9)))
-        return str(random.randrange(256)) if place[0] == "{octet}" else random.choice(alphabets[place[0]])
+        if place[0] == "{octet}":
+            return str(random.randrange(256))
+        return random.choice(alphabets[place[0]])
 
     form = random.choice(_FORMATS[kind])
     while True:

@@ -43,7 +43,10 @@ def _is_card(number: str) -> bool:
 # Each kind's pattern and check. So that long runs take linear time, the first pattern also consumes
 # runs without a domain, which its check drops, and the second starts only where a number does.
 _PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda text: "@" in text),
+    "email": (
+        r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?",
+        lambda text: "@" in text,
+    ),
     "ip": (r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", has_octets),
     "card": (r"[0-9](?:[ -]?[0-9])+", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits_of(text)) <= 15),

@@ -41,11 +41,12 @@ def _size(values: Column | str) -> Column:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    total = F.aggregate(spans, F.lit(0), lambda so_far, span: span["end"] - span["start"] + so_far)
+    return total.cast("long")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of what items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     found = flag_contamination(load_texts(spark, data_dir), load(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -83,7 +84,7 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of what the patterns find, and all spans, the model's too."""
+    """Per document, counts and a digest of the pattern spans, and those with the model's."""
     docs = load_texts(spark, data_dir)
     found = find_personal_data(docs, fit_personal_data(planted_examples(docs)))
     certain = F.filter("pii", lambda span: span["by_pattern"])
@@ -123,9 +124,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is kept, and which tokeniser measures speak against it."""
-    return assess_quality(load_texts(spark, data_dir)).select(
-        "doc_id", *COUNTS, "base_failed", "kept", F.array_join("out_of_band", ",").alias("out_of_band")
-    )
+    judged = assess_quality(load_texts(spark, data_dir))
+    reasons = F.array_join("out_of_band", ",").alias("out_of_band")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", reasons)
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +151,10 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each one from what reading the archives gives back."""
     folder = scratch_folder(spark, "archives")
     write_archives(load_texts(spark, data_dir, "pages"), folder)
-    facts = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
-    records = read_archives(spark, folder).withColumns(facts).drop("payload", "url", "declared_digest")
+    facts = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    records = read_archives(spark, folder).withColumns(facts)
+    records = records.drop("payload", "url", "declared_digest")
     return resolve_revisits(records, *facts).select("page_id", *facts, "record_type", "refers_to")

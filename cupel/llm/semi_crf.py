@@ -47,15 +47,16 @@ class SemiCrf:
         examples: Sequence[Example], labels: int, max_length: int, epochs: int = 6, batch: int = 48
     ) -> SemiCrf:
         """Maximise the penalised likelihood of the examples' labelled segments, with AdaGrad."""
-        names = {name for lattice, _ in examples for own in lattice.candidates.values() for name in own}
+        names = set().union(*(own for x, _ in examples for own in x.candidates.values()))
         features = {name: number for number, name in enumerate(sorted(names), 1)}
         shapes = (len(features) + 1, labels), (labels, labels)
-        model = SemiCrf(max_length, features, *map(np.zeros, shapes))
+        parameters = [np.zeros(shape) for shape in shapes]
+        model = SemiCrf(max_length, features, *parameters)
         squares = [np.full(shape, 0.01) for shape in shapes]
         for _ in range(epochs):
             for start in range(0, len(examples), batch):
                 slopes = model.gradient(examples[start : start + batch])
-                for values, slope, square in zip((model.weights, model.transitions), slopes, squares):
+                for values, slope, square in zip(parameters, slopes, squares):
                     slope -= 0.001 * values
                     square += slope**2
                     values += 0.5 * slope / np.sqrt(square)
@@ -128,7 +129,8 @@ class SemiCrf:
         through = np.full_like(scores, _IMPOSSIBLE)
         for end in range(1, positions):
             reach = min(end, self.max_length)
-            through[:, end, :reach] = entering[:, end - reach : end][:, ::-1] + scores[:, end, :reach]
+            before = entering[:, end - reach : end][:, ::-1]
+            through[:, end, :reach] = before + scores[:, end, :reach]
             forward[:, end] = _log_sum(through[:, end], 1)
             entering[:, end] = _log_sum(forward[:, end, :, None] + self.transitions, 1)
         total = _log_sum(forward[np.arange(count), sizes], 1)

@@ -60,8 +60,8 @@ def drop_near_duplicates(
     groups = _groups(docs, shingle_words, radius, max_bucket)
     later = groups.where("id != first.id OR version != first.version").select(*IDENTITY)
     copies = Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(F.col("row").cast("string")))
-    once = boxed(docs, *identity()).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return unboxed(once.join(later, list(IDENTITY), "left_anti"))
+    rows = boxed(docs, *identity()).withColumn("copy", F.row_number().over(copies))
+    return unboxed(rows.where("copy = 1").join(later, list(IDENTITY), "left_anti"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -103,7 +103,7 @@ def _split(rows: DataFrame, part_bits: int, parts: int) -> DataFrame:
 
 def _buckets(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """`bucket` and `fingerprint`, such that every near pair shares a bucket."""
-    rows = distinct.select("fingerprint", F.lit(0).alias("bucket"), F.col("fingerprint").alias("free"))
+    rows = distinct.selectExpr("fingerprint", "0 AS bucket", "fingerprint AS free")
     ready, free_bits = [], 64
     while part_bits := free_bits // (radius + 1):
         rows, free_bits = _split(rows, part_bits, radius + 1), free_bits - part_bits
@@ -119,9 +119,9 @@ def _buckets(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
 def _spanning_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """At most one link per bucket member, which connect just what all the near pairs would."""
     for block in whole_groups(batches, "bucket", 1 << 20):
-        fingerprints = block["fingerprint"].to_numpy()
+        fingerprints, buckets = block["fingerprint"].to_numpy(), block["bucket"].to_numpy()
         roots = np.arange(len(block))
-        for one, other in near_pairs(fingerprints.view(np.uint64), block["bucket"].to_numpy(), radius):
+        for one, other in near_pairs(fingerprints.view(np.uint64), buckets, radius):
             while (apart := roots[one] != roots[other]).any():
                 one, other = roots[one[apart]], roots[other[apart]]
                 np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
@@ -134,7 +134,8 @@ def _spanning_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _groups(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
     """Each document's identity, `fingerprint`, and the `first` document of its group."""
     texts = docs.select(*identity(), "doc_id", "text")
-    prints = with_computed(texts, partial(_fingerprints, shingle_words), "fingerprint long", bytes_of())
+    fingerprints = partial(_fingerprints, shingle_words)
+    prints = with_computed(texts, fingerprints, "fingerprint long", bytes_of())
     prints = materialize(prints.drop("text").distinct(), "fingerprints")
     first = F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct")

@@ -111,7 +111,7 @@ class _SeedSearch(RepeatSearch):
 
 
 def _extension(words: Ragged, seeds: _Seeds, leaders: _Seeds, step: int) -> np.ndarray:
-    """For how many more words each seed agrees with its leader, leftwards (-1) or rightwards (1)."""
+    """For how many more words each seed agrees with its leader, to the left (-1) or right (1)."""
 
     def edge(side: _Seeds) -> tuple[np.ndarray, np.ndarray]:
         if step < 0:

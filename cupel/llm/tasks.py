@@ -58,13 +58,19 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Runs of whole rows that hold at most `size` bytes besides their last row."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole rows that hold at most `PORTION_BYTES` besides their last row."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    edges = [*np.flatnonzero(opens_run(starts // size)).tolist(), len(texts)]
+    edges = [*np.flatnonzero(opens_run(starts // PORTION_BYTES)).tolist(), len(texts)]
     return map(slice, edges, edges[1:])
 
 
+def in_portions(
+    batches: Iterable[pa.RecordBatch], texts: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in portions(batch[texts]))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, size: int
 ) -> Iterator[pa.RecordBatch]:
@@ -97,11 +103,7 @@ def map_partitions(
 
 
 def with_computed(
-    rows: DataFrame,
-    work: Callable[..., Columns],
-    schema: str,
-    *inputs: Column,
-    portion_bytes: int = PORTION_BYTES,
+    rows: DataFrame, work: Callable[..., Columns], schema: str, *inputs: Column
 ) -> DataFrame:
     """Add the columns that `work` computes from `inputs`, of which the first holds the texts.
 
@@ -114,7 +116,7 @@ def with_computed(
     def run(*arrays):
         parts = [
             pa.RecordBatch.from_pydict(work(*[array[part] for array in arrays]), columns)
-            for part in portions(arrays[0], portion_bytes)
+            for part in portions(arrays[0])
         ]
         return pa.concat_batches(parts).to_struct_array()
 

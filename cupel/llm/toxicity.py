@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Terms are four-byte pieces of lower-cased words, which carry over to other forms of a word. Only
-terms that go with the toxic label by a chi-squared test are used (Yang and Pedersen, 1997), or
-neighbours would share a topic and not a tone. The neighbours vote with their similarity, and a
-logistic curve fitted to leave-one-out votes turns the result into a probability (Platt, 1999).
+Terms are lower-cased words and their beginnings, which carry over to other forms of a word. Only
+terms that go with the toxic label are told apart (Yang and Pedersen, 1997), or neighbours would
+share a topic and not a tone. One more term counts all words, so density matters too. Neighbours
+vote by their nearness, and a logistic curve fitted to leave-one-out votes gives the probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,60 +18,65 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import Ragged, offsets_of
+from cupel.llm.arrays import Ragged, Words, offsets_of, ranges
 from cupel.llm.block_max import BlockMaxIndex
 from cupel.llm.corpus import bounded_sample, text_of
-from cupel.llm.tasks import Columns, map_partitions, portions, with_computed
+from cupel.llm.tasks import Columns, in_portions, map_partitions, with_computed
 from cupel.sources.scratch import materialize
 
 _SCORES = "toxicity double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
-# Digits are all alike, and other ASCII that is no letter separates words.
-_FOLD = bytes(
-    byte if byte > 127 or chr(byte).isalpha() else ord("0" if chr(byte).isdigit() else " ")
-    for byte in range(256)
-)
-_SIEVE_SIZE = 65_521
-# The chi-squared value that chance exceeds once in a thousand.
-_SIGNIFICANT = 10.83
+_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_BEGINNINGS = range(4, 9)
+# The log-likelihood ratio that a term reaches by chance about once in 50,000.
+_SIGNIFICANT = 9.0
+_NOMINATIONS = 3
 # The weight of a standing vote for "clean", which a few distant neighbours cannot outweigh.
 _DOUBT = 0.25
 
 
-def _padded() -> Column:
-    return F.concat(F.lit(" "), F.make_valid_utf8(text_of()), F.lit(" "))
+class _Terms:
+    """The terms of a batch of texts. `forms` has one array per way to make a term of a word."""
 
+    def __init__(self, texts: pa.Array):
+        self.words, distinct = Words(Ragged.of_bytes(pc.utf8_lower(texts)), _SEPARATORS).numbered()
+        whole = distinct.view(pa.string())
+        lengths = pc.utf8_length(whole)
+        self.forms = [whole] + [
+            pc.if_else(pc.greater(lengths, n), pc.utf8_replace_slice(whole, n, 2**30, "-"), None)
+            for n in _BEGINNINGS
+        ]
 
-def _pieces(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Padded texts, folded, and the four bytes at each of their positions as one number."""
-    lowered = Ragged.of_bytes(pc.utf8_lower(texts))
-    folded = lowered.values.tobytes().translate(_FOLD) + b"   "
-    pieces = np.ndarray(len(lowered.values), "<u4", folded, strides=1).copy()
-    return Ragged(np.frombuffer(folded, np.uint8), lowered.offsets), pieces
+    def count(self, terms: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """Per text, the ascending positions in `terms` of those that it has, and how often."""
+        found = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in self.forms]
+        places = np.flatnonzero((np.max(found, axis=0) >= 0)[self.words.values])
+        rows, words = self.words.row_at(places), self.words.values[places]
+        pairs = np.concatenate([rows << 32 | numbers[words] for numbers in found])
+        pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+        lengths = np.bincount(pairs >> 32, minlength=len(self.words))
+        return Ragged(pairs & 0xFFFFFFFF, offsets_of(lengths)), counts
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ascending terms with their inverse document frequencies."""
+    """Terms with their inverse document frequencies. That of "any word", which follows, is 1."""
 
-    terms: np.ndarray
+    terms: pa.Array
     idf: np.ndarray
 
-    @cached_property
-    def _sieve(self) -> np.ndarray:
-        return np.bincount(self.terms % _SIEVE_SIZE, minlength=_SIEVE_SIZE) > 0
-
     def vectors(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """Each padded text's term numbers, and their `(1 + ln tf) * idf`, scaled to length 1."""
-        folded, pieces = _pieces(texts)
-        places = np.flatnonzero(self._sieve.take(pieces % np.uint32(_SIEVE_SIZE)))
-        numbers = self.terms.searchsorted(pieces[places])
-        known = self.terms.take(numbers, mode="clip") == pieces[places]
-        pairs = folded.row_at(places[known]) << 32 | numbers[known]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        rows, numbers = pairs >> 32, pairs & 0xFFFFFFFF
-        weights = (1 + np.log(counts)) * self.idf[numbers]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        return Ragged(numbers, offsets_of(np.bincount(rows, minlength=len(texts)))), weights
+        """Term numbers and `(1 + ln tf) * idf`, of length 1. A text without terms gets none."""
+        found = _Terms(texts)
+        numbers, counts = found.count(self.terms)
+        filled = numbers.lengths > 0
+        ends = numbers.offsets[1:][filled]
+        counts = np.insert(counts, ends, found.words.lengths[filled])
+        numbers = Ragged(
+            np.insert(numbers.values, ends, len(self.terms)), offsets_of(numbers.lengths + filled)
+        )
+        weights = (1 + np.log(counts)) * np.append(self.idf, 1)[numbers.values]
+        rows = numbers.rows()
+        return numbers, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
 @dataclass(frozen=True)
@@ -84,7 +89,7 @@ class ToxicityModel:
     curve: tuple[float, float] = (0.0, -np.inf)
 
     def vote(self, rows: np.ndarray, similarities: np.ndarray) -> float:
-        weights = similarities**2
+        weights = similarities**4
         return weights @ self.labels[rows] / (weights.sum() + _DOUBT)
 
     def score(self, texts: pa.Array) -> Columns:
@@ -92,9 +97,9 @@ class ToxicityModel:
         votes, evidence = np.zeros(len(texts)), [[]] * len(texts)
         for row in np.flatnonzero(terms.lengths):
             own = slice(*terms.offsets[row : row + 2])
-            rows, similarities = self.index.nearest(terms.values[own], weights[own], self.neighbours)
-            votes[row] = self.vote(rows, similarities)
-            facts = self.doc_ids[rows], similarities, self.labels[rows]
+            rows, cosines = self.index.nearest(terms.values[own], weights[own], self.neighbours)
+            votes[row] = self.vote(rows, cosines)
+            facts = self.doc_ids[rows], cosines, self.labels[rows]
             evidence[row] = list(zip(*(column.tolist() for column in facts)))
         return {"toxicity": _logistic(np.polyval(self.curve, votes)), "evidence": evidence}
 
@@ -115,18 +120,19 @@ def fit_toxicity(
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select(F.col("doc_id").cast("long"), _padded().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
     examples = texts.join(F.broadcast(bounded_sample(known, max_examples, "doc_id")), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = materialize(examples, "examples")
 
-    vocabulary = _weigh_terms(texts, _telling_terms(examples, max_terms))
+    candidates = _telling_terms(examples, 20 * max_terms)
+    vocabulary = _weigh(texts, _nominated(examples, candidates)[:max_terms])
     schema = "doc_id long, toxic int, terms array<int>, weights array<double>"
     vectors = materialize(map_partitions(examples, partial(_embed, vocabulary), schema), "vectors")
     table = vectors.toArrow().sort_by("doc_id")
     terms, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
     terms = Ragged(terms, offsets_of(pc.list_value_length(table["terms"]).to_numpy()))
-    index = BlockMaxIndex(terms, weights, len(vocabulary.terms))
+    index = BlockMaxIndex(terms, weights, len(vocabulary.terms) + 1)
     ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
     model = ToxicityModel(vocabulary, index, ids, toxic, neighbours)
     return replace(model, curve=_calibrate(model, vectors)) if toxic.any() else model
@@ -135,60 +141,73 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, the probability of label 1, and the nearest examples as `evidence`.
 
-    Only `text` is read. Of equally near examples, those with smaller ids are taken. A text without
-    any term, as a null or empty one, has no evidence and scores as such examples do. A model that
-    has seen no toxic example gives 0.
+    Only `text` is read. Equally near examples are taken in order of id. A text without any term, as
+    a null or empty one, has no evidence and scores as such examples do. A model that has seen no
+    toxic example gives 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_computed(docs, lambda texts: shared.value.score(texts), _SCORES, _padded())
+    return with_computed(docs, lambda texts: shared.value.score(texts), _SCORES, _valid_text())
 
 
-def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in portions(batch["text"]))
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_of())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for examples in _in_portions(batches):
-        folded, pieces = _pieces(examples["text"])
-        in_word = (folded.values[1:-2] != ord(" ")) & (folded.values[2:-1] != ord(" "))
-        pairs, _ = np.unique((folded.rows() << 32 | pieces)[in_word], return_counts=True)
-        terms, number, counts = np.unique(pairs & 0xFFFFFFFF, return_inverse=True, return_counts=True)
-        toxic = np.bincount(number, examples["toxic"].to_numpy()[pairs >> 32])
-        yield {"term": terms, "having": counts, "toxic": toxic}
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms most clearly tied to the label, of those found mostly in toxic examples."""
-    total, positive = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    counts = map_partitions(examples, _count_terms, "term long, having double, toxic double")
-    counts = counts.groupBy("term").agg(F.sum("having").alias("having"), F.sum("toxic").alias("toxic"))
-    having, toxic = F.col("having"), F.col("toxic")
-    chi_squared = F.try_divide(
-        total * (total * toxic - positive * having) ** 2,
-        having * (total - having) * positive * (total - positive),
-    )
-    telling = counts.where((chi_squared > _SIGNIFICANT) & (toxic > (1 + positive / max(total, 1)) / 2 * having))
-    chosen = telling.orderBy(chi_squared.desc(), "term").limit(max_terms)
-    return np.sort(chosen.toArrow()["term"].to_numpy())
-
-
-def _weigh_terms(texts: DataFrame, terms: np.ndarray) -> Vocabulary:
-    plain = Vocabulary(terms, np.ones(len(terms)))
+    for examples in in_portions(batches):
+        found = _Terms(examples["text"])
+        terms = pa.concat_arrays(found.forms).drop_null().unique()
+        numbers, _ = found.count(terms)
+        toxic = np.bincount(numbers.values, examples["toxic"].to_numpy()[numbers.rows()])
+        yield {"term": terms, "toxic": toxic, "clean": np.bincount(numbers.values) - toxic}
+
+
+def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
+    """The terms found mostly in toxic examples, those least likely to be so by chance first."""
+    rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    counts = map_partitions(examples, _count_terms, "term string, toxic double, clean double")
+    counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.coalesce(seen * F.log(F.try_divide(seen, (toxic + clean) * share)), F.lit(0))
 
+    ratio = surprise(toxic, rate) + surprise(clean, 1 - rate)
+    telling = counts.where((ratio > _SIGNIFICANT) & (toxic > (toxic + clean) * (1 + rate) / 2))
+    return telling.orderBy(ratio.desc(), "term").limit(most).toArrow()["term"].combine_chunks()
+
+
+def _nominated(examples: DataFrame, candidates: pa.Array) -> pa.Array:
+    """The candidates that are among the strongest few of some toxic example.
+
+    Otherwise every rare word of a toxic text would pass for toxic once that text has many copies.
+    """
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in in_portions(batches):
+            numbers, _ = _Terms(part["text"]).count(candidates)
+            strongest = ranges(numbers.offsets[:-1], np.minimum(numbers.lengths, _NOMINATIONS))
+            yield {"number": numbers.values[strongest]}
+
+    numbers = map_partitions(examples.where("toxic = 1"), nominate, "number long").distinct()
+    return candidates.take(np.sort(numbers.toArrow()["number"].to_numpy()))
+
+
+def _weigh(texts: DataFrame, terms: pa.Array) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         having = np.zeros(len(terms), np.int64)
-        for part in _in_portions(batches):
-            having += np.bincount(plain.vectors(part["text"])[0].values, minlength=len(terms))
+        for part in in_portions(batches):
+            having += np.bincount(_Terms(part["text"]).count(terms)[0].values, minlength=len(terms))
         yield {"term": terms, "having": having}
 
-    counts = map_partitions(texts.select("text"), count, "term long, having long")
+    counts = map_partitions(texts.select("text"), count, "term string, having long")
     counts = dict(counts.groupBy("term").sum("having").collect())
-    having = np.array([counts[term] for term in terms])
+    having = np.array([counts[term] for term in terms.to_pylist()])
     return Vocabulary(terms, 1 + np.log((1 + texts.count()) / (1 + having)))
 
 
 def _embed(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for examples in _in_portions(batches):
+    for examples in in_portions(batches):
         terms, weights = vocabulary.vectors(examples["text"])
         yield {
             "doc_id": examples["doc_id"],
@@ -203,18 +222,19 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(model: ToxicityModel, vectors: DataFrame) -> tuple[float, float]:
-    """Slope and intercept of the log-odds of the label, given the vote of the other examples."""
+    """Slope and intercept of the label's log-odds, given the other examples' vote (Platt, 1999)."""
     shared = vectors.sparkSession.sparkContext.broadcast(model)
 
-    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def vote_of_others(doc_id: int, terms: np.ndarray, weights: np.ndarray) -> float:
         model = shared.value
+        rows, cosines = model.index.nearest(terms, weights, model.neighbours + 1)
+        others = np.flatnonzero(model.doc_ids[rows] != doc_id)[: model.neighbours]
+        return model.vote(rows[others], cosines[others])
+
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            votes = []
-            for doc_id, _, terms, weights in zip(*(column.to_numpy(False) for column in batch.columns)):
-                rows, similarities = model.index.nearest(terms, weights, model.neighbours + 1)
-                others = np.flatnonzero(model.doc_ids[rows] != doc_id)[: model.neighbours]
-                votes.append(model.vote(rows[others], similarities[others]))
-            yield {"doc_id": batch["doc_id"], "vote": votes}
+            columns = (batch[name].to_numpy(False) for name in ("doc_id", "terms", "weights"))
+            yield {"doc_id": batch["doc_id"], "vote": list(map(vote_of_others, *columns))}
 
     votes = map_partitions(vectors, poll, "doc_id long, vote double").toArrow().sort_by("doc_id")
     inputs = np.vander(votes["vote"].to_numpy(), 2)

@@ -32,9 +32,11 @@ def _sentence_pieces(content: bytes) -> tuple[Encoder, list[bool]]:
 
 def _byte_pairs(content: bytes) -> tuple[Encoder, list[bool]]:
     ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encode = Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    broken = {rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token}
-    return lambda word: encode(f" {word}"), [n in broken for n in range(max(ranks.values()) + 1)]
+    encoding = Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    is_fallback = [False] * encoding.n_vocab
+    for token, rank in ranks.items():
+        is_fallback[rank] = token.decode(errors="ignore").encode() != token
+    return lambda word: encoding.encode_ordinary(f" {word}"), is_fallback
 
 
 _FORMATS = {".model": _sentence_pieces, ".tiktoken": _byte_pairs}

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.corpus import bytes_of
-from cupel.llm.tasks import PORTION_BYTES, Columns, map_partitions, open_folder, portions
+from cupel.llm.tasks import PORTION_BYTES, Columns, in_portions, map_partitions, open_folder
 from cupel.operators.skew import hot_keys, lookup
 from cupel.session import shuffle_partitions
 from cupel.sources.files import Folder
@@ -70,7 +70,9 @@ def write_archives(
     spark = pages.sparkSession
     folder = Folder(spark, folder).path
     rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), bytes_of("html").alias("payload")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        bytes_of("html").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
@@ -93,7 +95,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     folder = Folder(spark, folder).path
     names = spark.read.schema(INDEX).parquet(f"{folder}/index").groupBy("file").count()
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORDS.items())
-    return map_partitions(names.repartition(shuffle_partitions(spark)), partial(_read, folder), schema)
+    names = names.repartition(shuffle_partitions(spark))
+    return map_partitions(names, partial(_read, folder), schema)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -152,8 +155,8 @@ def _write(
 ) -> Iterator[Columns]:
     files, path = open_folder(folder)
     files.create_dir(path)
-    parts = (batch[part].to_pylist() for batch in batches for part in portions(batch["payload"]))
-    records = ((page["page_id"], page["url"], _page_record(page, date)) for page in chain.from_iterable(parts))
+    pages = chain.from_iterable(part.to_pylist() for part in in_portions(batches, "payload"))
+    records = ((page["page_id"], page["url"], _page_record(page, date)) for page in pages)
     while leading := _take(records, min(_TRAINING_BYTES, file_bytes)):
         name, entries = f"{uuid4().hex}.warc.zst", []
         about = {
@@ -165,9 +168,10 @@ def _write(
         info = _record("warcinfo", about, b"software: cupel\r\nformat: WARC File Format 1.1\r\n")
         dictionary = _train([info, *(record for *_, record in leading)], level)
         compress = zstandard.ZstdCompressor(level, dictionary, write_checksum=True).compress
-        packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
+        packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
+        opening = _FRAME_HEAD.pack(_DICTIONARY_MAGIC, len(packed)) + packed + compress(info)
         with files.open_output_stream(f"{path}/{name}", None, PORTION_BYTES) as sink:
-            size = sink.write(_FRAME_HEAD.pack(_DICTIONARY_MAGIC, len(packed)) + packed + compress(info))
+            size = sink.write(opening)
             for page_id, url, record in chain(leading, records):
                 length = sink.write(compress(record))
                 entries.append((page_id, url, name, size, length))

@@ -9,8 +9,8 @@ import pytest
 
 from cupel.llm import mixing
 from cupel.llm.mixing import mix, tempered_weights
+from cupel.session import settings
 from tests.llm.support import documents, odd_documents, plan_of, results
-from tests.support import settings
 
 SIZES = {"big": 300, "mid": 60, "rare": 7, "small": 20, "tiny": 1}
 
