@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, with its least id. Wordless texts are one group."""
+    """Keep the row with the least id of each group of near copies. Wordless texts are a group."""
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
