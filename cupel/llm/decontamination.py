@@ -104,8 +104,9 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _hits(docs: DataFrame, windows: DataFrame, lengths: list[int], window: int) -> DataFrame:
     """The verified occurrences of `windows`, and at least one row for every document."""
     places = docs.select(*identity(), _words()).withColumn("length", F.explode(F.lit(lengths)))
-    # As a negation, the check of the words stays out of the join key and runs on hash hits only.
-    same_words = F.when(_window_words() != F.col("gram"), 0).otherwise(1) == 1
+    # Not being an equality, the check of the words stays out of the join key; it runs on hits only.
+    differs = (F.size("gram") != F.col("length")) | (_window_words() != F.col("gram"))
+    same_words = F.when(differs, 0).otherwise(1) == 1
     return (
         _with_starts(places)
         .withColumn("n_words", F.size("words").cast("long"))

@@ -24,7 +24,8 @@ def prose(seed: int, words: int = 60) -> str:
     """Invented words, the same for the same seed."""
     random = Random(seed)
     syllables = ["ba", "ne", "li", "to", "ru", "sa", "ke", "mo", "di", "fu", "ga", "pe"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_documents() -> list[tuple]:
@@ -65,7 +66,7 @@ def rank(doc_id: int | None) -> float:
 
 def runs(flags: Sequence[bool]) -> list[dict]:
     """The maximal runs of true values."""
-    edges = [n for n, pair in enumerate(zip([False, *flags], [*flags, False])) if pair[0] != pair[1]]
+    edges = [n for n, (a, b) in enumerate(zip([False, *flags], [*flags, False])) if a != b]
     return [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]
 
 

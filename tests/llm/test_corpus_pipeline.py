@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose, results
@@ -17,17 +18,21 @@ PLANTED = {
     203: f"{prose(203)} {LEAK}",
     204: f"{prose(204)} jo@example.com",
 }
+ODD_COPIES = [(901, ""), (902, " \n\t "), (None, None), (904, prose(904)), (None, prose(904))]
 
 
 def described(rows) -> list[tuple]:
-    return [(n, text, "xx", None if n is None else f"s{n % 2}", len(text or "")) for n, text in rows]
+    return [(n, text, "xx", text and f"s{(n or 0) % 2}", len(text or "")) for n, text in rows]
 
 
 def write_folder(folder, rows) -> str:
-    write_parquet(folder / "documents.parquet", described(rows), f"doc_id long, text string, {MORE}")
-    labels = [(n, 1, int(n < 15)) for n, _ in rows[:80]]
-    write_parquet(folder / "labels.parquet", labels, "doc_id long, quality int, toxic int")
-    write_parquet(folder / "benchmark.parquet", [(1, LEAK)][: len(rows)], "item_id long, text string")
+    tables = {
+        "documents": (described(rows), f"doc_id long, text string, {MORE}"),
+        "labels": ([(n, int(n < 15)) for n, _ in rows[:80]], "doc_id long, toxic int"),
+        "benchmark": ([(1, LEAK)][: len(rows)], "item_id long, text string"),
+    }
+    for name, content in tables.items():
+        write_parquet(folder / f"{name}.parquet", *content)
     return str(folder)
 
 
@@ -41,11 +46,7 @@ def folder(spark, tmp_path_factory) -> str:
     "name, gone, new",
     [
         ("toxicity", [(200, PLANTED[200])], []),
-        (
-            "simhash_near_dedup",
-            [(202, PLANTED[202]), (901, ""), (902, " \n\t "), (None, None), (904, prose(904)), (None, prose(904))],
-            [],
-        ),
+        ("simhash_near_dedup", [(202, PLANTED[202]), *ODD_COPIES], []),
         ("decontamination", [(203, PLANTED[203])], []),
         ("pii", [(204, PLANTED[204])], [(204, f"{prose(204)} [EMAIL]")]),
     ],
@@ -53,7 +54,7 @@ def folder(spark, tmp_path_factory) -> str:
 def test_a_stage_changes_its_own_cases_and_nothing_else(spark, folder, name, gone, new):
     rows = [*PLANTED.items(), *odd_documents()]
     own = ["toxicity", "evidence", "pii", "masked", "fingerprint", "hit_words"]
-    docs = documents(spark, described(rows), MORE).selectExpr("*", *[f"7 AS {column}" for column in own])
+    docs = documents(spark, described(rows), MORE).withColumns(dict.fromkeys(own, F.lit(7)))
     found = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     for row in gone:
         rows.remove(row)

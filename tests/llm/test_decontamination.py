@@ -33,6 +33,7 @@ ROWS = [
     (3, "_".join(QUESTION[:10] * 2)),
     (4, "élan vital, Élan vital"),
     (5, "a nameless item"),
+    (6, "Élan vital"),
     *odd_documents(),
 ]
 
@@ -70,7 +71,8 @@ def test_documents_or_only_their_hit_words_are_removed(spark, benchmark):
     docs = documents(spark, ROWS)
     clean = [row for row in ROWS if not brute_force(row[1])[1]]
     assert_rows(results(drop_contaminated(docs, benchmark)), clean)
-    cut = [(1, "Before: After"), (3, ""), (4, "élan vital, "), (5, "a "), (None, ""), *[(904, "")] * 2]
+    cut = [(1, "Before: After"), (4, "élan vital, "), (5, "a ")]
+    cut += [(doc_id, "") for doc_id in (3, 6, 904, 904, None)]
     found = flag_contamination(docs, benchmark).withColumn("text", without_hits())
     assert_rows(results(found), clean + cut)
 

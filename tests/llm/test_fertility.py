@@ -25,7 +25,7 @@ def plain_counts(text: str | None) -> tuple:
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     often = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if often[window] > 1 for k in range(3)})
+    repeats = len({n + k for n, run in enumerate(windows) if often[run] > 1 for k in range(3)})
     return (
         len(words),
         sum(map(len, words)),
@@ -92,6 +92,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_verdict_agrees_with_the_labels(spark, data_root):
     folder = data_root / "sf0.1"
     truth = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = quality_report(spark, str(folder)).where("NOT base_failed").join(truth, "doc_id").collect()
+    judged = quality_report(spark, str(folder)).where("NOT base_failed")
+    rows = judged.join(truth, "doc_id").collect()
     assert np.mean([row.kept for row in rows if row.quality]) > 0.97
-    assert np.mean([row.kept for row in rows if not row.quality]) < 0.3
+    assert np.mean([row.kept for row in rows if not row.quality]) < 0.1

@@ -55,7 +55,8 @@ def training(spark):
 def test_code_lengths_equal_a_plain_coder(training, order, monkeypatch):
     model = fit_languages(training, order)
     texts = ["the mat", "", "t", "th", "große Straßen", "\x00\x00 😀 zebra", prose(2)]
-    expected = [[plain_code_length(lang, text, order) for lang in ("de", "en", "xx")] for text in texts]
+    assert list(model.trees) == ["de", "en", "xx"]
+    expected = [[plain_code_length(lang, text, order) for lang in model.trees] for text in texts]
     monkeypatch.setattr(language, "PORTION_BYTES", 9)
     assert np.allclose(model.code_lengths(Ragged.of_bytes(pa.array(texts))), expected)
 

@@ -17,8 +17,8 @@ SIZES = {"big": 300, "mid": 60, "rare": 7, "small": 20, "tiny": 1}
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    sources = Counter(SIZES).elements()
-    return documents(spark, [(n, f"text {n}", name) for n, name in enumerate(sources)], "source string")
+    rows = [(n, f"text {n}", name) for n, name in enumerate(Counter(SIZES).elements())]
+    return documents(spark, rows, "source string")
 
 
 def in_order(mixture, *columns: str) -> list[tuple]:
@@ -31,17 +31,18 @@ def plain_schedule(weights: dict[str, int], slots: int) -> list[tuple]:
     shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
     served, order = Counter(), []
     for slot in range(slots):
-        blocks = [(math.ceil((served[n] + 1) / w), n, math.floor(served[n] / w)) for n, w in shares.items()]
+        blocks = [(math.ceil((served[n] + 1) / w), n, served[n] // w) for n, w in shares.items()]
         deadline, name, release = min(block for block in blocks if block[2] <= slot)
         order.append((name, slot, release, deadline))
         served[name] += 1
-        assert slot < deadline and all(abs(served[n] - w * (slot + 1)) < 1 for n, w in shares.items())
+        assert slot < deadline
+        assert all(abs(served[n] - w * (slot + 1)) < 1 for n, w in shares.items())
     return order
 
 
 @pytest.mark.parametrize(
     "weights, block_size",
-    [({"big": 12, "mid": 1, "rare": 1, "small": 1, "tiny": 1}, 1), ({"big": 7, "mid": 13, "small": 5}, 4)],
+    [(dict.fromkeys(SIZES, 1) | {"big": 12}, 1), ({"big": 7, "mid": 13, "small": 5}, 4)],
 )
 def test_the_order_is_that_of_a_slot_by_slot_scheduler(docs, weights, block_size):
     mixture = mix(docs, weights, total=333, block_size=block_size)
@@ -68,7 +69,8 @@ def test_the_seed_alone_decides_the_order(spark, docs):
 
 def test_unnamed_sources_share_a_weight_and_absent_ones_give_up_theirs(spark, monkeypatch):
     sources = ["a"] * 6 + ["b", "b", "c", None, None, None]
-    docs = documents(spark, [(*row, s, 0) for row, s in zip(odd_documents(), sources)], "source string, slot int")
+    odd = [(*row, source, 0) for row, source in zip(odd_documents(), sources)]
+    docs = documents(spark, odd, "source string, slot int")
     rows = in_order(mix(docs, {"a": 1, "absent": 5, "c": 0, None: 1}), "source", "target_weight")
     assert Counter(rows) == {("a", 0.5): 6, ("b", 0.5): 2, (None, 0.5): 3}
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)

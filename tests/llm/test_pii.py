@@ -20,6 +20,8 @@ from cupel.llm.semi_crf import Lattice, SemiCrf
 from tests.llm.support import documents, odd_documents, prose, results
 from tests.support import assert_rows
 
+FRAGMENTS = [*"a_@.+- (é\n", "0", "25", "256", "1.", "b.c", "4242424242424242"]
+
 
 def plain_pattern_spans(text: str) -> list[tuple]:
     def digits(found: str) -> list[int]:
@@ -31,7 +33,7 @@ def plain_pattern_spans(text: str) -> list[tuple]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda n: 12 <= len(digits(n)) <= 19 and luhn(n)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     return [
@@ -48,7 +50,7 @@ def model():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from([*"a_@.+- (é\n", "0", "25", "256", "1.", "b.c", "4242424242424242"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_patterns_equal_their_plain_form(parts):
     assert list(pattern_spans("".join(parts))) == plain_pattern_spans("".join(parts))
 
@@ -70,14 +72,15 @@ def test_the_model_finds_what_patterns_miss(model, text, kind, value):
 
 
 def test_harmless_numbers_are_left_alone(model):
-    text = f"Version 2.0 of 2024-03-01 cost $12.50 at 10:30.\nOrder 4242424242424241, commit {'0a1b2c3d' * 5}"
-    assert spans_in(text, model) == {}
+    assert spans_in("Version 2.0 of 2024-03-01 cost $12.50 at 10:30.", model) == {}
+    assert spans_in(f"Order 4242424242424241, commit {'0a1b2c3d' * 5}", model) == {}
 
 
 def test_held_out_sentences_are_labelled_right(model):
     examples = list(sentences(prose(2, 200).split(), 500, seed=1))
     wanted = {(n, span) for n, (_, spans) in enumerate(examples) for span in spans}
-    found = {(n, span): sure for n, (text, _) in enumerate(examples) for span, sure in spans_in(text, model).items()}
+    decoded = [spans_in(text, model) for text, _ in examples]
+    found = {(n, span): sure for n, own in enumerate(decoded) for span, sure in own.items()}
     added = {key for key, sure in found.items() if not sure}
     assert len(wanted & set(found)) > 0.93 * len(wanted)
     assert len(wanted & added) > 0.93 * len(added)
@@ -89,7 +92,7 @@ def test_odd_rows_and_masking(spark, model):
     docs = documents(spark, rows)
     found = results(find_personal_data(docs, model), "masked", "pii")
     assert_rows(
-        [(doc_id, masked, [tuple(span.values()) for span in pii]) for doc_id, _, masked, pii in found],
+        [(n, masked, [tuple(span.values()) for span in pii]) for n, _, masked, pii in found],
         [
             (1, "😀 [EMAIL]\nat [IP]", [("email", 2, 16, True), ("ip", 20, 28, True)]),
             (2, "x [EMAIL]", [("email", 2, 21, True), ("ip", 2, 9, True)]),
@@ -102,13 +105,14 @@ def test_odd_rows_and_masking(spark, model):
 
 def test_the_report_has_all_pattern_spans_and_adds_only_true_ones(spark, data_root):
     folder = data_root / "sf0.01"
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet")["doc_id", "text"].collect())
     added = []
     for row in personal_data_report(spark, str(folder)).collect():
         base = sorted(plain_pattern_spans(texts[row.doc_id]), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in base]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
-        assert list(row[1:5]) == [sum(s[0] == kind for s in base) for kind in ("email", "ip", "card", "phone")]
+        for kind in ("email", "ip", "card", "phone"):
+            assert row[f"n_{kind}"] == sum(span[0] == kind for span in base)
         assert set(listed) <= set(row.spans.split(","))
         for span in set(row.spans.split(",")) - {"", *listed}:
             kind, start, end = span.split(":")
@@ -120,11 +124,11 @@ def test_the_report_has_all_pattern_spans_and_adds_only_true_ones(spark, data_ro
 
 def small_field() -> tuple[SemiCrf, Lattice, Callable[[], list[tuple[dict, float]]]]:
     """A random model of four tokens, with every labelling and its score."""
-    segments = [(start, end) for start in range(4) for end in range(start + 1, min(start + 2, 4) + 1)]
+    segments = [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (2, 4), (3, 4)]
     lattice = Lattice(4, {segment: [str(segment), "any"] for segment in segments})
     features = {name: n for n, name in enumerate([*map(str, segments), "any"], 1)}
     random = np.random.default_rng(5)
-    field = SemiCrf(2, features, random.normal(size=(len(features) + 1, 3)), random.normal(size=(3, 3)))
+    field = SemiCrf(2, features, random.normal(size=(9, 3)), random.normal(size=(3, 3)))
 
     def labellings(start: int, previous: int):
         if start == 4:
@@ -132,7 +136,8 @@ def small_field() -> tuple[SemiCrf, Lattice, Callable[[], list[tuple[dict, float
         for end, label in product(range(start + 1, min(start + 2, 4) + 1), range(3)):
             if label or end == start + 1:
                 rows = [features[name] for name in lattice.candidates[start, end]]
-                own = field.transitions[previous, label] + bool(label) * field.weights[rows, label].sum()
+                own = field.transitions[previous, label]
+                own += field.weights[rows, label].sum() if label else 0
                 for rest, score in labellings(end, label):
                     yield ({(start, end): label} if label else {}) | rest, own + score
 

@@ -35,12 +35,12 @@ def tangled_documents() -> list[tuple]:
     """Edited copies, overlapping quotes, a line that many share, and texts of very few words."""
     random, base, line = Random(7), prose(1, 150).split(), prose(2, 11)
     texts = [" ".join(base)] * 3 + ["ab " * 400, "ba " * 90, "a" * 99, "a" * 100, "a" * 101]
-    for number in range(25):
+    for n in range(25):
         words = list(base[random.randrange(40) : random.randrange(90, 151)])
         for _ in range(3):
             words[random.randrange(len(words))] = random.choice(["é", "zz"])
         texts.append(random.choice([" ", " ", "\n", " \t"]).join(words))
-        texts.append(f"{prose(number % 5, 6)} {line} {prose(number % 7, 8)} {prose(100 + number, 9)}")
+        texts.append(f"{prose(n % 5, 6)} {line} {prose(n % 7, 8)} {prose(100 + n, 9)}")
         texts.append(" ".join(random.choices(["no", "yes"], [6, 1], k=120)))
     random.shuffle(texts)
     return [*enumerate(texts), *odd_documents()]
@@ -110,7 +110,7 @@ def test_the_byte_report_equals_brute_force(spark, data_root):
     folder = data_root / "sf0.001"
     rows = rows_of(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, text, spans, kept in bytes_by_brute_force(rows, 100)
     ]
     assert_rows(repeated_bytes_report(spark, str(folder)), expected)
@@ -124,7 +124,7 @@ def assert_sorts(data: bytes, cap: int, new_queue) -> None:
     batches = list(sorted_suffixes(np.frombuffer(data, np.uint8), cap, new_queue))
     starts, shared = (np.concatenate(column).tolist() for column in zip(*batches))
     assert starts == sorted(range(len(data) + 1), key=lambda start: data[start:], reverse=True)
-    prefixes = [commonprefix([data[a : a + cap], data[b : b + cap]]) for a, b in zip(starts, starts[1:])]
+    prefixes = [commonprefix([data[a : a + cap], data[b:]]) for a, b in zip(starts, starts[1:])]
     assert shared == [0, *map(len, prefixes)]
 
 

@@ -49,8 +49,9 @@ def drifting_copies() -> list[tuple]:
 def test_groups_equal_brute_force_however_buckets_are_split(spark, radius, max_bucket):
     rows = drifting_copies()
     found = group_near_duplicates(documents(spark, rows), radius=radius, max_bucket=max_bucket)
-    found = [(i, text, bits % 2**64, first) for i, text, bits, first in results(found, "fingerprint", "component_id")]
-    assert_rows(found, brute_force(rows, radius))
+    found = results(found, "fingerprint", "component_id")
+    unsigned = [(doc_id, text, bits % 2**64, first) for doc_id, text, bits, first in found]
+    assert_rows(unsigned, brute_force(rows, radius))
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -18,8 +18,9 @@ from tests.llm.support import documents, odd_documents, prose, results
 from tests.support import frame
 
 INSULTS = ["zworq", "vyxjaw", "quözz"]
-EXAMPLES = [(n, f"{prose(n)} {INSULTS[n % 3]}, {INSULTS[n % 2]}!" if n < 30 else prose(n)) for n in range(150)]
-LABELS = [*((n, int(n < 30)) for n in range(150)), (0, 1), (1, 0), (None, 1), (900, 0), (904, None), (7777, 1)]
+EXAMPLES = [(n, prose(n) + f" {INSULTS[n % 3]}, {INSULTS[n % 2]}!" * (n < 30)) for n in range(150)]
+ODD_LABELS = [(0, 1), (1, 0), (None, 1), (900, 0), (904, None), (7777, 1)]
+LABELS = [(n, int(n < 30)) for n in range(150)] + ODD_LABELS
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +68,12 @@ def test_evidence_is_the_plain_tf_idf_cosine(spark, model):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     text = "You ZWORQ, zworq VYXJAWS"
-    cosines = {n: sum(w * vector(other).get(t, 0) for t, w in vector(text).items()) for n, other in EXAMPLES}
+    own = vector(text).items()
+    cosines = {n: sum(w * vector(other).get(term, 0) for term, w in own) for n, other in EXAMPLES}
     [(*_, evidence)] = results(score_toxicity(documents(spark, [(1, text)]), model), "evidence")
     assert [e["similarity"] for e in evidence] == pytest.approx(sorted(cosines.values())[::-1][:5])
-    assert all(e["similarity"] == pytest.approx(cosines[e["doc_id"]]) and e["toxic"] for e in evidence)
+    assert all(e["similarity"] == pytest.approx(cosines[e["doc_id"]]) for e in evidence)
+    assert all(e["toxic"] for e in evidence)
 
 
 def test_only_the_insulting_rows_score_high(spark, model):
@@ -102,6 +105,7 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     truth = spark.read.parquet(f"{folder}/labels.parquet")
     rows = toxicity_report(spark, str(folder)).join(truth, "doc_id").collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    toxic, predicted, score = np.array([(r.toxic, r.predicted, r.score) for r in rows if r.held_out]).T
+    held_out = [(row.toxic, row.predicted, row.score) for row in rows if row.held_out]
+    toxic, predicted, score = np.transpose(held_out)
     assert 2 * (toxic @ predicted) / (toxic.sum() + predicted.sum()) > 0.93
     assert np.mean((score - toxic) ** 2) < 0.015

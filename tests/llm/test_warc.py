@@ -39,7 +39,8 @@ def pages(spark):
     urls = {6: None, 7: "http://example.org/a b\r\nWARC-Type: ü"}
     rows = [(n, urls.get(n, f"http://example.org/{n}"), html) for n, html, _ in PAGES]
     clashing = dict.fromkeys(["digest", "payload", "original"], F.lit(1))
-    return frame(spark, rows, "page_id long, url string, html string").repartition(2).withColumns(clashing)
+    pages = frame(spark, rows, "page_id long, url string, html string")
+    return pages.repartition(2).withColumns(clashing)
 
 
 @pytest.mark.parametrize("file_bytes", [1 << 30, 2_000])
@@ -56,7 +57,8 @@ def test_every_payload_comes_back(spark, pages, tmp_path, file_bytes):
         [(n, html or "", first, "revisit" if first else "response") for n, html, first in PAGES],
     )
     urls = dict(records.select("page_id", "url").collect())
-    assert (urls[6], urls[7]) == ("about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20%C3%BC")
+    assert urls[6] == "about:blank"
+    assert urls[7] == "http://example.org/a%20b%0D%0AWARC-Type:%20%C3%BC"
 
 
 def test_a_record_can_be_read_alone_with_the_leading_dictionary(pages, tmp_path):
