@@ -42,6 +42,10 @@ def has_sql(name: str) -> bool:
     return name in _sql_files()
 
 
+def expand(query: str) -> str:
+    """Replace each `${other}` by the query in `sql/<other>.sql`, in brackets."""
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{sql(other[1])})", query)
+
+
 def sql(name: str) -> str:
-    """The query in `sql/<name>.sql`, with each `${other}` replaced by that file as a subquery."""
-    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{sql(other[1])})", _sql_files()[name])
+    return expand(_sql_files()[name])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +19,8 @@ from cupel.logs import LOGGER, log_json_to
 from cupel.plans.compaction import TARGET_FILE_BYTES
 from cupel.quality.consistency import MAX_LOSS_PCT
 from cupel.schemas import TOPICS
-from cupel.session import build_session, object_store_settings
+from cupel.session import DELTA_SETTINGS, SILVER_PERIOD, build_session, object_store_settings
+from cupel.sources.table import PERIODS
 from cupel.streaming.copies import MEMORY
 from cupel.streaming.lag import MAX_LAG_SECONDS
 from cupel.streaming.payments import Timing
@@ -52,8 +53,10 @@ _OPTIONS = {
     "quarantine": {"help": "location of the table of rejected messages"},
     "counters": {"help": "location of the table of violations per batch"},
     "state": {"help": "location of the table that carries over from one batch to the next"},
+    "late": {"help": "location of the table of records that came too late or are unusable"},
     "check-log": {"help": "table to append the results to"},
     "table": {"help": "location of the rows to read"},
+    "tables": {"nargs": "+", "help": "locations of the rows to read"},
     "source": {"help": "location of the earlier table"},
     "target": {"help": "location of the table made from it"},
     "data": {"help": "folder with one NAME.parquet per table"},
@@ -63,10 +66,15 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of draining"},
     "remember-minutes": {"type": _minutes, "default": MEMORY, "help": "by default one day"},
     "late-minutes": {"type": _minutes, "default": Timing.lateness, "help": "disorder to allow for"},
-    "keep-versions": {"type": int, "help": "enough to outlast the table's slowest reader"},
+    "idle-minutes": {"type": _minutes, "default": Timing.idle, "help": "wait for a silent stream"},
+    "thin-first": {"action": "store_true", "help": "for a topic that one repeated row floods"},
+    "before": {"type": datetime.fromisoformat, "help": "UTC time from which all messages stay"},
+    "first-day": {"type": date.fromisoformat},
+    "last-day": {"type": date.fromisoformat},
     "keep-offsets": {"action": "store_true", "help": "also store partition and offset"},
     "format": {"choices": ("parquet", "delta"), "default": "parquet"},
     "max-lag-seconds": {"type": float, "default": MAX_LAG_SECONDS},
+    "max-backlog": {"type": int, "help": "unread offsets that a partition may have"},
     "max-loss-pct": {"type": float, "default": MAX_LOSS_PCT},
     "low-below": {"type": int, "default": LOW_BELOW},
     "target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
@@ -95,6 +103,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cupel", description=__doc__)
     parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible store for s3a:// paths")
+    parser.add_argument("--delta", action="store_true", help="create Silver and Gold as Delta")
+    parser.add_argument("--silver-period", choices=PERIODS, help="partitions of a new Silver table")
     parser.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), default="INFO")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (action, required, optional) in COMMANDS.items():
@@ -112,13 +122,21 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def session_settings(call: Namespace) -> dict[str, str]:
+    return {
+        **(object_store_settings(call.s3_endpoint) if call.s3_endpoint else {}),
+        **(DELTA_SETTINGS if call.delta else {}),
+        **({SILVER_PERIOD: call.silver_period} if call.silver_period else {}),
+        **dict(call.conf),
+    }
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a session of its own unless one is given. Returns the exit code."""
     call = _parser().parse_args(arguments)
     log_json_to(sys.stderr, call.log_level)
-    settings = object_store_settings(call.s3_endpoint) if call.s3_endpoint else {}
     try:
-        spark = spark or build_session(f"cupel {call.command}", settings | dict(call.conf))
+        spark = spark or build_session(f"cupel {call.command}", session_settings(call))
         return call.action(spark, call) or 0
     except Exception:
         LOGGER.exception("%s_failed", call.command)

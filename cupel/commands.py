@@ -9,29 +9,34 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.times import utc_now
+from cupel.logs import report
 from cupel.operators.payloads import parse
+from cupel.plans.backfill import backfill_history
 from cupel.plans.compaction import compact_bronze
 from cupel.plans.gold import aggregate
 from cupel.plans.pipeline import run_daily_batch, run_medallion, set_aside_offenders
 from cupel.plans.publish import publish_records
 from cupel.plans.recovery import merge_recovered
+from cupel.plans.retention import archive_expired
 from cupel.plans.silver import transform
 from cupel.quality.checks import row_checks
-from cupel.quality.consistency import compare_row_counts, report_results
+from cupel.quality.consistency import compare_row_counts, report_results, stack
 from cupel.quality.gate import exit_code, validate
 from cupel.quality.suites import GOLD_SUMMARY, SILVER_SUITES
-from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS
+from cupel.schemas import ORDERS, TOPICS
 from cupel.sources.broker import Broker, Kafka, MessageFiles
-from cupel.sources.bronze import Bronze
-from cupel.sources.lake import Lake, silver_table, summary_table
-from cupel.sources.table import Table, read_table
+from cupel.sources.bronze import Bronze, in_use
+from cupel.sources.datasets import read_table
+from cupel.sources.lake import Lake, adopt, silver_table, summary_table
+from cupel.sources.table import Table
 from cupel.streaming.copies import start_dedup
 from cupel.streaming.counters import start_counted_copy
+from cupel.streaming.hourly import HourlyTables, correct_hours, start_hourly_sales
 from cupel.streaming.ingest import start_ingest, start_screened_ingest
-from cupel.streaming.lag import start_lag_monitor
-from cupel.streaming.payments import Timing, start_order_payments
+from cupel.streaming.lag import kafka_backlog, start_lag_monitor
+from cupel.streaming.payments import MatchTables, Timing, start_order_payments
 from cupel.streaming.running import follow
-from cupel.streaming.sales import start_hourly_sales, start_live_totals
+from cupel.streaming.sales import start_live_totals
 from cupel.streaming.silver import start_quarantine, start_silver
 from cupel.streaming.stock import start_stock_alerts
 
@@ -67,8 +72,12 @@ def _lake(call: Namespace) -> Lake:
     return Lake(call.bronze, call.silver, call.gold, call.work)
 
 
-def _records(spark: SparkSession, call: Namespace, topic: str) -> DataFrame:
-    return parse(Bronze(spark, call.bronze).stream(), TOPICS[topic])
+def _records(spark: SparkSession, call: Namespace, topic: str, in_order: bool = False) -> DataFrame:
+    return parse(Bronze(spark, call.bronze).stream(in_order), TOPICS[topic])
+
+
+def _whole_bronze(spark: SparkSession, call: Namespace) -> Bronze:
+    return Bronze(spark, call.bronze, Bronze(spark, call.bronze).stored_schema())
 
 
 @command("publish", "table broker", "topic broker-option")
@@ -99,10 +108,33 @@ def _lag(spark: SparkSession, call: Namespace) -> None:
     follow(start_lag_monitor(spark, *places, call.topics, call.max_lag_seconds, call.every))
 
 
+@command("backlog", "broker checkpoint max-backlog", "broker-option topics")
+def _backlog(spark: SparkSession, call: Namespace) -> int:
+    """Compare an ingest's checkpoint with Kafka's end offsets, and fail if it is too far behind."""
+    if not isinstance(kafka := _broker(call), Kafka):
+        raise ValueError("Only Kafka has end offsets; use the command lag for files")
+    backlog = kafka_backlog(spark, kafka, call.checkpoint, call.topics)
+    report("kafka_backlog", offsets_behind=backlog)
+    return int(any(offsets > call.max_backlog for offsets in backlog.values()))
+
+
 @command("compact", "bronze", "target-bytes")
 def _compact(spark: SparkSession, call: Namespace) -> None:
     """Pack Bronze's small files into large ones."""
-    compact_bronze(Bronze(spark, call.bronze, BRONZE_WITH_OFFSETS), call.target_bytes)
+    compact_bronze(_whole_bronze(spark, call), call.target_bytes)
+
+
+@command("archive", "bronze output before")
+def _archive(spark: SparkSession, call: Namespace) -> None:
+    """Move Bronze's old messages that are superseded or unusable to an archive table."""
+    archive_expired(_whole_bronze(spark, call), call.output, call.before)
+
+
+@command("covered", "bronze output")
+def _covered(spark: SparkSession, call: Namespace) -> None:
+    """List the landed files that batch readers no longer open, to retire once streams are past."""
+    bronze = Bronze(spark, call.bronze)
+    bronze.covered_files(in_use(bronze.history())).write.text(call.output)
 
 
 @command("transform", "bronze silver", "topic")
@@ -126,10 +158,11 @@ def _triage(spark: SparkSession, call: Namespace) -> None:
     follow(start_quarantine(messages, *places, TOPICS[call.topic], call.every))
 
 
-@command("repair", "quarantine silver", "topic")
+@command("repair", "quarantine silver output", "topic")
 def _repair(spark: SparkSession, call: Namespace) -> None:
     """Merge the quarantined messages that were wrong only in form into Silver."""
-    merge_recovered(read_table(spark, call.quarantine), call.silver, TOPICS[call.topic])
+    messages = read_table(spark, call.quarantine)
+    merge_recovered(messages, call.silver, call.output, TOPICS[call.topic])
 
 
 @command("aggregate", "silver gold", "run-time full-refresh")
@@ -145,7 +178,7 @@ def _gate(spark: SparkSession, call: Namespace) -> int:
     verdicts = [validate(spark, suite, path) for suite, path in layers if path]
     if call.check_log:
         log, now = Table(spark, call.check_log), utc_now()
-        run_id = log.version.number + 1
+        run_id = log.version + 1
         for verdict in verdicts:
             log.append(verdict.log_lines(spark, run_id, now))
     return exit_code(verdicts)
@@ -159,10 +192,11 @@ def _row_loss(spark: SparkSession, call: Namespace) -> int:
     return int(not report_results(results))
 
 
-@command("daily", "bronze silver gold work run-id", "run-time")
+@command("daily", "bronze silver gold work run-id", "run-time max-loss-pct")
 def _daily(spark: SparkSession, call: Namespace) -> int:
     """Transform, check Silver, aggregate and check Gold. The same run id resumes a halted run."""
-    return int(run_daily_batch(spark, _lake(call), call.run_id, call.run_time).halted)
+    run = run_daily_batch(spark, _lake(call), call.run_id, call.run_time, call.max_loss_pct)
+    return int(run.halted)
 
 
 @command("set-aside", "silver output")
@@ -184,18 +218,26 @@ def _live_totals(spark: SparkSession, call: Namespace) -> None:
     follow(start_live_totals(_records(spark, call, "orders"), *places, call.by_day, call.every))
 
 
-@command("hourly-sales", "bronze output checkpoint", "every")
+@command("hourly-sales", "bronze output state late checkpoint", "every")
 def _hourly_sales(spark: SparkSession, call: Namespace) -> None:
     """Append each hour's order activity once a day has passed."""
-    orders = _records(spark, call, "orders")
-    follow(start_hourly_sales(orders, call.output, call.checkpoint, call.every))
+    orders = _records(spark, call, "orders", in_order=True)
+    tables = HourlyTables(call.output, call.state, call.late)
+    follow(start_hourly_sales(orders, tables, call.checkpoint, every=call.every))
 
 
-@command("drop-copies", "bronze output checkpoint", "topic remember-minutes every")
+@command("correct-hours", "table state late output")
+def _correct_hours(spark: SparkSession, call: Namespace) -> None:
+    """Write the published hours again, with the records that came too late for them."""
+    correct_hours(spark, HourlyTables(call.table, call.state, call.late), call.output)
+
+
+@command("drop-copies", "bronze output late checkpoint", "topic remember-minutes thin-first every")
 def _drop_copies(spark: SparkSession, call: Namespace) -> None:
     """Append a topic's records without their redelivered copies."""
-    records = _records(spark, call, call.topic)
-    follow(start_dedup(records, call.output, call.checkpoint, call.remember_minutes, call.every))
+    records = _records(spark, call, call.topic, in_order=True)
+    places = call.output, call.late, call.checkpoint
+    follow(start_dedup(records, *places, call.remember_minutes, call.thin_first, call.every))
 
 
 @command("count-violations", "bronze output counters checkpoint", "topic every")
@@ -206,42 +248,37 @@ def _count_violations(spark: SparkSession, call: Namespace) -> None:
     follow(start_counted_copy(_records(spark, call, call.topic), checks, *places, call.every))
 
 
-@command("match-payments", "bronze output state checkpoint", "late-minutes every")
+@command("match-payments", "bronze output state late checkpoint", "late-minutes idle-minutes every")
 def _match_payments(spark: SparkSession, call: Namespace) -> None:
     """Append pending orders with their payments, or alone if none comes within an hour."""
-    streams = _records(spark, call, "orders"), _records(spark, call, "payments")
-    places = call.output, call.state, call.checkpoint
-    follow(start_order_payments(*streams, *places, Timing(lateness=call.late_minutes), call.every))
+    streams = [_records(spark, call, topic, in_order=True) for topic in ("orders", "payments")]
+    tables = MatchTables(call.output, call.state, call.late)
+    timing = Timing(lateness=call.late_minutes, idle=call.idle_minutes)
+    follow(start_order_payments(*streams, tables, call.checkpoint, timing, call.every))
 
 
-@command("stock-alerts", "bronze output state checkpoint", "low-below every")
+@command("stock-alerts", "bronze output state late checkpoint", "low-below every")
 def _stock_alerts(spark: SparkSession, call: Namespace) -> None:
     """Append an alert whenever an item runs low or is restocked."""
-    readings = _records(spark, call, "inventory")
-    places = call.output, call.state, call.checkpoint
+    readings = _records(spark, call, "inventory", in_order=True)
+    places = call.output, call.state, call.late, call.checkpoint
     follow(start_stock_alerts(readings, *places, call.low_below, call.every))
 
 
+@command("backfill", "tables gold first-day last-day")
+def _backfill(spark: SparkSession, call: Namespace) -> None:
+    """Write past days' closing totals by status, from tables of order versions."""
+    versions = stack(*[read_table(spark, path, ORDERS.schema) for path in call.tables])
+    backfill_history(versions, call.gold, call.first_day, call.last_day)
+
+
 @command("adopt-silver", "table silver", "topic")
 def _adopt_silver(spark: SparkSession, call: Namespace) -> None:
-    """Start a Silver table from existing Parquet files, without copying them."""
-    silver_table(spark, call.silver, TOPICS[call.topic]).adopt(call.table)
+    """Start a Silver table as a copy of an existing table."""
+    adopt(silver_table(spark, call.silver, TOPICS[call.topic]), call.table)
 
 
 @command("adopt-gold", "table gold")
 def _adopt_gold(spark: SparkSession, call: Namespace) -> None:
-    """Start the Gold summary from existing Parquet files, without copying them."""
-    summary_table(spark, call.gold).adopt(call.table)
-
-
-@command("rewrite", "table")
-def _rewrite(spark: SparkSession, call: Namespace) -> None:
-    """Rewrite a table as one folder, which also gives an adopted Silver table its buckets."""
-    Table(spark, call.table).compact()
-
-
-@command("unused", "table keep-versions")
-def _unused(spark: SparkSession, call: Namespace) -> None:
-    """Print the folders of a table that its last versions don't read, for you to delete."""
-    for folder in Table(spark, call.table).unused_folders(call.keep_versions):
-        print(folder)
+    """Start the Gold summary as a copy of an existing table."""
+    adopt(summary_table(spark, call.gold), call.table)

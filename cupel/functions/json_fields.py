@@ -127,7 +127,10 @@ def _bare(token: Column) -> Column:
 
 
 def as_text(token: Column) -> Column:
-    """A string's decoded content, or the JSON text of any other value."""
+    """A string's decoded content, or the JSON text of any other value.
+
+    That text is Spark's: it has no spaces, and spells a fraction as a double, so `1.10` is `1.1`.
+    """
     text = F.when(is_string(token), F.substr(token, F.lit(2))).otherwise(_bare(token))
     return F.replace(text, F.lit('"' + _MARK), F.lit('"'))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import hot_hashes, lookup, piece_count, sketch
+from cupel.operators.skew import lookup, sketch_hot
 from cupel.sources.scratch import materialize
 
 
@@ -51,7 +51,7 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         edges = materialize(edges, "components")
         ends = edges.select("moved", F.explode(F.array("child", "parent")).alias("node"))
-        moved, hot = sketch(ends, F.max("moved"), hot_hashes(["node"], piece_count(edges)))
+        hot, moved = sketch_hot(ends, ["node"], F.max("moved"))
         if not moved:
             return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
         edges = _small_star(_large_star(edges, hot), hot)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.values import first_label
-from cupel.operators.constants import constants
 from cupel.operators.latest import latest, version_columns
 from cupel.schemas import INGESTED_AT
-from cupel.sources.table import STORED, Batch, Table
+from cupel.sources.lake import Layer
+from cupel.sources.scratch import materialize
+from cupel.sources.table import STORED, Batch, beside
 
 # Given the incoming and the stored version as structs, says whether the incoming one wins.
 # An incoming version with a later time always must.
@@ -28,55 +29,40 @@ def greater(incoming: Column, stored: Column) -> Column:
     return incoming > stored
 
 
-def _stored(table: Table, name: str) -> Column:
+def _stored(stored_columns: Sequence[str], name: str) -> Column:
     """A column of the stored row; null if the table has yet to gain that column."""
-    return F.col(STORED)[name] if name in table.schema.names else F.lit(None)
+    return F.col(STORED)[name] if name in stored_columns else F.lit(None)
 
 
-def _replaces_stored(table: Table, records: DataFrame, guard: Guard) -> Column:
-    names = version_columns(records, *table.key)
-    new, old = F.struct(*names), F.struct(*[_stored(table, name).alias(name) for name in names])
+def _replaces_stored(table: Layer, records: DataFrame, guard: Guard) -> Column:
+    names, known = version_columns(records, *table.key), table.schema.names
+    new, old = F.struct(*names), F.struct(*[_stored(known, name).alias(name) for name in names])
     return guard(new, old) & (new != old)
 
 
-def merge(table: Table, records: DataFrame, guard: Guard, batch: Batch | None = None) -> Table:
-    """Upsert the latest of each id's `records` if it is new or passes the guard.
-
-    A stored row older than all of the records cannot win, so it is dropped as it is scanned and
-    is never shuffled or sorted. `records` are read twice; cache them if they are costly to compute.
-    """
-    (key,) = table.key
-    incoming = latest(records, key)
-    if not table.exists or table.has(batch):
-        return table.upsert(incoming, batch)
-    (earliest,) = constants(records, F.min(INGESTED_AT))
-    recent = table.read().where(F.col(INGESTED_AT) >= earliest)
-    rivals = recent.select(F.col(key).alias("_rival"), F.struct("*").alias(STORED))
-    loses = (F.col(key) == F.col("_rival")) & ~_replaces_stored(table, records, guard)
-    return table.upsert(incoming.join(rivals, loses, "anti"), batch)
-
+def changes(table: Layer, records: DataFrame, guard: Guard) -> DataFrame:
+    """The latest of each id's `records` if new or past the guard, with its `_stored` row."""
+    incoming = materialize(latest(records, *table.key), "incoming")
+    rows = table.with_stored(incoming)
+    if not table.exists:
+        return rows
+    wins = F.isnull(STORED) | _replaces_stored(table, records, guard)
+    return materialize(rows.where(wins), "changes")
 
-def merge_tracked(
-    table: Table, records: DataFrame, guard: Guard, batch: Batch | None = None
-) -> Table:
-    """Like `merge`, but also write down the rows that are replaced, however old they are.
 
-    That takes a scan of the table, and lets summaries follow it through `Table.changes_since`.
-    """
-    incoming = latest(records, *table.key)
-    if not table.exists:
-        return table.upsert(incoming, batch)
-    wins = F.col(STORED).isNull() | _replaces_stored(table, records, guard)
-    return table.upsert(table.with_stored(incoming).where(wins), batch)
+def merge(table: Layer, records: DataFrame, guard: Guard, batch: Batch | None = None) -> Layer:
+    """Upsert the `changes`. Of partitions that hold none of the ids, only the ids are read."""
+    if not table.exists or table.has(batch):
+        return table.upsert(latest(records, *table.key), batch, grouped=True)
+    return table.upsert(changes(table, records, guard), batch, grouped=True)
 
 
-def preview(table: Table, records: DataFrame) -> DataFrame:
+def preview(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """What a `not_older` merge would do: each id's latest row, its `_stored` row and an `action`.
 
     The action is insert, stale, update or unchanged; an update lists its `changed_columns`.
     """
-    (key,) = table.key
-    changed = _changed_columns(table, version_columns(records, key)[1:])
+    changed = _changed_columns(stored.columns, version_columns(records, key)[1:])
     action = first_label(
         {
             "insert": F.col(STORED).isNull(),
@@ -85,10 +71,10 @@ def preview(table: Table, records: DataFrame) -> DataFrame:
         },
         otherwise="unchanged",
     )
-    judged = table.with_stored(latest(records, key)).withColumn("action", action)
+    judged = beside(latest(records, key), stored, [key]).withColumn("action", action)
     return judged.withColumn("changed_columns", F.when(F.col("action") == "update", changed))
 
 
-def _changed_columns(table: Table, names: Sequence[str]) -> Column:
-    differing = [F.when(~F.col(name).eqNullSafe(_stored(table, name)), name) for name in names]
+def _changed_columns(known: Sequence[str], names: Sequence[str]) -> Column:
+    differing = [F.when(~F.col(name).eqNullSafe(_stored(known, name)), name) for name in names]
     return F.concat_ws(",", *differing)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,17 @@ def payload_field(name: str, kind: Kind) -> Column:
     return F.when(F.isnull("_tokens"), plain).otherwise(READERS[kind](_token(name)))
 
 
+def with_ids(messages: DataFrame, text: Column, topics: Sequence[Topic]) -> DataFrame:
+    """Parse just enough of messages of several topics for `message_id` and `is_object`."""
+    return with_payload(messages, text, {topic.key: Kind.TEXT for topic in topics})
+
+
+def message_id(topics: Sequence[Topic]) -> Column:
+    """The id field of the message's own topic."""
+    ids = [F.when(F.col("topic") == one.name, payload_field(one.key, Kind.TEXT)) for one in topics]
+    return F.coalesce(*ids)
+
+
 def _of_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     return with_payload(messages.where(F.col("topic") == topic.name), F.col("value"), topic.fields)
 

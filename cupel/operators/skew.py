@@ -16,10 +16,12 @@ from cupel.session import shuffle_partitions
 
 MAX_PIECES = 2_000
 MAX_PARTIAL_SKETCHES = 4_000
+MAX_KEY_ROWS = 2_000_000
+_SAMPLED_OF_A_LARGE_KEY = 200
 
 
 def piece_count(rows: DataFrame) -> int:
-    """A key is hot above one such piece of all rows, and is cut into at most this many."""
+    """A key is hot above one such piece of all rows, or above `MAX_KEY_ROWS`."""
     return min(4 * shuffle_partitions(rows.sparkSession), MAX_PIECES)
 
 
@@ -49,8 +51,24 @@ def hot_hashes(keys: Sequence[str], pieces: int) -> Column:
     return frequent_items(F.xxhash64(*keys), 1 / pieces)["item"]
 
 
+def sketch_hot(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> tuple:
+    """The hashes of the hot keys, followed by other `summaries` from the same scan.
+
+    In a large table, a key can be too much for one task and still too small a share for a sketch to
+    see. Those are counted in a thin sample; there is at most about one per `MAX_KEY_ROWS` rows.
+    """
+    pieces = piece_count(rows)
+    total, hashes, *others = sketch(rows, F.count("*"), hot_hashes(keys, pieces), *summaries)
+    if total > pieces * MAX_KEY_ROWS:
+        share = min(_SAMPLED_OF_A_LARGE_KEY / MAX_KEY_ROWS, 1.0)
+        counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+        large = counts.where(F.col("count") >= share * MAX_KEY_ROWS).collect()
+        hashes = sorted({*hashes, *(key_hash for key_hash, _ in large)})
+    return hashes, *others
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    return sketch(rows, hot_hashes([key], piece_count(rows)))[0]
+    return sketch_hot(rows, [key])[0]
 
 
 def _array_of(texts: Sequence[str], value_type: DataType) -> Column:
@@ -93,8 +111,7 @@ def split_hot(rows: DataFrame, keys: Sequence[str], order: str) -> Split:
     Blocks are ranges of `order` cut at its quantiles, so they stay small even if a hot key's rows
     all come in one burst.
     """
-    pieces = piece_count(rows)
-    hashes, cuts = sketch(rows, hot_hashes(keys, pieces), quantile_cuts(order, pieces))
+    hashes, cuts = sketch_hot(rows, keys, quantile_cuts(order, piece_count(rows)))
     if not hashes:
         return Split(rows)
     is_hot = F.xxhash64(*keys).isin(hashes)
@@ -113,7 +130,8 @@ def lookup(
     """
     if not hot:
         return facts.join(details, key, "left")
-    salts = F.when(F.xxhash64(key).isin(*hot), piece_count(facts)).otherwise(1)
+    pieces = max(piece_count(facts), shuffle_partitions(facts.sparkSession))
+    salts = F.when(F.xxhash64(key).isin(*hot), pieces).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.values import sum_or_zero
 from cupel.logs import report
-from cupel.sources.bronze import Bronze, landed_name
+from cupel.sources.bronze import Bronze, Pack, in_use
+from cupel.sources.files import file_count
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -37,14 +39,14 @@ def _pack(small: DataFrame, destination: str, target_bytes: int) -> int:
     packed = small.sparkSession.read.schema(small.schema).parquet(destination)
     if (found := packed.count()) != rows:
         raise RowsDiffer(f"{destination} holds {found} rows instead of {rows}")
-    return len(packed.inputFiles())
+    return file_count(packed)
 
 
 def _pack_topics(bronze: Bronze, files: Sequence[str], folder: str, target_bytes: int) -> int:
     """One job per topic folder, side by side. A single partitioned write would sort every row."""
     by_topic = defaultdict(list)
     for file in files:
-        by_topic[landed_name(file).partition("/")[0]].append(file)
+        by_topic[file.split("/")[-2]].append(file)
 
     @inheritable_thread_target(bronze.spark)
     def pack(topic_folder: str) -> int:
@@ -64,14 +66,18 @@ def compact_bronze(bronze: Bronze, target_bytes: int = TARGET_FILE_BYTES) -> Fil
     """
     if bronze.is_delta:
         raise ValueError(f"{bronze.path} is a Delta table; compact it with OPTIMIZE")
-    entries = bronze.compactions.entries()
-    loose = bronze.loose_files(entries)
-    packed_before, packed_now = sum(entry["files"] for entry in entries), 0
+    history = bronze.history()
+    if history and history[-1].pending:
+        raise RuntimeError(f"Finish archiving {bronze.path} first, by running that again")
+    packs = in_use(history)
+    listed = bronze.loose_files(packs)
+    loose = sorted(unquote(file.path) for file in listed.collect())
+    packed_before, packed_now = sum(pack.files for pack in packs), 0
     if loose:
         folder = uuid4().hex
         packed_now = _pack_topics(bronze, loose, folder, target_bytes)
-        entry = {"folder": folder, "files": packed_now, "replaces": [*map(landed_name, loose)]}
-        bronze.compactions.add(len(entries) + 1, entry)
+        listed.select("name").coalesce(1).write.parquet(bronze.compacted(f"{folder}/_covers"))
+        bronze.record(history, Pack(folder, packed_now))
 
     counts = FileCounts(packed_before + len(loose), packed_before + packed_now)
     report("bronze_compacted", layer="bronze", files_before=counts.before, files_after=counts.after)

@@ -10,7 +10,7 @@ from cupel.operators.components import component_roots
 from cupel.operators.latest import latest
 from cupel.operators.skew import hot_keys, lookup
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.table import published
 
 _DETAILS = ("name", "email", "address")
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from cupel.functions.times import epoch_date, moment, utc_now
 from cupel.functions.values import finite, first_label, sum_or_zero
 from cupel.logs import report
-from cupel.sources.datasets import load
-from cupel.sources.delta import or_delta
+from cupel.sources.datasets import load, location, read_table
 from cupel.sources.lake import summary_table, trial_lake
 from cupel.sources.scratch import scratch_folder
-from cupel.sources.table import Table, read_table
+from cupel.sources.table import Table
 
 # The ready-made jobs stamp their rows with a fixed time, so that their results can be compared.
 RUN_TIME = datetime(2024, 6, 1)
@@ -48,11 +47,11 @@ def aggregate(
         .withColumn("updated_at", moment(run_time or utc_now()))
         .observe(seen, sum_or_zero("order_count").alias("loaded"))
     )
-    summary = or_delta(summary_table(spark, gold))
+    summary = summary_table(spark, gold)
     if full_refresh:
         summary.replace(totals)
     else:
-        summary.upsert(totals)
+        summary.upsert(totals, grouped=True)
     loaded = seen.get["loaded"]
     report("rows_loaded", layer="silver_to_gold", row_count=loaded)
     return loaded
@@ -61,7 +60,7 @@ def aggregate(
 def aggregate_daily(orders: DataFrame, gold: str) -> Table:
     """Upsert the totals of each order date and status into the daily table, or create it."""
     daily = Table(orders.sparkSession, gold, key=["day", "status"])
-    return daily.upsert(sales_totals(orders, order_day(), "status"))
+    return daily.upsert(sales_totals(orders, order_day(), "status"), grouped=True)
 
 
 def refresh_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -79,23 +78,23 @@ def refresh_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def gold_sales_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the Gold summary of revenue and orders by status."""
-    lake = trial_lake(spark, data_dir, "stored_orders")
-    aggregate(spark, lake.silver, lake.gold, RUN_TIME)
+    lake = trial_lake(spark, data_dir)
+    aggregate(spark, location(data_dir, "stored_orders"), lake.gold, RUN_TIME)
     return read_table(spark, lake.gold)
 
 
 def gold_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the totals by status and upsert them into the stored Gold summary."""
-    lake = trial_lake(spark, data_dir, "stored_orders", "stored_summary")
-    aggregate(spark, lake.silver, lake.gold, RUN_TIME)
+    lake = trial_lake(spark, data_dir, "stored_summary")
+    aggregate(spark, location(data_dir, "stored_orders"), lake.gold, RUN_TIME)
     return read_table(spark, lake.gold)
 
 
 def gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring Gold fully in line with Silver, and list the statuses inserted, updated and deleted."""
-    lake = trial_lake(spark, data_dir, "stored_orders", "stored_summary")
-    before = read_table(spark, lake.gold)
-    aggregate(spark, lake.silver, lake.gold, RUN_TIME, full_refresh=True)
+    lake = trial_lake(spark, data_dir, "stored_summary")
+    before = load(spark, data_dir, "stored_summary")
+    aggregate(spark, location(data_dir, "stored_orders"), lake.gold, RUN_TIME, full_refresh=True)
     return refresh_actions(before, read_table(spark, lake.gold))
 
 

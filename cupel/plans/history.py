@@ -14,7 +14,7 @@ from cupel.operators.latest import version_columns
 from cupel.operators.sequences import runs
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.table import published
 
 AUDIT_MOMENTS = (datetime(2024, 3, 15), datetime(2024, 4, 1), datetime(2024, 5, 1))
 

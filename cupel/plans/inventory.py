@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators.sequences import runs
 from cupel.schemas import INGESTED_AT
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.table import published
 
 REPORTING_PERIOD = (date(2024, 3, 1), date(2024, 4, 30))
 

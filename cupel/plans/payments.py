@@ -9,7 +9,7 @@ from cupel.functions.times import epoch_date
 from cupel.functions.values import finite, first_label, sum_or_zero
 from cupel.operators.latest import latest
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.table import published
 
 
 def _outcomes_per_order(payments: DataFrame, *groups: Column | str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.logs import report
+from cupel.operators.payloads import parse_all
 from cupel.plans.gold import RUN_TIME, aggregate
-from cupel.plans.silver import transform
+from cupel.plans.silver import load_latest, transform
 from cupel.quality.checks import breaks_any, broken_checks
-from cupel.quality.gate import Verdict, validate
+from cupel.quality.consistency import MAX_LOSS_PCT
+from cupel.quality.gate import Result, Verdict, validate
+from cupel.quality.losses import judge_losses, message_fates
 from cupel.quality.suites import GOLD_SUMMARY, SILVER_ORDERS, SILVER_SUITES
-from cupel.schemas import CHECK_RESULT, CUSTOMERS, INVENTORY, PAYMENTS, SALES_SUMMARY
+from cupel.schemas import CHECK_RESULT, CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, SALES_SUMMARY
 from cupel.sources.broker import Broker, MessageFiles
 from cupel.sources.bronze import Bronze
-from cupel.sources.datasets import location, small_frame
+from cupel.sources.datasets import location, read_table, small_frame
 from cupel.sources.files import Journal
-from cupel.sources.lake import Lake, silver_table, trial_lake
+from cupel.sources.lake import Lake, silver_table, summary_table, trial_lake
 from cupel.sources.scratch import materialize, scratch_folder
-from cupel.sources.table import DELETED, STORED, Batch, Table, read_table
+from cupel.sources.table import DELETED, STORED, Batch, Table
 from cupel.streaming.ingest import start_ingest
 from cupel.streaming.running import follow
 from cupel.streaming.silver import start_validated_silver
@@ -76,17 +79,48 @@ def _run_in_order(tasks: Mapping[str, Callable[[], object]], journal: Journal |
     return Run(steps)
 
 
+def _transform_and_account(spark: SparkSession, lake: Lake, run_id: str) -> None:
+    """One pass over Bronze serves the upsert and the account of each message's fate."""
+    records = materialize(parse_all(Bronze(spark, lake.bronze).read(), ORDERS), "records")
+    load_latest(records, lake.silver)
+    fates = message_fates(records, read_table(spark, lake.silver), ORDERS.key)
+    Table(spark, lake.message_fates(run_id)).replace(fates)
+
+
+def _validate_with_losses(
+    spark: SparkSession, lake: Lake, run_id: str, max_loss_pct: float
+) -> Verdict:
+    verdict = validate(spark, SILVER_ORDERS, lake.silver)
+    losses = judge_losses(read_table(spark, lake.message_fates(run_id)), max_loss_pct).collect()
+    for loss in losses:
+        report("message_loss", logging.INFO if loss.passed else logging.WARNING, **loss.asDict())
+    (feed,) = (loss for loss in losses if loss.day is None)
+    message = f"{feed.lost_rows} of {feed.source_rows} messages were lost"
+    figures = feed.passed, feed.metric_value, feed.threshold, message, feed.severity
+    return replace(verdict, results=[*verdict.results, Result("bronze_to_silver_loss", *figures)])
+
+
 def run_daily_batch(
-    spark: SparkSession, lake: Lake, run_id: str, run_time: datetime | None = None
+    spark: SparkSession,
+    lake: Lake,
+    run_id: str,
+    run_time: datetime | None = None,
+    max_loss_pct: float | None = MAX_LOSS_PCT,
 ) -> Run:
     """Transform, check Silver, aggregate, check Gold. Look at `halted` for a failed gate.
 
-    Finished tasks are recorded under `run_id`, so calling this again with the same id resumes at
-    the task that failed or crashed.
+    Unless `max_loss_pct` is None, Silver's gate also halts the run if a greater share of the order
+    messages was lost on the way. Finished tasks are recorded under `run_id`, so calling this again
+    with the same id resumes at the task that failed or crashed.
     """
+    build = partial(transform, spark, lake.bronze, lake.silver)
+    check = partial(validate, spark, SILVER_ORDERS, lake.silver)
+    if max_loss_pct is not None:
+        build = partial(_transform_and_account, spark, lake, run_id)
+        check = partial(_validate_with_losses, spark, lake, run_id, max_loss_pct)
     tasks = {
-        "bronze_to_silver_orders": partial(transform, spark, lake.bronze, lake.silver),
-        "silver_data_quality_check": partial(validate, spark, SILVER_ORDERS, lake.silver),
+        "bronze_to_silver_orders": build,
+        "silver_data_quality_check": check,
         "silver_to_gold_metrics": partial(aggregate, spark, lake.silver, lake.gold, run_time),
         "gold_data_quality_check": partial(validate, spark, GOLD_SUMMARY, lake.gold),
     }
@@ -103,9 +137,9 @@ def set_aside_offenders(spark: SparkSession, silver: str, quarantine: str) -> No
     broken = broken_checks(SILVER_ORDERS.checks, SILVER_ORDERS.prefix)
     offenders = orders.read().where(breaks_any(SILVER_ORDERS.checks))
     offenders = materialize(offenders.withColumn("broken_checks", broken), "offenders")
-    Table(spark, quarantine).append(offenders, Batch("silver", orders.version.number))
+    Table(spark, quarantine).append(offenders, Batch("silver", orders.version))
     removal = {DELETED: F.lit(True), STORED: F.struct(*orders.schema.names)}
-    orders.upsert(offenders.drop("broken_checks").withColumns(removal))
+    orders.upsert(offenders.drop("broken_checks").withColumns(removal), grouped=True)
 
 
 def run_medallion(
@@ -138,7 +172,7 @@ def run_medallion(
 
 def _gold_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     """Gold's figures; none if no good order was left, so that the Silver gate never opened."""
-    gold = Table(spark, lake.gold)
+    gold = summary_table(spark, lake.gold)
     rows = gold.read() if gold.exists else small_frame(spark, [], SALES_SUMMARY)
     return rows.drop("updated_at")
 
@@ -146,7 +180,7 @@ def _gold_totals(spark: SparkSession, lake: Lake) -> DataFrame:
 def daily_batch_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily batch on the stored layers, and report each step with the size of its table."""
     lake = trial_lake(spark, data_dir, "bronze_events", "stored_orders", "stored_summary")
-    steps = run_daily_batch(spark, lake, f"{RUN_TIME:%F}", RUN_TIME).steps
+    steps = run_daily_batch(spark, lake, f"{RUN_TIME:%F}", RUN_TIME, max_loss_pct=None).steps
     rows = []
     for path, (build, gate) in ((lake.silver, steps[:2]), (lake.gold, steps[2:])):
         size = read_table(spark, path).count() if gate.checked_rows is None else gate.checked_rows
@@ -158,13 +192,20 @@ def daily_batch_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the Silver gate halts a first daily batch, set the bad rows aside and finish the run."""
     lake = trial_lake(spark, data_dir, "bronze_events")
-    run = partial(run_daily_batch, spark, lake, f"{RUN_TIME:%F}", RUN_TIME)
+    run = partial(run_daily_batch, spark, lake, f"{RUN_TIME:%F}", RUN_TIME, max_loss_pct=None)
     if run().halted:
         set_aside_offenders(spark, lake.silver, lake.rejected_rows)
         run()
     return _gold_totals(spark, lake)
 
 
+def daily_batch_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every order message in the daily batch, which halts if too many were lost."""
+    lake, run_id = trial_lake(spark, data_dir, "bronze_events", "stored_orders"), f"{RUN_TIME:%F}"
+    run_daily_batch(spark, lake, run_id, RUN_TIME)
+    return judge_losses(read_table(spark, lake.message_fates(run_id)))
+
+
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from broker messages to a checked Gold summary, quarantining bad orders."""
     lake = trial_lake(spark, data_dir)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from cupel.functions import json_fields
 from cupel.functions.values import any_of, holds, once
-from cupel.operators.merge import greater, merge
+from cupel.operators.merge import merge, not_older
 from cupel.operators.payloads import READERS
-from cupel.quality.checks import ERROR, breaks_any
+from cupel.plans.silver import transform
+from cupel.quality.checks import ERROR, breaks_any, broken_checks
 from cupel.quality.suites import SILVER_SUITES
 from cupel.schemas import INGESTED_AT, ORDERS, Kind, Topic
 from cupel.sources.datasets import load
-from cupel.sources.lake import silver_table
-from cupel.sources.scratch import cached, published
-from cupel.sources.table import Table
+from cupel.sources.lake import Layer, silver_table, trial_lake
+from cupel.sources.scratch import cached
+from cupel.sources.table import Table, published
 
 _IN_BRACKETS = r"(?s)^[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z"
 _DECIMAL = r"^-?\d+(\.\d+)?\z"
@@ -83,12 +84,30 @@ def recover(messages: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
-def merge_recovered(messages: DataFrame, silver: str, topic: Topic = ORDERS) -> Table:
-    """Merge what `recover` saves into Silver, except for records that would halt its gate."""
-    blocking = [check for check in SILVER_SUITES[topic.name].checks if check.severity == ERROR]
-    sound = recover(messages, topic).where(~holds(breaks_any(blocking)))
-    with cached(sound):
-        return merge(silver_table(messages.sparkSession, silver, topic), sound, greater)
+def merge_recovered(
+    messages: DataFrame, silver: str, left_out: str, topic: Topic = ORDERS
+) -> Layer:
+    """Merge what `recover` saves into Silver, unless a stored row is newer.
+
+    Records that would halt Silver's gate are kept in the table `left_out` instead, each once and
+    with the checks that it breaks. Merging the same messages again changes neither table.
+    """
+    spark, suite = messages.sparkSession, SILVER_SUITES[topic.name]
+    blocking = [check for check in suite.checks if check.severity == ERROR]
+    is_unsound, quarantine = holds(breaks_any(blocking)), Table(spark, left_out)
+    with cached(recover(messages, topic)) as repaired:
+        broken = broken_checks(blocking, suite.prefix)
+        unsound = repaired.where(is_unsound).withColumn("broken_checks", broken).distinct()
+        quarantine.append(unsound.subtract(quarantine.read()) if quarantine.exists else unsound)
+        return merge(silver_table(spark, silver, topic), repaired.where(~is_unsound), not_older)
+
+
+def silver_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the daily upsert, merge the repaired order messages that would pass Silver's gate."""
+    lake = trial_lake(spark, data_dir, "bronze_events", "stored_orders")
+    transform(spark, lake.bronze, lake.silver)
+    orders = load(spark, data_dir, "bronze_events").where(F.col("topic") == ORDERS.name)
+    return merge_recovered(orders, lake.silver, lake.rejected_rows).read()
 
 
 def silver_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.values import finite
-from cupel.operators.merge import greater, merge_tracked
+from cupel.operators.merge import changes, greater, merge
 from cupel.plans.gold import order_day
-from cupel.schemas import INGESTED_AT
-from cupel.sources.datasets import load
-from cupel.sources.lake import silver_table, trial_lake
-from cupel.sources.replay import Replay
+from cupel.sources.lake import Layer
 from cupel.sources.table import DELETED, STORED, Batch, Table
 
+_FOLLOWS = "silver"
+
 # A double has 53 significant bits and none below 2^-1074. With eight exponents to a part, it is a
 # whole multiple of the part's unit, and that multiple fits 64 bits.
 _SIGNIFICANT_BITS = 53
@@ -59,23 +58,18 @@ def _totals(parts: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     )
 
 
-def follow_silver(silver: Table, gold: Table) -> Table:
-    """Apply the Silver changes that `gold` has not seen, rewriting only the groups they touch.
+def rebuild_totals(silver: Layer, gold: Table) -> Table:
+    """Total all of Silver. Gold may be keyed by any columns of an order and by its `day`."""
+    totals = _totals(_parts(silver.read(), gold.key, F.lit(1)), gold.key)
+    return gold.replace(totals, Batch(_FOLLOWS, silver.version))
 
-    Gold may be keyed by any columns of an order and by its `day`. It records the Silver version
-    that it reflects in the same commit, so no change is missed or counted twice after a crash.
-    """
-    reflects = Batch("silver", silver.version.number)
-    if gold.has(reflects):
-        return gold
-    seen = gold.version.batches.get(reflects.writer)
-    changes = None if seen is None else silver.changes_since(seen)
-    if changes is None:
-        return gold.replace(_totals(_parts(silver.read(), gold.key, F.lit(1)), gold.key), reflects)
-
-    added = F.struct(*silver.schema.names, F.lit(1).alias("sign"))
-    removed = F.col(STORED).withField("sign", F.lit(-1))
-    moves = changes.select(F.inline(F.array(F.when(~F.col(DELETED), added), removed)))
+
+def _moved_totals(gold: Table, changed: DataFrame) -> DataFrame:
+    """The groups that the `changed` orders enter or leave, with their new totals."""
+    added = F.struct(*changed.drop(STORED).columns, F.lit(1).alias("sign"))
+    old = [F.col(STORED)[name].alias(name) for name in changed.drop(STORED).columns]
+    removed = F.when(F.isnotnull(STORED), F.struct(*old, F.lit(-1).alias("sign")))
+    moves = changed.select(F.inline(F.array(added, removed)))
     moved = _parts(moves.where(F.isnotnull("sign")), gold.key, F.col("sign"))
     kept = gold.read().select(*gold.key, F.inline("parts"), F.lit(False).alias("touched"))
     parts = (
@@ -89,27 +83,25 @@ def follow_silver(silver: Table, gold: Table) -> Table:
     )
     totals = _totals(parts, gold.key, F.some("touched").alias("touched"))
     touched = totals.where("touched").drop("touched")
-    return gold.upsert(touched.withColumn(DELETED, F.col("order_count") == 0), reflects)
+    return touched.withColumn(DELETED, F.col("order_count") == 0)
 
 
 def apply_increment(
-    silver: Table, gold: Table, records: DataFrame, batch: Batch | None = None
+    silver: Layer, gold: Table, records: DataFrame, batch: Batch | None = None
 ) -> None:
-    """Merge order records into Silver and move Gold along. Delivering them again does nothing."""
-    follow_silver(merge_tracked(silver, records, greater, batch), gold)
+    """Merge order records into Silver, and move Gold by their old and new rows.
+
+    Delivering them again does nothing. Gold records the Silver version that it reflects, and is
+    rebuilt if that is not the one being merged into, as after a crash or another job's write.
+    """
+    in_step = gold.last_batch(_FOLLOWS) == silver.version
+    if not in_step:
+        rebuild_totals(merge(silver, records, greater, batch), gold)
+    elif not silver.has(batch):
+        changed = changes(silver, records, greater)
+        silver.upsert(changed, batch, grouped=True)
+        gold.upsert(_moved_totals(gold, changed), Batch(_FOLLOWS, silver.version), grouped=True)
 
 
 def read_totals(gold: Table) -> DataFrame:
     return gold.read().drop("parts")
-
-
-def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily Gold table right as increments of new orders and late corrections arrive."""
-    lake = trial_lake(spark, data_dir, "stored_orders")
-    # Bucketed once, the stored orders need not be shuffled for any of the increments.
-    silver = silver_table(spark, lake.silver).compact()
-    gold = follow_silver(silver, Table(spark, lake.gold, key=["day", "status"]))
-    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    for number in replay:
-        apply_increment(silver, gold, replay.slice("orders", number))
-    return read_totals(gold)

@@ -13,7 +13,8 @@ from cupel.operators.ranks import median, value_ranks
 from cupel.operators.skew import for_sketching
 from cupel.plans.gold import order_day, sales_totals
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.scratch import materialize
+from cupel.sources.table import published
 
 
 def customer_sales(orders: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def customer_sales(orders: DataFrame) -> DataFrame:
     customers = amounts.groupBy("customer_id").agg(
         *[F.sum(name).alias(name) for name in tallies], median("earned").alias("median_amount")
     )
-    all_revenue = orders.agg(F.sum("earned")).scalar()
+    customers = materialize(customers, "customer-sales")
+    all_revenue = customers.agg(F.sum("revenue")).scalar()
     return customers.withColumn("revenue_share", F.try_divide("revenue", all_revenue))
 
 

@@ -15,10 +15,8 @@ from cupel.operators.payloads import parse, parse_all
 from cupel.schemas import CUSTOMERS, INGESTED_AT, INVENTORY, ORDERS, PAYMENTS, Kind, Topic
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import load
-from cupel.sources.delta import or_delta
 from cupel.sources.lake import silver_table, trial_lake
-from cupel.sources.scratch import published
-from cupel.sources.table import STORED, Table
+from cupel.sources.table import STORED, published
 
 
 class TransformCounts(NamedTuple):
@@ -35,18 +33,26 @@ def transform(
     Bronze is the source of truth, so its version replaces the stored row even if that is newer.
     A field added to the topic becomes a new column; a changed type raises `SchemaConflict`.
 
-    Bronze is read once. The counts ride along in the stage that writes, where Spark counts each
-    task once even if it had to run it twice.
+    Bronze is read once.
+    """
+    return load_latest(parse_all(Bronze(spark, bronze).read(), topic), silver, topic)
+
+
+def load_latest(records: DataFrame, silver: str, topic: Topic = ORDERS) -> TransformCounts:
+    """Upsert the latest record of each id. Records without an id are only counted.
+
+    The counts ride along with the write, and cost no pass of their own.
     """
     has_id = F.col(topic.key).isNotNull()
     seen = Observation()
-    newest = latest_with_counts(parse_all(Bronze(spark, bronze).read(), topic), topic.key).observe(
+    newest = latest_with_counts(records, topic.key).observe(
         seen,
         sum_or_zero("versions").alias("read"),
         sum_or_zero(F.when(has_id, F.col("versions"))).alias("parsed"),
         F.count(topic.key).alias("deduplicated"),
     )
-    or_delta(silver_table(spark, silver, topic)).upsert(newest.where(has_id).drop("versions"))
+    table = silver_table(records.sparkSession, silver, topic)
+    table.upsert(newest.where(has_id).drop("versions"), grouped=True)
 
     counts = TransformCounts(**seen.get)
     report("rows_parsed", layer="bronze_to_silver", topic=topic.name, row_count=counts.parsed)
@@ -54,7 +60,7 @@ def transform(
     return counts
 
 
-def merge_audit(silver: Table, records: DataFrame) -> DataFrame:
+def merge_audit(silver: DataFrame, records: DataFrame) -> DataFrame:
     """What a guarded merge of order `records` does to each order, with status and amount."""
     stale = F.col("action") == "stale"
     figures = []
@@ -62,7 +68,8 @@ def merge_audit(silver: Table, records: DataFrame) -> DataFrame:
         before = F.col(STORED)[name]
         after = F.when(stale, before).otherwise(F.col(name))
         figures += [before.alias(f"{name}_before"), after.alias(f"{name}_after")]
-    return preview(silver, records).select("order_id", "action", "changed_columns", *figures)
+    judged = preview(silver, records, ORDERS.key)
+    return judged.select(ORDERS.key, "action", "changed_columns", *figures)
 
 
 def load_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -88,7 +95,7 @@ def load_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 def _transformed(spark: SparkSession, data_dir: str, topic: Topic, *stored: str) -> DataFrame:
     lake = trial_lake(spark, data_dir, "bronze_events", *stored)
     transform(spark, lake.bronze, lake.silver, topic)
-    return Table(spark, lake.silver).read()
+    return silver_table(spark, lake.silver, topic).read()
 
 
 def silver_orders_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +155,5 @@ def silver_merge_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit table of a guarded merge: what it does to each incoming order."""
-    silver = silver_table(spark, trial_lake(spark, data_dir, "stored_orders").silver)
+    silver = load(spark, data_dir, "stored_orders")
     return published(merge_audit(silver, load(spark, data_dir, "order_records")), "merge-audit")

@@ -16,13 +16,13 @@ from cupel.operators.payloads import parse_all
 from cupel.quality.checks import ERROR, WARN, result
 from cupel.schemas import INGESTED_AT, Kind, Topic
 from cupel.sources.datasets import load
-from cupel.sources.scratch import published
+from cupel.sources.table import published
 
 MAX_LOSS_PCT = 5.0
 REVENUE_TOLERANCE = 0.01
 
 
-def _stack(*tables: DataFrame) -> DataFrame:
+def stack(*tables: DataFrame) -> DataFrame:
     """Rows of unlike tables in one, so that one aggregation can compare them without a join."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
@@ -62,7 +62,7 @@ def row_loss(
 def compare_row_counts(max_loss_pct: float = MAX_LOSS_PCT, **tables: DataFrame) -> DataFrame:
     """`row_loss` from each of the named tables to the next."""
     names = list(tables)
-    sizes = _stack(*[rows.agg(F.count("*").alias(name)) for name, rows in tables.items()])
+    sizes = stack(*[rows.agg(F.count("*").alias(name)) for name, rows in tables.items()])
     counts = sizes.agg(*[F.max(name).alias(name) for name in names])
     return row_loss(counts, list(zip(names, names[1:])), max_loss_pct)
 
@@ -71,7 +71,7 @@ def order_counts(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """One row with the number of orders at each stage from Bronze to the merged Silver table."""
     ids = parse_all(messages, Topic("orders", {"order_id": Kind.TEXT}))
     per_id = (
-        _stack(ids.select("order_id", F.lit(1).alias("sent")), stored.select("order_id"))
+        stack(ids.select("order_id", F.lit(1).alias("sent")), stored.select("order_id"))
         .groupBy("order_id")
         .agg(F.count("sent").alias("sent"))
     )
@@ -100,7 +100,7 @@ def missing_parents(relation: Relation) -> DataFrame:
     children = relation.child.select(key, INGESTED_AT)
     parents = [parent.select(key, F.lit(True).alias("is_parent")) for parent in relation.parents]
     return (
-        _stack(children, *parents)
+        stack(children, *parents)
         .where(F.col("missing_id").isNotNull())
         .groupBy("missing_id")
         .agg(
@@ -128,7 +128,7 @@ def reconcile_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
     """Per status, Silver's figures beside those stored in Gold, and how they disagree."""
     silver = orders.select("status", F.lit(1).alias("in_silver"), "amount")
     gold = summary.select("status", F.lit(1).alias("in_gold"), "order_count", "total_revenue")
-    figures = _stack(silver, gold).groupBy("status").agg(
+    figures = stack(silver, gold).groupBy("status").agg(
         F.count("in_silver").alias("silver_count"),
         sum_or_zero(finite("amount")).alias("silver_revenue"),
         F.count("in_gold").alias("gold_rows"),
@@ -169,7 +169,7 @@ def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         Relation("orders_customer", "customer_id", orders, [customers]),
         Relation("payments_order", "order_id", payments, [orders, stored]),
     ]
-    missing = published(_stack(*map(missing_parents, relations)), "missing-parents")
+    missing = published(stack(*map(missing_parents, relations)), "missing-parents")
     report_results(integrity_results(missing, [relation.name for relation in relations]))
     return missing
 

@@ -17,9 +17,8 @@ from cupel.logs import report
 from cupel.quality.checks import ERROR, Unique, breaks_any, broken_checks, run_checks
 from cupel.quality.suites import GOLD_SUMMARY, ORDER_ROW_CHECKS, SILVER_ORDERS, Suite
 from cupel.schemas import CHECK_LOG, CHECK_RESULT, INGESTED_AT
-from cupel.sources.datasets import load, location, small_frame
-from cupel.sources.scratch import published
-from cupel.sources.table import read_table
+from cupel.sources.datasets import load, location, read_table, small_frame
+from cupel.sources.table import published
 
 _READ_ERRORS = (PySparkException, Py4JJavaError, ValueError)
 
@@ -71,6 +70,14 @@ def _unreadable(suite: Suite, path: str, error: Exception) -> Verdict:
     return Verdict(suite, [Result(suite.readable_check, False, 0.0, 0.0, message, ERROR)])
 
 
+def _decoding_all(table: DataFrame) -> DataFrame:
+    """All rows, behind a filter that makes even a count decode every page of every column."""
+    values = [
+        F.to_json(f"`{name}`") if "map<" in kind else f"`{name}`" for name, kind in table.dtypes
+    ]
+    return table.where(F.xxhash64(*values) >= -(2**63))
+
+
 def _judge(
     spark: SparkSession, suite: Suite, path: str, examine: Callable[[DataFrame], Verdict]
 ) -> Verdict:
@@ -81,7 +88,7 @@ def _judge(
     table = None
     try:
         table = read_table(spark, path)
-        return examine(table)
+        return examine(_decoding_all(table))
     except _READ_ERRORS as error:
         if table is not None and "FAILED_READ_FILE" not in str(error):
             raise
@@ -89,7 +96,7 @@ def _judge(
 
 
 def probe(spark: SparkSession, suite: Suite, path: str) -> Verdict:
-    """Only check that the table can be read. Counting its rows opens every data file."""
+    """Only check that the whole table can be read."""
 
     def count(table: DataFrame) -> Verdict:
         rows = table.count()

@@ -35,7 +35,7 @@ def _counts(column: StructField) -> dict[str, Column]:
 def exact_profile(table: DataFrame) -> DataFrame:
     """Nulls and distinct values of each column, moments of finite numbers, and lengths of texts.
 
-    Distinct values are counted column by column. In one aggregation with the other figures, every
+    Distinct values take a scan of their own. In one aggregation with the other figures, every
     distinct value would carry the buffers of all of those through the shuffle.
     """
 
@@ -57,14 +57,10 @@ def exact_profile(table: DataFrame) -> DataFrame:
             lengths = dict.fromkeys(lengths, F.lit(None).cast("bigint"))
         return _counts(column) | moments | lengths
 
-    def distinct_values(name: str) -> DataFrame:
-        values = table.select(name).where(F.isnotnull(name)).distinct()
-        return values.select(F.lit(name).alias("column_name"))
-
     figures = _per_column(table, statistics)
-    values = reduce(DataFrame.union, map(distinct_values, table.columns))
-    return figures.join(values.groupBy("column_name").count(), "column_name", "left").select(
-        *figures.columns[:3], F.zeroifnull("count").alias("distinct_count"), *figures.columns[3:]
+    distinct = _per_column(table, lambda column: {"distinct_count": F.count_distinct(column.name)})
+    return figures.join(distinct, "column_name").select(
+        *figures.columns[:3], "distinct_count", *figures.columns[3:]
     )
 
 

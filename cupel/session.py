@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +17,16 @@ _APPLICATION_DEFAULTS = {
     # A command serves one user, so its streams may share that code and their Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
 }
-# Silver has one sorted file per bucket, so a merge need not sort the stored side again.
-_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
+# Cupel's own settings: how new Silver and Gold tables are stored, and how Silver is partitioned.
+LAYER_FORMAT = "spark.cupel.layerFormat"
+SILVER_PERIOD = "spark.cupel.silverPeriod"
+
+DELTA_SETTINGS = {
+    LAYER_FORMAT: "delta",
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
@@ -36,10 +44,7 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 
 def build_session(name: str, chosen: Mapping[str, str] | None = None) -> SparkSession:
     values = {**_APPLICATION_DEFAULTS, **(chosen or {})}
-    spark = SparkSession.builder.appName(name).config(map=values).getOrCreate()
-    if spark.conf.get(_SORTED_BUCKETS, None) is None:
-        spark.conf.set(_SORTED_BUCKETS, "true")
-    return spark
+    return SparkSession.builder.appName(name).config(map=values).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,6 +55,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def defaults(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like `settings`, for those of the values that the session has not chosen itself."""
+    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+    return settings(spark, unset)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply settings within a block, and leave the session as it was."""

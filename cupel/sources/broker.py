@@ -20,7 +20,9 @@ def stream_parquet(
     """A folder of Parquet files, or a single file, as a stream."""
     # The file source insists on a folder unless the path is a pattern, so make it one.
     path = re.sub(r"\.parquet$", ".parque[t]", path)
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    # By default, Spark skips a file that is a week older than the newest, as a restored one may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    return reader.options(**options).parquet(path)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

@@ -3,38 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.schemas import BRONZE
+from cupel.schemas import BRONZE, BRONZE_WITH_OFFSETS
 from cupel.session import shuffle_partitions
 from cupel.sources.broker import stream_parquet
-from cupel.sources.files import Journal
-from cupel.sources.table import stored_format
+from cupel.sources.delta import is_delta
+from cupel.sources.files import Journal, file_count, file_paths
 
 BYTES_PER_PARTITION = 256 * 2**20
 
 
-def landed_name(file: str) -> str:
-    """A landed file's topic folder and name, which stay the same if the table is moved."""
-    return "/".join(file.split("/")[-2:])
+@dataclass(frozen=True)
+class Pack:
+    """A folder of large files that stands for landed ones, which its table `_covers` names.
+
+    A `whole` pack also stands for all packs before it. Readers ignore one that is `pending`.
+    """
+
+    folder: str
+    files: int
+    whole: bool = False
+    pending: bool = False
 
 
 class Bronze:
     """Reads only the files of finished batches, as listed in the sink's own log.
 
-    Compaction adds large files under `_compacted` and a journal entry that names the landed files
-    they stand for. Batch readers use those; streams keep to the landed files, so compaction never
-    delivers a message to them twice.
+    Batch readers open the packs under `_compacted` and the files landed since. Streams keep to the
+    landed files, so packing never delivers a message to them twice. Once all streams have read the
+    `covered_files`, nothing opens those again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = BRONZE):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.compactions = Journal(spark, self.compacted("journal"))
+        self._journal = Journal(spark, self.compacted("journal"))
         declared = StructType.fromDDL(schema)
         self._columns = declared.names
         # Spark moves partition columns to the end once it finds them, which would break a stream
@@ -43,34 +53,61 @@ class Bronze:
 
     @property
     def is_delta(self) -> bool:
-        return stored_format(self.spark, self.path) == "delta"
+        return is_delta(self.spark, self.path)
+
+    def stored_schema(self) -> str:
+        """With offsets if the ingest has kept them."""
+        packs = [pack for pack in in_use(self.history()) if pack.files]
+        if not packs and not file_count(self._landed()):
+            return BRONZE
+        sample = self.spark.read.parquet(self.compacted(packs[-1].folder) if packs else self.path)
+        return BRONZE_WITH_OFFSETS if "msg_offset" in sample.columns else BRONZE
 
     def compacted(self, folder: str) -> str:
         return f"{self.path}/_compacted/{folder}"
 
+    def history(self) -> list[Pack]:
+        return [Pack(**entry) for entry in self._journal.entries()]
+
+    def record(self, history: Sequence[Pack], pack: Pack) -> list[Pack]:
+        """Add a pack, unless another writer has added one since `history` was read."""
+        self._journal.add(len(history) + 1, asdict(pack))
+        return [*history, pack]
+
     def read(self) -> DataFrame:
-        entries = self.compactions.entries()
-        if not entries:
-            return self._landed()
-        parts = [self.read_files(self.compacted(entry["folder"])) for entry in entries]
-        if loose := self.loose_files(entries):
-            parts.append(self.read_files(self.path, loose))
-        return reduce(DataFrame.union, parts)
-
-    def stream(self) -> DataFrame:
-        """The messages in order of landing. A long backlog comes in batches of bounded size."""
-        options = {"maxBytesPerTrigger": str(BYTES_PER_PARTITION * shuffle_partitions(self.spark))}
+        packs = in_use(self.history())
+        return self.read_parts(packs, self.loose_files(packs)) if packs else self._landed()
+
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages in order of landing. A long backlog comes in batches of bounded size.
+
+        Files are not in order of message time, so a consumer that keeps a clock asks for them
+        `in_order`. It then gets all that has landed at once, and no cut can make a message late.
+        """
+        size = BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        options = {} if in_order else {"maxBytesPerTrigger": str(size)}
         if self.is_delta:
-            messages = self.spark.readStream.format("delta").options(**options).load(self.path)
+            reader = self.spark.readStream.format("delta").option("maxFilesPerTrigger", 2**31 - 1)
+            messages = reader.options(**options).load(self.path)
         else:
             messages = stream_parquet(self.spark, self.path, self._schema, **options)
         return messages.select(*self._columns)
 
-    def loose_files(self, entries: Sequence[dict]) -> list[str]:
-        """The landed files that none of these compactions covers."""
-        covered = {name for entry in entries for name in entry["replaces"]}
-        files = sorted(map(unquote, self._landed().inputFiles()))
-        return [file for file in files if landed_name(file) not in covered]
+    def covered_files(self, packs: Sequence[Pack]) -> DataFrame:
+        """The topic folder and `name`, as in a URI, of each landed file that `packs` stand for."""
+        lists = [self.compacted(f"{pack.folder}/_covers") for pack in packs]
+        return self.spark.read.schema("name string").parquet(*lists)
+
+    def loose_files(self, packs: Sequence[Pack]) -> DataFrame:
+        """The `path` and `name` of the files landed so far that none of `packs` covers."""
+        landed = file_paths(self._landed()).withColumn("name", F.substring_index("path", "/", -2))
+        return landed.join(self.covered_files(packs), "name", "anti") if packs else landed
+
+    def read_parts(self, packs: Sequence[Pack], loose: DataFrame) -> DataFrame:
+        parts = [self.read_files(self.compacted(pack.folder)) for pack in packs]
+        if files := [unquote(file.path) for file in loose.collect()]:
+            parts.append(self.read_files(self.path, files))
+        return reduce(DataFrame.union, parts or [self._landed().limit(0)])
 
     def read_files(self, root: str, files: Sequence[str] = ()) -> DataFrame:
         """The messages in some or all of the files under the topic folders of `root`."""
@@ -81,3 +118,11 @@ class Bronze:
         if self.is_delta:
             return self.spark.read.format("delta").load(self.path).select(*self._columns)
         return self.spark.read.schema(self._schema).parquet(self.path).select(*self._columns)
+
+
+def in_use(history: Sequence[Pack]) -> list[Pack]:
+    packs = []
+    for pack in history:
+        if not pack.pending:
+            packs = [pack] if pack.whole else [*packs, pack]
+    return packs

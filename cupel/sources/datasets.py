@@ -1,6 +1,6 @@
 """The named tables of a data folder, which the ready-made jobs read.
 
-Each is plain Parquet, as a file or a folder, or a `Table` that a command has written there.
+Each is plain Parquet, as a file or a folder, or whatever a command has written there.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel import schemas
-from cupel.sources.table import Table, read_table
+from cupel.sources.bronze import Bronze
+from cupel.sources.delta import is_delta
+from cupel.sources.table import Table
 
 RECORD_TABLES = {
     "order_records": schemas.ORDERS,
@@ -35,12 +37,22 @@ def location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of a `Table`, a compacted Bronze, a Delta table or plain Parquet."""
+    if (table := Table(spark, path)).exists:
+        rows = table.read()
+    elif is_delta(spark, path):
+        rows = spark.read.format("delta").load(path)
+    elif (bronze := Bronze(spark, path)).history():
+        rows = Bronze(spark, path, schema or bronze.stored_schema()).read()
+    else:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return rows.to(StructType.fromDDL(schema)) if schema else rows
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    table = Table(spark, location(data_dir, name))
-    if table.exists:
-        return table.read().to(StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(table.path)
+    return read_table(spark, location(data_dir, name), SCHEMAS[name])
 
 
 def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

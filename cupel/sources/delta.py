@@ -1,4 +1,4 @@
-"""Running the daily batch on layers that are already kept as Delta tables.
+"""Silver and Gold kept as Delta tables.
 
 This needs the Delta Lake connector on the cluster, but no Python package.
 """
@@ -8,40 +8,88 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cupel.sources.files import Folder
 from cupel.sources.scratch import materialize
-from cupel.sources.table import Table, stored_format
+from cupel.sources.table import DELETED, STORED, Batch, beside, require_distinct, same_key
 
 
-def merge_into(target: str, rows: DataFrame, key: Sequence[str], delete_others: bool) -> None:
-    """Upsert into any table that supports SQL's MERGE. Null keys match each other."""
-    same_key = " AND ".join(f"stored.`{name}` <=> incoming.`{name}`" for name in key)
-    statement = (
-        f"MERGE WITH SCHEMA EVOLUTION INTO {target} AS stored USING {{rows}} AS incoming "
-        f"ON {same_key} WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+def is_delta(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).exists("_delta_log")
+
+
+def merge_source(rows: DataFrame) -> DataFrame:
+    """Every row as a deletion of its key, and once more, unless it is `_deleted`, as an insert."""
+    fresh = rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
+    return rows.withColumn(DELETED, F.lit(True)).union(fresh.withColumn(DELETED, F.lit(False)))
+
+
+def merge_statement(target: str, key: Sequence[str], columns: Sequence[str]) -> str:
+    """Applies a `merge_source`. An update would leave a key's repeated stored rows repeated."""
+    names = [f"`{name}`" for name in columns]
+    return (
+        f"MERGE WITH SCHEMA EVOLUTION INTO {target} AS held USING {{rows}} AS incoming "
+        f"ON {same_key(key, 'held', 'incoming')} AND incoming.{DELETED} WHEN MATCHED THEN DELETE "
+        f"WHEN NOT MATCHED AND NOT incoming.{DELETED} THEN INSERT ({', '.join(names)}) "
+        f"VALUES ({', '.join(f'incoming.{name}' for name in names)})"
     )
-    if delete_others:
-        statement += " WHEN NOT MATCHED BY SOURCE THEN DELETE"
-    # A merge reads its source twice, which would otherwise parse Bronze twice.
-    rows.sparkSession.sql(statement, rows=materialize(rows, "merge-source"))
 
 
 @dataclass(frozen=True)
 class DeltaTable:
-    """The two writes of `Table` that the daily batch uses."""
+    """Stands in for a keyed `Table`. It records no batches: a repeated merge changes no row."""
 
+    spark: SparkSession
     path: str
     key: Sequence[str]
 
-    def upsert(self, rows: DataFrame) -> None:
-        merge_into(f"delta.`{self.path}`", rows, self.key, delete_others=False)
+    @property
+    def _name(self) -> str:
+        return f"delta.`{self.path}`"
+
+    @property
+    def exists(self) -> bool:
+        return is_delta(self.spark, self.path)
+
+    @property
+    def version(self) -> int:
+        if not self.exists:
+            return 0
+        return self.spark.sql(f"DESCRIBE HISTORY {self._name} LIMIT 1").first()["version"] + 1
+
+    @property
+    def schema(self) -> StructType:
+        return self.read().schema if self.exists else StructType()
+
+    def has(self, batch: Batch | None) -> bool:
+        return False
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format("delta").load(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        merge_into(f"delta.`{self.path}`", rows, self.key, delete_others=True)
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        return beside(rows, self.read() if self.exists else rows.limit(0), self.key)
 
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DeltaTable:
+        if not self.exists and Folder(self.spark, self.path).visible_names():
+            raise FileExistsError(f"{self.path} holds other data; adopt it into a new location")
+        mode = "overwrite" if self.exists else "errorifexists"
+        rows.write.format("delta").mode(mode).option("mergeSchema", "true").save(self.path)
+        return self
 
-def or_delta(table: Table) -> Table | DeltaTable:
-    """The Delta table at the place of `table`, if there is one."""
-    is_delta = stored_format(table.spark, table.path) == "delta"
-    return DeltaTable(table.path, table.key) if is_delta else table
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, grouped: bool = False
+    ) -> DeltaTable:
+        # A merge reads its source twice, which would otherwise parse Bronze twice.
+        rows = materialize(rows.drop(STORED), "upsert")
+        if not grouped:
+            require_distinct(rows, self.key)
+        source = merge_source(rows)
+        if not self.exists:
+            return self.replace(source.where(~F.col(DELETED)).drop(DELETED))
+        statement = merge_statement(self._name, self.key, rows.drop(DELETED).columns)
+        source.sparkSession.sql(statement, rows=source)
+        return self

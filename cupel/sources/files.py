@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published first. Nothing of this write is visible, so it can be retried."""
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a scan has listed. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def file_paths(rows: DataFrame) -> DataFrame:
+    """The `path`, as a URI, of each file that a scan has listed. They never pass through Python."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    paths = jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
@@ -30,16 +44,16 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._at("")).isFile()
 
-    def names(self) -> list[str]:
-        entries = self._fs.listStatus(self._at("")) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def holds_data(self) -> bool:
-        """Whether it is a file itself, or has entries that Spark's readers would not skip."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+    def visible_names(self, name: str = "") -> list[str]:
+        """The entries that Spark's readers would not skip. A file is its own entry."""
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        return self._fs.getContentSummary(self._at("")).getLength()
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return len(self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or ())
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._at(name))

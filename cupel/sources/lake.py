@@ -7,10 +7,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from cupel.schemas import ORDERS, Topic
-from cupel.sources.datasets import location
+from cupel.session import LAYER_FORMAT, SILVER_PERIOD
+from cupel.sources.datasets import location, read_table
+from cupel.sources.delta import DeltaTable, is_delta
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.table import Table
 
+Layer = Table | DeltaTable
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -39,13 +43,30 @@ class Lake:
     def run_journal(self, run_id: str) -> str:
         return f"{self.work}/runs/{run_id}"
 
+    def message_fates(self, run_id: str) -> str:
+        return f"{self.work}/message_fates/{run_id}"
+
+
+def _layer(spark: SparkSession, path: str, key: str, period: str | None = None) -> Layer:
+    table = Table(spark, path, [key], period)
+    wants_delta = not table.exists and spark.conf.get(LAYER_FORMAT, "parquet") == "delta"
+    return DeltaTable(spark, table.path, [key]) if wants_delta or is_delta(spark, path) else table
+
+
+def silver_table(spark: SparkSession, path: str, topic: Topic = ORDERS) -> Layer:
+    """In the format that it has, or else that which the session asks for."""
+    return _layer(spark, path, topic.key, spark.conf.get(SILVER_PERIOD, "month"))
+
 
-def silver_table(spark: SparkSession, path: str, topic: Topic = ORDERS) -> Table:
-    return Table(spark, path, key=[topic.key], bucketed=True)
+def summary_table(spark: SparkSession, path: str) -> Layer:
+    return _layer(spark, path, "status")
 
 
-def summary_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=["status"])
+def adopt(layer: Layer, source: str) -> None:
+    """Create a layer as a copy of an existing table, which is left as it is."""
+    if layer.exists:
+        raise FileExistsError(f"There already is a table at {layer.path}")
+    layer.replace(read_table(layer.spark, source))
 
 
 def trial_lake(spark: SparkSession, data_dir: str, *starting_from: str) -> Lake:
@@ -58,7 +79,7 @@ def trial_lake(spark: SparkSession, data_dir: str, *starting_from: str) -> Lake:
     if "bronze_events" in starting_from:
         lake = replace(lake, bronze=location(data_dir, "bronze_events"))
     if "stored_orders" in starting_from:
-        silver_table(spark, lake.silver).adopt(location(data_dir, "stored_orders"))
+        adopt(silver_table(spark, lake.silver), location(data_dir, "stored_orders"))
     if "stored_summary" in starting_from:
-        summary_table(spark, lake.gold).adopt(location(data_dir, "stored_summary"))
+        adopt(summary_table(spark, lake.gold), location(data_dir, "stored_summary"))
     return lake

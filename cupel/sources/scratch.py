@@ -9,8 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.session import is_local, settings
-from cupel.sources.table import Table
+from cupel.session import defaults, is_local
 
 # Once a table is written, nothing needs the shuffles that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -42,16 +41,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result has no lineage, outlives any executor, and tells the planner its true size.
     """
     path = scratch_folder(rows.sparkSession, label)
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def published(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` as a new table in scratch space, and return what that table holds."""
-    return Table(rows.sparkSession, scratch_folder(rows.sparkSession, label)).replace(rows).read()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several uses. It keeps its lineage, so lost blocks are recomputed."""

@@ -1,18 +1,15 @@
-"""Parquet tables whose writes become visible at once or not at all.
+"""Plain Parquet folders that jobs can rewrite safely: write first, then switch.
 
-Spark writes every new set of rows to a new folder, and a journal entry then names the folders that
-make up the table. Files are never changed or removed, so a failed job loses nothing and a reader is
-never disturbed.
-
-An upsert writes only the rows that it changes. Readers hide the stored rows of those keys with an
-anti-join until the changes are large enough to be worth folding in. A bucketed table keeps its
-stored rows clustered by key, so that neither reading nor merging shuffles them.
+Spark writes the new rows under `_staged`. One journal entry commits the write, and its files or
+partitions are then renamed into place. What they replace is kept under `_replaced`. So a failed job
+loses nothing, and whoever uses the table next finishes an interrupted switch. Any tool can read the
+folder as Parquet, as it skips the names that start with an underscore.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,23 +18,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cupel.session import shuffle_partitions
-from cupel.sources.files import Folder, Journal
+from cupel.schemas import INGESTED_AT
+from cupel.sources.files import ConcurrentWrite, Folder, Journal, file_count
+from cupel.sources.scratch import materialize, scratch_folder
 
 # Optional columns of the rows given to `Table.upsert`: a deletion, and the row that is replaced.
 DELETED = "_deleted"
 STORED = "_stored"
 
-# Increments are combined beyond this number, and folded into the base beyond both of these sizes.
-MAX_INCREMENTS = 32
-FOLD_AT_SHARE = 0.2
-FOLD_AT_BYTES = 256 * 2**20
+PARTITION = "ingest_period"
+# Each period, with the length of the start of a written time that names it.
+PERIODS = {"year": 4, "month": 7, "day": 10}
 
 
 class SchemaConflict(ValueError):
     """The rows would change the type of a stored column."""
 
 
+class RepeatedKey(ValueError):
+    """An upsert was given several rows for one key."""
+
+
+class DamagedTable(ValueError):
+    """The folder no longer holds the files that were written to it."""
+
+
 class Batch(NamedTuple):
     """One of a writer's numbered deliveries. A table takes each of them only once."""
 
@@ -46,213 +51,166 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Version:
-    """A journal entry. Folders inside the table are named relative to it.
-
-    `base` holds the rows of the last full write, and `increments` what was upserted or appended
-    since, oldest first. `batches` has the number of the last delivery taken from each writer.
-    """
+class _Commit:
+    """The state after a write. `batches` has the last delivery taken from each writer."""
 
+    key: list[str]
+    period: str | None
     number: int = 0
-    operation: str = ""
     schema: dict = field(default_factory=StructType().jsonValue)
-    key: list[str] = field(default_factory=list)
-    bucketed: bool = False
-    base: list[str] = field(default_factory=list)
-    base_buckets: int = 0
-    increments: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    files: int = 0
+    staged: str = ""
+    replaces: list[str] = field(default_factory=list)
+
+
+def same_key(key: Sequence[str], one: str, other: str) -> str:
+    """The SQL condition that two aliased tables agree in `key`, null matching null."""
+    return " AND ".join(f"{one}.`{name}` IS NOT DISTINCT FROM {other}.`{name}`" for name in key)
+
+
+def require_distinct(rows: DataFrame, key: Sequence[str]) -> None:
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").first()
+    if repeated:
+        raise RepeatedKey(f"{repeated[-1]} rows have the key {repeated[:-1]}")
+
+
+def beside(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the `stored` row of each row's non-null key, as the struct `_stored`, or null."""
+    return rows.join(stored.select(*key, F.struct("*").alias(STORED)), list(key), "left")
 
 
 class Table:
     """The table at `path`. It has one writer at a time.
 
-    `key` and `bucketed` describe a table that is yet to be created; an existing one remembers its
-    own. Null keys match each other, except in a bucketed table, which must not be given any.
+    `key` and `period` describe a table that is yet to be created; an existing one remembers its
+    own. With a `period`, it is partitioned by that part of `ingested_at`, and an upsert rewrites
+    only the partitions that it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucketed: bool = False
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), period: str | None = None
     ):
         self.spark = spark
-        # Absolute, since the catalog would take a relative path to lie in its warehouse.
-        self.path = Folder(spark, path).path
-        self._journal = Journal(spark, f"{self.path}/_versions")
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
+        self._journal = Journal(spark, f"{self.path}/_commits")
         number = self._journal.last_number()
-        self.version = self._version(number) if number else Version(key=[*key], bucketed=bucketed)
+        self._last = _Commit(**self._journal.entry(number)) if number else _Commit([*key], period)
         if key and list(key) != self.key:
             raise ValueError(f"{self.path} is keyed by {self.key}, not by {list(key)}")
 
+    @property
+    def version(self) -> int:
+        return self._last.number
+
     @property
     def exists(self) -> bool:
-        return self.version.number > 0
+        return self.version > 0
 
     @property
     def key(self) -> list[str]:
-        return self.version.key
+        return self._last.key
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self.version.schema)
+        return StructType.fromJson(self._last.schema)
+
+    def last_batch(self, writer: str) -> int:
+        return self._last.batches.get(writer, -1)
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.version.batches.get(batch.writer, -1)
+        return batch is not None and batch.number <= self.last_batch(batch.writer)
 
     def read(self) -> DataFrame:
-        self._require_existence()
-        if not self.key:
-            return self._scan(self.version.base + self.version.increments, self.schema)
-        base = self._base()
-        if not self.version.increments:
-            return base
-        untouched = self._unless_changed_after(base, F.lit(0)).select(*self.schema.names)
-        changed = self._latest_changes().where(~F.col(DELETED))
-        return untouched.union(changed.select(*self.schema.names))
+        """The rows as of now. Use them before the next write, which may move their files."""
+        return self._scan().drop(PARTITION)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add the stored row of each row's non-null key, as the struct `_stored`, or null."""
+        """`rows` `beside` the stored ones. Only partitions with their keys are read whole."""
         if not self.exists:
             return rows.withColumn(STORED, F.lit(None).cast(rows.schema))
-        row = F.struct(*self.schema.names)
-        rows = rows.join(self._base().select(*self.key, row.alias(STORED)), self.key, "left")
-        if not self.version.increments:
-            return rows
-        # Two joins rather than one with `read()`, whose union would lose the buckets.
-        changes = self._latest_changes().select(*self.key, DELETED, row.alias("_changed"))
-        deleted = F.col(DELETED)
-        stored = F.when(deleted.isNull(), F.col(STORED)).when(~deleted, F.col("_changed"))
-        joined = rows.join(changes, self.key, "left")
-        return joined.withColumn(STORED, stored).drop(DELETED, "_changed")
-
-    def changes_since(self, number: int) -> DataFrame | None:
-        """The rows written after that version, each with `_deleted` and the `_stored` row it hid.
-
-        None if some write did not record what it replaced; the caller must then read the table.
-        """
-        later = map(self._version, range(number + 1, self.version.number + 1))
-        writes = [version for version in later if version.operation != "compact"]
-        if any(version.operation != "merge" for version in writes):
-            return None
-        schema = self.schema.add(DELETED, "boolean").add(STORED, self.schema)
-        return self._scan([version.increments[-1] for version in writes], schema)
-
-    def adopt(self, parquet: str) -> Table:
-        """Create the table from existing Parquet files, which are neither copied nor changed.
-
-        Those of another `Table` are copied, because they may come to be listed as unused there.
-        """
-        if self.exists:
-            raise FileExistsError(f"There already is a table at {self.path}")
-        if (other := Table(self.spark, parquet)).exists:
-            return self.replace(other.read())
-        schema = self._widened(self.spark.read.parquet(parquet))
-        self._publish("adopt", schema=schema, base=[Folder(self.spark, parquet).path])
-        return self
+        partitions = self._names(self._holding(rows)) if self._last.period else None
+        return beside(rows, self._scan(partitions).drop(PARTITION), self.key)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
         """Make `rows` the whole content, creating the table if need be."""
         if not self.has(batch):
-            self._publish("replace", batch, schema=self._widened(rows), **self._write_base(rows))
+            self._publish(*self._stage(rows), self._folder.visible_names(), batch, kept_files=0)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Table:
-        """Add rows to a table without a key, creating it if need be."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key; upsert into it instead")
+        """Add rows to a table without a key or partitions, creating it if need be."""
+        if self.key or self._last.period:
+            raise ValueError(f"{self.path} has a key or partitions; upsert into it instead")
         if not self.has(batch):
-            self._add_increment("append", batch, self._widened(rows), rows)
+            self._publish(*self._stage(rows), [], batch, self._last.files)
         return self
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> Table:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, grouped: bool = False) -> Table:
         """Let each row replace all stored rows of its key, creating the table if need be.
 
-        `rows` must hold each key once. Where `_deleted` is true, the key is removed instead.
-        Columns that the table lacks are added to it, and are null in untouched rows.
+        Null keys match each other. A repeated key raises `RepeatedKey`; rows that were `grouped` by
+        the key are spared that check. Where `_deleted` is true, the key is removed instead. Columns
+        that the table lacks are added to it, and are null in untouched rows.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
+        if self.has(batch):
+            return self
+        self._widened(rows.drop(DELETED, STORED))
+        if self.exists or not grouped:
+            rows = materialize(rows, "upsert")
+        if not grouped:
+            require_distinct(rows, self.key)
+        fresh = rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
+        fresh = fresh.drop(DELETED, STORED)
         if not self.exists:
-            return self.replace(rows.where(~F.col(DELETED)).drop(DELETED, STORED), batch)
-        if not self.has(batch):
-            self._add_increment(
-                "merge" if STORED in rows.columns else "upsert",
-                batch,
-                self._widened(rows.drop(DELETED, STORED)),
-                rows.withColumn("_version", F.lit(self.version.number + 1).cast("bigint")),
-            )
+            return self.replace(fresh, batch)
+
+        touched = None
+        if self._last.period:
+            touched = self._names(self._holding(rows).union(fresh.select(self._partition())))
+        stored, keys = self._scan(touched).drop(PARTITION), rows.select(*self.key)
+        same = F.expr(same_key(self.key, "stored", "new"))
+        kept = stored.alias("stored").join(keys.alias("new"), same, "anti")
+        merged = kept.unionByName(fresh, allowMissingColumns=True)
+        if touched is None:
+            return self.replace(merged.hint("rebalance"), batch)
+        old = sorted({f"{PARTITION}={name}" for name in touched} & {*self._folder.visible_names()})
+        kept_files = self._last.files - sum(self._folder.count(f"{name}/part-*") for name in old)
+        self._publish(*self._stage(merged), old, batch, kept_files)
         return self
 
-    def compact(self) -> Table:
-        """Rewrite the table as one folder, without changing a row."""
-        self._publish("compact", **self._write_base(self.read().hint("rebalance")))
-        return self
+    def _partition(self, time: str = INGESTED_AT) -> Column:
+        name = F.substring(F.col(time).cast("string"), 1, PERIODS[self._last.period])
+        return F.coalesce(name, F.lit("none")).alias(PARTITION)
+
+    def _holding(self, rows: DataFrame) -> DataFrame:
+        """The partitions of the stored rows that have these keys, by a scan of keys at most."""
+        if STORED in rows.columns:
+            replaced = rows.where(F.isnotnull(STORED))
+            return replaced.select(self._partition(f"{STORED}.{INGESTED_AT}"))
+        same = F.expr(same_key(self.key, "stored", "new"))
+        return self._scan().alias("stored").join(rows.alias("new"), same, "semi").select(PARTITION)
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The table's own folders that neither its last versions nor a running write need."""
-        self._require_existence()
-        oldest = self._version(max(self.version.number - max(keep_versions, 1) + 1, 1))
-        names = Folder(self.spark, f"{self.path}/_data").names()
-        older = {f"_data/{name}" for name in names if int(name.split("-")[0]) <= oldest.number}
-        return sorted(map(self._location, older - {*oldest.base, *oldest.increments}))
+    @staticmethod
+    def _names(partitions: DataFrame) -> list[str]:
+        return [name for (name,) in partitions.distinct().collect()]
 
-    def _require_existence(self) -> None:
+    def _scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.path}")
-
-    def _version(self, number: int) -> Version:
-        return Version(**self._journal.entry(number))
-
-    def _location(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("_data/") else folder
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
-
-    def _base(self) -> DataFrame:
-        if not self.version.base_buckets:
-            return self._scan(self.version.base, self.schema)
-        key = ", ".join(f"`{name}`" for name in self.key)
-        location = self._location(self.version.base[0]).replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_name() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.version.base_buckets} BUCKETS "
-                f"LOCATION '{location}'"
-            )
-            return self.spark.table(name)
-
-    def _changes(self) -> DataFrame:
-        schema = self.schema.add(DELETED, "boolean").add("_version", "long")
-        return self._scan(self.version.increments, schema)
-
-    def _latest_changes(self) -> DataFrame:
-        if len(self.version.increments) == 1:
-            return self._changes()
-        return self._unless_changed_after(self._changes(), F.col("_version"))
-
-    def _unless_changed_after(self, rows: DataFrame, version: Column) -> DataFrame:
-        """An anti-join on keys alone, which a reader's filters and column pruning pass through."""
-        later = [F.col(name).alias(f"_later{name}") for name in (*self.key, "_version")]
-        # Only plain equality lets Spark use the buckets.
-        equal = "=" if self.version.bucketed else "<=>"
-        same_key = [F.expr(f"`{name}` {equal} `_later{name}`") for name in self.key]
-        is_later = F.col("_later_version") > version
-        return rows.join(self._changes().select(*later), [*same_key, is_later], "anti")
-
-    @contextmanager
-    def _catalog_name(self) -> Iterator[str]:
-        """Spark knows buckets only of catalog tables. Dropping an external one keeps its files."""
-        name = f"cupel_{uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._switch()
+        schema = self.schema.add(PARTITION, "string") if self._last.period else self.schema
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        if (found := file_count(rows)) != self._last.files:
+            raise DamagedTable(f"{self.path} has {found} data files instead of {self._last.files}")
+        return rows if partitions is None else rows.where(F.col(PARTITION).isin(partitions))
 
     def _widened(self, rows: DataFrame) -> dict:
         """The schema after writing `rows`. Raises if they must not be written."""
-        if not self.exists and Folder(self.spark, self.path).holds_data():
+        if not self.exists and self._folder.visible_names() and not self._journal.last_number():
             raise FileExistsError(f"{self.path} holds other data; adopt it into a new location")
         schema = self.schema
         for column in rows.schema:
@@ -263,61 +221,50 @@ class Table:
                 raise SchemaConflict(f"{column.name} is {stored} in {self.path}, not {offered}")
         return schema.jsonValue()
 
-    def _write(self, rows: DataFrame, buckets: int = 0) -> str:
-        folder = f"_data/{self.version.number + 1:012d}-{uuid4().hex[:12]}"
-        if not buckets:
-            rows.write.parquet(self._location(folder))
-            return folder
-        writer = rows.repartition(buckets, *self.key).write.format("parquet")
-        with self._catalog_name() as name:
-            writer = writer.bucketBy(buckets, *self.key).sortBy(*self.key)
-            writer.saveAsTable(name, path=self._location(folder))
-        return folder
-
-    def _write_base(self, rows: DataFrame) -> dict:
-        buckets = shuffle_partitions(self.spark) if self.version.bucketed else 0
-        return {"base": [self._write(rows, buckets)], "base_buckets": buckets, "increments": []}
-
-    def _add_increment(
-        self, operation: str, batch: Batch | None, schema: dict, rows: DataFrame
+    def _stage(self, rows: DataFrame) -> tuple[str, dict]:
+        self._switch()
+        name, schema = f"{self.version + 1}-{uuid4().hex[:12]}", self._widened(rows)
+        writer = rows.write
+        if self._last.period:
+            rows = rows.select("*", self._partition()).hint("rebalance", PARTITION)
+            writer = rows.write.partitionBy(PARTITION)
+        writer.parquet(f"{self.path}/_staged/{name}")
+        return name, schema
+
+    def _publish(
+        self, staged: str, schema: dict, replaces: list[str], batch: Batch | None, kept_files: int
     ) -> None:
-        increments = [*self.version.increments, self._write(rows)]
-        self._publish(operation, batch, schema=schema, increments=increments)
-        if self.key and self._worth_folding():
-            self.compact()
-        elif len(increments) > MAX_INCREMENTS:
-            self._combine_increments()
-
-    def _worth_folding(self) -> bool:
-        def size(folders: list[str]) -> int:
-            return sum(Folder(self.spark, self._location(folder)).size() for folder in folders)
-
-        changed = size(self.version.increments)
-        return changed > FOLD_AT_BYTES and changed > FOLD_AT_SHARE * size(self.version.base)
-
-    def _combine_increments(self) -> None:
-        if self.key:
-            self._publish("compact", increments=[self._write(self._latest_changes())])
-        else:
-            rows = self._scan(self.version.increments, self.schema).hint("rebalance")
-            self._publish("compact", base=[*self.version.base, self._write(rows)], increments=[])
-
-    def _publish(self, operation: str, batch: Batch | None = None, **changed) -> None:
-        if batch:
-            changed["batches"] = {**self.version.batches, batch.writer: batch.number}
-        number = self.version.number + 1
-        version = replace(self.version, number=number, operation=operation, **changed)
-        self._journal.add(number, asdict(version))
-        self.version = version
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at `path`: a `Table`, a Delta table (given its connector) or plain Parquet."""
-    table = Table(spark, path)
-    if table.exists:
-        return table.read()
-    return spark.read.format(stored_format(spark, path)).load(path)
-
-
-def stored_format(spark: SparkSession, path: str) -> str:
-    return "delta" if Folder(spark, path).exists("_delta_log") else "parquet"
+        files = "*/part-*" if self._last.period else "part-*"
+        commit = replace(
+            self._last,
+            number=self.version + 1,
+            schema=schema,
+            batches=self._last.batches | dict([batch] if batch else []),
+            files=kept_files + self._folder.count(f"_staged/{staged}/{files}"),
+            staged=staged,
+            replaces=replaces,
+        )
+        self._journal.add(commit.number, asdict(commit))
+        self._last = commit
+        self._switch()
+
+    def _switch(self) -> None:
+        """Make those of the last commit's renames that nobody has made yet."""
+        staged, replaced = f"_staged/{self._last.staged}", f"_replaced/{self._last.staged}"
+        if not self.exists or self._folder.exists(f"{staged}/_switched"):
+            return
+        if self._last.replaces:
+            self._folder.make(replaced)
+        moves = [(name, f"{replaced}/{name}") for name in self._last.replaces]
+        moves += [(f"{staged}/{name}", name) for name in self._folder.visible_names(staged)]
+        for source, target in moves:
+            with suppress(ConcurrentWrite):
+                self._folder.move(source, target)
+            if not self._folder.exists(target):
+                raise OSError(f"Could not move {source} to {target} in {self.path}")
+        self._folder.make(f"{staged}/_switched")
+
+
+def published(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` as a new table in scratch space, and return what that table holds."""
+    return Table(rows.sparkSession, scratch_folder(rows.sparkSession, label)).replace(rows).read()

@@ -6,27 +6,30 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from cupel.functions.times import to_instant
+from cupel.functions.values import holds
+from cupel.logs import report
 from cupel.schemas import INGESTED_AT
-from cupel.sources.datasets import load
-from cupel.sources.replay import Replay
-from cupel.sources.scratch import scratch_folders
-from cupel.streaming.running import append_to_files, follow
+from cupel.sources.datasets import small_frame
+from cupel.sources.scratch import cached
+from cupel.sources.table import Batch, Table
+from cupel.streaming.running import for_each_batch
 
 MEMORY = timedelta(days=1)
 
 
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, before any shuffle.
+def _instant() -> Column:
+    # A new stream's watermark stands at the epoch, which would make a zero timestamp late at once.
+    return F.greatest(to_instant(F.col(INGESTED_AT)), F.timestamp_seconds(F.lit(1)))
 
-    Streaming deduplication has no map-side step, so all copies of a row that a stuck sender keeps
-    repeating would otherwise travel to the one task that owns it.
-    """
+
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before any shuffle."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,21 +39,15 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def first_copies(rows: DataFrame, memory: timedelta) -> DataFrame:
-    """Each distinct row of a stream once.
-
-    Rows more than `memory` behind the newest are forgotten, and dropped if they come that late.
-    """
+def _first_copies(rows: DataFrame, memory: timedelta) -> DataFrame:
+    """Each distinct row once, of those that are less than `memory` behind the newest."""
     # State compares bytes, so doubles are looked up with one spelling of NaN and of zero.
     doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
     canonical = {f"_{name}": F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
     others = [name for name in rows.columns if name not in doubles]
-    # A new stream's watermark stands at the epoch, which would make a zero timestamp late at once.
-    instant = F.greatest(to_instant(F.col(INGESTED_AT)), F.timestamp_seconds(F.lit(1)))
     return (
-        _thin_copies(rows)
-        .withColumns({"_instant": instant, **canonical})
-        .withWatermark("_instant", f"{memory.total_seconds():.0f} seconds")
+        rows.withColumns({"_instant": _instant(), **canonical})
+        .withWatermark("_instant", f"{memory // timedelta(milliseconds=1)} milliseconds")
         .dropDuplicates(["_instant", *others, *canonical])
         .drop("_instant", *canonical)
     )
@@ -59,19 +56,39 @@ def first_copies(rows: DataFrame, memory: timedelta) -> DataFrame:
 def start_dedup(
     records: DataFrame,
     output: str,
+    late: str,
     checkpoint: str,
     memory: timedelta = MEMORY,
+    thin_first: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the first copy of each record to `output`."""
-    return append_to_files(first_copies(records, memory), output, checkpoint, every)
-
-
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop redelivered copies from the order stream, remembering rows for one day only."""
-    orders = load(spark, data_dir, "order_records")
-    output, checkpoint = scratch_folders(spark, "first-copies", "checkpoint")
-    replay = Replay(INGESTED_AT, orders=orders)
-    for _ in replay:
-        follow(start_dedup(replay.stream("orders"), output, checkpoint))
-    return spark.read.schema(orders.schema).parquet(output)
+    """Append the first copy of each record to `output`.
+
+    Rows that are `memory` or more behind the newest of an earlier batch are forgotten. One that
+    arrives so late may or may not be a copy, and is appended to the table `late` instead.
+
+    Streaming deduplication has no map-side step. Where a stuck sender floods the topic with one
+    row, `thin_first` keeps those copies from all going to one task, at the cost of a Python pass.
+    """
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        spark, millis = rows.sparkSession, F.unix_millis(_instant())
+        clock = Table(spark, f"{checkpoint}/clock")
+        newest = clock.read().first()[0] if clock.exists else None
+        is_late = holds(millis <= F.lit(newest) - memory // timedelta(milliseconds=1))
+        is_first, came_late = F.col("_first") & ~is_late, ~F.col("_first") & is_late
+        with cached(rows):
+            # This reads every partition, which the state store needs even for a replayed batch.
+            newest, too_late = rows.agg(
+                F.greatest(F.max(millis), F.lit(newest)), F.count_if(came_late)
+            ).first()
+            Table(spark, output).append(rows.where(is_first).drop("_first"), batch)
+            if too_late:
+                Table(spark, late).append(rows.where(came_late).drop("_first"), batch)
+        clock.replace(small_frame(spark, [(newest,)], "newest_millis long"), batch)
+        report("copies_dropped", batch_id=batch.number, too_late=too_late)
+
+    firsts = _first_copies(_thin_copies(records) if thin_first else records, memory)
+    # The state store drops late rows unseen, so all arrivals come along beside its output.
+    both = firsts.selectExpr("*", "true AS _first").union(records.selectExpr("*", "false"))
+    return for_each_batch(both, apply, checkpoint, every)

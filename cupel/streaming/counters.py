@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.values import percent
 from cupel.quality.checks import RowCheck
-from cupel.quality.suites import ORDER_ROW_CHECKS
-from cupel.schemas import INGESTED_AT
-from cupel.sources.datasets import load
-from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached, scratch_folders
+from cupel.sources.scratch import cached
 from cupel.sources.table import Batch, Table
-from cupel.streaming.running import follow, for_each_batch
+from cupel.streaming.running import for_each_batch
 
 
 def _batch_counters(rows: DataFrame, checks: Sequence[RowCheck], batch: Batch) -> DataFrame:
@@ -58,13 +54,3 @@ def counter_totals(counters: DataFrame) -> DataFrame:
         percent(violations, rows).alias("violation_pct"),
         (violations == 0).alias("passed"),
     )
-
-
-def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the order stream's violations of the Silver row checks, and total them over batches."""
-    sink, counters, checkpoint = scratch_folders(spark, "orders", "counters", "checkpoint")
-    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    orders = replay.stream("orders")
-    for _ in replay:
-        follow(start_counted_copy(orders, ORDER_ROW_CHECKS, sink, counters, checkpoint))
-    return counter_totals(Table(spark, counters).read())

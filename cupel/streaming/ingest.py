@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions import json_fields
 from cupel.functions.values import first_label, utf8_text
-from cupel.operators.payloads import is_object, payload_field, with_payload
-from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS, Kind, Topic
+from cupel.operators.payloads import is_object, message_id, with_ids
+from cupel.schemas import TOPICS, Topic
 from cupel.sources.broker import Broker, MessageFiles
 from cupel.sources.bronze import Bronze
-from cupel.sources.datasets import load, location
-from cupel.sources.replay import Replay
+from cupel.sources.datasets import location
 from cupel.sources.scratch import scratch_folders
 from cupel.streaming.running import append_to_files, follow
 
@@ -50,11 +49,6 @@ def start_ingest(
 def with_reject_reason(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add the `reason` why a broker message is of no use to its topic, or null."""
     text = F.col("value").cast("string")
-    keys = {topic.key: Kind.TEXT for topic in topics}
-    ids = [
-        F.when(F.col("topic") == topic.name, payload_field(topic.key, Kind.TEXT))
-        for topic in topics
-    ]
     reason = first_label(
         {
             "bad_encoding": ~F.is_valid_utf8(text),
@@ -64,8 +58,8 @@ def with_reject_reason(messages: DataFrame, topics: Sequence[Topic]) -> DataFram
         otherwise="missing_key",
     )
     decoded = messages.withColumn("_text", F.try_validate_utf8(text))
-    return with_payload(decoded, F.col("_text"), keys).select(
-        *messages.columns, F.when(F.coalesce(*ids).isNull(), reason).alias("reason")
+    return with_ids(decoded, F.col("_text"), topics).select(
+        *messages.columns, F.when(message_id(topics).isNull(), reason).alias("reason")
     )
 
 
@@ -100,28 +94,3 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = MessageFiles(location(data_dir, "topic_messages"))
     follow(start_ingest(spark, broker, bronze, checkpoint))
     return Bronze(spark, bronze).read()
-
-
-def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest some of the messages, resume for the rest, and run once more to find nothing new."""
-    bronze, checkpoint = scratch_folders(spark, "bronze", "checkpoint")
-    replay = Replay("timestamp", min_slices=2, messages=load(spark, data_dir, "topic_messages"))
-    broker = replay.broker("messages")
-
-    def ingest() -> None:
-        follow(start_ingest(spark, broker, bronze, checkpoint, keep_offsets=True))
-
-    for _ in replay:
-        ingest()
-    ingest()
-    return Bronze(spark, bronze, BRONZE_WITH_OFFSETS).read()
-
-
-def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert corrupt messages of all topics to a dead-letter table; the rest land in Bronze."""
-    bronze, dead_letters, checkpoint = scratch_folders(spark, "bronze", "rejected", "checkpoint")
-    replay = Replay("timestamp", min_slices=2, messages=load(spark, data_dir, "topic_messages"))
-    broker = replay.broker("messages")
-    for _ in replay:
-        follow(*start_screened_ingest(spark, broker, bronze, dead_letters, checkpoint))
-    return spark.read.schema(DEAD_LETTERS).parquet(dead_letters)

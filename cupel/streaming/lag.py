@@ -1,13 +1,16 @@
 """Watching whether the ingest keeps up with the broker.
 
 The monitor is a stream of its own over the broker and over Bronze, so it also notices an ingest
-that has died. It sees each message once, and keeps one row per partition between readings.
+that has died. It reads two narrow columns of each new file, and keeps one row per partition between
+readings. Kafka has no columns to skip, so there `kafka_backlog` compares offsets instead.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.times import moment, seconds_between, utc_now
 from cupel.logs import report
 from cupel.schemas import BRONZE_WITH_OFFSETS, TOPICS
-from cupel.sources.broker import Broker
+from cupel.sources.broker import Broker, Kafka
 from cupel.sources.bronze import Bronze
-from cupel.sources.datasets import load
-from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached, scratch_folders
+from cupel.sources.files import Folder
+from cupel.sources.scratch import cached, scratch_folder
 from cupel.sources.table import Batch, Table
-from cupel.streaming.ingest import start_ingest
-from cupel.streaming.running import follow, for_each_batch
+from cupel.streaming.running import for_each_batch
 
 MAX_LAG_SECONDS = 900
 
@@ -107,22 +108,25 @@ def start_lag_monitor(
     return for_each_batch(produced.union(landed), apply, checkpoint, every)
 
 
-def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report throughput and backlog per partition while an ingest works through a backfill.
+def committed_offsets(spark: SparkSession, checkpoint: str) -> dict[str, int]:
+    """Per `topic/partition`, where the last finished batch of a query on Kafka ended."""
+    folder = Folder(spark, checkpoint)
+    finished = [int(name) for name in folder.visible_names("commits") if name.isdigit()]
+    if not finished:
+        return {}
+    offsets = json.loads(folder.read(f"offsets/{max(finished)}").splitlines()[-1])
+    return {f"{topic}/{part}": end for topic, own in offsets.items() for part, end in own.items()}
 
-    Readings are taken when it has caught up, when more messages are waiting, and at the end.
+
+def kafka_backlog(
+    spark: SparkSession, kafka: Kafka, checkpoint: str, topics: Iterable[str] = tuple(TOPICS)
+) -> dict[str, int]:
+    """How many offsets per `topic/partition` the query at `checkpoint` has yet to finish.
+
+    No message is fetched: a query that starts at the end of the topics records where that is.
     """
-    bronze, ingest_checkpoint = scratch_folders(spark, "bronze", "checkpoint")
-    readings, monitor_checkpoint = scratch_folders(spark, "lag", "checkpoint")
-    replay = Replay("timestamp", min_slices=2, messages=load(spark, data_dir, "topic_messages"))
-    broker = replay.broker("messages")
-
-    def take_reading() -> None:
-        follow(start_lag_monitor(spark, broker, bronze, readings, monitor_checkpoint))
-
-    for number in replay:
-        if number:
-            take_reading()
-        follow(start_ingest(spark, broker, bronze, ingest_checkpoint, keep_offsets=True))
-        take_reading()
-    return Table(spark, readings).read()
+    from_end = replace(kafka, options={**kafka.options, "startingOffsets": "latest"})
+    probe = scratch_folder(spark, "end-offsets")
+    follow(for_each_batch(from_end.subscribe(spark, topics), lambda *_: None, probe))
+    ends, done = committed_offsets(spark, probe), committed_offsets(spark, checkpoint)
+    return {partition: max(end - done.get(partition, 0), 0) for partition, end in ends.items()}

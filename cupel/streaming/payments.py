@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,11 +20,9 @@ from cupel.functions.values import holds, quotient
 from cupel.logs import report
 from cupel.operators.constants import constants
 from cupel.schemas import INGESTED_AT
-from cupel.sources.datasets import load
-from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached, scratch_folders
+from cupel.sources.scratch import cached
 from cupel.sources.table import Batch, Table
-from cupel.streaming.running import follow, for_each_batch
+from cupel.streaming.running import for_each_batch
 
 _EVENT = ["order_id", "payment_id", INGESTED_AT]
 _ORDER = ["order_id", "ordered_at"]
@@ -34,24 +33,47 @@ _MATCH = [*_ORDER, "payment_id", "paid_at"]
 class Timing:
     """A payment counts from `early` before its order up to `deadline` after it.
 
-    Records may arrive up to `lateness` out of order; later ones are counted and left out.
+    Records may arrive up to `lateness` out of order. A stream that trails the other by more than
+    `idle` is taken to be silent, and no longer holds back the orders that are overdue.
     """
 
     early: timedelta = timedelta(minutes=10)
     deadline: timedelta = timedelta(minutes=60)
     lateness: timedelta = timedelta(minutes=10)
+    idle: timedelta = timedelta(minutes=60)
+
+
+class MatchTables(NamedTuple):
+    """Where the results, the events that may still match and those that came too late are kept."""
+
+    output: str
+    open_events: str
+    late: str
 
 
 def _events(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Both streams as one, in which the events without a `payment_id` are orders."""
-    pending = orders.where(F.col("status") == "PENDING").select("order_id", INGESTED_AT)
-    paid = payments.where(F.col("status") == "SUCCESS").select(*_EVENT)
-    return paid.dropna().unionByName(pending.dropna(), allowMissingColumns=True)
+    """Both streams as one, in which the events without a `payment_id` are orders.
+
+    All but pending orders and successful payments lose their ids, and only tell the time.
+    """
+    pending = F.when(F.col("status") == "PENDING", F.col("order_id"))
+    paid = F.when((F.col("status") == "SUCCESS") & F.isnotnull("payment_id"), F.col("order_id"))
+    payment_id = F.when(paid.isNotNull(), F.col("payment_id")).otherwise("")
+    payments = payments.select(paid, payment_id, INGESTED_AT).toDF(*_EVENT)
+    return payments.union(orders.select(pending, F.lit(None), INGESTED_AT))
+
+
+def _distinct(events: DataFrame) -> DataFrame:
+    """Each event once. Of those that only tell the time, each stream's last old and new one."""
+    is_tick, time, is_new = F.isnull("order_id"), F.col(INGESTED_AT), F.col("is_new")
+    groups = events.groupBy(*_EVENT[:2], F.when(~is_tick, time), is_tick & is_new)
+    once = groups.agg(F.max(time).alias(INGESTED_AT), F.every(is_new).alias("is_new"))
+    return once.select(*_EVENT, "is_new")
 
 
 def _orders(events: DataFrame) -> DataFrame:
-    ordered_at = F.col(INGESTED_AT).alias("ordered_at")
-    return events.where(F.isnull("payment_id")).select("order_id", ordered_at, "is_new")
+    orders = events.where(F.isnull("payment_id") & F.isnotnull("order_id"))
+    return orders.select("order_id", F.col(INGESTED_AT).alias("ordered_at"), "is_new")
 
 
 def _matches(events: DataFrame, timing: Timing) -> DataFrame:
@@ -86,20 +108,25 @@ def _unpaid(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _complete_before(among: Column, timing: Timing) -> Column:
-    """Aggregate: how far both streams have surely come. Null until each has brought an event."""
+    """Aggregate: how far both streams have surely come. Null until either has brought a record."""
     is_order, time = F.isnull("payment_id"), F.col(INGESTED_AT)
     ordered, paid = (F.max(F.when(among & side, time)) for side in (is_order, ~is_order))
-    return F.when(ordered < paid, ordered).when(ordered >= paid, paid) - F.lit(timing.lateness)
+    slower = F.when(ordered < paid, ordered).when(ordered >= paid, paid)
+    patience = F.greatest(ordered, paid) - F.lit(timing.idle)
+    return F.greatest(slower, patience) - F.lit(timing.lateness)
 
 
-def _settle(arrived: DataFrame, output: Table, held: Table, timing: Timing, batch: Batch) -> None:
+def _settle(arrived: DataFrame, tables: MatchTables, timing: Timing, batch: Batch) -> None:
     """Append the new matches and the orders whose time is up, then keep what may still match."""
+    output, held, late = (Table(arrived.sparkSession, path) for path in tables)
+    if held.has(batch):
+        return
     time, is_new = F.col(INGESTED_AT), F.col("is_new")
     events = arrived.withColumn("is_new", F.lit(True))
     if held.exists:
         events = events.unionByName(held.read())
 
-    with cached(events.groupBy(*_EVENT).agg(F.every(is_new).alias("is_new"))) as events:
+    with cached(_distinct(events)) as events:
         clocks = [_complete_before(among, timing) for among in (~is_new, F.lit(True))]
         before, now = constants(events, *clocks)
         is_late = holds(is_new & (time < before))
@@ -108,31 +135,32 @@ def _settle(arrived: DataFrame, output: Table, held: Table, timing: Timing, batc
             unpaid = _unpaid(timely.where(time < overdue_before), matches)
             news = matches.where(is_new).select(*_MATCH)
             output.append(news.unionByName(unpaid, allowMissingColumns=True), batch)
+        missed = events.where(is_late & F.isnotnull("order_id")).select(*_EVENT)
+        if too_late := missed.count():
+            late.append(missed, batch)
 
         # A payment stays for as long as it shows that an open order is paid.
         longer = F.when(F.isnull("payment_id"), timedelta(0)).otherwise(timing.early)
         is_closed = is_late | holds(time + longer < overdue_before)
-        seen = Observation()
-        still_open = events.observe(seen, F.count_if(is_late).alias("too_late")).where(~is_closed)
-        held.replace(still_open.withColumn("is_new", F.lit(False)), batch)
-    report("payment_matching", batch_id=batch.number, **seen.get)
+        held.replace(events.where(~is_closed).withColumn("is_new", F.lit(False)), batch)
+    report("payment_matching", batch_id=batch.number, too_late=too_late)
 
 
 def start_order_payments(
     orders: DataFrame,
     payments: DataFrame,
-    output: str,
-    open_events: str,
+    tables: MatchTables,
     checkpoint: str,
     timing: Timing = Timing(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each match to `output` at once, and each unpaid order when its time is up."""
+    """Append each match to the output at once, and each unpaid order when its time is up.
+
+    Every record moves the clock, so orders time out even while all payments fail or none is sent.
+    """
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        held = Table(arrived.sparkSession, open_events)
-        if not held.has(batch):
-            _settle(arrived, Table(arrived.sparkSession, output), held, timing, batch)
+        _settle(arrived, tables, timing, batch)
 
     return for_each_batch(_events(orders, payments), apply, checkpoint, every)
 
@@ -140,21 +168,3 @@ def start_order_payments(
 def waiting_orders(open_events: DataFrame, timing: Timing = Timing()) -> DataFrame:
     """The orders that are neither paid nor overdue yet."""
     return _unpaid(open_events, _matches(open_events, timing))
-
-
-def stream_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match pending orders with successful payments, and surface those unpaid after an hour.
-
-    Orders still waiting when the input ends are returned as unpaid too, but stay open.
-    """
-    output, open_events, checkpoint = scratch_folders(spark, "matches", "open", "checkpoint")
-    replay = Replay(
-        INGESTED_AT,
-        orders=load(spark, data_dir, "order_records").select("order_id", "status", INGESTED_AT),
-        payments=load(spark, data_dir, "payment_records").select(*_EVENT, "status"),
-    )
-    orders, payments = replay.stream("orders"), replay.stream("payments")
-    for _ in replay:
-        follow(start_order_payments(orders, payments, output, open_events, checkpoint))
-    waiting = waiting_orders(Table(spark, open_events).read())
-    return Table(spark, output).read().unionByName(waiting, allowMissingColumns=True)

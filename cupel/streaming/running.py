@@ -25,7 +25,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with stream_settings(spark, checkpoint, keeps_running=bool(every)):
+    with stream_settings(spark, keeps_running=bool(every)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.times import SECONDS_PER_DAY, epoch_seconds, from_instant
-from cupel.functions.values import finite
-from cupel.plans.running_totals import apply_increment, read_totals
-from cupel.schemas import INGESTED_AT
-from cupel.sources.datasets import load
+from cupel.plans.running_totals import apply_increment
 from cupel.sources.lake import silver_table
-from cupel.sources.replay import Replay
-from cupel.sources.scratch import scratch_folders
 from cupel.sources.table import Batch, Table
-from cupel.streaming.running import append_to_files, follow, for_each_batch
-
-HOURLY_SALES = "window_start timestamp_ntz, status string, record_count bigint, total_amount double"
+from cupel.streaming.running import for_each_batch
 
 
 def start_live_totals(
@@ -40,48 +31,3 @@ def start_live_totals(
         apply_increment(silver_table(spark, silver), totals, records, batch)
 
     return for_each_batch(orders, apply, checkpoint, every)
-
-
-def hourly_sales(orders: DataFrame, wait_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Records and amounts per hour of `created_at` and status, each hour once, after the wait.
-
-    A record counts if it arrived within the wait after its event. The others are left out before
-    the watermark, so one wrong clock cannot close hours early; each batch reports their number.
-    """
-    arrival, event = epoch_seconds(F.col(INGESTED_AT)), F.col("created_at")
-    on_time = F.col("order_id").isNotNull() & event.between(arrival - wait_seconds, arrival)
-    return (
-        orders.observe("hourly_sales", (F.count("*") - F.count_if(on_time)).alias("left_out"))
-        .where(on_time)
-        .withColumn("event_time", F.timestamp_seconds(event))
-        .withWatermark("event_time", f"{wait_seconds} seconds")
-        .groupBy(F.window("event_time", "1 hour"), "status")
-        .agg(F.count("*").alias("record_count"), F.sum(finite("amount")).alias("total_amount"))
-        .select(from_instant(F.col("window.start")).alias("window_start"), "*")
-        .drop("window")
-    )
-
-
-def start_hourly_sales(
-    orders: DataFrame, output: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each hour of `hourly_sales` to `output` when it closes."""
-    return append_to_files(hourly_sales(orders), output, checkpoint, every)
-
-
-def stream_gold_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain Gold totals by status from the order stream, each order counting once."""
-    silver, gold, checkpoint = scratch_folders(spark, "silver", "gold", "checkpoint")
-    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records"))
-    for _ in replay:
-        follow(start_live_totals(replay.stream("orders"), silver, gold, checkpoint))
-    return read_totals(Table(spark, gold))
-
-
-def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish hourly order activity by status, each hour once, a day after it ended."""
-    output, checkpoint = scratch_folders(spark, "hourly-sales", "checkpoint")
-    replay = Replay(INGESTED_AT, orders=load(spark, data_dir, "order_records").drop("customer_id"))
-    for _ in replay:
-        follow(start_hourly_sales(replay.stream("orders"), output, checkpoint))
-    return spark.read.schema(HOURLY_SALES).parquet(output)

@@ -8,42 +8,21 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-from cupel.session import is_local
-from cupel.sources.files import Folder
+from cupel.session import defaults
 
-_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _ONE_START_AT_A_TIME = Lock()
 
 
-def _defaults(spark: SparkSession, checkpoint: str, keeps_running: bool) -> dict[str, str]:
-    defaults = {
+@contextmanager
+def stream_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
+    """A query started in this block keeps the settings, and the session is left as it was."""
+    preferred = {
         # State may outgrow the heap. Frequent small batches upload only what they changed.
-        _STATE_STORE: f"{_PACKAGE}.state.RocksDBStateStoreProvider",
+        _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         _CHANGELOG: str(keeps_running).lower(),
     }
-    if is_local(spark):
-        # Every partition commits a store in every batch, and adaptive execution cannot merge them.
-        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    if is_local(spark) and Folder(spark, checkpoint).path.startswith("file:"):
-        # On a local disk, Spark's usual way of renaming a file starts several shell commands.
-        defaults[_FILE_MANAGER] = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-
-
-@contextmanager
-def stream_settings(spark: SparkSession, checkpoint: str, keeps_running: bool) -> Iterator[None]:
-    """A query started in this block keeps the settings, and the session is left as it was."""
-    with _ONE_START_AT_A_TIME:
-        defaults = _defaults(spark, checkpoint, keeps_running)
-        try:
-            for name, value in defaults.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name in defaults:
-                spark.conf.unset(name)
+    with _ONE_START_AT_A_TIME, defaults(spark, preferred):
+        yield

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,11 +11,9 @@ from cupel.operators.sequences import with_history
 from cupel.operators.skew import hot_keys, lookup
 from cupel.plans.inventory import usable_readings
 from cupel.schemas import INGESTED_AT
-from cupel.sources.datasets import load
-from cupel.sources.replay import Replay
-from cupel.sources.scratch import cached, scratch_folders
+from cupel.sources.scratch import cached, materialize
 from cupel.sources.table import STORED, Batch, Table
-from cupel.streaming.running import follow, for_each_batch
+from cupel.streaming.running import for_each_batch
 
 LOW_BELOW = 10
 
@@ -32,7 +30,7 @@ def _last_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def _alerts(readings: DataFrame, known: DataFrame, low_below: int) -> DataFrame:
+def _alerts(readings: DataFrame, known: DataFrame, hot: list[int], low_below: int) -> DataFrame:
     """The readings that cross the limit, going on from each item's `_stored` last reading."""
     steps = with_history(
         readings,
@@ -41,7 +39,7 @@ def _alerts(readings: DataFrame, known: DataFrame, low_below: int) -> DataFrame:
         values={"quantity": F.min("quantity")},
         remember=F.struct(INGESTED_AT, "quantity"),
     )
-    steps = lookup(steps, known, "item_id", hot_keys(readings, "item_id"), spread_by=INGESTED_AT)
+    steps = lookup(steps, known, "item_id", hot, spread_by=INGESTED_AT)
     previous = F.get("history", 0)
     before = F.coalesce(
         F.when(_is_news(previous[INGESTED_AT]), previous["quantity"]), F.col(STORED)["quantity"]
@@ -59,33 +57,32 @@ def start_stock_alerts(
     records: DataFrame,
     alerts: str,
     levels: str,
+    late: str,
     checkpoint: str,
     low_below: int = LOW_BELOW,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append an alert for each reading that takes an item below the limit or back up to it.
 
-    Each item's last reading is kept in the table `levels`, and readings older than it are ignored.
-    Per-key stream state would serve too, but would hand one task all readings of a busy item.
+    Each item's last reading is kept in the table `levels`. A reading that is no newer raises no
+    alert, and is appended to the table `late`. Per-key stream state would serve too, but would hand
+    one task all readings of a busy item.
     """
 
     def apply(readings: DataFrame, batch: Batch) -> None:
         spark = readings.sparkSession
-        state = Table(spark, levels, key=["item_id"], bucketed=True)
-        with cached(readings), cached(state.with_stored(_last_readings(readings))) as items:
-            # Alerts go first: after a crash in between, the replay still finds the old levels.
-            crossings = _alerts(readings, items.select("item_id", STORED), low_below)
-            Table(spark, alerts).append(crossings, batch)
-            state.upsert(items.where(_is_news(F.col(INGESTED_AT))), batch)
+        state = Table(spark, levels, key=["item_id"])
+        if state.has(batch):
+            return
+        with cached(readings):
+            items = materialize(state.with_stored(_last_readings(readings)), "items")
+            known, hot = items.select("item_id", STORED), hot_keys(readings, "item_id")
+            is_news = _is_news(F.col(INGESTED_AT))
+            # The levels go last: after a crash in between, the replay still finds the old ones.
+            Table(spark, alerts).append(_alerts(readings, known, hot, low_below), batch)
+            stale = lookup(readings, known, "item_id", hot, INGESTED_AT).where(~is_news)
+            Table(spark, late).append(stale.drop(STORED), batch)
+            state.upsert(items.where(is_news), batch, grouped=True)
 
     readings = usable_readings(records).select("item_id", INGESTED_AT, "quantity")
     return for_each_batch(readings, apply, checkpoint, every)
-
-
-def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert once when an item runs low and once when it is restocked."""
-    alerts, levels, checkpoint = scratch_folders(spark, "alerts", "levels", "checkpoint")
-    replay = Replay(INGESTED_AT, readings=load(spark, data_dir, "inventory_records"))
-    for _ in replay:
-        follow(start_stock_alerts(replay.stream("readings"), alerts, levels, checkpoint))
-    return Table(spark, alerts).read()

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -94,18 +93,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name)
-            if value is not None:
-                spark.conf.set(name, value)
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files that a reader of the folder sees, relative to it."""
+    files = (file.relative_to(folder) for file in Path(folder).rglob("*.parquet"))
+    return {str(file) for file in files if not file.parts[0].startswith("_")}
+
+
+def crash(*_, **__) -> None:
+    raise ConnectionError("made-up crash")
 
 
 def _sort_key(row: Sequence) -> tuple:

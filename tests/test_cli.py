@@ -7,14 +7,16 @@ from pathlib import Path
 
 import pytest
 
+from cupel import cli
 from cupel.catalog import jobs
 from cupel.cli import main
 from cupel.commands import COMMANDS
 from cupel.logs import LOGGER
 from cupel.schemas import BRONZE, INVENTORY, ORDERS, PAYMENTS, SALES_SUMMARY
-from cupel.session import object_store_settings
-from cupel.sources.table import read_table
-from tests.support import assert_rows, at, landed, order, write_parquet
+from cupel.session import DELTA_SETTINGS, object_store_settings
+from cupel.sources import bronze
+from cupel.sources.datasets import read_table
+from tests.support import assert_rows, at, crash, landed, order, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -34,6 +36,8 @@ def test_from_publishing_to_a_halted_and_resumed_daily_batch(cupel, table, tmp_p
     assert cupel("publish --table ~/orders.parquet --broker ~/broker") == 0
     assert cupel("ingest --broker ~/broker --bronze ~/bronze --checkpoint ~/ingest") == 0
     assert cupel("compact --bronze ~/bronze") == 0
+    assert cupel("archive --bronze ~/bronze --output ~/archive --before 2024-04-01") == 0
+    assert cupel("covered --bronze ~/bronze --output ~/retirable") == 0
 
     daily = "daily --bronze ~/bronze --silver ~/silver --gold ~/gold --work ~/work --run-id one"
     assert cupel(daily) == 1
@@ -51,7 +55,6 @@ def test_existing_layers_are_adopted_aggregated_and_gated(cupel, table, tmp_path
     write_parquet(tmp_path / "summary.parquet", [("GONE", -1.0, 0, at())], SALES_SUMMARY)
     gate = "gate --silver ~/silver --gold ~/gold --check-log ~/log"
     assert cupel("adopt-silver --table ~/orders.parquet --silver ~/silver") == 0
-    assert cupel("rewrite --table ~/silver") == 0
     assert cupel(gate) == 1
     assert cupel("adopt-gold --table ~/summary.parquet --gold ~/gold") == 0
     assert cupel("aggregate --silver ~/silver --gold ~/gold --full-refresh") == 0
@@ -65,7 +68,7 @@ def test_quarantined_orders_are_repaired_unless_they_would_halt_the_gate(cupel,
     write_parquet(tmp_path / "bronze" / "landed.parquet", messages, BRONZE)
     triage = "triage --bronze ~/bronze --output ~/accepted --quarantine ~/bad --checkpoint ~/triage"
     assert cupel(triage) == 0
-    assert cupel("repair --quarantine ~/bad --silver ~/silver") == 0
+    assert cupel("repair --quarantine ~/bad --silver ~/silver --output ~/unsound") == 0
     assert_rows(table("accepted"), [order("tidy", 1.0)])
     assert_rows(table("silver"), [order("quoted", 2.5)])
 
@@ -75,11 +78,11 @@ def test_quarantined_orders_are_repaired_unless_they_would_halt_the_gate(cupel,
     [
         ("refine --topic payments --silver ~/out", "payment_id", ["p"]),
         ("live-totals --by-day --silver ~/silver --gold ~/out", "order_count", [1, 1]),
-        ("hourly-sales --output ~/out", "record_count", [2]),
-        ("drop-copies --output ~/out", "order_id", ["a", "b"]),
+        ("hourly-sales --state ~/open --late ~/late --output ~/out", "record_count", [2]),
+        ("drop-copies --late ~/late --output ~/out", "order_id", ["a", "b"]),
         ("count-violations --output ~/copy --counters ~/out", "row_count", [3] * 6),
-        ("match-payments --state ~/open --output ~/out", "payment_id", ["p"]),
-        ("stock-alerts --low-below 50 --state ~/levels --output ~/out", "alert", ["low"]),
+        ("match-payments --state ~/open --late ~/late --output ~/out", "payment_id", ["p"]),
+        ("stock-alerts --low-below 50 --state ~/in --late ~/old --output ~/out", "alert", ["low"]),
     ],
 )
 def test_streams_read_their_topics_from_bronze(cupel, table, tmp_path, line, column, expected):
@@ -93,6 +96,47 @@ def test_streams_read_their_topics_from_bronze(cupel, table, tmp_path, line, col
     assert_rows(table("out", column), zip(expected))
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "drop-copies",
+        "hourly-sales --state @open",
+        "match-payments --state @open",
+        "stock-alerts --state @levels",
+    ],
+)
+def test_the_batch_size_never_decides_which_rows_survive(cupel, table, tmp_path, monkeypatch, line):
+    for number, day in enumerate([9, 3, 12, 0, 6]):
+        messages = [
+            *landed(*[order(f"o{day}", minute=day * 1_440, day=day)] * 2),
+            *landed(("p", f"o{day}", "PAYPAL", "SUCCESS", 0, at(1, days=day)), topic=PAYMENTS),
+            *landed(("i", None, day % 2 * 50, "Ash", 0, at(days=day)), topic=INVENTORY),
+        ]
+        write_parquet(tmp_path / "bronze" / f"{number}.parquet", messages, BRONZE)
+    for size in (1, 2**30):
+        monkeypatch.setattr(bronze, "BYTES_PER_PARTITION", size)
+        call = f"{line} --bronze ~/bronze --output @out --late @late --checkpoint @checkpoint"
+        assert cupel(call.replace("@", f"~/{size}/")) == 0
+    assert table("1/out").count() == (4 if "hourly" in line else 5)
+    assert_rows(table("1/out"), rows_of(table(f"{2**30}/out")))
+
+
+def test_history_is_backfilled_from_several_tables(cupel, table, tmp_path):
+    for name in ("a", "b"):
+        write_parquet(tmp_path / f"{name}.parquet", [order(name)], ORDERS.schema)
+    days = "--first-day 2024-03-01 --last-day 2024-03-02"
+    assert cupel(f"backfill --tables ~/a.parquet ~/b.parquet --gold ~/history {days}") == 0
+    assert_rows(table("history", "order_count", "new_orders"), [(2, 2), (2, 0)])
+
+
+def test_the_delta_option_sets_the_session_up(monkeypatch):
+    built = {}
+    monkeypatch.setattr(LOGGER, "handlers", [])
+    monkeypatch.setattr(cli, "build_session", lambda _, chosen: crash(built.update(chosen)))
+    assert main(["--delta", "--conf", "spark.sql.extensions=both", "gate"]) == 3
+    assert built == DELTA_SETTINGS | {"spark.sql.extensions": "both"}
+
+
 def test_row_loss_halts_only_beyond_its_limit(cupel, tmp_path):
     for name, rows in (("before", 10), ("after", 9)):
         write_parquet(tmp_path / f"{name}.parquet", [order("a")] * rows, ORDERS.schema)

@@ -10,13 +10,15 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.operators import skew
 from cupel.operators.components import component_roots
 from cupel.operators.latest import latest, latest_with_counts
 from cupel.operators.ranks import median, quantile, value_ranks
 from cupel.operators.sequences import runs, with_history
 from cupel.operators.skew import hot_keys, lookup, split_hot
 from cupel.schemas import ORDERS
-from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, frame, rows_of, settings
+from cupel.session import settings
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, frame, rows_of
 
 STEPS = "key string, time bigint, level bigint"
 
@@ -160,3 +162,10 @@ def test_versions_are_counted_and_no_rows_give_no_rows(spark):
     counted = latest_with_counts(frame(spark, VERSIONS, ORDERS.schema), "order_id")
     assert_rows(counted.select("order_id", "versions"), Counter(row[0] for row in VERSIONS).items())
     assert latest(frame(spark, [], ORDERS.schema), "order_id").isEmpty()
+
+
+def test_a_key_with_too_many_rows_is_hot_whatever_its_share(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.greatest("id", F.lit(59)).alias("key"))
+    assert hot_keys(rows, "key") == []
+    monkeypatch.setattr(skew, "MAX_KEY_ROWS", 50)
+    assert hot_keys(rows, "key") == [rows.select(F.xxhash64("key")).first()[0]]

@@ -4,24 +4,48 @@ from __future__ import annotations
 
 import math
 import random
+import shutil
+from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from cupel.plans import pipeline
+from cupel.plans.backfill import backfill_history
 from cupel.plans.compaction import RowsDiffer, compact_bronze
 from cupel.plans.gold import aggregate, order_day, sales_totals
 from cupel.plans.pipeline import run_daily_batch, run_medallion, set_aside_offenders
-from cupel.plans.running_totals import apply_increment, follow_silver, read_totals
+from cupel.plans.recovery import merge_recovered
+from cupel.plans.retention import archive_expired
+from cupel.plans.running_totals import apply_increment, read_totals
 from cupel.plans.silver import transform
+from cupel.quality.gate import probe, validate
+from cupel.quality.losses import message_fates
+from cupel.quality.suites import SILVER_ORDERS
 from cupel.schemas import BROKER_MESSAGES, BRONZE
 from cupel.sources.broker import MessageFiles
-from cupel.sources.bronze import Bronze
+from cupel.sources.bronze import Bronze, in_use
+from cupel.sources.datasets import load, location, read_table
 from cupel.sources.lake import silver_table
-from cupel.sources.table import Table, read_table
+from cupel.sources.table import Table
 from cupel.streaming.ingest import start_ingest
 from cupel.streaming.running import append_to_files, follow
-from tests.support import INF, NAN, Feed, assert_rows, at, landed, order, orders, rows_of, sent
+from tests.support import (
+    INF,
+    NAN,
+    Feed,
+    assert_rows,
+    at,
+    crash,
+    data_files,
+    frame,
+    landed,
+    order,
+    orders,
+    rows_of,
+    sent,
+)
 
 
 @pytest.fixture
@@ -80,9 +104,6 @@ def test_a_halted_batch_resumes_at_its_gate(spark, lake, bronze, reports):
 
 
 def test_a_crashed_batch_checks_silver_again_before_it_builds_gold(spark, lake, bronze, reports):
-    def crash(*_):
-        raise ConnectionError("made-up crash")
-
     bronze.add(*landed(order("a")))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(pipeline, "aggregate", crash)
@@ -125,12 +146,18 @@ def test_incremental_totals_equal_a_rebuild_and_touch_only_changed_days(spark, l
         for n in chance.sample(range(200), 200)
     ]
     silver, gold = silver_table(spark, lake.silver), Table(spark, lake.gold, ["day", "status"])
+    written, upsert = [], gold.upsert
+
+    def counting(rows, *others, **named):
+        written.append(rows.count())
+        return upsert(rows, *others, **named)
+
+    gold.upsert = counting
     for increment in (records[:100], records[100:], records[:100], [order("late", day=9)]):
         apply_increment(silver, gold, orders(spark, *increment))
 
     assert_rows(read_totals(gold), rows_of(sales_totals(silver.read(), order_day(), "status")))
-    written = [spark.read.parquet(f"{gold.path}/{folder}") for folder in gold.version.increments]
-    assert [rows.count() for rows in written[-2:]] == [0, 1]
+    assert written[-2:] == [0, 1]
 
 
 def test_a_corrected_absurd_amount_leaves_no_residue(spark, lake):
@@ -139,8 +166,8 @@ def test_a_corrected_absurd_amount_leaves_no_residue(spark, lake):
     apply_increment(silver, gold, orders(spark, order("b", 0.2, minute=1)))
     assert rows_of(read_totals(gold)) == [("PENDING", math.fsum([0.1, 0.2]), 2)]
 
-    # A plain upsert does not say what it replaced, so Gold has to start over.
-    follow_silver(silver.upsert(orders(spark, order("b", 3.0, "COMPLETED"))), gold)
+    # Gold has not seen what another job wrote to Silver, so it has to start over.
+    apply_increment(silver.upsert(orders(spark, order("b", 3.0, "COMPLETED"))), gold, orders(spark))
     assert_rows(read_totals(gold), [("PENDING", 0.1, 1), ("COMPLETED", 3.0, 1)])
 
 
@@ -161,12 +188,17 @@ def test_compaction_loses_and_doubles_nothing_while_the_ingest_goes_on(spark, la
     assert compact_bronze(bronze) == (2, 2)
     ingest(files=2)
     assert_rows(bronze.read(), rows * 6)
+    assert len(read_table(spark, lake.bronze).inputFiles()) == 6
     assert compact_bronze(bronze) == (6, 4)
     assert_rows(bronze.read(), rows * 6)
 
     follow(append_to_files(bronze.stream(), str(tmp_path / "copy"), lake.checkpoint("copy")))
     assert_rows(read_table(spark, str(tmp_path / "copy")), rows * 6)
 
+    for (name,) in bronze.covered_files(in_use(bronze.history())).collect():
+        Path(lake.bronze, unquote(name)).unlink()
+    assert_rows(read_table(spark, lake.bronze), rows * 6)
+
 
 def test_readers_never_see_a_compaction_that_lost_rows(spark, lake, monkeypatch):
     topic = Feed(spark, f"{lake.bronze}/topic=orders", BRONZE.removeprefix("topic string, "))
@@ -181,3 +213,112 @@ def test_readers_never_see_a_compaction_that_lost_rows(spark, lake, monkeypatch)
     assert bronze.read().count() == 6
     assert compact_bronze(bronze, target_bytes=size // 2 + 1) == (6, 2)
     assert bronze.read().count() == 6
+
+
+def test_jobs_open_only_the_packed_files(spark, tmp_path):
+    path = location(str(tmp_path), "bronze_events")
+    messages = frame(spark, landed(*[order(f"o{n}") for n in range(9)]), BRONZE)
+    messages.write.option("maxRecordsPerFile", 1).partitionBy("topic").parquet(path)
+    assert compact_bronze(Bronze(spark, path)) == (9, 1)
+    loaded = load(spark, str(tmp_path), "bronze_events")
+    assert (len(loaded.inputFiles()), loaded.count()) == (1, 9)
+
+
+def overwrite_pages(file: Path) -> None:
+    """Made-up damage that leaves the footer whole and no checksum file to give it away."""
+    content = file.read_bytes()
+    file.write_bytes(content[:4] + bytes(len(content) // 2) + content[4 + len(content) // 2 :])
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(
+    "damage", [lambda file: shutil.rmtree(file.parent), Path.unlink, overwrite_pages]
+)
+def test_a_damaged_silver_fails_its_gate_and_gold_stays(spark, lake, bronze, monkeypatch, damage):
+    bronze.add(*landed(*[order(f"o{n}", minute=n * 60) for n in range(1_000)]))
+    assert not run_daily_batch(spark, lake, "monday", max_loss_pct=None).halted
+    damage(Path(lake.silver, min(data_files(lake.silver))))
+
+    for examine in (probe, validate):
+        (result,) = examine(spark, SILVER_ORDERS, lake.silver).results
+        assert (result.check_name, result.passed) == ("silver_orders_readable", False)
+    monkeypatch.setattr(pipeline, "transform", lambda *_: None)
+    assert states(run_daily_batch(spark, lake, "tuesday", max_loss_pct=None))[1] == "failed"
+    assert totals(spark, lake) == [("PENDING", 10_000.0, 1_000)]
+
+
+@pytest.mark.parametrize("broken, halted", [(1, False), (19, True)])
+def test_the_daily_batch_halts_beyond_5_percent_loss(spark, lake, bronze, reports, broken, halted):
+    repeats = [order("a", minute=n // 2) for n in range(19)]
+    other_topic = [("payments", None, "{}", at())] * 500
+    bronze.add(*landed(*repeats), *[("orders", None, "{", at(days=1))] * broken, *other_topic)
+    assert run_daily_batch(spark, lake, "monday").halted == halted != Path(lake.gold).exists()
+    assert len(reports("check")) == (9 if halted else 16)
+    assert_rows(
+        [tuple(facts.values()) for facts in reports("message_loss")],
+        [
+            (at().date(), 19, 1, 18, 0, 0.0, 5.0, True, "WARN"),
+            (at(days=1).date(), broken, 0, 0, broken, 100.0, 5.0, False, "WARN"),
+            (None, 19 + broken, 1, 18, broken, 50.0 if halted else 5.0, 5.0, not halted, "ERROR"),
+        ],
+    )
+
+
+def test_a_latest_message_that_silver_lacks_is_lost(spark):
+    records = orders(spark, order("a"), order("a", minute=1), order("b"), order("c"))
+    fates = message_fates(records, orders(spark, order("a"), order("c"), order("z")), "order_id")
+    assert_rows(fates, [(at().date(), 4, 1, 1, 2)])
+
+
+def test_repaired_orders_merge_once_and_unsound_ones_displace_nothing(spark, lake):
+    silver_table(spark, lake.silver).upsert(orders(spark, order("tie", 9.0), order("b", minute=5)))
+    quoted = [order("tie", "1"), order("b", "2"), order("c", "0"), order("c", "-4", minute=9)]
+    for _ in range(2):
+        merged = merge_recovered(frame(spark, landed(*quoted) * 2, BRONZE), lake.silver, lake.work)
+        assert_rows(merged.read(), [order("tie", 1.0), order("b", minute=5), order("c", 0.0)])
+        assert_rows(read_table(spark, lake.work).select("order_id", "amount"), [("c", -4.0)])
+
+
+def test_a_backfill_explains_each_day_and_leaves_other_days_alone(spark, lake):
+    def day(number: int) -> date:
+        return at(days=number).date()
+
+    versions = orders(
+        spark,
+        order("old", 1e300, minute=-9_999),
+        order("old", 0.5, None, minute=1_440),
+        *(order("new", amount, status) for amount, status in ((2.0, "DRAFT"), (NAN, "PENDING"))),
+        order("new", 3.0, "DONE", minute=2 * 1_440 - 0.001),
+    )
+    backfill_history(versions, lake.gold, day(0), day(1))
+    expected = [
+        (day(0), "PENDING", 1e300, 2, 1, 0, 0),
+        (day(1), "PENDING", None, 0, 0, 0, 2),
+        *((day(n), None, 0.5, 1, 0, 2 - n, 0) for n in (1, 2)),
+        *((day(n), "DONE", 3.0, 1, 0, 2 - n, 0) for n in (1, 2)),
+    ]
+    assert_rows(backfill_history(versions, lake.gold, day(1), day(2)).read(), expected)
+
+
+@pytest.mark.parametrize("crash_after_archiving", [False, True])
+def test_archiving_loses_and_doubles_nothing(spark, lake, crash_after_archiving):
+    def land(*messages: tuple) -> None:
+        frame(spark, messages, BRONZE).write.parquet(lake.bronze, "append", "topic")
+
+    def interrupted(*arguments, append=Table.append):
+        crash(crash_after_archiving and append(*arguments))
+
+    bronze, cutoff = Bronze(spark, lake.bronze), at(10)
+    expired = [*landed(order("a"), order("a")), ("orders", None, None, at(9))]
+    ties = landed(order("a", 1.0, minute=5), order("a", 2.0, minute=5))
+    kept = [*ties, ("orders", "k", "{", cutoff), ("other", None, "{", at())]
+    land(*expired, *kept, *landed(order("b")))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", interrupted)
+        archive_expired(bronze, lake.work, cutoff)
+    assert bronze.read().count() == 8
+
+    land(*landed(order("b", minute=99)))
+    for _ in range(2):
+        assert_rows(archive_expired(bronze, lake.work, cutoff).read(), expired + landed(order("b")))
+        assert_rows(read_table(spark, lake.bronze), kept + landed(order("b", minute=99)))

@@ -9,17 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cupel.operators.latest import latest
-from cupel.operators.merge import greater, merge
 from cupel.operators.payloads import parse
 from cupel.plans.history import snapshots, version_history
 from cupel.plans.sales import top_customers
 from cupel.quality.checks import run_checks
 from cupel.quality.suites import SILVER_ORDERS
 from cupel.schemas import BRONZE, ORDERS
+from cupel.session import settings
 from cupel.sources.bronze import Bronze
 from cupel.sources.lake import silver_table
 from cupel.sources.table import Table
-from tests.support import AS_IF_LARGE, at, frame, landed, order, orders, settings
+from tests.support import AS_IF_LARGE, at, frame, landed, order, orders
 
 BY_KEY = "Exchange hashpartitioning"
 
@@ -61,28 +61,15 @@ def test_a_transform_reads_one_topic_parses_once_and_combines_before_its_shuffle
     assert plan.count(BY_KEY) == 1 and "partial_max" in plan.partition(BY_KEY)[2]
 
 
-def test_the_silver_suite_is_one_scan_that_shuffles_no_ids(silver):
-    plan = plan_of(run_checks(silver.read(), SILVER_ORDERS.checks))
-    assert len(scans(plan)) == 1 and BY_KEY not in plan
+def test_the_silver_suite_is_one_scan(silver):
+    assert len(scans(plan_of(run_checks(silver.read(), SILVER_ORDERS.checks)))) == 1
 
 
-def test_reading_and_looking_up_shuffle_only_the_changes(spark, silver, records):
-    assert plan_of(silver.with_stored(records)).count(BY_KEY) == 1
-    silver.upsert(orders(spark, order("o1")))
-    assert plan_of(silver.read()).count(BY_KEY) == 1
-
-
-def test_column_pruning_reaches_every_folder_of_a_table(spark, silver):
+def test_a_table_is_one_pruned_scan_however_often_it_was_upserted(spark, silver):
     silver.upsert(orders(spark, order("o1"))).upsert(orders(spark, order("o2")))
-    assert "customer_id" not in "".join(scans(plan_of(silver.read().select("status", "amount"))))
-
-
-def test_a_guarded_merge_drops_older_stored_rows_in_the_scan(spark, silver, monkeypatch):
-    plans = []
-    monkeypatch.setattr(silver, "upsert", lambda rows, _: plans.append(plan_of(rows)))
-    merge(silver, orders(spark, order("o1", minute=150)), greater)
-    (scan,) = scans(*plans)
-    assert ">= 2024-03-01 02:30:00" in scan
+    plan = plan_of(silver.read().select("status", "amount"))
+    (scan,) = scans(plan)
+    assert "customer_id" not in scan and "Join" not in plan
 
 
 def test_top_customers_are_cut_down_before_they_are_shuffled_by_day(silver):

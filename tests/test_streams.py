@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import timedelta, timezone
 from pathlib import Path
@@ -11,34 +12,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cupel.quality.checks import InRange, NotNull
-from cupel.schemas import BROKER_MESSAGES, BRONZE, INGESTED_AT, INVENTORY, ORDERS, PAYMENTS
-from cupel.sources import replay as replays
+from cupel.schemas import BROKER_MESSAGES, BRONZE, INVENTORY, ORDERS, PAYMENTS
+from cupel.session import settings
 from cupel.sources.broker import Kafka, MessageFiles, from_kafka_columns, offsets_behind
 from cupel.sources.bronze import Bronze
-from cupel.sources.table import Table, read_table
+from cupel.sources.datasets import read_table
+from cupel.sources.table import Table
 from cupel.streaming.copies import start_dedup
 from cupel.streaming.counters import counter_totals, start_counted_copy
+from cupel.streaming.hourly import HourlyTables, correct_hours, start_hourly_sales
 from cupel.streaming.ingest import start_ingest, start_screened_ingest
-from cupel.streaming.lag import stream_consumer_lag
-from cupel.streaming.payments import Timing, start_order_payments, waiting_orders
+from cupel.streaming.lag import committed_offsets, start_lag_monitor
+from cupel.streaming.payments import MatchTables, Timing, start_order_payments, waiting_orders
 from cupel.streaming.running import follow, for_each_batch
-from cupel.streaming.sales import start_hourly_sales, start_live_totals
+from cupel.streaming.sales import start_live_totals
 from cupel.streaming.settings import stream_settings
 from cupel.streaming.silver import start_quarantine, start_silver
 from cupel.streaming.stock import start_stock_alerts
-from tests.support import (
-    NAN,
-    Feed,
-    assert_rows,
-    at,
-    frame,
-    landed,
-    order,
-    orders,
-    rows_of,
-    settings,
-    write_data_set,
-)
+from tests.support import NAN, Feed, assert_rows, at, crash, frame, landed, order, rows_of
 
 
 @pytest.fixture
@@ -51,6 +42,11 @@ def checkpoint(tmp_path) -> str:
     return str(tmp_path / "checkpoint")
 
 
+@pytest.fixture
+def late(tmp_path) -> str:
+    return str(tmp_path / "late")
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -82,6 +78,16 @@ def test_each_message_lands_once_and_unfinished_files_stay_hidden(spark, feed, o
     assert_rows(Bronze(spark, output).read(), expected)
 
 
+def test_a_file_restored_with_an_old_date_still_lands(spark, feed, output, checkpoint):
+    broker = feed(BROKER_MESSAGES)
+    for offset in (1, 2):
+        broker.add(("orders", 0, offset, None, b"{}", at()))
+        if offset == 2:
+            os.utime(Path(broker.path, "2.parquet"), (1, 1))
+        follow(start_ingest(spark, MessageFiles(broker.path), output, checkpoint))
+    assert Bronze(spark, output).read().count() == 2
+
+
 def test_with_an_interval_the_ingest_runs_until_stopped(spark, feed, output, checkpoint):
     broker = feed(BROKER_MESSAGES)
     query = start_ingest(spark, MessageFiles(broker.path), output, checkpoint, every="0.1 seconds")
@@ -103,11 +109,11 @@ def test_a_failed_batch_reaches_the_caller(feed, checkpoint):
         follow(for_each_batch(feed(ORDERS.schema).add(order("a")).stream(), fail, checkpoint))
 
 
-def test_stream_settings_yield_to_the_sessions_and_leave_no_trace(spark, checkpoint):
+def test_stream_settings_yield_to_the_sessions_and_leave_no_trace(spark):
     store, before = "spark.sql.streaming.stateStore.providerClass", spark.conf.getAll
-    with stream_settings(spark, checkpoint, keeps_running=True):
+    with stream_settings(spark, keeps_running=True):
         assert "RocksDB" in spark.conf.get(store)
-    with settings(spark, {store: "their.Store"}), stream_settings(spark, checkpoint, True):
+    with settings(spark, {store: "their.Store"}), stream_settings(spark, True):
         assert spark.conf.get(store) == "their.Store"
     assert spark.conf.getAll == before
 
@@ -150,23 +156,29 @@ def test_a_rerun_of_the_quarantine_adds_no_rows(spark, feed, lake, output, check
     assert_rows(read_table(spark, lake.rejected_messages).select("reason"), [("non_finite",)] * 2)
 
 
+@pytest.mark.parametrize("thin_first", [False, True])
 def test_copies_are_dropped_across_restarts_and_then_forgotten(
-    spark, feed, output, checkpoint, reports
+    spark, feed, output, late, checkpoint, reports, thin_first
 ):
     records = feed(ORDERS.schema)
     first = [order("a", NAN), order("a", 0.0), order(None, None, None)]
     later = [order("a", NAN, minute=1), order("b", minute=3_000)]
-    for delivery in (first * 2, [*first, order("a", -0.0), order("a", -NAN), *later], later[1:]):
-        follow(start_dedup(records.add(*delivery).stream(), output, checkpoint))
-    assert_rows(read_table(spark, output), first + later)
-    assert reports("stream_batch")[-1]["state_rows"] == 1
+    forgotten, remembered = order("c", minute=1_560), order("c", minute=1_560.001)
+    again = [*first, order("a", -0.0), order("a", -NAN)]
+    for delivery in (first * 2, again + later, [later[1], forgotten, remembered]):
+        stream = records.add(*delivery).stream()
+        follow(start_dedup(stream, output, late, checkpoint, thin_first=thin_first))
+        crash_before_last_commit(checkpoint)
+    assert_rows(read_table(spark, output), [*first, *later, remembered])
+    assert_rows(read_table(spark, late), [forgotten])
+    assert reports("stream_batch")[-1]["state_rows"] == 2
 
 
-def test_state_carries_over_between_draining_and_running_on(spark, feed, output, checkpoint):
+def test_state_carries_over_between_draining_and_running_on(spark, feed, output, late, checkpoint):
     records, delivered = feed(ORDERS.schema), []
     for name, every in (("a", None), ("b", "0.1 seconds"), ("c", None)):
         delivered.append(order(name))
-        query = start_dedup(records.add(*delivered).stream(), output, checkpoint, every=every)
+        query = start_dedup(records.add(*delivered).stream(), output, late, checkpoint, every=every)
         try:
             query.processAllAvailable()
         finally:
@@ -174,18 +186,27 @@ def test_state_carries_over_between_draining_and_running_on(spark, feed, output,
     assert_rows(read_table(spark, output), delivered)
 
 
-def test_an_hour_is_published_once_a_day_after_its_end(spark, feed, output, checkpoint, reports):
-    records = feed(ORDERS.schema)
+def test_an_hour_is_published_once_and_corrected_by_what_it_left_out(
+    spark, feed, lake, output, late, checkpoint, reports
+):
+    records, tables = feed(ORDERS.schema), HourlyTables(output, lake.work, late)
 
     def deliver(*delivery: tuple) -> list[tuple]:
-        follow(start_hourly_sales(records.add(*delivery).stream(), output, checkpoint))
+        follow(start_hourly_sales(records.add(*delivery).stream(), tables, checkpoint))
+        crash_before_last_commit(checkpoint)
         return rows_of(read_table(spark, output))
 
     assert deliver(order("a", 1.0), order("wrong clock", day=400)) == []
     just_in_time, too_late = order("b", 2.0, minute=1_440), order("c", 4.0, minute=1_440.001)
     closing = order("d", minute=2 * 1_440, day=2)
     assert deliver(just_in_time, too_late, closing) == [(at(), "PENDING", 2, 3.0)]
-    assert [batch["hourly_sales"]["left_out"] for batch in reports("stream_batch")] == [1, 1]
+    assert deliver(order("straggler", 8.0)) == [(at(), "PENDING", 2, 3.0)]
+    assert [batch["left_out"] for batch in reports("hourly_sales")] == [1, 1, 1]
+    reasons = {"wrong clock": "unusable", "c": "late", "straggler": "missed_its_hour"}
+    assert_rows(read_table(spark, late).select("order_id", "reason"), reasons.items())
+    for _ in range(2):
+        corrected = correct_hours(spark, tables, lake.gold)
+        assert_rows(corrected.read(), [(at(), "PENDING", 4, 15.0, 1, 4.0)])
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, feed, lake, output, checkpoint):
@@ -212,20 +233,28 @@ def test_a_changed_order_leaves_its_old_total(spark, feed, lake, checkpoint):
 
 
 @pytest.fixture
-def match(feed, lake, output, checkpoint):
+def match(feed, lake, output, late, checkpoint):
     """Delivers orders and payments, each as an order id and a minute, and runs the matching."""
     placed, paid = feed(ORDERS.schema, "orders"), feed(PAYMENTS.schema, "payments")
+    tables, timing = MatchTables(output, lake.work, late), Timing(lateness=timedelta(minutes=1))
 
-    def deliver(new_orders: dict[str, float], *payments: tuple[str, float]) -> None:
+    def deliver(new_orders: dict[str, float], *payments: tuple, status: str = "SUCCESS") -> None:
         placed.add(*[order(name, minute=minute) for name, minute in new_orders.items()] * 2)
-        paid.add(*[("p", name, "PAYPAL", "SUCCESS", 0, at(minute)) for name, minute in payments])
-        streams, timing = (placed.stream(), paid.stream()), Timing(lateness=timedelta(minutes=1))
-        follow(start_order_payments(*streams, output, lake.work, checkpoint, timing))
+        paid.add(*[("p", name, "PAYPAL", status, 0, at(minute)) for name, minute in payments])
+        follow(start_order_payments(placed.stream(), paid.stream(), tables, checkpoint, timing))
 
     return deliver
 
 
-def test_orders_are_matched_or_time_out_or_keep_waiting(spark, match, lake, output, reports):
+@pytest.mark.parametrize("failures, minute", [(1, 62), (0, 122)], ids=["failing", "silent"])
+def test_orders_time_out_while_no_payment_succeeds(spark, match, lake, output, failures, minute):
+    for name, now in (("a", 0), ("b", minute - 2), ("c", minute)):
+        match({name: now}, *[(name, now)] * failures, status="FAILED")
+        assert_rows(read_table(spark, output), [("a", at(0), None, None)] * (name == "c"))
+    assert_rows(read_table(spark, lake.work).select("order_id").dropna(), [("b",), ("c",)])
+
+
+def test_orders_are_matched_or_time_out_or_keep_waiting(spark, match, lake, output, late, reports):
     match({"a": 0, "unpaid": 0}, ("a", -10.001), ("a", -10), ("a", -10))
     match({"waiting": 200, "b": 200}, ("a", 60), ("a", 60.001), ("b", 200))
     written = [
@@ -236,18 +265,16 @@ def test_orders_are_matched_or_time_out_or_keep_waiting(spark, match, lake, outp
     ]
     assert_rows(read_table(spark, output), written)
     open_events = read_table(spark, lake.work)
-    assert_rows(open_events.select("order_id"), [("waiting",), ("b",), ("b",)])
+    assert_rows(open_events.select("order_id").dropna(), [("waiting",), ("b",), ("b",)])
     assert_rows(waiting_orders(open_events), [("waiting", at(200))])
 
     match({"a": 0, "b": 200}, ("b", 200), ("waiting", 260))
     assert_rows(read_table(spark, output), [*written, ("waiting", at(200), "p", at(260))])
     assert [facts["too_late"] for facts in reports("payment_matching")] == [0, 0, 1]
+    assert_rows(read_table(spark, late), [("a", None, at(0))])
 
 
 def test_an_order_paid_in_advance_is_not_called_unpaid_even_after_a_crash(spark, match, output):
-    def crash(*_):
-        raise ConnectionError("made-up crash")
-
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Table, "replace", crash)
         match({"early": 0, "b": 61}, ("early", -10), ("b", 61))
@@ -256,25 +283,31 @@ def test_an_order_paid_in_advance_is_not_called_unpaid_even_after_a_crash(spark,
     assert_rows(read_table(spark, output).select("order_id", "paid_at"), expected)
 
 
-def test_stock_alerts_alternate_across_restarts(spark, feed, lake, output, checkpoint):
+def test_stock_alerts_alternate_across_restarts(spark, feed, lake, output, late, checkpoint):
     readings = feed(INVENTORY.schema)
     too_late = (5, 80)
     for delivery in ([(0, 50), (10, 9), (10, 70)], [too_late, (20, 0), (30, 10)], [(99_999, 9)]):
         crash_before_last_commit(checkpoint)
         readings.add(*[("i", None, quantity, None, 0, at(minute)) for minute, quantity in delivery])
-        follow(start_stock_alerts(readings.stream(), output, lake.work, checkpoint))
+        follow(start_stock_alerts(readings.stream(), output, lake.work, late, checkpoint))
     expected = [(at(10), "low", 9), (at(30), "restocked", 10), (at(99_999), "low", 9)]
     assert_rows(read_table(spark, output).drop("item_id"), expected)
+    assert_rows(read_table(spark, late), [("i", at(5), 80)])
 
 
-def test_the_lag_monitor_alerts_while_messages_wait(spark, tmp_path, reports):
+def test_the_lag_monitor_alerts_while_messages_wait(spark, feed, lake, output, checkpoint, reports):
     minutes = {("orders", 0): [0, 1, 2, 30, 62], ("payments", 3): [3, 4], ("inventory", 1): [70]}
-    messages = [
-        (*partition, minute, None, None, at(minute))
-        for partition, times in minutes.items()
-        for minute in times
-    ]
-    readings = stream_consumer_lag(spark, write_data_set(tmp_path, topic_messages=messages))
+    messages = [(*own, n, None, None, at(n)) for own, times in minutes.items() for n in times]
+    files = feed(BROKER_MESSAGES)
+    places = spark, MessageFiles(files.path), lake.bronze
+    for late in (False, True):
+        files.add(*[message for message in messages if (message[-1] > at(3)) == late])
+        if late:
+            follow(start_lag_monitor(*places, output, checkpoint))
+        follow(start_ingest(*places, lake.checkpoint("ingest"), keep_offsets=True))
+        follow(start_lag_monitor(*places, output, checkpoint))
+
+    readings = read_table(spark, output)
     waiting = readings.where("reading = 1").select("topic", "backlog", "lag_seconds", "behind")
     expected = [("orders", 2, 3600.0, True), ("payments", 1, 60.0, False)]
     assert_rows(waiting, [*expected, ("inventory", 1, None, True)])
@@ -283,17 +316,6 @@ def test_the_lag_monitor_alerts_while_messages_wait(spark, tmp_path, reports):
     assert [facts["partitions_behind"] for facts in reports("consumer_lag")] == [0, 2, 0]
 
 
-def test_a_large_replay_gets_more_slices_and_keeps_equal_times_together(spark, monkeypatch):
-    monkeypatch.setattr(replays, "ROWS_PER_PARTITION", 10)
-    records = [order(f"o{n}", minute=7 if n % 3 else -n) for n in range(360)]
-    replay = replays.Replay(INGESTED_AT, orders=orders(spark, *records))
-    slices = [rows_of(replay.slice("orders", number)) for number in replay]
-    assert len(slices) == 5
-    assert_rows(sum(slices, []), records)
-    times = [time for rows in slices for time in sorted({row[-1] for row in rows})]
-    assert times == sorted(set(times))
-
-
 def test_kafka_records_become_broker_messages(spark):
     record = (b"k", b"v", "orders", 2, 7, at(5).replace(tzinfo=timezone.utc), 0)
     schema = (
@@ -319,3 +341,13 @@ def test_the_backlog_is_read_from_kafkas_progress():
     }
     files = {"description": "FileStreamSource[lake]", "endOffset": {"logOffset": 1}}
     assert offsets_behind([kafka, files]) == {"orders/0": 60, "orders/1": 0, "orders/2": 3}
+
+
+def test_only_finished_batches_count_as_committed(spark, checkpoint):
+    assert committed_offsets(spark, checkpoint) == {}
+    # A made-up checkpoint of a query on Kafka, whose batch 11 has not finished.
+    files = {f"offsets/{n}": f'v1\n{{}}\n{{"orders":{{"0":{n},"1":7}}}}' for n in (9, 10, 11)}
+    for name, content in (files | {"commits/9": "", "commits/10": ""}).items():
+        Path(checkpoint, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(checkpoint, name).write_text(content)
+    assert committed_offsets(spark, checkpoint) == {"orders/0": 10, "orders/1": 7}

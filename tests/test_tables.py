@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cupel.operators.merge import greater, merge, merge_tracked, not_older
-from cupel.sources import table as tables
-from cupel.sources.delta import DeltaTable, merge_into, or_delta
-from cupel.sources.files import ConcurrentWrite, Journal
-from cupel.sources.lake import silver_table
+from cupel.operators.merge import greater, merge, not_older
+from cupel.session import LAYER_FORMAT, SILVER_PERIOD, settings
+from cupel.sources.datasets import read_table
+from cupel.sources.delta import DeltaTable, merge_source, merge_statement
+from cupel.sources.files import ConcurrentWrite, Folder, Journal
+from cupel.sources.lake import adopt, silver_table, summary_table
 from cupel.sources.scratch import materialize
-from cupel.sources.table import DELETED, STORED, Batch, SchemaConflict, Table, read_table
-from tests.support import assert_rows, frame, order, orders, write_parquet
+from cupel.sources.table import (
+    DELETED,
+    PARTITION,
+    STORED,
+    Batch,
+    RepeatedKey,
+    SchemaConflict,
+    Table,
+)
+from tests.support import assert_rows, at, crash, data_files, frame, order, orders, write_parquet
 
 ITEMS = "key string, amount bigint"
+MONTH = 31 * 1_440
 
 
 def items(spark, *rows):
@@ -28,54 +40,72 @@ def removals(spark, *keys):
     return items(spark, *[(key, None) for key in keys]).withColumn(DELETED, F.lit(True))
 
 
-@pytest.fixture(params=[False, True], ids=["plain", "bucketed"])
+def dated(rows):
+    """Each row ingested `amount` years after the year 2000, so that a change moves it."""
+    years = F.make_interval(F.col("amount").try_cast("int"))
+    return rows.withColumn("ingested_at", F.lit("2000-01-01").cast("timestamp_ntz") + years)
+
+
+def contents(table):
+    return table.read().drop("ingested_at")
+
+
+@pytest.fixture(params=[None, "year"], ids=["whole", "partitioned"])
 def table(request, spark, tmp_path):
-    absent = Table(spark, str(tmp_path / "it's a table"), key=["key"], bucketed=request.param)
-    return absent.upsert(items(spark, ("a", 1), ("b", 2), ("kept", 0)))
+    absent = Table(spark, str(tmp_path / "it's a table"), key=["key"], period=request.param)
+    return absent.upsert(dated(items(spark, ("a", 1), ("b", 2), ("kept", 0))))
 
 
-def test_upserts_replace_insert_and_delete(spark, table):
-    table.upsert(items(spark, ("b", None), ("c", 3)))
-    table.upsert(removals(spark, "a", "c"))
-    table.upsert(items(spark, ("c", 4)))
+def test_upserts_replace_insert_and_delete_in_plain_parquet(spark, table):
+    table.upsert(dated(items(spark, ("b", None), ("c", 3))))
+    table.upsert(dated(removals(spark, "a", "c")))
+    table.upsert(dated(items(spark, ("c", 4)))).upsert(dated(items(spark)))
     expected = [("b", None), ("c", 4), ("kept", 0)]
-    assert_rows(read_table(spark, table.path), expected)
+    assert_rows(contents(table), expected)
+    assert_rows(spark.read.parquet(table.path).select("key", "amount"), expected)
 
     found = table.with_stored(frame(spark, zip(["a", "b", "c", "kept", "new"]), "key string"))
-    assert_rows(found.select(f"{STORED}.*"), [*expected, (None, None), (None, None)])
-    assert_rows(table.compact().read(), expected)
+    assert_rows(found.select(f"{STORED}.key", f"{STORED}.amount"), [*expected, *[(None, None)] * 2])
+    assert_rows(contents(table.upsert(dated(removals(spark, "b", "c", "kept")))), [])
 
 
-def test_a_failed_write_loses_nothing_and_a_reader_is_not_disturbed(spark, table):
-    reader = table.read()
+def test_a_failed_write_loses_nothing(spark, table):
     amount = F.when(F.col("id") == 7, F.raise_error("made-up failure")).otherwise(F.col("id"))
     failing = spark.range(8).select(F.col("id").cast("string").alias("key"), amount.alias("amount"))
     for write in (table.upsert, table.replace):
         with pytest.raises(PySparkException, match="made-up failure"):
-            write(failing)
-    assert Table(spark, table.path).version.number == 1
-    assert_rows(table.replace(items(spark, ("z", 9))).read(), [("z", 9)])
-    assert_rows(reader, [("a", 1), ("b", 2), ("kept", 0)])
+            write(dated(failing))
+    assert_rows(contents(Table(spark, table.path)), [("a", 1), ("b", 2), ("kept", 0)])
+    assert_rows(contents(table.replace(dated(items(spark, ("z", 9))))), [("z", 9)])
 
 
-def test_a_new_column_is_added_and_a_changed_type_is_refused(spark, table):
-    table.upsert(frame(spark, [("a", 5, "EUR")], f"{ITEMS}, currency string"))
-    with pytest.raises(SchemaConflict, match="amount is bigint"):
-        table.upsert(frame(spark, [("b", "two")], "key string, amount string"))
-    expected = [("a", 5, "EUR"), ("b", 2, None), ("kept", 0, None)]
-    assert_rows(read_table(spark, table.path), expected)
+@pytest.mark.parametrize("renames", [1, 2])
+def test_the_next_user_finishes_an_interrupted_switch(spark, table, renames):
+    moves = iter([Folder.move] * renames)
+    rows = dated(items(spark, ("a", 2), ("b", 1), ("c", 5)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move", lambda *names: next(moves, crash)(*names))
+        table.upsert(rows, Batch("writer", 0))
+    again = Table(spark, table.path).upsert(dated(items(spark, ("a", 9))), Batch("writer", 0))
+    assert_rows(contents(again), [("a", 2), ("b", 1), ("c", 5), ("kept", 0)])
 
 
-@pytest.mark.parametrize("limit, value", [("MAX_INCREMENTS", 1), ("FOLD_AT_BYTES", 0)])
-def test_increments_do_not_pile_up(spark, table, monkeypatch, limit, value):
-    monkeypatch.setattr(tables, limit, value)
-    table.upsert(removals(spark, "a")).upsert(items(spark, ("b", 7)))
-    assert len(table.version.increments) <= 1
-    assert_rows(table.read(), [("b", 7), ("kept", 0)])
+def test_a_repeated_key_is_refused(spark, table, tmp_path):
+    for target in (table, Table(spark, str(tmp_path / "new"), key=["key"])):
+        version = target.version
+        with pytest.raises(RepeatedKey, match="2 rows"):
+            target.upsert(dated(items(spark, (None, 1), ("a", 1), (None, 2))))
+        assert Table(spark, target.path).version == version
 
 
-def test_appends_keep_repeats_but_take_a_batch_only_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 1)
+def test_a_new_column_is_added_and_a_changed_type_is_refused(spark, table):
+    table.upsert(dated(frame(spark, [("a", 5, "EUR")], f"{ITEMS}, currency string")))
+    with pytest.raises(SchemaConflict, match="amount is bigint"):
+        table.upsert(dated(frame(spark, [("b", "two")], "key string, amount string")))
+    assert_rows(contents(table), [("a", 5, "EUR"), ("b", 2, None), ("kept", 0, None)])
+
+
+def test_appends_keep_repeats_but_take_a_batch_only_once(spark, tmp_path):
     for batch in (Batch("one", 0), Batch("one", 1), Batch("one", 1), Batch("other", 0)):
         Table(spark, str(tmp_path)).append(items(spark, ("a", 1)), batch)
     assert_rows(read_table(spark, str(tmp_path)), [("a", 1)] * 3)
@@ -84,19 +114,35 @@ def test_appends_keep_repeats_but_take_a_batch_only_once(spark, tmp_path, monkey
 def test_adopted_files_stay_as_they_are_and_null_keys_match(spark, tmp_path):
     source = tmp_path / "export.parquet"
     write_parquet(source, [(None, 1), (None, 2), ("old", 3), ("old", 3)], ITEMS)
-    content = source.read_bytes()
-    table = Table(spark, str(tmp_path / "table"), key=["key"]).adopt(str(source))
+    content, table = source.read_bytes(), Table(spark, str(tmp_path / "table"), key=["key"])
+    adopt(table, str(source))
     table.upsert(items(spark, (None, 8))).upsert(items(spark, (None, 9)))
     assert_rows(table.read(), [(None, 9), ("old", 3), ("old", 3)])
     assert source.read_bytes() == content
 
 
-def test_only_folders_that_no_kept_version_reads_are_unused(spark, table):
-    written = [table.version.base[0], table.upsert(items(spark, ("a", 5))).version.increments[0]]
-    table.compact().upsert(items(spark, ("b", 6)))
-    assert table.unused_folders(keep_versions=3) == []
-    unused = [f"{table.path}/{folder}" for folder in written]
-    assert table.unused_folders(keep_versions=2) == table.unused_folders(keep_versions=0) == unused
+def test_a_small_merge_reads_and_rewrites_only_the_partitions_that_it_touches(spark, lake):
+    stored = [order(f"o{n}", minute=n * MONTH) for n in range(4)]
+    silver = silver_table(spark, lake.silver).upsert(orders(spark, *stored))
+    before = data_files(lake.silver)
+    # June gets a made-up file of which nothing but the ids can be read.
+    (june,) = Path(lake.silver, f"{PARTITION}=2024-06").glob("*.parquet")
+    june.with_name(f".{june.name}.crc").unlink()
+    write_parquet(june, [("o3", [1], [2])], "order_id string, amount array<int>, status array<int>")
+
+    change = order("o1", 99.0, minute=5 * MONTH)
+    merge(silver, orders(spark, change, order("o2", 7.0)), greater)
+    after = data_files(lake.silver)
+    assert [name.split("/")[0][-7:] for name in sorted(before ^ after)] == ["2024-04", "2024-08"]
+    assert_rows(silver.read().select("order_id"), zip(["o0", "o1", "o2", "o3"]))
+
+
+def test_the_session_chooses_the_period_of_a_new_silver_table(spark, lake):
+    with settings(spark, {SILVER_PERIOD: "day"}):
+        silver_table(spark, lake.silver).upsert(orders(spark, order("a")))
+    silver_table(spark, lake.silver).upsert(orders(spark, order("b", minute=1_440)))
+    days = {name.split("/")[0] for name in data_files(lake.silver)}
+    assert days == {f"{PARTITION}={at(days=n):%F}" for n in (0, 1)}
 
 
 def test_a_table_at_a_relative_path_holds_its_own_files(spark, tmp_path):
@@ -128,16 +174,15 @@ def test_a_journal_finds_its_last_entry(spark, tmp_path):
     assert [entry["number"] for entry in journal.entries()] == [*range(1, 11)]
 
 
-@pytest.mark.parametrize("merge_with", [merge, merge_tracked])
 @pytest.mark.parametrize("guard, amount_of_tie", [(not_older, 1.0), (greater, 5.0)])
-def test_a_merge_never_goes_back_in_time(spark, lake, merge_with, guard, amount_of_tie):
+def test_a_merge_never_goes_back_in_time(spark, lake, guard, amount_of_tie):
     stored = [order(name, 5.0, minute=10) for name in ("stale", "tie", "untouched")]
     silver = silver_table(spark, lake.silver).upsert(orders(spark, *stored, order("ancient", 5.0)))
     silver.upsert(orders(spark, order("changed", 5.0, minute=30)))
     arrivals = {"stale": 9, "tie": 10, "ancient": 20, "changed": 20, "new": 5}
     records = [order(name, 1.0, minute=minute) for name, minute in arrivals.items()]
 
-    merged = merge_with(silver, orders(spark, *records, order(None, minute=5)), guard).read()
+    merged = merge(silver, orders(spark, *records, order(None, minute=5)), guard).read()
     expected = {"stale": 5.0, "untouched": 5.0, "changed": 5.0, "ancient": 1.0, "new": 1.0}
     assert_rows(merged.select("order_id", "amount"), [*expected.items(), ("tie", amount_of_tie)])
 
@@ -148,10 +193,29 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
-def test_a_delta_layer_is_recognised_and_gets_a_well_formed_merge(spark, tmp_path):
-    (tmp_path / "_delta_log").mkdir()
-    assert or_delta(Table(spark, str(tmp_path), ["key"])) == DeltaTable(f"file:{tmp_path}", ["key"])
+def test_a_layer_keeps_its_format_and_a_new_one_takes_the_sessions(spark, lake, tmp_path):
+    Path(lake.gold, "_delta_log").mkdir(parents=True)
+    assert summary_table(spark, lake.gold) == DeltaTable(spark, f"file:{lake.gold}", ["status"])
+    silver_table(spark, lake.silver).upsert(orders(spark, order("a")))
+    with settings(spark, {LAYER_FORMAT: "delta"}):
+        assert isinstance(silver_table(spark, lake.silver), Table)
+        assert isinstance(silver_table(spark, str(tmp_path / "new")), DeltaTable)
+
+
+def test_the_delta_merge_collapses_repeats_and_deletes(spark):
+    rows = items(spark, (None, 9), ("new", 4)).withColumn(DELETED, F.lit(False))
+    source = merge_source(rows.union(removals(spark, "gone", "absent")))
+    statement = merge_statement("merge_target", ["key"], ["key", "amount"])
     # Without the connector, Spark parses and resolves the statement, and then cannot run it.
     spark.sql(f"CREATE TABLE merge_target ({ITEMS}) USING parquet")
     with pytest.raises(PySparkException, match="does not support MERGE"):
-        merge_into("merge_target", items(spark, ("a", 1)), ["key"], delete_others=True)
+        spark.sql(statement, rows=source)
+
+    stored = items(spark, (None, 1), (None, 2), ("old", 3), ("old", 3), ("gone", 5))
+    with duckdb.connect() as engine:
+        engine.from_arrow(stored.toArrow()).create("merge_target")
+        engine.from_arrow(source.toArrow()).create("changes")
+        standard = statement.replace(" WITH SCHEMA EVOLUTION", "").replace("`", '"')
+        engine.execute(standard.format(rows="changes"))
+        merged = engine.table("merge_target").fetchall()
+    assert_rows(merged, [(None, 9), ("new", 4), ("old", 3), ("old", 3)])
