@@ -41,6 +41,7 @@ def mix(
     docs: DataFrame,
     weights: Weights,
     *,
+    size: Column | str | None = None,
     total: int | None = None,
     block_size: int = 1,
     seed: int = 0,
@@ -58,6 +59,9 @@ def mix(
     separately, and texts, null or not, only seed the order. Equal deadlines go to the first source
     by name. Adds `position` (each of 0 to `total - 1` once), `epoch`, `target_weight`, and the
     `slot`, `release` and `deadline` of the row's block of `block_size` rows.
+
+    To weigh by tokens instead of rows, give their number as `size`; null or less than 1 counts as
+    1. `total` and `block_size` are then in tokens too, and `position` is that of a row's first.
     """
     if len(weights) > MAX_SOURCES:
         raise ValueError(f"Name at most {MAX_SOURCES} sources, and weigh the others under None")
@@ -68,9 +72,10 @@ def mix(
     stream = F.when(named > 0, named - 1).otherwise(len(names) - 1).cast("int")
     drawn = [number for number, name in enumerate(names) if weights.get(name, 0) > 0]
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity()), 1)
-    rows = boxed(docs, stream.alias("stream"), lot.alias("lot")).where(F.col("stream").isin(drawn))
+    units = F.lit(1) if size is None else F.greatest(size, F.lit(1)).cast("long")
+    rows = boxed(docs, stream.alias("stream"), lot.alias("lot"), units.alias("units"))
 
-    rows, sizes = _numbered(rows)
+    rows, sizes = _numbered(rows.where(F.col("stream").isin(drawn)))
     present = [weights[name] if number in sizes else 0 for number, name in enumerate(names)]
     shares = _whole_shares(present, resolution)
     total = sum(sizes.values()) if total is None else total
@@ -107,20 +112,24 @@ def _whole_shares(weights: list[float], resolution: int) -> list[int]:
 
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Give each `stream`'s rows a `number` from 0 in order of `lot`, and count the streams.
+    """Add the `number` of `units` before each row of a `stream`, by `lot`, and size the streams.
 
     Lots are uniform, so their leading bits cut even the largest stream into equal ranges. Each
-    range is numbered on its own, starting from the count of the ranges before it.
+    range is numbered on its own, starting from the size of the ranges before it.
     """
     bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     rows = rows.withColumn("range", F.shiftright("lot", 63 - bits))
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
-    ranges = rows.groupBy("stream", "range").count().withColumn("earlier", earlier)
-    ranges = materialize(ranges, "ranges")
-    sizes = dict(ranges.groupBy("stream").sum("count").collect())
-    within = Window.partitionBy("stream", "range").orderBy("lot")
-    rows = rows.withColumn("number", F.row_number().over(within)).join(ranges, ["stream", "range"])
-    return rows.withColumn("number", F.col("earlier") + F.col("number") - 1), sizes
+
+    def before(order: str, *group: str) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("units").over(so_far) - F.col("units")
+
+    ranges = rows.groupBy("stream", "range").agg(F.sum("units").alias("units"))
+    ranges = materialize(ranges.withColumn("earlier", before("range", "stream")), "ranges")
+    sizes = dict(ranges.groupBy("stream").sum("units").collect())
+    rows = rows.withColumn("number", before("lot", "stream", "range"))
+    rows = rows.join(ranges.drop("units"), ["stream", "range"])
+    return rows.withColumn("number", F.col("earlier") + F.col("number")), sizes
 
 
 def _period(spark: SparkSession, shares: list[int]) -> DataFrame:

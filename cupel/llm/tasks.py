@@ -7,6 +7,7 @@ import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -26,6 +27,7 @@ PORTION_BYTES = 2 << 20
 
 Columns = dict[str, object]
 
+_ONE_SHIPMENT_AT_A_TIME = Lock()
 _contexts_with_package: WeakSet = WeakSet()
 
 
@@ -39,16 +41,17 @@ def _modules(folder, name: str) -> Iterator[tuple[str, bytes]]:
 
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import Cupel even where it is not installed."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _modules(resources.files("cupel"), "cupel"):
-            archive.writestr(name, source)
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create("cupel-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/cupel-tasks.zip")
-    _contexts_with_package.add(spark.sparkContext)
+    with _ONE_SHIPMENT_AT_A_TIME:
+        if spark.sparkContext in _contexts_with_package:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _modules(resources.files("cupel"), "cupel"):
+                archive.writestr(name, source)
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.create("cupel-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/cupel-tasks.zip")
+        _contexts_with_package.add(spark.sparkContext)
 
 
 def open_folder(uri: str) -> tuple[FileSystem, str]:

@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.llm import mixing
 from cupel.llm.mixing import mix, tempered_weights
@@ -51,6 +52,14 @@ def test_the_order_is_that_of_a_slot_by_slot_scheduler(docs, weights, block_size
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop", plan_of(mixture))
 
 
+def test_weights_can_count_tokens(docs):
+    tokens = F.when(F.col("source") == "big", 5).when(F.col("doc_id") % 2 == 0, 0)
+    mixture = mix(docs, {"big": 1, "mid": 1}, size=tokens, total=40, block_size=10)
+    starts = {position: source for *_, position, source in results(mixture, "position", "source")}
+    big, mid = [0, 5, 20, 25], [*range(10, 20), *range(30, 40)]
+    assert starts == dict.fromkeys(big, "big") | dict.fromkeys(mid, "mid")
+
+
 def test_a_source_repeats_only_after_all_its_rows(docs):
     rows = in_order(mix(docs, {"big": 1, "rare": 1}, total=40), "source", "doc_id", "epoch")
     rare = [row[1:] for row in rows if row[0] == "rare"]
