@@ -27,8 +27,8 @@ from cupel.sources.scratch import materialize
 _SCORES = "toxicity double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BEGINNINGS = range(4, 9)
-# The log-likelihood ratio that a term reaches by chance about once in 50,000.
-_SIGNIFICANT = 9.0
+# The log-likelihood ratio that a term reaches by chance about once in 2,000.
+_SIGNIFICANT = 6.0
 _NOMINATIONS = 3
 # The weight of a standing vote for "clean", which a few distant neighbours cannot outweigh.
 _DOUBT = 0.25
@@ -157,24 +157,40 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for examples in in_portions(batches):
         found = _Terms(examples["text"])
         terms = pa.concat_arrays(found.forms).drop_null().unique()
-        numbers, _ = found.count(terms)
-        toxic = np.bincount(numbers.values, examples["toxic"].to_numpy()[numbers.rows()])
-        yield {"term": terms, "toxic": toxic, "clean": np.bincount(numbers.values) - toxic}
+        numbers, counts = found.count(terms)
+        labels = examples["toxic"].to_numpy()[numbers.rows()]
+        for times in (1, 2):
+            having = np.bincount(numbers.values, counts >= times)
+            toxic = np.bincount(numbers.values, labels * (counts >= times))
+            seen = np.flatnonzero(having)
+            yield {
+                "term": terms.take(seen),
+                "times": np.full(len(seen), times),
+                "toxic": toxic[seen],
+                "clean": (having - toxic)[seen],
+            }
 
 
 def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
-    """The terms found mostly in toxic examples, those least likely to be so by chance first."""
+    """The terms that occur, or recur, mostly in toxic examples, the most significant first."""
     rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    counts = map_partitions(examples, _count_terms, "term string, toxic double, clean double")
-    counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
-    toxic, clean = F.col("toxic"), F.col("clean")
+    schema = "term string, times int, toxic double, clean double"
+    toxic, clean = F.sum("toxic"), F.sum("clean")
 
     def surprise(seen: Column, share: float) -> Column:
         return F.coalesce(seen * F.log(F.try_divide(seen, (toxic + clean) * share)), F.lit(0))
 
-    ratio = surprise(toxic, rate) + surprise(clean, 1 - rate)
-    telling = counts.where((ratio > _SIGNIFICANT) & (toxic > (toxic + clean) * (1 + rate) / 2))
-    return telling.orderBy(ratio.desc(), "term").limit(most).toArrow()["term"].combine_chunks()
+    is_mostly_toxic = toxic > (toxic + clean) * (1 + rate) / 2
+    ratio = F.when(is_mostly_toxic, surprise(toxic, rate) + surprise(clean, 1 - rate))
+    telling = (
+        map_partitions(examples, _count_terms, schema)
+        .groupBy("term", "times")
+        .agg(ratio.alias("ratio"))
+        .where(F.col("ratio") > _SIGNIFICANT)
+        .groupBy("term")
+        .agg(F.max("ratio").alias("ratio"))
+    )
+    return telling.orderBy(F.desc("ratio"), "term").limit(most).toArrow()["term"].combine_chunks()
 
 
 def _nominated(examples: DataFrame, candidates: pa.Array) -> pa.Array:
