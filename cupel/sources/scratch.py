@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from cupel.session import defaults, is_local
 # Once a table is written, nothing needs the shuffles that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,14 +39,18 @@ def scratch_folders(spark: SparkSession, *labels: str) -> list[str]:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+    """Write `rows` to scratch space and read them back, unless they are such a result already.
 
     The result has no lineage, outlives any executor, and tells the planner its true size.
     """
+    if rows in _materialized:
+        return rows
     path = scratch_folder(rows.sparkSession, label)
     with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 @contextmanager

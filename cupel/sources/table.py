@@ -168,18 +168,19 @@ class Table:
         if not self.exists:
             return self.replace(fresh, batch)
 
-        touched = None
-        if self._last.period:
-            touched = self._names(self._holding(rows).union(fresh.select(self._partition())))
-        stored, keys = self._scan(touched).drop(PARTITION), rows.select(*self.key)
-        same = F.expr(same_key(self.key, "stored", "new"))
-        kept = stored.alias("stored").join(keys.alias("new"), same, "anti")
-        merged = kept.unionByName(fresh, allowMissingColumns=True)
-        if touched is None:
-            return self.replace(merged.hint("rebalance"), batch)
+        def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            same = F.expr(same_key(self.key, "stored", "new"))
+            kept = stored.alias("stored").join(rows.select(*self.key).alias("new"), same, "anti")
+            return kept.unionByName(fresh, allowMissingColumns=True).drop(PARTITION)
+
+        if not self._last.period:
+            return self.replace(merged(self._scan(), fresh).hint("rebalance"), batch)
+        fresh = fresh.select("*", self._partition())
+        touched = self._names(self._holding(rows).union(fresh.select(PARTITION)))
+        rewritten = merged(self._scan(touched), fresh.hint("rebalance", PARTITION))
         old = sorted({f"{PARTITION}={name}" for name in touched} & {*self._folder.visible_names()})
         kept_files = self._last.files - sum(self._folder.count(f"{name}/part-*") for name in old)
-        self._publish(*self._stage(merged), old, batch, kept_files)
+        self._publish(*self._stage(rewritten), old, batch, kept_files)
         return self
 
     def _partition(self, time: str = INGESTED_AT) -> Column:
@@ -205,6 +206,8 @@ class Table:
         schema = self.schema.add(PARTITION, "string") if self._last.period else self.schema
         rows = self.spark.read.schema(schema).parquet(self.path)
         if (found := file_count(rows)) != self._last.files:
+            if self._journal.last_number() > self.version:
+                return Table(self.spark, self.path)._scan(partitions)
             raise DamagedTable(f"{self.path} has {found} data files instead of {self._last.files}")
         return rows if partitions is None else rows.where(F.col(PARTITION).isin(partitions))
 
@@ -226,8 +229,7 @@ class Table:
         name, schema = f"{self.version + 1}-{uuid4().hex[:12]}", self._widened(rows)
         writer = rows.write
         if self._last.period:
-            rows = rows.select("*", self._partition()).hint("rebalance", PARTITION)
-            writer = rows.write.partitionBy(PARTITION)
+            writer = rows.select("*", self._partition()).write.partitionBy(PARTITION)
         writer.parquet(f"{self.path}/_staged/{name}")
         return name, schema
 

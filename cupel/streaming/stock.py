@@ -71,7 +71,7 @@ def start_stock_alerts(
 
     def apply(readings: DataFrame, batch: Batch) -> None:
         spark = readings.sparkSession
-        state = Table(spark, levels, key=["item_id"])
+        state = Table(spark, levels, key=["item_id"], period="month")
         if state.has(batch):
             return
         with cached(readings):

@@ -90,6 +90,13 @@ def test_the_next_user_finishes_an_interrupted_switch(spark, table, renames):
     assert_rows(contents(again), [("a", 2), ("b", 1), ("c", 5), ("kept", 0)])
 
 
+def test_a_reader_does_not_take_a_newer_write_for_damage(spark, tmp_path):
+    writer = Table(spark, str(tmp_path)).append(items(spark, ("a", 1)))
+    reader = Table(spark, str(tmp_path))
+    writer.append(items(spark, ("b", 2)))
+    assert_rows(reader.read(), [("a", 1), ("b", 2)])
+
+
 def test_a_repeated_key_is_refused(spark, table, tmp_path):
     for target in (table, Table(spark, str(tmp_path / "new"), key=["key"])):
         version = target.version
