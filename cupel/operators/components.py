@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import lookup, sketch_hot
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, release
 
 
 def _least_parent(edges: DataFrame, node: str) -> DataFrame:
@@ -48,10 +48,11 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         F.least(left, right).alias("parent"),
         F.lit(True).alias("moved"),
     )
+    edges = materialize(edges, "components")
     while True:
-        edges = materialize(edges, "components")
         ends = edges.select("moved", F.explode(F.array("child", "parent")).alias("node"))
         hot, moved = sketch_hot(ends, ["node"], F.max("moved"))
         if not moved:
             return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
-        edges = _small_star(_large_star(edges, hot), hot)
+        last, edges = edges, materialize(_small_star(_large_star(edges, hot), hot), "components")
+        release(last)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from cupel.functions.values import first_label
 from cupel.operators.latest import latest, version_columns
 from cupel.schemas import INGESTED_AT
 from cupel.sources.lake import Layer
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import temporarily
 from cupel.sources.table import STORED, Batch, beside
 
 # Given the incoming and the stored version as structs, says whether the incoming one wins.
@@ -40,21 +41,23 @@ def _replaces_stored(table: Layer, records: DataFrame, guard: Guard) -> Column:
     return guard(new, old) & (new != old)
 
 
-def changes(table: Layer, records: DataFrame, guard: Guard) -> DataFrame:
+@contextmanager
+def changes(table: Layer, records: DataFrame, guard: Guard) -> Iterator[DataFrame]:
     """The latest of each id's `records` if new or past the guard, with its `_stored` row."""
-    incoming = materialize(latest(records, *table.key), "incoming")
-    rows = table.with_stored(incoming)
-    if not table.exists:
-        return rows
     wins = F.isnull(STORED) | _replaces_stored(table, records, guard)
-    return materialize(rows.where(wins), "changes")
+    with (
+        temporarily(latest(records, *table.key), "incoming") as incoming,
+        temporarily(table.with_stored(incoming).where(wins), "changes") as changed,
+    ):
+        yield changed
 
 
 def merge(table: Layer, records: DataFrame, guard: Guard, batch: Batch | None = None) -> Layer:
     """Upsert the `changes`. Of partitions that hold none of the ids, only the ids are read."""
     if not table.exists or table.has(batch):
         return table.upsert(latest(records, *table.key), batch, grouped=True)
-    return table.upsert(changes(table, records, guard), batch, grouped=True)
+    with changes(table, records, guard) as changed:
+        return table.upsert(changed, batch, grouped=True)
 
 
 def preview(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:

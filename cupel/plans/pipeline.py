@@ -27,7 +27,7 @@ from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import location, read_table, small_frame
 from cupel.sources.files import Journal
 from cupel.sources.lake import Lake, silver_table, summary_table, trial_lake
-from cupel.sources.scratch import materialize, scratch_folder
+from cupel.sources.scratch import scratch_folder, temporarily
 from cupel.sources.table import DELETED, STORED, Batch, Table
 from cupel.streaming.ingest import start_ingest
 from cupel.streaming.running import follow
@@ -81,10 +81,10 @@ def _run_in_order(tasks: Mapping[str, Callable[[], object]], journal: Journal |
 
 def _transform_and_account(spark: SparkSession, lake: Lake, run_id: str) -> None:
     """One pass over Bronze serves the upsert and the account of each message's fate."""
-    records = materialize(parse_all(Bronze(spark, lake.bronze).read(), ORDERS), "records")
-    load_latest(records, lake.silver)
-    fates = message_fates(records, read_table(spark, lake.silver), ORDERS.key)
-    Table(spark, lake.message_fates(run_id)).replace(fates)
+    with temporarily(parse_all(Bronze(spark, lake.bronze).read(), ORDERS), "records") as records:
+        load_latest(records, lake.silver)
+        fates = message_fates(records, read_table(spark, lake.silver), ORDERS.key)
+        Table(spark, lake.message_fates(run_id)).replace(fates)
 
 
 def _validate_with_losses(
@@ -136,10 +136,10 @@ def set_aside_offenders(spark: SparkSession, silver: str, quarantine: str) -> No
     orders = silver_table(spark, silver)
     broken = broken_checks(SILVER_ORDERS.checks, SILVER_ORDERS.prefix)
     offenders = orders.read().where(breaks_any(SILVER_ORDERS.checks))
-    offenders = materialize(offenders.withColumn("broken_checks", broken), "offenders")
-    Table(spark, quarantine).append(offenders, Batch("silver", orders.version))
     removal = {DELETED: F.lit(True), STORED: F.struct(*orders.schema.names)}
-    orders.upsert(offenders.drop("broken_checks").withColumns(removal), grouped=True)
+    with temporarily(offenders.withColumn("broken_checks", broken), "offenders") as offenders:
+        Table(spark, quarantine).append(offenders, Batch("silver", orders.version))
+        orders.upsert(offenders.drop("broken_checks").withColumns(removal), grouped=True)
 
 
 def run_medallion(

@@ -19,18 +19,20 @@ from cupel.schemas import TOPICS
 from cupel.sources.bronze import Bronze, Pack, in_use
 from cupel.sources.datasets import load
 from cupel.sources.files import Folder, file_count
-from cupel.sources.scratch import materialize, scratch_folders
+from cupel.sources.scratch import scratch_folders, temporarily
 from cupel.sources.table import Batch, Table
 
 CUTOFF = datetime(2024, 4, 1)
 
 
-def with_expiry(messages: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add `expired`: of a known topic, before `cutoff`, and not the latest of any id."""
-    topics, time = list(TOPICS.values()), F.col("timestamp")
+def _with_entity(messages: DataFrame) -> DataFrame:
+    topics = list(TOPICS.values())
     entity = F.concat("topic", F.lit("/"), message_id(topics)).alias("entity")
-    named = with_ids(messages, F.col("value"), topics).select(*messages.columns, entity)
-    named = materialize(named, "messages")
+    return with_ids(messages, F.col("value"), topics).select(*messages.columns, entity)
+
+
+def _with_expiry(named: DataFrame, cutoff: datetime) -> DataFrame:
+    columns, time = named.drop("entity").columns, F.col("timestamp")
     identified = named.where(F.isnotnull("entity"))
     newest = identified.groupBy("entity").agg(F.max(time).alias("newest"))
 
@@ -39,18 +41,17 @@ def with_expiry(messages: DataFrame, cutoff: datetime) -> DataFrame:
     old = identified.where(is_old)
     judged = lookup(old, newest, "entity", hot_keys(old, "entity"), spread_by="timestamp")
     others = named.where(~is_old | F.isnull("entity"))
-    return judged.select(*messages.columns, (time < F.col("newest")).alias("expired")).union(
-        others.select(*messages.columns, is_old)
-    )
+    judged = judged.select(*columns, (time < F.col("newest")).alias("expired"))
+    return judged.union(others.select(*columns, is_old))
 
 
 def _prepare(bronze: Bronze, packs: list[Pack], cutoff: datetime) -> Pack:
     """Write the kept messages as a pack, with the expired ones beside it."""
     loose, folder = bronze.loose_files(packs), uuid4().hex
     messages = bronze.read_parts(packs, loose)
-    with_expiry(messages, cutoff).write.partitionBy("expired", "topic").parquet(
-        bronze.compacted(folder)
-    )
+    with temporarily(_with_entity(messages), "messages") as named:
+        writer = _with_expiry(named, cutoff).write.partitionBy("expired", "topic")
+        writer.parquet(bronze.compacted(folder))
     if (found := bronze.read_files(bronze.compacted(folder)).count()) != (rows := messages.count()):
         raise RowsDiffer(f"{bronze.compacted(folder)} holds {found} rows instead of {rows}")
     kept = f"{folder}/expired=false"
@@ -70,9 +71,10 @@ def _finish(bronze: Bronze, history: list[Pack], archive: Table) -> list[Pack]:
 
 
 def archive_expired(bronze: Bronze, archive: str, cutoff: datetime) -> Table:
-    """Move the messages that `with_expiry` marks from Bronze to the table `archive`, unchanged.
+    """Move expired messages from Bronze to the table `archive`, unchanged.
 
-    Each id's latest messages stay, ties included, so a transform gives the same Silver as before.
+    A message of a known topic expires if it is from before `cutoff`, and has no id or a later one
+    with its id exists. Ties stay, so a transform gives the same Silver as before.
     The ingest may keep running. An interrupted run is finished first, and nothing moves twice.
     """
     if bronze.is_delta:

@@ -94,13 +94,12 @@ def apply_increment(
     Delivering them again does nothing. Gold records the Silver version that it reflects, and is
     rebuilt if that is not the one being merged into, as after a crash or another job's write.
     """
-    in_step = gold.last_batch(_FOLLOWS) == silver.version
-    if not in_step:
+    if gold.last_batch(_FOLLOWS) != silver.version:
         rebuild_totals(merge(silver, records, greater, batch), gold)
     elif not silver.has(batch):
-        changed = changes(silver, records, greater)
-        silver.upsert(changed, batch, grouped=True)
-        gold.upsert(_moved_totals(gold, changed), Batch(_FOLLOWS, silver.version), grouped=True)
+        with changes(silver, records, greater) as changed:
+            silver.upsert(changed, batch, grouped=True)
+            gold.upsert(_moved_totals(gold, changed), Batch(_FOLLOWS, silver.version), grouped=True)
 
 
 def read_totals(gold: Table) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.sources.files import Folder
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import temporarily
 from cupel.sources.table import DELETED, STORED, Batch, beside, require_distinct, same_key
 
 
@@ -84,12 +84,12 @@ class DeltaTable:
         self, rows: DataFrame, batch: Batch | None = None, grouped: bool = False
     ) -> DeltaTable:
         # A merge reads its source twice, which would otherwise parse Bronze twice.
-        rows = materialize(rows.drop(STORED), "upsert")
-        if not grouped:
-            require_distinct(rows, self.key)
-        source = merge_source(rows)
-        if not self.exists:
-            return self.replace(source.where(~F.col(DELETED)).drop(DELETED))
-        statement = merge_statement(self._name, self.key, rows.drop(DELETED).columns)
-        source.sparkSession.sql(statement, rows=source)
+        with temporarily(rows.drop(STORED), "upsert") as rows:
+            if not grouped:
+                require_distinct(rows, self.key)
+            source = merge_source(rows)
+            if not self.exists:
+                return self.replace(source.where(~F.col(DELETED)).drop(DELETED))
+            statement = merge_statement(self._name, self.key, rows.drop(DELETED).columns)
+            source.sparkSession.sql(statement, rows=source)
         return self

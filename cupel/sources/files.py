@@ -58,6 +58,9 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._at(name))
 
+    def delete(self) -> None:
+        self._fs.delete(self._at(""), True)
+
     def move(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise ConcurrentWrite(f"Could not move {name} to {new_name} in {self.path}")

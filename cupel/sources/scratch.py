@@ -6,16 +6,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.session import defaults, is_local
+from cupel.sources.files import Folder
 
 # Once a table is written, nothing needs the shuffles that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+# The results of `materialize` in this process, with the folders that it made for them.
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -49,10 +51,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _materialized.add(stored)
+    _materialized[stored] = path
     return stored
 
 
+def release(stored: DataFrame) -> None:
+    """Delete the folder that `materialize` made for this result of it."""
+    Folder(stored.sparkSession, _materialized.pop(stored)).delete()
+
+
+@contextmanager
+def temporarily(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block."""
+    stored = materialize(rows, label)
+    try:
+        yield stored
+    finally:
+        if stored is not rows:
+            release(stored)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several uses. It keeps its lineage, so lost blocks are recomputed."""

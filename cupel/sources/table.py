@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from cupel.schemas import INGESTED_AT
 from cupel.sources.files import ConcurrentWrite, Folder, Journal, file_count
-from cupel.sources.scratch import materialize, scratch_folder
+from cupel.sources.scratch import scratch_folder, temporarily
 
 # Optional columns of the rows given to `Table.upsert`: a deletion, and the row that is replaced.
 DELETED = "_deleted"
@@ -159,10 +159,14 @@ class Table:
         if self.has(batch):
             return self
         self._widened(rows.drop(DELETED, STORED))
-        if self.exists or not grouped:
-            rows = materialize(rows, "upsert")
-        if not grouped:
-            require_distinct(rows, self.key)
+        if grouped and not self.exists:
+            return self._apply(rows, batch)
+        with temporarily(rows, "upsert") as rows:
+            if not grouped:
+                require_distinct(rows, self.key)
+            return self._apply(rows, batch)
+
+    def _apply(self, rows: DataFrame, batch: Batch | None) -> Table:
         fresh = rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
         fresh = fresh.drop(DELETED, STORED)
         if not self.exists:

@@ -11,7 +11,7 @@ from cupel.operators.sequences import with_history
 from cupel.operators.skew import hot_keys, lookup
 from cupel.plans.inventory import usable_readings
 from cupel.schemas import INGESTED_AT
-from cupel.sources.scratch import cached, materialize
+from cupel.sources.scratch import cached, temporarily
 from cupel.sources.table import STORED, Batch, Table
 from cupel.streaming.running import for_each_batch
 
@@ -74,8 +74,10 @@ def start_stock_alerts(
         state = Table(spark, levels, key=["item_id"], period="month")
         if state.has(batch):
             return
-        with cached(readings):
-            items = materialize(state.with_stored(_last_readings(readings)), "items")
+        with (
+            cached(readings),
+            temporarily(state.with_stored(_last_readings(readings)), "items") as items,
+        ):
             known, hot = items.select("item_id", STORED), hot_keys(readings, "item_id")
             is_news = _is_news(F.col(INGESTED_AT))
             # The levels go last: after a crash in between, the replay still finds the old ones.
