@@ -99,7 +99,7 @@ class RepeatSearch(ABC):
     ) -> DataFrame:
         """Add the columns that `cut` makes of the documents' texts and their maximal repeats."""
         spans = self.repeats(docs).groupBy(*IDENTITY)
-        spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         rows = boxed(docs, *identity()).join(spans, list(IDENTITY), "left")
 
         def work(texts: pa.Array, spans: pa.Array) -> Columns:

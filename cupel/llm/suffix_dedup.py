@@ -91,8 +91,9 @@ def _later_starts(suffixes: Suffixes, counts: np.ndarray, length: int) -> np.nda
 
 def _cut_out(texts: Ragged, spans: Spans) -> Columns:
     row, start, end = spans
-    stays = np.ones(len(texts.values), bool)
-    stays[ranges(texts.offsets[row] + start, end - start)] = False
+    edges = (texts.offsets[row, None] + np.column_stack([start, end])).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(texts.values))
+    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     lengths = texts.lengths - np.bincount(row, end - start, len(texts)).astype(np.int64)
     kept = Ragged(texts.values[stays], offsets_of(lengths))
     return {"removed": span_lists(spans, len(texts)), "kept": kept.to_binary()}
