@@ -12,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.times import moment, utc_now
 from cupel.logs import report
 from cupel.operators.payloads import parse_all
 from cupel.plans.gold import RUN_TIME, aggregate
+from cupel.plans.running_totals import current_totals
 from cupel.plans.silver import load_latest, transform
 from cupel.quality.checks import breaks_any, broken_checks
 from cupel.quality.consistency import MAX_LOSS_PCT
@@ -148,23 +150,26 @@ def run_medallion(
     """Take whatever is new at the broker through Bronze and Silver to a checked Gold summary.
 
     Invalid order messages go to a quarantine on the way. The streams' checkpoints remember what
-    was done, so each message is read once, however often this runs.
+    was done, so each message is read once, however often this runs. Gold moves by the changed
+    orders, and only the gate reads all of Silver.
     """
 
     def ingest() -> None:
         follow(start_ingest(spark, broker, lake.bronze, lake.checkpoint("ingest")))
 
     def refine() -> None:
-        messages, checkpoint = Bronze(spark, lake.bronze).stream(), lake.checkpoint("silver")
-        follow(start_validated_silver(messages, lake.silver, lake.rejected_messages, checkpoint))
+        follow(start_validated_silver(Bronze(spark, lake.bronze).stream(), lake))
+
+    def publish_totals() -> None:
+        totals = current_totals(silver_table(spark, lake.silver), lake.running_totals(spark))
+        stamped = totals.withColumn("updated_at", moment(run_time or utc_now()))
+        summary_table(spark, lake.gold).replace(stamped)
 
     tasks = {
         "broker_to_bronze": ingest,
         "bronze_to_silver_orders": refine,
         "silver_data_quality_check": partial(validate, spark, SILVER_ORDERS, lake.silver),
-        "silver_to_gold_metrics": partial(
-            aggregate, spark, lake.silver, lake.gold, run_time, full_refresh=True
-        ),
+        "silver_to_gold_metrics": publish_totals,
         "gold_data_quality_check": partial(validate, spark, GOLD_SUMMARY, lake.gold),
     }
     return _run_in_order(tasks)

@@ -104,3 +104,9 @@ def apply_increment(
 
 def read_totals(gold: Table) -> DataFrame:
     return gold.read().drop("parts")
+
+
+def current_totals(silver: Layer, gold: Table) -> DataFrame:
+    """The totals of Silver as it is now. It is scanned only if `gold` has not followed it."""
+    in_step = gold.last_batch(_FOLLOWS) == silver.version
+    return read_totals(gold if in_step else rebuild_totals(silver, gold))

@@ -37,6 +37,9 @@ class Lake:
     def rejected_rows(self) -> str:
         return f"{self.work}/rejected_rows"
 
+    def running_totals(self, spark: SparkSession) -> Table:
+        return Table(spark, f"{self.work}/running_totals", key=["status"])
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.work}/checkpoints/{stream}"
 

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.merge import greater, merge
 from cupel.operators.payloads import accepted_records, form_faults, parse, rejected_messages, triage
+from cupel.plans.running_totals import apply_increment
 from cupel.quality.suites import ORDER_ROW_CHECKS
 from cupel.schemas import ORDERS, Topic
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import location
-from cupel.sources.lake import silver_table
+from cupel.sources.lake import Lake, silver_table
 from cupel.sources.scratch import cached, scratch_folders
 from cupel.sources.table import Batch, Table
 from cupel.streaming.running import follow, for_each_batch
@@ -60,17 +61,22 @@ def order_faults() -> dict[str, Column]:
 
 
 def start_validated_silver(
-    messages: DataFrame, silver: str, quarantine: str, checkpoint: str, every: str | None = None
+    messages: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each order's latest valid version in Silver, and quarantine the invalid messages."""
+    """Keep each order's latest valid version in Silver, and quarantine the invalid messages.
+
+    The lake's running totals by status move along, ready to become Gold once Silver is checked.
+    """
 
     def apply(triaged: DataFrame, batch: Batch) -> None:
         spark = triaged.sparkSession
         with cached(triaged):
-            Table(spark, quarantine).append(rejected_messages(triaged), batch)
-            merge(silver_table(spark, silver), accepted_records(triaged), greater, batch)
+            Table(spark, lake.rejected_messages).append(rejected_messages(triaged), batch)
+            silver, totals = silver_table(spark, lake.silver), lake.running_totals(spark)
+            apply_increment(silver, totals, accepted_records(triaged), batch)
 
-    return for_each_batch(triage(messages, ORDERS, order_faults()), apply, checkpoint, every)
+    triaged = triage(messages, ORDERS, order_faults())
+    return for_each_batch(triaged, apply, lake.checkpoint("silver"), every)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
