@@ -136,7 +136,7 @@ class Table:
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
         """Make `rows` the whole content, creating the table if need be."""
         if not self.has(batch):
-            self._publish(*self._stage(rows), self._folder.visible_names(), batch, kept_files=0)
+            self._publish(*self._stage(rows), self._own_names(), batch, kept_files=0)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Table:
@@ -182,11 +182,15 @@ class Table:
         fresh = fresh.select("*", self._partition())
         touched = self._names(self._holding(rows).union(fresh.select(PARTITION)))
         rewritten = merged(self._scan(touched), fresh.hint("rebalance", PARTITION))
-        old = sorted({f"{PARTITION}={name}" for name in touched} & {*self._folder.visible_names()})
+        old = sorted({f"{PARTITION}={name}" for name in touched} & {*self._own_names()})
         kept_files = self._last.files - sum(self._folder.count(f"{name}/part-*") for name in old)
         self._publish(*self._stage(rewritten), old, batch, kept_files)
         return self
 
+    def _own_names(self) -> list[str]:
+        names = self._folder.visible_names()
+        return [name for name in names if name.startswith(("part-", f"{PARTITION}="))]
+
     def _partition(self, time: str = INGESTED_AT) -> Column:
         name = F.substring(F.col(time).cast("string"), 1, PERIODS[self._last.period])
         return F.coalesce(name, F.lit("none")).alias(PARTITION)
