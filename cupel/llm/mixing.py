@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.corpus import boxed, identity, unboxed
+from cupel.llm.corpus import boxed, unboxed
 from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def mix(
 
     A source hands out its rows in an order fixed by `seed`. If it has more than its part, the rest
     is not drawn. If it has fewer, it starts again with the next `epoch`. Repeated rows are drawn
-    separately, and texts, null or not, only seed the order. Equal deadlines go to the first source
+    separately. `text` is optional, and only seeds the order. Equal deadlines go to the first source
     by name. Adds `position` (each of 0 to `total - 1` once), `epoch`, `target_weight`, and the
     `slot`, `release` and `deadline` of the row's block of `block_size` rows.
 
@@ -71,7 +71,8 @@ def mix(
     named = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
     stream = F.when(named > 0, named - 1).otherwise(len(names) - 1).cast("int")
     drawn = [number for number, name in enumerate(names) if weights.get(name, 0) > 0]
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity()), 1)
+    telling = [name for name in ("doc_id", "text") if name in docs.columns]
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *telling), 1)
     units = F.lit(1) if size is None else F.greatest(size, F.lit(1)).cast("long")
     rows = boxed(docs, stream.alias("stream"), lot.alias("lot"), units.alias("units"))
 

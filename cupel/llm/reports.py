@@ -131,7 +131,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order as long as the corpus, in which small sources weigh more than by size."""
-    docs = load(spark, data_dir, "documents")
+    docs = load(spark, data_dir, "documents").select("doc_id", "source")
     return mix(docs, tempered_weights(docs)).select(
         "doc_id", "source", "position", "epoch", "target_weight", "slot", "release", "deadline"
     )
