@@ -27,7 +27,7 @@ def remove_repeated_passages(
     min_words: int = 13,
     *,
     single_spaces: bool = False,
-    max_pieces: int = 4096,
+    max_pieces: int = 1024,
     block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Cut out each word covered by `min_words` consecutive words that a smaller `doc_id` has too.

@@ -27,7 +27,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     min_length: int = 100,
     *,
-    max_pieces: int = 4096,
+    max_pieces: int = 1024,
     block_bytes: int = 4 << 20,
     queue_capacity: int = 1 << 19,
 ) -> DataFrame:
