@@ -30,6 +30,7 @@ from cupel.llm.arrays import Ragged, opens_run
 from cupel.llm.corpus import IDENTITY, boxed, bytes_of, identity, unboxed
 from cupel.llm.tasks import Columns, in_portions, map_partitions, whole_groups, with_computed
 from cupel.llm.winnowing import winnow
+from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize
 
 # A text is a document or, after a split, a piece of one that starts at unit `origin`.
@@ -90,7 +91,10 @@ class RepeatSearch(ABC):
             crowded = materialize(crowded, "anchors")
             shards.append(pieces.join(crowded, "key", "left_anti"))
             texts = pieces.join(crowded, "key", "left_semi").drop("key")
-        shard = reduce(DataFrame.unionByName, shards).repartition("key").sortWithinPartitions("key")
+        # Searching costs far more per byte than adaptive execution assumes when it merges tasks.
+        tasks = shuffle_partitions(docs.sparkSession)
+        shard = reduce(DataFrame.unionByName, shards).repartition(tasks, "key")
+        shard = shard.sortWithinPartitions("key")
         found = map_partitions(shard, self._search, "id long, version long, start int, end int")
         return reduce(DataFrame.unionByName, spans, found)
 
