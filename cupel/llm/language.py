@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cupel.llm.arrays import Ragged, opens_run
 from cupel.llm.corpus import bytes_of, text_of
 from cupel.llm.tasks import PORTION_BYTES, Columns, map_partitions, with_computed
+from cupel.sources.scratch import temporarily
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -133,8 +134,9 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
 def fit_languages(labelled: DataFrame, order: int = 3, max_entries: int = 500_000) -> LanguageModel:
     """Count contexts of up to `order` bytes in every `text` whose `lang` is not null.
 
-    The trees keep the most frequent contexts, with at most `max_entries` counts in all, which
-    bounds what is broadcast. A repeated row counts as often as it occurs.
+    The trees have at most `max_entries` counts in all, which bounds what is broadcast. They keep
+    the contexts with the greatest share of their own language's text, so that a large language
+    cannot crowd out a rare one. A repeated row counts as often as it occurs.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
@@ -152,19 +154,27 @@ def fit_languages(labelled: DataFrame, order: int = 3, max_entries: int = 500_00
         .withColumn("context", F.shiftright(gram, _BITS))
         .withColumn("total", F.sum("count").over(Window.partitionBy("lang", "context")))
     )
-    # A context's suffix is at least as frequent and has a smaller number, so it always comes first.
-    kept = entries.orderBy(F.desc("total"), "context", "lang").limit(max_entries + 1)
-    kept = kept.toArrow().to_pandas()
-    if len(kept) > max_entries:
-        cut = kept.iloc[-1]
-        kept = kept[(kept["context"] != cut["context"]) | (kept["lang"] != cut["lang"])]
     trees = {
         language: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
-        for language, own in kept.groupby("lang")
+        for language, own in _commonest(entries, max_entries).groupby("lang")
     }
     return LanguageModel(order, trees)
 
 
+def _commonest(entries: DataFrame, most: int) -> pd.DataFrame:
+    """At `most` entries, which make up whole contexts, and with each context its suffixes."""
+    # A context's suffix is at least as frequent and has a smaller number, so it always comes first.
+    ranking = (F.col("total") / F.col("size")).desc(), "context", "lang"
+    with temporarily(entries, "contexts") as entries:
+        sizes = entries.where("context = 0").groupBy("lang").agg(F.sum("count").alias("size"))
+        kept = entries.join(sizes, "lang").orderBy(*ranking).limit(most + 1)
+        kept = kept.select("lang", "gram", "count").toArrow().to_pandas()
+    if len(kept) <= most:
+        return kept
+    contexts, languages = kept["gram"].to_numpy() >> _BITS, kept["lang"].to_numpy()
+    return kept[(contexts != contexts[-1]) | (languages != languages[-1])]
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `lang_score`, its probability if all languages are equally likely.
 

@@ -68,6 +68,12 @@ def test_a_pruned_tree_still_gives_probabilities(training):
         assert np.exp2(-tree.code_lengths(grams, 2)).sum() == pytest.approx(1)
 
 
+def test_pruning_keeps_a_rare_language_beside_a_huge_one(spark):
+    rows = [(1, prose(1, 50_000), "xx"), TRAINING[3]]
+    model = fit_languages(documents(spark, rows, "lang string"), max_entries=400)
+    assert model.predict(pa.array(["über die", prose(2)]))["lang_pred"].to_pylist() == ["de", "xx"]
+
+
 def test_texts_without_letters_are_undetermined(spark, training):
     rows = [(1, "the hat"), (2, "über die"), (3, "12 + 3 😀"), *odd_documents()]
     found = identify_language(documents(spark, rows), fit_languages(training))
