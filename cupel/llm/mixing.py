@@ -23,18 +23,29 @@ Weights = Mapping[str | None, float]
 
 RESOLUTION = 2000
 MAX_SOURCES = 500
+# The rows of a source that is repeated more often than this are copied by many tasks.
+_EPOCHS_PER_TASK = 64
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> dict[str | None, float]:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.7, resolution: int = RESOLUTION
+) -> dict[str | None, float]:
     """Weights in proportion to each source's size raised to `exponent`, which lifts small sources.
 
     Null sources, and all beyond the largest `MAX_SOURCES - 1`, are weighed together under `None`.
+    The smallest others join them until no weight is below one share of `resolution`. Rounded up to
+    a share, a handful of rows would be repeated millions of times in a large corpus.
     """
     sizes = materialize(docs.groupBy(F.col("source").cast("string")).count(), "sources")
     largest = sizes.dropna().orderBy(F.desc("count"), "source").limit(MAX_SOURCES - 1)
     counts = dict(largest.collect())
     counts[None] = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(counts.values())
-    return {source: count**exponent for source, count in counts.items() if count}
+    smallest_last = [source for source in counts if source is not None]
+    while True:
+        weights = {source: count**exponent for source, count in counts.items() if count}
+        if min(weights.values(), default=0) * resolution >= sum(weights.values()):
+            return weights
+        counts[None] += counts.pop(smallest_last.pop())
 
 
 def mix(
@@ -85,12 +96,11 @@ def mix(
     def own(values: list[int]) -> Column:
         return F.lit(values).cast("array<long>")[F.col("stream")]
 
-    size = own([sizes.get(number, 1) for number in range(len(names))])
-    quota = own([-(-slots * share // period) * block_size for share in shares])
+    lengths = [sizes.get(number, 1) for number in range(len(names))]
+    quotas = [-(-slots * share // period) * block_size for share in shares]
+    rows = rows.withColumns({"share": own(shares), "size": own(lengths), "quota": own(quotas)})
     draws = (
-        rows.withColumns({"share": own(shares), "size": size})
-        .where(F.col("number") < quota)
-        .withColumn("draw", F.explode(F.sequence("number", quota - 1, "size")))
+        _repeated(rows, [-(-quota // length) for quota, length in zip(quotas, lengths)])
         .withColumn("block", F.expr(f"draw div {block_size}"))
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(F.broadcast(_period(docs.sparkSession, shares)), ["stream", "turn"])
@@ -133,6 +143,25 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     return rows.withColumn("number", F.col("earlier") + F.col("number")), sizes
 
 
+def _repeated(rows: DataFrame, epochs: list[int]) -> DataFrame:
+    """Each row once for every `draw` below `quota` that is its `number` in some epoch.
+
+    The rows of a stream with very many `epochs` are first dealt out, once for each run of epochs.
+    """
+    number, size, quota = F.col("number"), F.col("size"), F.col("quota")
+    rows = rows.where(number < quota)
+    if frequent := [stream for stream, count in enumerate(epochs) if count > _EPOCHS_PER_TASK]:
+        is_frequent, run = F.col("stream").isin(frequent), size * math.isqrt(max(epochs))
+        runs = (
+            rows.where(is_frequent)
+            .withColumn("number", F.explode(F.sequence(number, quota - 1, run)))
+            .withColumn("quota", F.least(quota, number + run))
+            .repartition(shuffle_partitions(rows.sparkSession), "stream", "number")
+        )
+        rows = rows.where(~is_frequent).unionByName(runs)
+    return rows.withColumn("draw", F.explode(F.sequence(number, quota - 1, size)))
+
+
 def _period(spark: SparkSession, shares: list[int]) -> DataFrame:
     """One period of the schedule: the `slot_in_period` of each `stream`'s `turn`, from 0.
 

@@ -67,6 +67,24 @@ def test_a_source_repeats_only_after_all_its_rows(docs):
     assert len(set(rare[:7])) == 7 and len(set(rows)) == 40
 
 
+def test_the_repeats_of_one_row_are_shared_among_tasks(docs):
+    weights = {"big": 1, "rare": 2, "tiny": 5}
+    mixture = mix(docs, weights, total=4_000).withColumn("task", F.spark_partition_id())
+    rows = in_order(mixture, "source", "epoch", "task")
+    assert [row[0] for row in rows] == [block[0] for block in plain_schedule(weights, 4_000)]
+    for name in weights:
+        epochs = [epoch for source, epoch, _ in rows if source == name]
+        assert epochs == [draw // SIZES[name] for draw in range(500 * weights[name])]
+    assert max(Counter(task for source, _, task in rows if source == "tiny").values()) < 1_000
+
+
+def test_sources_too_small_for_a_share_are_pooled_and_not_blown_up(docs):
+    weights = tempered_weights(docs, 1, resolution=20)
+    assert weights == {"big": 300, "mid": 60, None: 28}
+    drawn = Counter(in_order(mix(docs, weights, total=10 * 388, resolution=20), "source"))
+    assert all(5 * size <= drawn[name,] <= 11 * size for name, size in SIZES.items())
+
+
 def test_the_seed_alone_decides_the_order(spark, docs):
     weights = tempered_weights(docs)
     first = in_order(mix(docs, weights), "doc_id")
