@@ -56,7 +56,11 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add `facts`, which hold an identity at most once, to the rows of those documents."""
+    """Add `facts`, which hold an identity at most once, to the rows of those documents.
+
+    Adaptive execution splits a row that is repeated very often, unless `facts` come straight from
+    an aggregation. Write such facts to a table first.
+    """
     added = [name for name in facts.columns if name not in IDENTITY]
     return unboxed(boxed(docs, *identity()).join(facts, list(IDENTITY), "left"), *added)
 

@@ -39,7 +39,8 @@ def flag_contamination(
     The windows are measured before they are broadcast. Beyond `broadcast_bytes` they are dealt into
     several sets, and the documents are scanned once for each.
     """
-    return attach(docs, _findings(docs, benchmark, window, broadcast_bytes))
+    findings = _findings(docs, benchmark, window, broadcast_bytes)
+    return attach(docs, materialize(findings, "findings"))
 
 
 def drop_contaminated(

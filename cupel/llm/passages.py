@@ -102,8 +102,7 @@ class RepeatSearch(ABC):
         self, docs: DataFrame, cut: Callable[[Ragged, Spans], Columns], schema: str
     ) -> DataFrame:
         """Add the columns that `cut` makes of the documents' texts and their maximal repeats."""
-        spans = self.repeats(docs).groupBy(*IDENTITY)
-        spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        spans = _listed(self.repeats(docs), IDENTITY, ["start", "end"], "spans")
         rows = boxed(docs, *identity()).join(spans, list(IDENTITY), "left")
 
         def work(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -183,9 +182,7 @@ class RepeatSearch(ABC):
         return pieces.drop(twice.index[twice]) if twice.any() else pieces
 
     def _fetch(self, texts: DataFrame, pieces: DataFrame) -> DataFrame:
-        wanted = pieces.groupBy(*_TEXT).agg(
-            F.collect_set(F.struct("key", "start", "size")).alias("wanted")
-        )
+        wanted = _listed(pieces, _TEXT, ["key", "start", "size"], "wanted")
         schema = f"{_TEXT_COLUMNS}, key long, text binary"
         return map_partitions(texts.join(wanted, list(_TEXT)), self._excerpt, schema)
 
@@ -209,6 +206,14 @@ class RepeatSearch(ABC):
             yield {**identities, "start": origin + start, "end": origin + end}
 
 
+def _listed(rows: DataFrame, text: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
+    """The distinct `fields` of each `text`, as a list under `name`.
+
+    It is a stored table, so that a join with it can split a text whose row is repeated very often.
+    """
+    return materialize(rows.groupBy(*text).agg(F.collect_set(F.struct(*fields)).alias(name)), name)
+
+
 def _once(texts: pa.RecordBatch) -> pa.RecordBatch:
     """Without the rows that repeat the text before them."""
     return texts.filter(opens_run(*(texts[name].to_numpy() for name in _TEXT)))
