@@ -18,11 +18,12 @@ from cupel.sources.broker import Kafka, MessageFiles, from_kafka_columns, offset
 from cupel.sources.bronze import Bronze
 from cupel.sources.datasets import read_table
 from cupel.sources.table import Table
+from cupel.streaming import lag
 from cupel.streaming.copies import start_dedup
 from cupel.streaming.counters import counter_totals, start_counted_copy
 from cupel.streaming.hourly import HourlyTables, correct_hours, start_hourly_sales
 from cupel.streaming.ingest import start_ingest, start_screened_ingest
-from cupel.streaming.lag import committed_offsets, start_lag_monitor
+from cupel.streaming.lag import committed_offsets, kafka_backlog, start_lag_monitor
 from cupel.streaming.payments import MatchTables, Timing, start_order_payments, waiting_orders
 from cupel.streaming.running import follow, for_each_batch
 from cupel.streaming.sales import start_live_totals
@@ -351,3 +352,18 @@ def test_only_finished_batches_count_as_committed(spark, checkpoint):
         Path(checkpoint, name).parent.mkdir(parents=True, exist_ok=True)
         Path(checkpoint, name).write_text(content)
     assert committed_offsets(spark, checkpoint) == {"orders/0": 10, "orders/1": 7}
+
+
+def test_the_backlog_is_what_lies_between_committed_and_end_offsets(
+    spark, tmp_path, checkpoint, monkeypatch
+):
+    # An empty folder stands in for the topics, and the offsets are made up.
+    def subscribe(kafka, spark, topics):
+        assert kafka.reader_options(topics)["startingOffsets"] == "latest"
+        return MessageFiles(str(tmp_path)).subscribe(spark, topics)
+
+    done, ends = {"orders/0": 10, "orders/1": 7}, {"orders/0": 25, "orders/1": 7, "orders/2": 3}
+    monkeypatch.setattr(Kafka, "subscribe", subscribe)
+    monkeypatch.setattr(lag, "committed_offsets", lambda _, of: done if of == checkpoint else ends)
+    backlog = kafka_backlog(spark, Kafka("broker:9092"), checkpoint)
+    assert backlog == {"orders/0": 15, "orders/1": 0, "orders/2": 3}
