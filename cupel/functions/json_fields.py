@@ -7,7 +7,8 @@ object, reads the string "NaN" as a number, and cannot say whether a field was `
 For the rest, every quote gets a space behind it before parsing. After a closing quote that is
 plain white space; after an opening quote it marks the value as a string. Fields are then read as
 *tokens*: text that starts with a space for JSON strings, and is the JSON text of anything else.
-The `as_*` functions turn a token into a typed value.
+Fractions get quotes without that mark, or Spark would respell them as doubles. The `as_*` functions
+turn a token into a typed value.
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ _REWRITES = (
 CORRUPT = "_corrupt"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
 
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,}\]])"
+_NEXT_FRACTION = rf"""(?sx)
+    \G ( (?: " (?: [^"\\]++ | \\. )*+ "         # whole strings
+           | (?!{_FRACTION}) (?: \d++ | [^"] )  # and all else, up to
+    )*+ ) ({_FRACTION})                         # a value with a fraction or an exponent
+"""
+
 # The groups of this pattern are what `outline` keeps.
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _OUTLINE = rf"""(?sx)
@@ -53,6 +61,11 @@ def flat_object(text: Column, schema: str) -> Column:
     return F.when(F.instr(text, "}") == F.length(text), parsed)
 
 
+def may_be_respelled(value: Column) -> Column:
+    """Whether a text field of `flat_object` may be Spark's spelling of a fraction, or hold one."""
+    return value.rlike(r'^(?:-?\d++\.\d|"-?Infinity|\[)')
+
+
 def outline(text: Column) -> Column:
     """A payload with its values cut short. It stays as valid, with the same names and types.
 
@@ -65,6 +78,7 @@ def _parse(text: Column, sql_type: str) -> Column:
     """`text` as `sql_type`, or null unless all of it is one JSON object."""
     for old, new in _REWRITES:
         text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
     # The closing object comes second only if the payload is exactly one value. A payload cannot
     # imitate that object, because all of its own names are marked.
     wrapped = F.concat(F.lit('{"body":['), text, F.lit(',{"closing":""}]}'))
@@ -129,9 +143,10 @@ def _bare(token: Column) -> Column:
 def as_text(token: Column) -> Column:
     """A string's decoded content, or the JSON text of any other value.
 
-    That text is Spark's: it has no spaces, and spells a fraction as a double, so `1.10` is `1.1`.
+    That text has no spaces between its parts. Fractions stay as written, so `1.10` is not `1.1`.
     """
-    text = F.when(is_string(token), F.substr(token, F.lit(2))).otherwise(_bare(token))
+    unquoted_numbers = F.regexp_replace(token, r'"([-\w][^"]*+)"', "$1")
+    text = F.when(is_string(token), F.substr(token, F.lit(2))).otherwise(unquoted_numbers)
     return F.replace(text, F.lit('"' + _MARK), F.lit('"'))
 
 

@@ -22,6 +22,8 @@ READERS = {
 def _sound(plain: Column, fields: Mapping[str, Kind]) -> Column:
     """A `flat_object` if it can be trusted. Epochs are read as doubles, exact up to 2^53."""
     doubts = [F.abs(plain[name]) >= 2.0**53 for name, kind in fields.items() if kind is Kind.EPOCH]
+    texts = [plain[name] for name, kind in fields.items() if kind is Kind.TEXT]
+    doubts += map(json_fields.may_be_respelled, texts)
     return F.when(any_of([plain[json_fields.CORRUPT].isNotNull(), *doubts]), None).otherwise(plain)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -76,11 +75,6 @@ def as_whole(value: object) -> int | None:
     return int(value) if fits else None
 
 
-def respelled(text: str | None) -> str | None:
-    """A fraction may be written in several ways, such as 1.5E9 and 1500000000.0."""
-    return repr(float(text)) if text and re.fullmatch(r"-?\d+\.\d+(E-?\d+)?", text) else text
-
-
 def messages(spark, payloads, topic="orders"):
     return frame(spark, [(topic, None, text, at(n)) for n, text in enumerate(payloads)], BRONZE)
 
@@ -94,7 +88,7 @@ def test_records_agree_with_pythons_parser(spark, payloads):
     texts = ("order_id", "customer_id", "status")
     expected = [
         (
-            *[respelled(as_text(fields.get(name))) for name in texts],
+            *[as_text(fields.get(name)) for name in texts],
             as_number(fields.get("amount")),
             as_whole(fields.get("created_at")),
             at(n),
@@ -103,7 +97,7 @@ def test_records_agree_with_pythons_parser(spark, payloads):
         if fields and fields.get("order_id") is not None
     ]
     found = [
-        (*map(respelled, (order, customer, status)), amount, created, ingested)
+        (order, customer, status, amount, created, ingested)
         for order, customer, amount, status, created, ingested in rows_of(
             parse(messages(spark, payloads), ORDERS)
         )
@@ -112,6 +106,27 @@ def test_records_agree_with_pythons_parser(spark, payloads):
     assert_rows(found, expected)
 
 
+def test_fractions_in_text_fields_stay_as_written(spark):
+    ids = ["1.10", "1.1", "12345678.5", "-0.0", "1e3", "1E+3", "2.50e-2", "1e400", "-1e400"]
+    ids += ["0." + "3" * 40, "[1.10,NaN,7]", '{"a":2.50,"b":"2.50, \\"1.0]"}']
+    layouts = ['{"order_id":%s,"amount":2.50}', ' { "amount" : 25e-1 , "order_id" : %s\n} ']
+    sent = messages(spark, [layout % written for written in ids for layout in layouts])
+    found = parse(sent, ORDERS).select("order_id", "amount")
+    assert_rows(found, [(written, 2.5) for written in ids for _ in layouts])
+
+
+def test_malformed_fractions_spoil_their_payload(spark):
+    broken = ["01.5", "1.", ".5", "1.e3", "1.5e", "1.5.5", "--1.5", "+1.5", '"a"1.5', '"a",1.5:2']
+    sent = messages(spark, ['{"order_id":%s}' % written for written in broken])
+    assert_rows(parse(sent, ORDERS), [])
+
+
+def test_a_fraction_is_found_after_a_very_long_payload(spark):
+    padding = json.dumps({"notes": ['a "b" 1.0,'] * 20_000, "counts": [7] * 50_000})
+    sent = messages(spark, ['{"extra":%s,"order_id":1.10}' % padding])
+    assert_rows(parse(sent, ORDERS).select("order_id"), [("1.10",)])
+
+
 def reason_of(text: str | None) -> str | None:
     fields = decoded(text)
     if not text or not text.strip(" \t\n\v\f\r"):
