@@ -2,7 +2,7 @@
 
 A public vocabulary spends few tokens on ordinary text and many on junk, falls back to bytes on
 garbled text, and repeats itself on templates. What is ordinary depends on the language, so each
-language gets its own bands, from the quartiles of all its documents.
+language gets its own bands, from the quartiles of all its distinct texts.
 """
 
 from __future__ import annotations
@@ -62,7 +62,8 @@ def assess_quality(
       of two in length, which entropy depends on;
     - `kept`: it passes the base rules and has no measure out of band.
 
-    Null and empty texts count 0 everywhere and fail. Repeated rows count once towards the bands.
+    Null and empty texts count 0 everywhere and fail. Every row gets a verdict, but equal texts
+    count once towards the bands, or a much copied page would be the norm and all its peers unusual.
     `vocabularies` are files, by default `DEFAULT_VOCABULARIES` in the folder `$TOKENIZER_DIR`.
     """
     paths = vocabularies or [
@@ -91,8 +92,8 @@ def assess_quality(
     measured = materialize(measured.drop("text").dropDuplicates([*IDENTITY, "lang"]), "fertility")
 
     peers = ["lang", "script", "length"]
-    bands = measured.where("NOT base_failed").groupBy(peers)
-    bands = bands.agg(*[_bands(name, len(paths), tolerance) for name in _MEASURES])
+    texts = measured.where("NOT base_failed").select("version", *peers, *_MEASURES).distinct()
+    bands = texts.groupBy(peers).agg(*[_bands(name, len(paths), tolerance) for name in _MEASURES])
     judged = measured.join(materialize(bands, "bands"), peers, "left")
     unusual = F.array_compact(F.array(*[F.when(_outside(name), name) for name in _MEASURES]))
     vocabulary = F.lit([Path(path).stem for path in paths]).alias("vocabulary")

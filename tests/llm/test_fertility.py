@@ -85,6 +85,14 @@ def test_bands_follow_the_language_or_else_the_script(spark):
     assert "fallback_share" in rejected[100] and "chars_per_token" in rejected[101]
 
 
+def test_a_large_group_of_copies_does_not_set_the_bands(spark):
+    junk = prose(100, 100).replace(" ", "~;~^ ")
+    rows = [*((n, prose(n, 100)) for n in range(30)), *((n, junk) for n in range(100, 300))]
+    found = results(assess_quality(documents(spark, rows)), "kept")
+    assert len(found) == len(rows)
+    assert {doc_id for doc_id, _, kept in found if kept} == set(range(30))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert results(assess_quality(documents(spark, [], "kept int")), "kept") == []
 
