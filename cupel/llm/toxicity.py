@@ -116,14 +116,15 @@ def fit_toxicity(
 
     A sample of at most `max_examples` labels and `max_terms` terms bound the model, which is
     broadcast. Document frequencies are counted over all of `docs`. Null ids and labels are ignored.
-    Of several rows with one id, the greatest label and text count.
+    Of several rows with one id, the greatest label and text count. Equal texts with the same label
+    are one example, under their least id.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
     examples = texts.join(F.broadcast(bounded_sample(known, max_examples, "doc_id")), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples = materialize(examples, "examples")
+    examples = _without_copies(materialize(examples, "examples"))
 
     candidates = _telling_terms(examples, 20 * max_terms)
     vocabulary = _weigh(texts, _nominated(examples, candidates)[:max_terms])
@@ -153,6 +154,16 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(text_of())
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Copies would make their words look telling, fill a neighbourhood and vouch for each other.
+
+    The ids that are broadcast are no more than the examples, which the sample bounds.
+    """
+    firsts = examples.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id"))
+    firsts = materialize(firsts.select("doc_id"), "distinct")
+    return examples.join(F.broadcast(firsts), "doc_id", "left_semi")
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for examples in in_portions(batches):
         found = _Terms(examples["text"])
@@ -196,7 +207,7 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
 def _nominated(examples: DataFrame, candidates: pa.Array) -> pa.Array:
     """The candidates that are among the strongest few of some toxic example.
 
-    Otherwise every rare word of a toxic text would pass for toxic once that text has many copies.
+    Otherwise every rare word of a toxic text would pass for toxic once it has many near copies.
     """
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

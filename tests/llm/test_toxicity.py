@@ -83,6 +83,15 @@ def test_only_the_insulting_rows_score_high(spark, model):
     assert {doc_id for doc_id, _, score in found if score >= 0.5} == {1, 2}
 
 
+def test_a_large_group_of_copies_is_one_example(spark, labels, model):
+    copies = range(1000, 1100)
+    docs = documents(spark, EXAMPLES + odd_documents() + [(n, EXAMPLES[0][1]) for n in copies])
+    more_labels = labels.union(frame(spark, [(n, 1) for n in copies], "doc_id long, toxic int"))
+    flooded = fit_toxicity(docs, more_labels, neighbours=5)
+    assert flooded.doc_ids.tolist() == model.doc_ids.tolist()
+    assert flooded.vocabulary.terms == model.vocabulary.terms
+
+
 def test_the_sample_bounds_the_model(spark, labels):
     small = fit_toxicity(documents(spark, EXAMPLES), labels, max_examples=80, max_terms=4)
     assert 70 < len(small.doc_ids) <= 80 and len(small.vocabulary.terms) == 4
