@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import Ragged, Words, offsets_of, ranges
+from cupel.llm.arrays import Ragged, Words, offsets_of
 from cupel.llm.block_max import BlockMaxIndex
 from cupel.llm.corpus import bounded_sample, text_of
+from cupel.llm.minhash import HASHES, near_copy_groups, signatures
 from cupel.llm.tasks import Columns, in_portions, map_partitions, with_computed
 from cupel.sources.scratch import materialize
 
@@ -29,7 +30,6 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BEGINNINGS = range(4, 9)
 # The log-likelihood ratio that a term reaches by chance about once in 2,000.
 _SIGNIFICANT = 6.0
-_NOMINATIONS = 3
 # The weight of a standing vote for "clean", which a few distant neighbours cannot outweigh.
 _DOUBT = 0.25
 
@@ -109,15 +109,16 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    max_terms: int = 1000,
+    max_terms: int | None = None,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    A sample of at most `max_examples` labels and `max_terms` terms bound the model, which is
-    broadcast. Document frequencies are counted over all of `docs`. Null ids and labels are ignored.
-    Of several rows with one id, the greatest label and text count. Equal texts with the same label
-    are one example, under their least id.
+    A sample of at most `max_examples` labels bounds the model, which is broadcast. It has every
+    significant term, unless `max_terms` asks for only the strongest. Document frequencies are
+    counted over all of `docs`. Null ids and labels are ignored. Of several rows with one id, the
+    greatest label and text count. Equal texts with the same label are one example, under their
+    least id. Near copies with the same label are all indexed, but count once when terms are chosen.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -126,8 +127,7 @@ def fit_toxicity(
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = _without_copies(materialize(examples, "examples"))
 
-    candidates = _telling_terms(examples, 20 * max_terms)
-    vocabulary = _weigh(texts, _nominated(examples, candidates)[:max_terms])
+    vocabulary = _weigh(texts, _telling_terms(examples)[:max_terms])
     schema = "doc_id long, toxic int, terms array<int>, weights array<double>"
     vectors = materialize(map_partitions(examples, partial(_embed, vocabulary), schema), "vectors")
     table = vectors.toArrow().sort_by("doc_id")
@@ -164,15 +164,38 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(firsts), "doc_id", "left_semi")
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for examples in in_portions(batches):
+        found = _Terms(examples["text"])
+        signed = signatures(found.words, found.forms[0])
+        yield {"doc_id": examples["doc_id"], "toxic": examples["toxic"], "signature": list(signed)}
+
+
+def _example_weights(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending ids, their labels, and weights that add up to 1 in each group of near copies."""
+    schema = "doc_id long, toxic int, signature array<int>"
+    table = map_partitions(examples, _sign, schema).toArrow().sort_by("doc_id")
+    signed = pc.list_flatten(table["signature"]).to_numpy().reshape(-1, HASHES)
+    labels, sizes = table["toxic"].to_numpy(), np.ones(len(table))
+    for label in np.unique(labels):
+        groups = near_copy_groups(signed[labels == label])
+        sizes[labels == label] = np.bincount(groups)[groups]
+    # Binary fractions have the same sum in any order.
+    return table["doc_id"].to_numpy(), labels, np.round(2**32 / sizes) / 2**32
+
+
+def _count_terms(
+    ids: np.ndarray, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for examples in in_portions(batches):
         found = _Terms(examples["text"])
         terms = pa.concat_arrays(found.forms).drop_null().unique()
         numbers, counts = found.count(terms)
         labels = examples["toxic"].to_numpy()[numbers.rows()]
+        own = weights[np.searchsorted(ids, examples["doc_id"].to_numpy())][numbers.rows()]
         for times in (1, 2):
-            having = np.bincount(numbers.values, counts >= times)
-            toxic = np.bincount(numbers.values, labels * (counts >= times))
+            having = np.bincount(numbers.values, own * (counts >= times))
+            toxic = np.bincount(numbers.values, own * labels * (counts >= times))
             seen = np.flatnonzero(having)
             yield {
                 "term": terms.take(seen),
@@ -182,9 +205,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             }
 
 
-def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
-    """The terms that occur, or recur, mostly in toxic examples, the most significant first."""
-    rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
+def _telling_terms(examples: DataFrame) -> pa.Array:
+    """The terms that occur, or recur, mostly in toxic examples, the most significant first.
+
+    Near copies count once, or every rare word of a much copied toxic text would pass for toxic.
+    """
+    ids, labels, weights = _example_weights(examples)
+    rate = float(weights @ labels / (weights.sum() or 1))
     schema = "term string, times int, toxic double, clean double"
     toxic, clean = F.sum("toxic"), F.sum("clean")
 
@@ -194,30 +221,15 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
     is_mostly_toxic = toxic > (toxic + clean) * (1 + rate) / 2
     ratio = F.when(is_mostly_toxic, surprise(toxic, rate) + surprise(clean, 1 - rate))
     telling = (
-        map_partitions(examples, _count_terms, schema)
+        map_partitions(examples, partial(_count_terms, ids, weights), schema)
         .groupBy("term", "times")
         .agg(ratio.alias("ratio"))
         .where(F.col("ratio") > _SIGNIFICANT)
         .groupBy("term")
         .agg(F.max("ratio").alias("ratio"))
     )
-    return telling.orderBy(F.desc("ratio"), "term").limit(most).toArrow()["term"].combine_chunks()
-
-
-def _nominated(examples: DataFrame, candidates: pa.Array) -> pa.Array:
-    """The candidates that are among the strongest few of some toxic example.
-
-    Otherwise every rare word of a toxic text would pass for toxic once it has many near copies.
-    """
-
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in in_portions(batches):
-            numbers, _ = _Terms(part["text"]).count(candidates)
-            strongest = ranges(numbers.offsets[:-1], np.minimum(numbers.lengths, _NOMINATIONS))
-            yield {"number": numbers.values[strongest]}
-
-    numbers = map_partitions(examples.where("toxic = 1"), nominate, "number long").distinct()
-    return candidates.take(np.sort(numbers.toArrow()["number"].to_numpy()))
+    ranked = telling.toArrow().sort_by([("ratio", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks()
 
 
 def _weigh(texts: DataFrame, terms: pa.Array) -> Vocabulary:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 
 from cupel.llm.arrays import Ragged, offsets_of
 from cupel.llm.block_max import BlockMaxIndex
+from cupel.llm.corpus import in_fold, load, load_texts
 from cupel.llm.reports import toxicity_report
 from cupel.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import documents, odd_documents, prose, results
@@ -23,6 +25,17 @@ ODD_LABELS = [(0, 1), (1, 0), (None, 1), (900, 0), (904, None), (7777, 1)]
 LABELS = [(n, int(n < 30)) for n in range(150)] + ODD_LABELS
 
 
+def near_copies(text: str, ids: range) -> list[tuple]:
+    """Made-up variants of a text, each with two words replaced."""
+    rows = []
+    for n in ids:
+        words = text.split()
+        for place in Random(n).sample(range(len(words)), 2):
+            words[place] = f"{n}x{place}"
+        rows.append((n, " ".join(words)))
+    return rows
+
+
 @pytest.fixture(scope="module")
 def labels(spark):
     return frame(spark, LABELS, "doc_id long, toxic int")
@@ -92,6 +105,37 @@ def test_a_large_group_of_copies_is_one_example(spark, labels, model):
     assert flooded.vocabulary.terms == model.vocabulary.terms
 
 
+def test_an_insult_that_only_occurs_beside_stronger_ones_is_learned(spark, labels):
+    rows = [(n, prose(n) + " zworq vyxjaw" * (n < 30) + " yxq" * (n < 12)) for n in range(150)]
+    assert "yxq" in fit_toxicity(documents(spark, rows), labels).vocabulary.terms.to_pylist()
+
+
+def test_near_copies_count_once_for_the_terms_and_stay_examples(spark, labels, model):
+    copies = range(1000, 2000)
+    docs = documents(spark, EXAMPLES + odd_documents() + near_copies(EXAMPLES[0][1], copies))
+    more_labels = labels.union(frame(spark, [(n, 1) for n in copies], "doc_id long, toxic int"))
+    flooded = fit_toxicity(docs, more_labels, neighbours=5)
+    assert set(flooded.vocabulary.terms.to_pylist()) == set(model.vocabulary.terms.to_pylist())
+    assert set(flooded.doc_ids) == {*model.doc_ids, *copies}
+
+
+def test_held_out_recall_survives_a_thousand_near_copies(spark, data_root):
+    folder, copies = str(data_root / "sf0.1"), range(10**6, 10**6 + 1000)
+    docs = load_texts(spark, folder).select("doc_id", "text")
+    truth = load(spark, folder, "labels").select("doc_id", "toxic")
+    known, held_out = truth.where(~in_fold(5, 0)), truth.where(in_fold(5, 0))
+    texts = docs.join(known, "doc_id").where("toxic = 1 AND length(text) < 8000").collect()
+    text = max((row.text for row in texts), key=lambda text: (len(text), text))
+    flooded = fit_toxicity(
+        docs.union(frame(spark, near_copies(text, copies), "doc_id long, text string")),
+        known.union(frame(spark, [(n, 1) for n in copies], "doc_id long, toxic int")),
+    )
+    scored = score_toxicity(docs.join(held_out, "doc_id"), flooded)
+    toxic, predicted = np.transpose(scored.selectExpr("toxic", "int(toxicity >= 0.5)").collect())
+    assert toxic @ predicted / toxic.sum() > 0.9
+    assert toxic @ predicted / predicted.sum() > 0.9
+
+
 def test_the_sample_bounds_the_model(spark, labels):
     small = fit_toxicity(documents(spark, EXAMPLES), labels, max_examples=80, max_terms=4)
     assert 70 < len(small.doc_ids) <= 80 and len(small.vocabulary.terms) == 4
