@@ -4,7 +4,7 @@ The mixture is a row of slots, each filled by one block of one source's document
 0, of a source with weight `w` is released at slot `floor(j / w)` and due by `ceil((j + 1) / w)`
 (Baruah et al., "Proportionate Progress", 1996). Each slot takes the released block that is due
 first. Then after any number of slots `t`, each source has had `w * t` blocks, to within less than
-one. With whole-number weights the schedule repeats, so one period places every block of a corpus.
+one. Sizes, weights and the schedule are tables, so there can be any number of sources.
 """
 
 from __future__ import annotations
@@ -16,36 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.corpus import boxed, unboxed
+from cupel.llm.deadlines import earliest_deadline_first
 from cupel.session import shuffle_partitions
+from cupel.sources.datasets import small_frame
 from cupel.sources.scratch import materialize
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
-RESOLUTION = 2000
-MAX_SOURCES = 500
 # The rows of a source that is repeated more often than this are copied by many tasks.
 _EPOCHS_PER_TASK = 64
+# A named source's stream is its name after this prefix. That of all others sorts after them.
+_NAMED, _OTHERS = "0", "1"
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.7, resolution: int = RESOLUTION
-) -> dict[str | None, float]:
-    """Weights in proportion to each source's size raised to `exponent`, which lifts small sources.
+def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """Each `source` with its size raised to `exponent` as `weight`, which lifts small sources.
 
-    Null sources, and all beyond the largest `MAX_SOURCES - 1`, are weighed together under `None`.
-    The smallest others join them until no weight is below one share of `resolution`. Rounded up to
-    a share, a handful of rows would be repeated millions of times in a large corpus.
+    Null is a source like any other.
     """
-    sizes = materialize(docs.groupBy(F.col("source").cast("string")).count(), "sources")
-    largest = sizes.dropna().orderBy(F.desc("count"), "source").limit(MAX_SOURCES - 1)
-    counts = dict(largest.collect())
-    counts[None] = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(counts.values())
-    smallest_last = [source for source in counts if source is not None]
-    while True:
-        weights = {source: count**exponent for source, count in counts.items() if count}
-        if min(weights.values(), default=0) * resolution >= sum(weights.values()):
-            return weights
-        counts[None] += counts.pop(smallest_last.pop())
+    sources = docs.groupBy(F.col("source").cast("string").alias("source"))
+    return materialize(sources.agg(F.pow(F.count("*"), float(exponent)).alias("weight")), "sources")
 
 
 def mix(
@@ -56,14 +46,13 @@ def mix(
     total: int | None = None,
     block_size: int = 1,
     seed: int = 0,
-    resolution: int = RESOLUTION,
 ) -> DataFrame:
     """A training order of `total` rows in which every `source` keeps to its weight throughout.
 
+    `weights` is a mapping, or a table with one row of `source` and `weight` for each source.
     The weight of `None` is for all sources that are not named, null included, as if they were one.
     Sources without a positive weight are left out, and those without rows give up their weight.
-    The others' weights are rounded to whole shares of about `resolution`, at least one each.
-    `total` defaults to the number of their rows.
+    `total` defaults to the number of the others' rows.
 
     A source hands out its rows in an order fixed by `seed`. If it has more than its part, the rest
     is not drawn. If it has fewer, it starts again with the next `epoch`. Repeated rows are drawn
@@ -74,55 +63,83 @@ def mix(
     To weigh by tokens instead of rows, give their number as `size`; null or less than 1 counts as
     1. `total` and `block_size` are then in tokens too, and `position` is that of a row's first.
     """
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"Name at most {MAX_SOURCES} sources, and weigh the others under None")
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Blocks need a row, and weights must be finite and not negative")
-    names = [*sorted(name for name in weights if name is not None), None]
-    named = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    stream = F.when(named > 0, named - 1).otherwise(len(names) - 1).cast("int")
-    drawn = [number for number, name in enumerate(names) if weights.get(name, 0) > 0]
+    if block_size < 1:
+        raise ValueError("Blocks need a row")
+    weights = _by_stream(docs.sparkSession, weights)
     telling = [name for name in ("doc_id", "text") if name in docs.columns]
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *telling), 1)
     units = F.lit(1) if size is None else F.greatest(size, F.lit(1)).cast("long")
-    rows = boxed(docs, stream.alias("stream"), lot.alias("lot"), units.alias("units"))
-
-    rows, sizes = _numbered(rows.where(F.col("stream").isin(drawn)))
-    present = [weights[name] if number in sizes else 0 for number, name in enumerate(names)]
-    shares = _whole_shares(present, resolution)
-    total = sum(sizes.values()) if total is None else total
-    period, slots = max(sum(shares), 1), -(-total // block_size)
-
-    def own(values: list[int]) -> Column:
-        return F.lit(values).cast("array<long>")[F.col("stream")]
-
-    lengths = [sizes.get(number, 1) for number in range(len(names))]
-    quotas = [-(-slots * share // period) * block_size for share in shares]
-    rows = rows.withColumns({"share": own(shares), "size": own(lengths), "quota": own(quotas)})
+    rows = boxed(docs, _stream().alias("stream"), lot.alias("lot"), units.alias("units"))
+    stream = F.when(F.col("weight").isNull(), _OTHERS).otherwise(F.col("stream"))
+    rows = rows.join(weights, "stream", "left").withColumn("stream", stream).drop("weight")
+
+    rows, sizes = _numbered(rows.join(weights.where("weight > 0"), "stream", "left_semi"))
+    streams = _with_shares(materialize(sizes.join(weights, "stream"), "streams"))
+    whole, available = streams.agg(F.sum("share"), F.sum("size")).first()
+    whole = f"CAST('{whole or 1}' AS DECIMAL(38, 0))"
+    total = (available or 0) if total is None else total
+    slots = -(-total // block_size)
+    released = F.expr(f"({slots} * share + {whole} - 1) div {whole}")
+    streams = streams.withColumns({"blocks": released, "quota": released * block_size})
+
+    blocks = _blocks(streams, slots).selectExpr(
+        "stream",
+        "block",
+        f"block * {whole} div share AS release",
+        f"least((block + 1) * {whole} + share - 1, {2**63 - 1} * share) div share AS deadline",
+    )
+    target = F.expr(f"double(share) / double({whole})").alias("target_weight")
     draws = (
-        _repeated(rows, [-(-quota // length) for quota, length in zip(quotas, lengths)])
+        _repeated(rows.join(streams.select("stream", "size", "quota", target), "stream"), streams)
         .withColumn("block", F.expr(f"draw div {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(_period(docs.sparkSession, shares)), ["stream", "turn"])
-        .withColumn("slot", F.expr(f"block div share * {period} + slot_in_period"))
+        .join(materialize(earliest_deadline_first(blocks, slots), "schedule"), ["stream", "block"])
+        .withColumn("position", F.expr(f"slot * {block_size} + draw % {block_size}"))
+        .withColumn("epoch", F.expr("draw div size"))
+        .where(F.col("position") < total)
     )
-    results = {
-        "position": F.expr(f"slot * {block_size} + draw % {block_size}"),
-        "epoch": F.expr("draw div size"),
-        "target_weight": F.col("share") / period,
-        "slot": F.col("slot"),
-        "release": F.expr(f"block * {period} div share"),
-        "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-    }
-    return unboxed(draws.withColumns(results).where(F.col("position") < total), *results)
+    return unboxed(draws, "position", "epoch", "target_weight", "slot", "release", "deadline")
+
 
+def _stream() -> Column:
+    return F.coalesce(F.concat(F.lit(_NAMED), F.col("source").cast("string")), F.lit(_OTHERS))
 
-def _whole_shares(weights: list[float], resolution: int) -> list[int]:
-    shares = [weight and max(round(resolution * weight / sum(weights)), 1) for weight in weights]
-    return [share // (math.gcd(*shares) or 1) for share in shares]
+
+def _by_stream(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The checked `weight` of each `stream`."""
+    if isinstance(weights, Mapping):
+        named = [(source, float(weight)) for source, weight in weights.items()]
+        weights = small_frame(spark, named, "source string, weight double")
+    weight = F.col("weight").cast("double")
+    weights = materialize(weights, "weights")
+    weights = weights.select(_stream().alias("stream"), weight.alias("weight"))
+    valid = (F.count("*") == 1) & (F.count_if((weight >= 0) & (weight < math.inf)) == 1)
+    if not weights.groupBy("stream").agg(valid.alias("valid")).where("NOT valid").isEmpty():
+        raise ValueError("A source has one weight, which must be finite and not negative")
+    return weights
+
+
+def _with_shares(streams: DataFrame) -> DataFrame:
+    """Add `weight` as a whole `share`, so that releases and deadlines come from exact divisions.
+
+    Scaling by a power of two keeps the ratios. The largest share has 62 bits, a double only 53.
+    """
+    shift = 62 - math.frexp(streams.agg(F.max("weight")).first()[0] or 1)[1]
+    scaled = F.col("weight") * 2.0 ** (shift // 2) * 2.0 ** (shift - shift // 2)
+    return streams.withColumn("share", F.ceil(scaled).cast("decimal(19, 0)"))
+
+
+def _blocks(streams: DataFrame, slots: int) -> DataFrame:
+    """Each stream once for every `block` below its `blocks`, which are dealt out in runs."""
+    first, blocks, run = F.col("first"), F.col("blocks"), math.isqrt(max(slots, 1))
+    return (
+        streams.where(blocks > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), blocks - 1, F.lit(run))))
+        .repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + run, blocks) - 1)))
+    )
 
 
-def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the `number` of `units` before each row of a `stream`, by `lot`, and size the streams.
 
     Lots are uniform, so their leading bits cut even the largest stream into equal ranges. Each
@@ -137,21 +154,22 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
 
     ranges = rows.groupBy("stream", "range").agg(F.sum("units").alias("units"))
     ranges = materialize(ranges.withColumn("earlier", before("range", "stream")), "ranges")
-    sizes = dict(ranges.groupBy("stream").sum("units").collect())
+    sizes = ranges.groupBy("stream").agg(F.sum("units").alias("size"))
     rows = rows.withColumn("number", before("lot", "stream", "range"))
     rows = rows.join(ranges.drop("units"), ["stream", "range"])
     return rows.withColumn("number", F.col("earlier") + F.col("number")), sizes
 
 
-def _repeated(rows: DataFrame, epochs: list[int]) -> DataFrame:
+def _repeated(rows: DataFrame, streams: DataFrame) -> DataFrame:
     """Each row once for every `draw` below `quota` that is its `number` in some epoch.
 
-    The rows of a stream with very many `epochs` are first dealt out, once for each run of epochs.
+    The rows of a stream with very many epochs are first dealt out, once for each run of epochs.
     """
     number, size, quota = F.col("number"), F.col("size"), F.col("quota")
     rows = rows.where(number < quota)
-    if frequent := [stream for stream, count in enumerate(epochs) if count > _EPOCHS_PER_TASK]:
-        is_frequent, run = F.col("stream").isin(frequent), size * math.isqrt(max(epochs))
+    epochs = streams.agg(F.max(F.ceil(quota / size))).first()[0] or 0
+    if epochs > _EPOCHS_PER_TASK:
+        is_frequent, run = quota > size * _EPOCHS_PER_TASK, size * math.isqrt(epochs)
         runs = (
             rows.where(is_frequent)
             .withColumn("number", F.explode(F.sequence(number, quota - 1, run)))
@@ -160,34 +178,3 @@ def _repeated(rows: DataFrame, epochs: list[int]) -> DataFrame:
         )
         rows = rows.where(~is_frequent).unionByName(runs)
     return rows.withColumn("draw", F.explode(F.sequence(number, quota - 1, size)))
-
-
-def _period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """One period of the schedule: the `slot_in_period` of each `stream`'s `turn`, from 0.
-
-    It has one row per share, so at most the resolution plus `MAX_SOURCES`.
-    """
-    period, share = sum(shares), F.lit(shares).cast("array<long>")
-
-    def serve(state: Column, slot: Column) -> Column:
-        def bid(served: Column, stream: Column) -> Column:
-            released = served * period < (slot + 1) * share[stream]
-            deadline = F.ceil((served + 1) * period / share[stream])
-            bidder = F.struct(deadline.alias("due"), stream.alias("stream"))
-            return F.when(released, bidder)
-
-        def grant(winner: Column) -> Column:
-            stream = winner["stream"]
-            served = F.transform(state["served"], lambda n, own: n + (own == stream).cast("int"))
-            winners = F.array_append(state["winners"], stream)
-            return F.struct(served.alias("served"), winners.alias("winners"))
-
-        return F.transform(F.array(F.array_min(F.transform(state["served"], bid))), grant)[0]
-
-    start = F.struct(F.lit([0] * len(shares)), F.array()).cast(
-        "struct<served: array<long>, winners: array<int>>"
-    )
-    winners = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve)
-    slots = spark.range(1).select(F.posexplode(winners["winners"])).toDF("slot_in_period", "stream")
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot_in_period")) - 1
-    return slots.withColumn("turn", turn)

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.llm import mixing
+from cupel.llm import deadlines
 from cupel.llm.mixing import mix, tempered_weights
 from cupel.session import settings
 from tests.llm.support import documents, odd_documents, plan_of, results
@@ -78,11 +78,26 @@ def test_the_repeats_of_one_row_are_shared_among_tasks(docs):
     assert max(Counter(task for source, _, task in rows if source == "tiny").values()) < 1_000
 
 
-def test_sources_too_small_for_a_share_are_pooled_and_not_blown_up(docs):
-    weights = tempered_weights(docs, 1, resolution=20)
-    assert weights == {"big": 300, "mid": 60, None: 28}
-    drawn = Counter(in_order(mix(docs, weights, total=10 * 388, resolution=20), "source"))
-    assert all(5 * size <= drawn[name,] <= 11 * size for name, size in SIZES.items())
+def test_small_sources_keep_their_own_weight_and_are_not_blown_up(docs):
+    weights = tempered_weights(docs, 1)
+    assert dict(weights.collect()) == SIZES
+    drawn = Counter(in_order(mix(docs, weights, total=10 * 388), "source"))
+    assert drawn == {(name,): 10 * size for name, size in SIZES.items()}
+
+
+def test_a_thousand_equal_sources_give_every_document_once(spark):
+    docs = documents(spark, [(n, "", f"s{n % 1000}") for n in range(2000)], "source string")
+    rows = in_order(mix(docs, tempered_weights(docs)), "doc_id", "target_weight")
+    assert sorted(rows) == [(n, pytest.approx(0.001)) for n in range(2000)]
+
+
+def test_blocks_that_wait_across_spans_keep_the_slot_by_slot_order(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "_FIRST_LEVELS", 3)
+    monkeypatch.setattr(deadlines, "_FURTHER_LEVELS", 3)
+    weights = {f"s{n}": 1 + 900 // (n + 1) ** 2 + n % 3 for n in range(60)}
+    docs = documents(spark, [(n, "", name) for n, name in enumerate(weights)], "source string")
+    rows = in_order(mix(docs, weights, total=511), "source", "slot", "release", "deadline")
+    assert rows == plain_schedule(weights, 511)
 
 
 def test_the_seed_alone_decides_the_order(spark, docs):
@@ -94,14 +109,13 @@ def test_the_seed_alone_decides_the_order(spark, docs):
         assert in_order(mix(docs, weights, seed=1), "doc_id") != first
 
 
-def test_unnamed_sources_share_a_weight_and_absent_ones_give_up_theirs(spark, monkeypatch):
+def test_unnamed_sources_share_a_weight_and_absent_ones_give_up_theirs(spark):
     sources = ["a"] * 6 + ["b", "b", "c", None, None, None]
     odd = [(*row, source, 0) for row, source in zip(odd_documents(), sources)]
     docs = documents(spark, odd, "source string, slot int")
     rows = in_order(mix(docs, {"a": 1, "absent": 5, "c": 0, None: 1}), "source", "target_weight")
     assert Counter(rows) == {("a", 0.5): 6, ("b", 0.5): 2, (None, 0.5): 3}
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    assert tempered_weights(docs, 1) == {"a": 6, "b": 2, None: 4}
+    assert dict(tempered_weights(docs, 1).collect()) == {"a": 6, "b": 2, "c": 1, None: 3}
 
 
 def test_an_empty_table_stays_empty(docs):
