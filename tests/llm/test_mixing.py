@@ -52,6 +52,15 @@ def test_the_order_is_that_of_a_slot_by_slot_scheduler(docs, weights, block_size
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop", plan_of(mixture))
 
 
+def test_small_weights_are_kept_as_requested(docs):
+    weights = {"big": 1997.1, "mid": 1.4, "small": 1.5}
+    mixture = mix(docs, weights, total=10_000)
+    rows = in_order(mixture, "source", "slot", "release", "deadline", "target_weight")
+    exact = {name: Fraction(weight) for name, weight in weights.items()}
+    assert {row[0]: 2000 * row[-1] for row in rows} == pytest.approx(weights, rel=1e-12)
+    assert [row[:-1] for row in rows] == plain_schedule(exact, 10_000)
+
+
 def test_weights_can_count_tokens(docs):
     tokens = F.when(F.col("source") == "big", 5).when(F.col("doc_id") % 2 == 0, 0)
     mixture = mix(docs, {"big": 1, "mid": 1}, size=tokens, total=40, block_size=10)
