@@ -27,6 +27,9 @@ DEFAULT_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # The measures, each with the least spread assumed for it, since a uniform corpus shows none.
 _MEASURES = {"chars_per_token": 0.05, "fallback_share": 0.01, "token_entropy": 0.15}
+# The fewest texts whose quartiles one odd text cannot move.
+_LEAST_PEERS = 5
+_PEERS = ["lang", "script", "length"]
 _SYMBOLS = b"#*$%&|<>"
 # Scripts by the bytes that start their letters in UTF-8.
 _SCRIPTS = {
@@ -59,7 +62,10 @@ def assess_quality(
     - `out_of_band`: the measures that are unusual under some vocabulary. A band reaches
       `tolerance` times their distance beyond the quartiles of the document's peers: all that pass
       the base rules, have its `lang` (or, without one, its script) and lie between the same powers
-      of two in length, which entropy depends on;
+      of two in length, which entropy depends on. Fewer than five peers borrow the bands of the
+      nearest length that has enough, or else of all lengths; a language too rare for that borrows
+      from its script in the same way. A script of fewer than five texts has only its own bands,
+      as good text measures differently in every script;
     - `kept`: it passes the base rules and has no measure out of band.
 
     Null and empty texts count 0 everywhere and fail. Every row gets a verdict, but equal texts
@@ -81,20 +87,17 @@ def assess_quality(
     )
     measured = with_computed(
         docs.select(*keys, "text"),
-        lambda texts, languages: _measure(shared.value, texts, languages),
+        lambda texts: _measure(shared.value, texts),
         schema,
         bytes_of(),
-        F.col("lang"),
     )
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     measured = measured.withColumns({"base_failed": failed, "length": F.length(F.bin(words))})
     measured = materialize(measured.drop("text").dropDuplicates([*IDENTITY, "lang"]), "fertility")
 
-    peers = ["lang", "script", "length"]
-    texts = measured.where("NOT base_failed").select("version", *peers, *_MEASURES).distinct()
-    bands = texts.groupBy(peers).agg(*[_bands(name, len(paths), tolerance) for name in _MEASURES])
-    judged = measured.join(materialize(bands, "bands"), peers, "left")
+    bands = materialize(_peer_bands(measured, len(paths), tolerance), "bands")
+    judged = measured.join(bands, _PEERS, "left")
     unusual = F.array_compact(F.array(*[F.when(_outside(name), name) for name in _MEASURES]))
     vocabulary = F.lit([Path(path).stem for path in paths]).alias("vocabulary")
     judged = judged.withColumns(
@@ -108,6 +111,47 @@ def assess_quality(
     return unboxed(rows, *COUNTS, "base_failed", "fertility", "out_of_band", "kept")
 
 
+def _peer_bands(measured: DataFrame, vocabularies: int, tolerance: float) -> DataFrame:
+    """The bands for each language, script and length, from the closest pool with enough texts."""
+    lang, length = F.col("lang"), F.col("length")
+    own = F.when(lang != "", F.array(F.lit("lang"), lang)).otherwise(F.array(lang, "script"))
+    kin = F.posexplode(F.array(own, F.array(F.lit("script"), "script"))).alias("breadth", "kin")
+    lengths = F.explode(F.array(length, F.lit(None))).alias("pool_length")
+    texts = measured.where("NOT base_failed").select("version", "length", *_MEASURES, kin)
+    pools = texts.drop("breadth").distinct().select("*", lengths).groupBy("kin", "pool_length")
+    pools = pools.agg(
+        F.count("*").alias("peers"),
+        F.percentile(length, [0.25, 0.75]).alias("usual"),
+        *[_bands(name, vocabularies, tolerance) for name in _MEASURES],
+    )
+
+    def widened(band: Column) -> Column:
+        """Twice the length allows one more bit of entropy, and half the length one less."""
+        low = band["low"] + F.least(length - F.col("usual")[0], F.lit(0))
+        high = band["high"] + F.greatest(length - F.col("usual")[1], F.lit(0))
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    closeness = F.struct(
+        F.col("peers") < _LEAST_PEERS,
+        "breadth",
+        F.isnull("pool_length"),
+        F.abs(F.col("pool_length") - length),
+        -F.col("peers"),
+        "pool_length",
+    )
+    bands = F.struct(*[f"{name}_bands" for name in _MEASURES])
+    return (
+        measured.select(_PEERS)
+        .distinct()
+        .select("*", kin)
+        .join(pools, "kin")
+        .withColumn("token_entropy_bands", F.transform("token_entropy_bands", widened))
+        .groupBy(_PEERS)
+        .agg(F.min_by(bands, closeness).alias("bands"))
+        .select(*_PEERS, "bands.*")
+    )
+
+
 def _bands(measure: str, vocabularies: int, tolerance: float) -> Column:
     """Aggregate: a band per vocabulary. Rounding bounds the state of the exact quartiles."""
 
@@ -156,10 +200,10 @@ def _entropy(tokens: Ragged) -> np.ndarray:
     return np.bincount(pairs >> 32, shares * np.log2(1 / shares), len(tokens))
 
 
-def _measure(tokenisers: Sequence[Tokeniser], texts: pa.Array, languages: pa.Array) -> Columns:
+def _measure(tokenisers: Sequence[Tokeniser], texts: pa.Array) -> Columns:
     words, distinct = Words(Ragged.of_bytes(texts)).numbered()
     spelling, distinct = Ragged.of_bytes(distinct), distinct.to_numpy(False)
-    texts, languages = texts.to_pylist(), languages.to_pylist()
+    texts = texts.to_pylist()
 
     def total(per_word: np.ndarray) -> np.ndarray:
         return words.sums(per_word[words.values])
@@ -180,5 +224,5 @@ def _measure(tokenisers: Sequence[Tokeniser], texts: pa.Array, languages: pa.Arr
         "n_dup_lines": [_duplicate_lines(text) for text in texts],
         "n_repeat_words": _repeat_words(words),
         **dict(zip(_MEASURES, np.transpose(measures, (1, 2, 0)).tolist())),
-        "script": ["" if known else _script(text) for text, known in zip(texts, languages)],
+        "script": [_script(text) for text in texts],
     }

@@ -85,6 +85,25 @@ def test_bands_follow_the_language_or_else_the_script(spark):
     assert "fallback_share" in rejected[100] and "chars_per_token" in rejected[101]
 
 
+def test_junk_of_a_rare_length_or_language_is_judged_by_borrowed_bands(spark):
+    def junk(seed: int, words: int) -> str:
+        return prose(seed, words).replace(" ", "~;~^ ")
+
+    rows = [
+        *((n, prose(n, 100), "xx") for n in range(30)),
+        *((30 + n, prose(30 + n, 60 * 2**n), "scattered") for n in range(6)),
+        (40, prose(40, 5_000), "xx"),
+        (41, prose(41, 100), "rare"),
+        (100, junk(100, 5_000), "xx"),
+        (101, junk(101, 100), "scattered"),
+        (102, junk(102, 100), "rare"),
+        (103, junk(103, 100), None),
+    ]
+    found = results(assess_quality(documents(spark, rows, "lang string")), "kept")
+    assert len(found) == len(rows)
+    assert {doc_id for doc_id, _, kept in found if not kept} == {100, 101, 102, 103}
+
+
 def test_a_large_group_of_copies_does_not_set_the_bands(spark):
     junk = prose(100, 100).replace(" ", "~;~^ ")
     rows = [*((n, prose(n, 100)) for n in range(30)), *((n, junk) for n in range(100, 300))]
